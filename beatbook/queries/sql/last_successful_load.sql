@@ -1,0 +1 @@
+SELECT * FROM checklog WHERE id = (SELECT max(id) FILTER (status = 'success') FROM checklog)
