@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
+_PARTS_PER_TASK = 16
+_MAX_PARTS = 16_384
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Into how many parts a hot key is split: one for each task of a shuffle."""
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def hot_key_parts(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split: several per task of a shuffle, so that hashing deals them evenly."""
+    return min(_PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -44,8 +46,8 @@ def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, righ
 
 def _salted(rows: DataFrame, key: str, spread_by: str, spread: list, repeat: list) -> DataFrame:
     """Add `salt`. It comes from a hash, so a retried task sends its rows where it sent them before."""
-    width = shuffle_width(rows.sparkSession)
-    salt = F.when(F.isnull(key) | F.col(key).isin(spread), F.expr(f"pmod(hash({spread_by}), {width})")).otherwise(0)
+    parts = hot_key_parts(rows.sparkSession)
+    salt = F.when(F.isnull(key) | F.col(key).isin(spread), F.expr(f"pmod(hash({spread_by}), {parts})")).otherwise(0)
     if repeat:
-        salt = F.explode(F.when(F.col(key).isin(repeat), F.expr(f"sequence(0, {width - 1})")).otherwise(F.array(salt)))
+        salt = F.explode(F.when(F.col(key).isin(repeat), F.expr(f"sequence(0, {parts - 1})")).otherwise(F.array(salt)))
     return rows.withColumn("salt", salt)

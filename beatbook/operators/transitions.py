@@ -3,7 +3,7 @@
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 
-from beatbook.operators.skew import hot_keys, shuffle_width
+from beatbook.operators.skew import hot_keys, hot_key_parts
 
 _HISTORY = "OVER (PARTITION BY key ORDER BY time, sequence)"
 _STRETCH = "OVER (PARTITION BY key, time, block ORDER BY sequence)"
@@ -35,7 +35,7 @@ def _entries_by_stretch(events: DataFrame) -> DataFrame:
     A stretch's first state may continue from the stretch before, which affects its first two changes.
     From its third entry on, a change is `settled`: it is certain and took no time.
     """
-    blocks = QuantileDiscretizer(inputCol="sequence", outputCol="block", numBuckets=shuffle_width(events.sparkSession))
+    blocks = QuantileDiscretizer(inputCol="sequence", outputCol="block", numBuckets=hot_key_parts(events.sparkSession))
     entries = _entries(blocks.fit(events).transform(events), _STRETCH)
     return entries.selectExpr("*", f"row_number() {_STRETCH} > 2 AS settled", f"lead(1) {_STRETCH} IS NULL AS is_last")
 

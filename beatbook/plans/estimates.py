@@ -55,7 +55,7 @@ def seasonal_crime_forecast(counts: DataFrame, horizon: int = 6, hold_back: bool
         .selectExpr("*", f"if(is_trial, 2, 1) * {horizon:d} - age AS ahead")
         .where(f"ahead <= {horizon:d}")
     )
-    forecasts = materialize(_trend_and_season(both_fits).where("ahead > 0 AND history > 0").fillna(0, ["last_year"]))
+    forecasts = materialize(_trend_and_season(both_fits).where("ahead > 0").fillna(0, ["last_year"]))
     trust = "try_divide(sum((actual - last_year) * (model - last_year)), sum(pow(model - last_year, 2)))"
     trials = forecasts.where("is_trial AND actual IS NOT NULL")
     return (
@@ -66,7 +66,7 @@ def seasonal_crime_forecast(counts: DataFrame, horizon: int = 6, hold_back: bool
 
 
 def _trend_and_season(series: DataFrame) -> DataFrame:
-    """Add `model`, fitted to the months that are not `ahead`, and the series' total so far as `history`.
+    """Add `model`, fitted to the months that are not `ahead`, to the series that have a crime in those.
 
     It starts from the force's size and the crime type's national growth. Four factors then correct it
     in turn, each the ratio of actual to modelled crimes in its group: the type's share, its season,
@@ -84,8 +84,9 @@ def _trend_and_season(series: DataFrame) -> DataFrame:
     now, before = (total(value, "crime_type") for value in ("nvl2(last_year, known, NULL)", "nvl2(known, last_year, NULL)"))
     return (
         series.selectExpr("*", "if(ahead <= 0, actual, NULL) AS known")
-        .selectExpr("*", "avg(known) OVER (PARTITION BY is_trial, falls_within) AS size")
-        .selectExpr("*", f"{total('known', *_SERIES)} AS history")
+        .selectExpr("*", f"{total('known', *_SERIES)} AS history", f"{total('nvl2(known, 1, 0)', *_SERIES)} AS months")
+        .where("history > 0")
+        .selectExpr("*", f"{total('known', 'falls_within')} / months AS size")
         .selectExpr("*", f"size * pow(({now} + {_GROWTH_PRIOR}) / ({before} + {_GROWTH_PRIOR}), ahead / 12) AS model")
         .transform(corrected, "crime_type", prior=1e-9)
         .transform(corrected, "crime_type", "month(month)")

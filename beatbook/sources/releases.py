@@ -25,16 +25,24 @@ _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]"
 
 
 def read_release_folder(spark: SparkSession, folder: str, release_date: date) -> DataFrame:
-    """The table of files of one unpacked release. Executors read the files, each as a whole."""
+    """The table of files of one unpacked release. Executors read the files, each as a whole.
+
+    Spark passes over names that start with `_` or `.`. Such a data file is an error here, since its
+    month would otherwise be replaced by a part of itself.
+    """
     release = Folder(spark, folder)
     if not release.exists():
         raise FileNotFoundError(folder)
+    markers = ",".join(dataset.file_marker for dataset in DATASETS)
+    if hidden := release.matching(f"{_MONTH_GLOB}/[_.]*{{{markers}}}*"):
+        raise ValueError(f"Rename the hidden data files of {folder}, such as {hidden[0]}.")
     months = release.matching(_MONTH_GLOB, folders_only=True)
     files = small_frame(spark, [(f"{month}/", "") for month in months], "path string, content string")
     if months:
         found = spark.read.format("binaryFile").load([f"{folder}/{month}" for month in months])
-        path = F.substring_index("path", "/", -2)
-        files = files.union(found.select(path, F.col("content").cast("string")))
+        # Taking the path from the metadata lets a filter on it leave the other files unopened.
+        path = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
+        files = files.union(found.selectExpr(path, "string(content)"))
     return files.select(F.lit(release_date).alias("release_date"), "path", "content")
 
 

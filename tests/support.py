@@ -1,12 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from beatbook.operators.bounded import small_frame
@@ -47,10 +49,23 @@ def table_of(spark, table: str, rows: list[dict]) -> DataFrame:
 def write_tables(spark, folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a full folder of input tables. Those that are not given are empty."""
     for table in TABLE_SCHEMAS:
-        table_of(spark, table, tables.get(table, [])).coalesce(2).write.parquet(f"{folder}/{table}.parquet")
+        pq.write_table(table_of(spark, table, tables.get(table, [])).toArrow(), f"{folder}/{table}.parquet")
     return str(folder)
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
