@@ -10,11 +10,6 @@ _TRUE = ("true", "tru", "tr", "t", "yes", "ye", "y", "on", "1")
 _FALSE = ("false", "fals", "fal", "fa", "f", "no", "n", "off", "of", "0")
 
 
-def blank_to_null(text: Column) -> Column:
-    """Turn exactly the empty string into null. White space and the text `NULL` are values."""
-    return F.when(text != "", text)
-
-
 def parse_flag(text: Column) -> Column:
     """Read a yes/no field as a boolean; null if it is null or spelled in no known way."""
     return F.when(_spelled(text, _FALSE), False).when(_spelled(text, _TRUE), True)

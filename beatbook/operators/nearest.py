@@ -6,12 +6,15 @@ whose sites are all farther away than some site already seen. So a city centre c
 levels instead of the square of its size.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.geo import earth_position, great_circle_metres
+from beatbook.operators.bounded import broadcast_if_small
+from beatbook.operators.skew import hot_keys, salted_join
 from beatbook.schemas import COORDINATES
 from beatbook.sources.scratch import materialize
 
@@ -30,42 +33,56 @@ def nearest_site(
 ) -> DataFrame:
     """One row per distinct point that has a site within the radius: the point, that site's `label` and `distance_m`.
 
-    Both inputs have non-null `longitude` and `latitude`, and may repeat them any number of times.
+    `longitude`, `latitude` and the label must not be null, and both inputs may repeat a place any number of times.
     Distances are great-circle, and ties go to the smallest label.
     """
-    position = earth_position(F.col("longitude"), F.col("latitude"))
-    sites = sites.groupBy(*COORDINATES).agg(F.min(label).alias("label")).withColumns(position)
     size = 2 * (radius_m + _SLACK_M)
-    sites = sites.toDF(*(f"site_{name}" for name in sites.columns))
-    sites = materialize(sites.selectExpr("*", f"{_cube_of_site(size)} AS parent", "parent AS cube"))
-    searching = _into_touched_cubes(points.select(*COORDINATES).distinct().withColumns(position), radius_m, size)
+    position = earth_position(F.col("longitude"), F.col("latitude"))
+    places = materialize(
+        points.selectExpr(*COORDINATES, "NULL AS label", "true AS is_point")
+        .union(sites.selectExpr(*COORDINATES, label, "false"))
+        .groupBy(*COORDINATES)
+        .agg(F.expr("min(label) AS label"), F.expr("bool_or(is_point) AS is_point"))
+        .withColumns(position)
+    )
+    # Published points are snapped to a fixed set of places, so most lie on a site and need no search.
+    on_a_site = places.where("is_point AND label IS NOT NULL").selectExpr(*COORDINATES, "label", "0D AS distance_m")
+    searching = _into_touched_cubes(places.where("label IS NULL").select(*COORDINATES, *_AXES), radius_m, size)
+    renamed = [f"{name} AS site_{name}" for name in (*COORDINATES, *_AXES, "label")]
+    sites = places.where("label IS NOT NULL").selectExpr(*renamed, f"{_cube_of_site(size)} AS parent", "parent AS cube")
+
+    distance = great_circle_metres(*map(F.col, (*COORDINATES, "site_longitude", "site_latitude")))
+    near_a_site = (
+        reduce(DataFrame.unionByName, _candidates_by_level(searching, sites, size, max_sites_per_cube))
+        .withColumn("distance_m", distance)
+        .groupBy(*COORDINATES)
+        .agg(F.expr("min(struct(distance_m, site_label)) AS nearest"))
+        .selectExpr(*COORDINATES, "nearest.site_label", "nearest.distance_m")
+        .where(F.col("distance_m") <= radius_m)
+    )
+    return on_a_site.union(near_a_site).withColumnRenamed("label", label)
+
 
-    candidates = []
+def _candidates_by_level(searching: DataFrame, sites: DataFrame, size: float, max_sites: int) -> Iterator[DataFrame]:
+    """Pair the points with the sites in reach in uncrowded cubes, and go on into the crowded ones."""
     while True:
-        is_crowded = f"sites > {max_sites_per_cube:d}" if size > _MIN_CUBE_M else "false"
+        is_crowded = f"sites > {max_sites:d}" if size > _MIN_CUBE_M else "false"
         cubes = materialize(_describe_cubes(sites).selectExpr("*", f"{is_crowded} AS crowded"))
-        crowded = cubes.where("crowded")
+        crowded = broadcast_if_small(cubes.where("crowded").select("cube"))
         is_last = crowded.isEmpty()
-        visits = _promising_visits(searching, cubes)
+        hot = hot_keys(searching, "parent")
+        visits = _promising(salted_join(searching, cubes, "parent", "x", hot=hot))
         visits = visits if is_last else materialize(visits)
-        candidates.append(visits.where("NOT crowded").join(sites, "cube").where(f"{_chord('site_')} <= reach"))
+        sparse = sites.join(crowded, "cube", "left_anti")
+        pairs = salted_join(visits.where("NOT crowded"), sparse, "parent", "x", hot=hot, also_on=["cube"])
+        yield pairs.where(f"{_chord('site_')} <= reach")
         if is_last:
-            break
+            return
         size /= _SPLIT
-        searching = visits.where("crowded").drop("crowded").withColumnRenamed("cube", "parent")
+        searching = visits.where("crowded").selectExpr(*COORDINATES, *_AXES, "reach", "cube AS parent")
         finer = {"parent": F.col("cube"), "cube": F.expr(f"xxhash64(cube, {_cube_of_site(size)})")}
         sites = materialize(sites.join(crowded, "cube", "left_semi").withColumns(finer))
 
-    distance = great_circle_metres(*map(F.col, (*COORDINATES, "site_longitude", "site_latitude")))
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("distance_m", distance)
-        .groupBy(*COORDINATES)
-        .agg(F.expr("min(struct(distance_m, site_label)) AS nearest"))
-        .selectExpr(*COORDINATES, f"nearest.site_label AS {label}", "nearest.distance_m")
-        .where(F.col("distance_m") <= radius_m)
-    )
-
 
 def _cube_of_site(size: float) -> str:
     return f"xxhash64({', '.join(f'floor(site_{axis} / {size}D)' for axis in _AXES)})"
@@ -76,7 +93,7 @@ def _chord(prefix: str) -> str:
     return _length(f"{prefix}{axis} - {axis}" for axis in _AXES)
 
 
-def _length(components) -> str:
+def _length(components: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
@@ -90,21 +107,19 @@ def _into_touched_cubes(points: DataFrame, radius_m: float, size: float) -> Data
 
 
 def _describe_cubes(sites: DataFrame) -> DataFrame:
-    """Each cube's number of sites, their bounding box and one of them as an example."""
-    box = [f"{end}(site_{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-    measures = ["count(*) AS sites", "min(struct(site_x, site_y, site_z)) AS example", *box]
-    return sites.groupBy("parent", "cube").agg(*map(F.expr, measures))
+    """Each cube's number of sites, their bounding box and whichever of them comes first, as an example."""
+    measures = [f"{pick}(site_{axis}) AS {pick}_{axis}" for axis in _AXES for pick in ("min", "max", "first")]
+    return sites.groupBy("parent", "cube").agg(F.expr("count(*) AS sites"), *map(F.expr, measures))
 
 
-def _promising_visits(searching: DataFrame, cubes: DataFrame) -> DataFrame:
+def _promising(visits: DataFrame) -> DataFrame:
     """Shorten each point's `reach` to its nearest example, and keep the cubes whose box is still within it."""
-    nearest_example = f"min({_chord('example.site_')}) OVER (PARTITION BY longitude, latitude)"
+    nearest_example = f"min({_chord('first_')}) OVER (PARTITION BY longitude, latitude)"
     gap = _length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in _AXES)
     return (
-        searching.join(cubes, "parent")
-        .selectExpr("*", f"{gap} AS gap")
+        visits.selectExpr("*", f"{gap} AS gap")
         .where("gap <= reach")
         .withColumn("reach", F.expr(f"least(reach, {nearest_example} + {_SLACK_M}D)"))
         .where("gap <= reach")
-        .selectExpr(*COORDINATES, *_AXES, "reach", "cube", "crowded")
+        .selectExpr(*COORDINATES, *_AXES, "reach", "parent", "cube", "crowded")
     )

@@ -1,6 +1,8 @@
 """Joins in which a few keys, or null, hold a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Beyond this many, each remaining key holds under a thousandth of the rows.
@@ -24,16 +26,23 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", hot: list | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    hot: list | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """`rows.join(lookup, key, how)` for inner and left-sided joins, with no key of `rows` confined to one task.
+    """`rows.join(lookup, [key, *also_on], how)`, inner or left-sided, with no key of `rows` confined to one task.
 
     Rows with a null or `hot` key (found by a probe unless given) are spread by a hash of the column
     `spread_by`, and only the hot keys' lookup rows are repeated.
     """
     hot = hot_keys(rows, key) if hot is None else hot
+    spread = _salted(rows, key, spread_by, spread=hot, repeat=[])
     repeated = _salted(lookup.where(F.isnotnull(key)), key, key, spread=[], repeat=hot)
-    return _salted(rows, key, spread_by, spread=hot, repeat=[]).join(repeated, [key, "salt"], how).drop("salt")
+    return spread.join(repeated, [key, *also_on, "salt"], how).drop("salt")
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:

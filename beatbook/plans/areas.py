@@ -33,30 +33,35 @@ def area_month_counts(crimes: DataFrame) -> DataFrame:
 def lsoa_directory(crimes: DataFrame) -> DataFrame:
     """One lookup row per area: its latest name, most frequent force, lifetime and mean located position."""
     located = is_located()
-    per_name_and_force = (
+    places = (
         with_area(crimes)
-        .groupBy("lsoa_code", "lsoa_name", "falls_within", "month")
+        .groupBy("lsoa_code", "falls_within")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("max(id) AS id"),
+            F.expr("min(month) AS first_month"),
+            F.expr("max(month) AS last_month"),
             F.count_if(located).alias("located"),
             *(coordinate_sum(F.when(located, F.col(name))).alias(name) for name in COORDINATES),
         )
-    )
-    force_rows = "sum(row_count) OVER (PARTITION BY lsoa_code ORDER BY falls_within RANGE CURRENT ROW) AS force_rows"
-    name_rank = "dense_rank() OVER (PARTITION BY lsoa_code ORDER BY lsoa_name NULLS LAST) AS name_rank"
-    return (
-        per_name_and_force.selectExpr("*", force_rows, name_rank)
         .groupBy("lsoa_code")
         .agg(
-            F.expr("max_by(lsoa_name, struct(month, id)) FILTER (WHERE lsoa_name IS NOT NULL) AS lsoa_name"),
-            F.expr("max(if(lsoa_name IS NULL, 0L, name_rank)) AS names"),
-            F.expr("min_by(falls_within, struct(-force_rows, falls_within)) AS main_force"),
-            F.expr("min(month) AS first_month"),
-            F.expr("max(month) AS last_month"),
+            F.expr("min_by(falls_within, struct(-row_count, falls_within)) AS main_force"),
+            F.expr("min(first_month) AS first_month"),
+            F.expr("max(last_month) AS last_month"),
             *(rounded_ratio(F.sum(name), F.sum("located")).alias(name) for name in COORDINATES),
         )
     )
+    names = (
+        with_area(crimes)
+        .groupBy("lsoa_code", "lsoa_name")
+        .agg(F.expr("max(struct(month, id)) AS last_used"))
+        .groupBy("lsoa_code")
+        .agg(
+            F.expr("max_by(lsoa_name, last_used) FILTER (WHERE lsoa_name IS NOT NULL) AS lsoa_name"),
+            F.expr("count(lsoa_name) AS names"),
+        )
+    )
+    return names.join(places, "lsoa_code")
 
 
 def ytd_full_baseline(crimes: DataFrame) -> DataFrame:

@@ -92,25 +92,25 @@ def text_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Equal values are counted together first, so each is measured once however often it occurs.
     """
-    texts = {table: [name for name, kind in rows.dtypes if kind == "string"] for table, rows in tables.items()}
-    # A weightless row per column keeps the columns of an empty table in the profile.
-    values = small_frame(
-        next(iter(tables.values())).sparkSession,
-        [(table, name, None, 0) for table, names in texts.items() for name in names],
-        "table_name string, column_name string, value string, weight int",
-    )
-    for table, names in texts.items():
-        cells = tables[table].unpivot([], names, "column_name", "value")
-        values = values.union(cells.select(F.lit(table), "column_name", "value", F.lit(1)))
-    return (
-        values.groupBy("table_name", "column_name", "value")
-        .agg(F.expr("sum(weight) AS times"))
-        .groupBy("table_name", "column_name")
+    return reduce(DataFrame.union, (_profile(table, rows) for table, rows in tables.items()))
+
+
+def _profile(table: str, rows: DataFrame) -> DataFrame:
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    measures = (
+        rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (place, value)")
+        .groupBy("place", "value")
+        .count()
+        .groupBy("place")
         .agg(
-            F.expr("sum(times) AS row_count"),
-            F.expr("sum(if(value IS NULL, times, 0)) AS nulls"),
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS nulls"),
             F.expr("count(value) AS distinct_values"),
-            F.expr("sum(if(startswith(value, ' ') OR endswith(value, ' '), times, 0)) AS padded"),
+            F.expr("sum(count) FILTER (WHERE startswith(value, ' ') OR endswith(value, ' ')) AS padded"),
             F.expr("max(length(value)) AS max_length"),
         )
     )
+    listed = [(place, table, name) for place, name in enumerate(names)]
+    columns = small_frame(rows.sparkSession, listed, "place int, table_name string, column_name string")
+    profile = columns.join(measures, "place", "left").drop("place")
+    return profile.fillna(0, ["row_count", "nulls", "distinct_values", "padded"])

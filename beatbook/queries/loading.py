@@ -18,11 +18,6 @@ from beatbook.sources.tables import read_table
 from beatbook.sources.warehouse import Warehouse
 
 
-def last_successful_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log row of the last load that succeeded."""
-    return load_log.last_successful_load(read_table(spark, data_dir, LOAD_LOG))
-
-
 def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll, taken alone, announces a release other than the last one loaded."""
     gated = load_log.freshness_gate(read_table(spark, data_dir, LOAD_LOG), inputs.polls(spark, data_dir))

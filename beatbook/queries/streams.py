@@ -22,7 +22,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Warehouse(spark, stopped.root)
     releases.incremental_refresh(*next(deliveries), restarted, lambda polls: files)
-    return month_inventory(restarted).select("source_month", "last_poll_id", *ROW_COUNTS)
+    ever_held = month_inventory(restarted).where(f"last_poll_id IS NOT NULL OR {' + '.join(ROW_COUNTS)} > 0")
+    return ever_held.select("source_month", "last_poll_id", *ROW_COUNTS)
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

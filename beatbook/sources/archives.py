@@ -6,7 +6,6 @@ an `error`, and a volume with such a row is damaged as a whole.
 """
 
 import io
-import os
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,6 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.sources.folders import Folder
 from beatbook.sources.scratch import materialize
 
 _MEMBERS = "archive_id long, release_date date, member string, content binary, error string"
@@ -50,7 +50,7 @@ def unpack_zip_files(spark: SparkSession, paths: Sequence[str], release_date: da
     """The members of one release's zip files, of any size. Several tasks share a file, each reading only its members."""
     if not paths:
         raise ValueError("A zipped release needs at least one file.")
-    uris = [_as_uri(path) for path in paths]
+    uris = [_arrow_uri(spark, path) for path in paths]
     shares = max(1, spark.sparkContext.defaultParallelism // len(uris))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def write_members(members: DataFrame, destination: str) -> None:
 
     Each file appears whole, so retried tasks and repeated runs leave the same files.
     """
-    uri = _as_uri(destination)
+    uri = _arrow_uri(members.sparkSession, destination)
 
     def write(rows: Iterator) -> None:
         system, root = FileSystem.from_uri(uri)
@@ -130,6 +130,6 @@ def _confined(member: str) -> str:
     return "/".join(f"_{step}" if step in ("", ".", "..") else step for step in member.split("/"))
 
 
-def _as_uri(path: str) -> str:
-    """A path as Arrow spells it: absolute if it has no scheme, and `s3` for Hadoop's `s3a`."""
-    return str(path).replace("s3a://", "s3://", 1) if ":/" in str(path) else os.path.abspath(path)
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address at which Arrow finds what Spark means by the path."""
+    return Folder(spark, path).uri.replace("s3a://", "s3://", 1)

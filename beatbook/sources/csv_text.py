@@ -15,37 +15,45 @@ from beatbook.functions.text import text_array
 # A doubled quote reads as two adjacent quoted pieces. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_UNQUOTED = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add `header`, the array of names in each file's first record."""
-    written = files.withColumn("header", _split_fields(F.regexp_extract("content", _RECORD, 0)))
-    return written.withColumn("header", F.expr(f"transform(header, name -> {_UNQUOTED.format('name')})"))
+def split_records(files: DataFrame) -> DataFrame:
+    """Replace `content` by `header`, the names in the first record, and `records`, the texts of the others.
+
+    Blank lines are no records, and a line break in quotes does not end one.
+    """
+    kept = [name for name in files.columns if name != "content"]
+    lines = files.selectExpr(*kept, f"regexp_extract_all(content, r'{_RECORD}', 0) AS lines")
+    return lines.selectExpr(*kept, f"{_fields('get(lines, 0)')} AS header", "slice(lines, 2, size(lines)) AS records")
+
+
+def has_headers(headers: Mapping[str, str]) -> Column:
+    """Whether a split file has all the header names, which are the mapping's values."""
+    return F.size(F.array_except(text_array(headers.values()), "header")) == 0
 
 
-def read_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per record, with one text column for each entry of `headers` (column to header name).
+def read_fields(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """One row per record of the split files, with a text column for each entry of `headers` (column to header name).
 
-    `files` comes from `with_header`, and its other columns are kept. `record` is the record's text
-    and `record_index` its place from 0. Empty and absent fields are null, surplus ones are ignored
-    and blank lines are skipped. A file without records stays visible as one row with a null `record`.
+    The files' other columns are kept. `record` is the record's text and `record_index` its place from 0.
+    Empty and absent fields are null and surplus ones are ignored; spaces and the text `NULL` are
+    values. A file without records stays visible as one row with a null `record`.
     """
-    kept = [name for name in files.columns if name not in ("content", "header")]
+    kept = [name for name in files.columns if name not in ("header", "records")]
     # Searching from the end lets the last of two equal names win, and puts an absent one at the length.
-    places = "transform(wanted, name -> nullif(size(header) - int(array_position(reverse(header), name)), size(header)))"
-    after_header = F.slice(F.regexp_extract_all("content", F.lit(_RECORD), 0), 2, 2**30)
-    records = (
+    place = "nullif(size(header) - int(array_position(reverse(header), name)), size(header))"
+    values = [f"nullif(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(headers)]
+    return (
         files.withColumn("wanted", text_array(headers.values()))
-        .selectExpr(*kept, "content", f"{places} AS places")
-        .select("*", F.posexplode_outer(after_header).alias("record_index", "record"))
-        .withColumn("fields", _split_fields(F.col("record")))
+        .selectExpr(*kept, "records", f"transform(wanted, name -> {place}) AS places")
+        .selectExpr("*", "posexplode_outer(records) AS (record_index, record)")
+        .selectExpr("*", f"{_fields('record')} AS fields")
+        .selectExpr(*kept, "record_index", "record", *values)
     )
-    kept += ["record_index", "record"]
-    written = records.selectExpr(*kept, *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(headers)))
-    return written.selectExpr(*kept, *(f"nullif({_UNQUOTED.format(name)}, '') AS {name}" for name in headers))
 
 
-def _split_fields(record: Column) -> Column:
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def _fields(record: str) -> str:
+    """SQL for a record's values as an array. Most records have no quotes and are simply cut at the commas."""
+    written = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""if(contains({record}, '"'), transform({written}, field -> {unquoted}), split({record}, ','))"""

@@ -10,9 +10,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
+        self._path = self._to_path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address. A path without a scheme is on the session's default file system, not the local disk."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

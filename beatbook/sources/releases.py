@@ -15,7 +15,7 @@ from beatbook.functions.dates import in_reload_window
 from beatbook.functions.text import text_array
 from beatbook.operators.bounded import small_frame
 from beatbook.schemas import COORDINATE_TYPE, COORDINATES, DATASETS, Dataset
-from beatbook.sources.csv_text import read_records, with_header
+from beatbook.sources.csv_text import has_headers, read_fields, split_records
 from beatbook.sources.folders import Folder
 
 MONTH_FOLDER = ("release_date", "source_month")
@@ -93,8 +93,8 @@ def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
     Text is unchanged and a coordinate that is no number is null. A file that lacks an expected
     header gives no rows; `check_records` reports it.
     """
-    complete = _files_of(files, dataset).where(_has_headers(dataset))
-    records = read_records(complete, dataset.headers).where("record IS NOT NULL")
+    complete = _files_of(files, dataset).withColumn("records", F.when(has_headers(dataset.headers), F.col("records")))
+    records = read_fields(complete, dataset.headers).where("record IS NOT NULL")
     typed = {name: f"try_cast({name} AS {COORDINATE_TYPE})" for name in COORDINATES}
     if "month" not in dataset.headers:
         typed["month"] = "source_month"
@@ -103,7 +103,7 @@ def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
 
 def scan_fields(files: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
     """Some columns of one dataset as text, also from files that lack other headers."""
-    records = read_records(_files_of(files, dataset), {name: dataset.headers[name] for name in columns})
+    records = read_fields(_files_of(files, dataset), {name: dataset.headers[name] for name in columns})
     return records.where("record IS NOT NULL").select(*MONTH_FOLDER, *columns)
 
 
@@ -125,8 +125,8 @@ def check_records(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
         classify(files)
         .where("source_month IS NOT NULL")
         .withColumn("content", F.when(wanted, F.col("content")))
-        .transform(with_header)
-        .withColumn("has_headers", per_dataset(_has_headers))
+        .transform(split_records)
+        .withColumn("has_headers", per_dataset(lambda dataset: has_headers(dataset.headers)))
     )
     checked = {name: each.headers[name] for each in datasets for name in (*COORDINATES, *each.required)}
     not_numbers = [f"{name} IS NOT NULL AND try_cast({name} AS {COORDINATE_TYPE}) IS NULL" for name in COORDINATES]
@@ -136,7 +136,7 @@ def check_records(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
         .when(F.expr(" OR ".join(not_numbers)), "bad_coordinate")
         .when(per_dataset(lacks_value), "missing_value")
     )
-    return read_records(opened, checked).withColumn("error", error).drop("has_headers", *checked)
+    return read_fields(opened, checked).withColumn("error", error).drop("has_headers", *checked)
 
 
 def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -151,11 +151,7 @@ def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
 
 
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return with_header(classify(files).where(F.col("dataset") == dataset.name).selectExpr(*MONTH_FOLDER, "content"))
-
-
-def _has_headers(dataset: Dataset) -> Column:
-    return F.size(F.array_except(text_array(dataset.headers.values()), "header")) == 0
+    return split_records(classify(files).where(F.col("dataset") == dataset.name).selectExpr(*MONTH_FOLDER, "content"))
 
 
 def _with_window(rows: DataFrame, polls: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ deleted here; `unused_folders` lists what a retention policy may remove.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -39,16 +40,24 @@ class Draft:
         """Add to the table and replace nothing."""
         return self.replacing(())
 
+    def applied_to(self, current: Sequence[str]) -> list[str]:
+        """The table's folders once this draft is published."""
+        if self.replaced_months is None:
+            return list(self.folders)
+        return [*(folder for folder in current if _month_of(folder) not in self.replaced_months), *self.folders]
+
 
 class Warehouse:
     """The tables under one root, as they were when it was opened plus what it has published since.
 
-    Any number of readers may work beside one writer. Open it again to see another job's changes.
+    Any number of readers may work beside one writing instance, which several streams may share.
+    Open the warehouse again to see another job's changes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._publishing = threading.Lock()
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = {"number": 0, "tables": {}, "progress": {}}
         if published := self._manifests.matching("*.json"):
@@ -107,19 +116,15 @@ class Warehouse:
 
         Raises `FileExistsError`, changing nothing, if another job has published since this one opened.
         """
-        tables = dict(self._manifest["tables"])
-        for draft in drafts:
-            kept = []
-            if draft.replaced_months is not None and draft.table in tables:
-                kept = [old for old in tables[draft.table]["folders"] if _month_of(old) not in draft.replaced_months]
-            tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": [*kept, *draft.folders]}
-        manifest = {
-            "number": self._manifest["number"] + 1,
-            "tables": tables,
-            "progress": {**self._manifest["progress"], **(progress or {})},
-        }
-        self._manifests.create_text(f"{manifest['number']:012d}.json", json.dumps(manifest))
-        self._manifest = manifest
+        with self._publishing:
+            tables = dict(self._manifest["tables"])
+            for draft in drafts:
+                current = tables[draft.table]["folders"] if draft.table in tables else []
+                tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": draft.applied_to(current)}
+            number, recorded = self._manifest["number"] + 1, {**self._manifest["progress"], **(progress or {})}
+            manifest = {"number": number, "tables": tables, "progress": recorded}
+            self._manifests.create_text(f"{number:012d}.json", json.dumps(manifest))
+            self._manifest = manifest
 
     def register_views(self) -> None:
         """Offer every table to `spark.sql` under its own name."""

@@ -58,6 +58,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         date(2025, 11, 1): {
             **maker.folder("2025-09"),
             **maker.folder("2022-11"),
+            **maker.folder("2025-11", CRIMES, falls_within=None),
             **maker.folder("2025-08", CRIMES, crime_type=None),
             **maker.folder("2025-07", SEARCHES, latitude="north"),
             **maker.folder("2025-06", OUTCOMES, longitude="999.9999995", month=None),

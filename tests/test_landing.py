@@ -17,7 +17,7 @@ from beatbook.operators.bounded import small_frame
 from beatbook.queries import landing
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCH_FLAGS, SEARCHES
 from beatbook.sources.archives import unpack_volumes, unpack_zip_files
-from beatbook.sources.csv_text import read_records, with_header
+from beatbook.sources.csv_text import read_fields, split_records
 from beatbook.sources.releases import read_release_folder
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.plain_loader import read_rows, releases_of, unzip
@@ -32,8 +32,8 @@ def all_files(data_dir, dataset=None):
 
 
 def read_abc(spark, *contents):
-    files = with_header(small_frame(spark, enumerate(contents), "file int, content string"))
-    records = read_records(files, {"a": "A", "b": "B", "c": "C"}).where("record IS NOT NULL")
+    files = split_records(small_frame(spark, enumerate(contents), "file int, content string"))
+    records = read_fields(files, {"a": "A", "b": "B", "c": "C"}).where("record IS NOT NULL")
     return records.select("file", "record_index", "a", "b", "c")
 
 

@@ -29,7 +29,7 @@ def main_tree(plan):
         ("check_unique", 1),
         ("force_share", 2),
         ("ytd_vs_prior_year", 2),
-        ("lsoa_directory", 2),
+        ("lsoa_directory", 4),
         ("rolling_annual_crimes", 2),
         ("crime_forecast", 2),
         ("forecast_backtest", 2),
