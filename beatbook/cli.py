@@ -8,12 +8,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.jobs.build import YEAR_TO_DATE, build_marts
-from beatbook.jobs.load import Poll, load_releases, open_warehouse
+from beatbook.jobs.load import load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
 from beatbook.jobs.unpack import load_zipped_release
+from beatbook.jobs.verdicts import Poll
 from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
 from beatbook.session import build_session
@@ -48,7 +49,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     if load is None:
         print(f"Release {poll.release_date} is already loaded.")
         return True
-    print(f"Release {poll.release_date}: {len(load.folders) - len(load.failed)} month(s) loaded.")
+    print(f"Release {poll.release_date}: {len(load.loaded)} month(s) loaded.")
     if load.error_message:
         print(f"Turned away: {load.error_message}")
     return not load.error_message
@@ -57,11 +58,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rebuild and check the facts and marts."""
     report = build_marts(Warehouse(spark, arguments.warehouse), skip_after_failure=not arguments.keep_going)
-    for table, status in sorted(report.status.items()):
+    for table, status in report.status.items():
         print(f"{status:8}{table}")
-    for (table, check, column), failures in sorted(report.failures.items()):
-        if failures:
-            print(f"{table}: {check} of {column} has {failures} violation(s).")
     return report.ok
 
 
@@ -91,7 +89,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
-def _deliver(result, output: str | None) -> bool:
+def _deliver(result: DataFrame, output: str | None) -> bool:
     if output:
         result.write.parquet(output)
     else:

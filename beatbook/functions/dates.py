@@ -58,18 +58,9 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(instant: Column) -> Column:
-    """The UTC hour of an instant, from 0 to 23."""
-    return (_second_of_day(instant) / 3600).cast("int")
-
-
 def utc_time(instant: Column) -> Column:
     """The UTC time of day of an instant as `HH:mm:ss`."""
-    second = _second_of_day(instant)
+    second = F.pmod(F.unix_seconds(instant), F.lit(_DAY_SECONDS))
     parts = (second / 3600, second % 3600 / 60, second % 60)
     hours, minutes, seconds = (F.lpad(part.cast("int").cast("string"), 2, "0") for part in parts)
     return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
-
-
-def _second_of_day(instant: Column) -> Column:
-    return F.pmod(F.unix_seconds(instant), F.lit(_DAY_SECONDS))

@@ -1,15 +1,17 @@
 """Rebuilding and checking the three facts and six marts."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from concurrent.futures import Future
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from beatbook.jobs.parallel import run_together
+from beatbook.jobs.parallel import run_together, side_by_side
 from beatbook.operators.checks import Check, accepted_values, count_failures, not_null, unique, unique_combination
 from beatbook.plans import facts, marts
-from beatbook.schemas import CRIME_TYPES, CRIMES, DATASETS, OUTCOMES, SEARCHES
+from beatbook.schemas import CRIME_TYPES, CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources.warehouse import Draft, Warehouse
 
 CRIME_FACT = "fct_crimes"
@@ -28,6 +30,10 @@ STAGING_ERRORS = "staging_errors"
 
 _STATUS_SCHEMA = "table_name string, status string, run_ok boolean"
 _RESULTS_SCHEMA = "table_name string, check_name string, column_name string, failures bigint, passed boolean"
+_LOG = logging.getLogger(__name__)
+
+# A table's number of violations, by the check's name and column.
+Failures = Mapping[tuple[str, str], int]
 
 
 @dataclass(frozen=True)
@@ -45,107 +51,133 @@ class Model:
 _CATEGORY_CHECKS = (not_null("month"), not_null("crime_type"), accepted_values("crime_type", CRIME_TYPES))
 _AREA_MONTH_CHECKS = (unique_combination("lsoa_code", "month"), not_null("month"))
 
-# Each layer reads only earlier ones, so its tables are built side by side.
-LAYERS = (
-    (
-        Model(CRIME_FACT, facts.fct_crimes, (CRIMES.table,), (unique("id"), not_null("id")), by_month="month"),
-        Model(OUTCOME_FACT, facts.fct_outcomes, (OUTCOMES.table,), by_month="month"),
-        Model(
-            SEARCH_FACT,
-            facts.fct_stop_and_search,
-            (SEARCHES.table,),
-            by_month="month",
-            staging_errors=lambda raw: facts.unreadable_search_values(raw, "id"),
-        ),
+# Each model comes after those that it reads.
+MODELS = (
+    Model(CRIME_FACT, facts.fct_crimes, (CRIMES.table,), (unique("id"), not_null("id")), by_month="month"),
+    Model(OUTCOME_FACT, facts.fct_outcomes, (OUTCOMES.table,), by_month="month"),
+    Model(
+        SEARCH_FACT,
+        facts.fct_stop_and_search,
+        (SEARCHES.table,),
+        by_month="month",
+        staging_errors=lambda raw: facts.unreadable_search_values(raw, "id"),
     ),
-    (
-        Model(
-            BY_CATEGORY,
-            marts.crimes_by_lsoa_force_month_category,
-            (CRIME_FACT,),
-            (unique_combination(*marts.CATEGORY_GRAIN), *_CATEGORY_CHECKS),
-        ),
-        Model(AREA_MONTHS, marts.crimes_by_lsoa_latlong_month, (CRIME_FACT,), _AREA_MONTH_CHECKS),
+    Model(
+        BY_CATEGORY,
+        marts.crimes_by_lsoa_force_month_category,
+        (CRIME_FACT,),
+        (unique_combination(*marts.CATEGORY_GRAIN), *_CATEGORY_CHECKS),
     ),
-    (
-        Model(
-            NATIONAL,
-            marts.crimes_by_month_category,
-            (BY_CATEGORY,),
-            (unique_combination("month", "crime_type"), *_CATEGORY_CHECKS),
-        ),
-        Model(MONTHLY_CHANGE, marts.monthly_vs_prior_year, (AREA_MONTHS,), _AREA_MONTH_CHECKS),
+    Model(
+        NATIONAL,
+        marts.crimes_by_month_category,
+        (BY_CATEGORY,),
+        (unique_combination("month", "crime_type"), *_CATEGORY_CHECKS),
     ),
-    (
-        Model(FORCE_SHARE, marts.force_share, (BY_CATEGORY, NATIONAL)),
-        Model(
-            YEAR_TO_DATE,
-            marts.ytd_vs_prior_year,
-            (MONTHLY_CHANGE,),
-            (unique_combination("lsoa_code"), not_null("lsoa_code"), not_null("longitude"), not_null("latitude")),
-        ),
+    Model(FORCE_SHARE, marts.force_share, (BY_CATEGORY, NATIONAL)),
+    Model(AREA_MONTHS, marts.crimes_by_lsoa_latlong_month, (CRIME_FACT,), _AREA_MONTH_CHECKS),
+    Model(MONTHLY_CHANGE, marts.monthly_vs_prior_year, (AREA_MONTHS,), _AREA_MONTH_CHECKS),
+    Model(
+        YEAR_TO_DATE,
+        marts.ytd_vs_prior_year,
+        (MONTHLY_CHANGE,),
+        (unique_combination("lsoa_code"), not_null("lsoa_code"), not_null("longitude"), not_null("latitude")),
     ),
 )
-MODELS = {model.table: model for layer in LAYERS for model in layer}
+ALL_TABLES = tuple(model.table for model in MODELS)
 
 
-@dataclass
+@dataclass(frozen=True)
 class BuildReport:
-    """Each table's `status` (`passed`, `failed` or `skipped`) and the `failures` by table, check and column."""
+    """Each table's number of violations by check and column, or None if the table was skipped."""
 
-    status: dict[str, str] = field(default_factory=dict)
-    failures: dict[tuple[str, str, str], int] = field(default_factory=dict)
+    failures: Mapping[str, Failures | None]
+
+    @property
+    def status(self) -> dict[str, str]:
+        """`passed`, `failed` or `skipped`, by table."""
+        return {table: _status(failures) for table, failures in self.failures.items()}
 
     @property
     def ok(self) -> bool:
         return all(status == "passed" for status in self.status.values())
 
+    @property
+    def results(self) -> list[tuple[str, str, str, int]]:
+        """Table, check, column and number of violations of every check that ran."""
+        return [(table, *check, count) for table, own in self.failures.items() for check, count in (own or {}).items()]
+
 
 def build_marts(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame] | None = None,
-    tables: Collection[str] = tuple(MODELS),
+    tables: Collection[str] = ALL_TABLES,
     run_checks: bool = True,
     skip_after_failure: bool = True,
 ) -> BuildReport:
     """Rebuild `tables` in full from the warehouse's raw tables, or from `raw`, and publish them together.
 
-    Each table is written, then checked and built upon as written, so no aggregate is computed twice.
-    With `skip_after_failure`, whatever depends on a failed table stays as it was. A checked build
-    also publishes `build_status`, `check_results` and `staging_errors`.
+    Each table is written as soon as its inputs are, and is checked and built upon as written, so no
+    aggregate is computed twice. With `skip_after_failure`, whatever depends on a failed table stays
+    as it was. A checked build also publishes `build_status`, `check_results` and `staging_errors`.
     """
-    available = dict(raw or {dataset.table: warehouse.read(dataset.table) for dataset in DATASETS})
-    report, drafts = BuildReport(), []
-
-    def build(model: Model) -> None:
-        if skip_after_failure and any(report.status.get(name, "passed") != "passed" for name in model.inputs):
-            report.status[model.table] = "skipped"
-            return
-        inputs = [available[name] if name in available else warehouse.read(name) for name in model.inputs]
-        draft = warehouse.write(model.table, model.plan(*inputs), model.by_month)
+    raw = raw or {}
+    drafts: list[Draft] = []
+    written: dict[str, Future[DataFrame | None]] = {}
+    checked: dict[str, Future[Failures | None]] = {}
+
+    def rows_of(table: str) -> DataFrame:
+        if table in written:
+            return written[table].result()
+        return raw[table] if table in raw else warehouse.read(table)
+
+    def store(table: str, rows: DataFrame, by_month: str | None = None) -> DataFrame:
+        draft = warehouse.write(table, rows, by_month)
         drafts.append(draft)
-        available[model.table] = warehouse.preview(draft)
-        failures = check(model, inputs) if run_checks else {}
-        report.failures.update(failures)
-        report.status[model.table] = "failed" if any(failures.values()) else "passed"
-
-    def check(model: Model, inputs: list[DataFrame]) -> dict[tuple[str, str, str], int]:
-        counts = count_failures(available[model.table], model.checks)
-        failures = {(model.table, each.name, each.column): count for each, count in zip(model.checks, counts)}
+        return warehouse.preview(draft)
+
+    def write(model: Model) -> DataFrame | None:
+        verdicts = (checked[table].result() for table in model.inputs if table in checked)
+        if skip_after_failure and any(_status(failures) != "passed" for failures in verdicts):
+            return None
+        rows = model.plan(*map(rows_of, model.inputs))
+        if model.by_month and raw:
+            # Outside tables need not lie by month, and every task would then write a small file for each.
+            rows = rows.hint("rebalance", model.by_month)
+        return store(model.table, rows, model.by_month)
+
+    def check(model: Model) -> Failures | None:
+        if (rows := rows_of(model.table)) is None:
+            return None
+        if not run_checks:
+            return {}
+        failures = dict(zip([(each.name, each.column) for each in model.checks], count_failures(rows, model.checks)))
         if model.staging_errors:
-            errors = warehouse.write(STAGING_ERRORS, model.staging_errors(*inputs))
-            drafts.append(errors)
-            failures[model.table, "readable", "dates and flags"] = warehouse.preview(errors).count()
+            errors = store(STAGING_ERRORS, model.staging_errors(*map(rows_of, model.inputs)))
+            failures["readable", "dates and flags"] = errors.count()
         return failures
 
-    for layer in LAYERS:
-        run_together(warehouse.spark, (partial(build, model) for model in layer if model.table in tables))
+    with side_by_side(warehouse.spark) as start:
+        for model in MODELS:
+            if model.table in tables:
+                written[model.table] = start(write, model)
+                checked[model.table] = start(check, model)
+    report = BuildReport({table: future.result() for table, future in checked.items()})
     warehouse.publish([*drafts, *(_draft_report(warehouse, report) if run_checks else [])])
+    for table, name, column, count in report.results:
+        if count:
+            _LOG.warning("%s failed the check %s of %s with %d violation(s).", table, name, column, count)
     return report
 
 
+def _status(failures: Failures | None) -> str:
+    if failures is None:
+        return "skipped"
+    return "failed" if any(failures.values()) else "passed"
+
+
 def _draft_report(warehouse: Warehouse, report: BuildReport) -> list[Draft]:
-    statuses = [(table, status, report.ok) for table, status in sorted(report.status.items())]
-    results = [(*check, count, count == 0) for check, count in sorted(report.failures.items())]
+    statuses = [(table, status, report.ok) for table, status in report.status.items()]
+    results = [(*check, count, count == 0) for *check, count in report.results]
     tables = (BUILD_STATUS, statuses, _STATUS_SCHEMA), (CHECK_RESULTS, results, _RESULTS_SCHEMA)
     return run_together(warehouse.spark, (partial(warehouse.write_rows, *table) for table in tables))

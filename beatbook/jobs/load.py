@@ -3,93 +3,48 @@
 A load judges the month folders first, writes the sound ones and publishes them in one step together
 with its log row. So a month changes in all three tables or in none, a bad month keeps its old rows
 while the others load, and a load that stops midway is repaired by running it again. All months go
-through the same few Spark jobs; only their verdicts, one per folder, come back to Python.
+through the same few Spark jobs.
 """
 
 import hashlib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
-from functools import partial, reduce
+from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import in_reload_window, utc_date
+from beatbook.functions.dates import utc_date
 from beatbook.jobs.parallel import run_together
-from beatbook.operators.bounded import collect_small, small_frame
-from beatbook.plans.load_log import FAILURE, SUCCESS, freshness_gate, last_successful_load
-from beatbook.schemas import CRIMES, DATASETS, LOAD_LOG, OUTCOMES, SEARCHES, TABLE_SCHEMAS, Dataset
-from beatbook.sources.releases import classify, judge_months, scan_dataset
+from beatbook.jobs.verdicts import Load, MonthFolder, Poll, files_in_folders, judge_folders, judge_polls
+from beatbook.operators.bounded import collect_small
+from beatbook.plans.load_log import SUCCESS, last_successful_load
+from beatbook.schemas import DATASETS, LOAD_LOG, TABLE_SCHEMAS, Dataset
+from beatbook.sources.releases import scan_dataset
 from beatbook.sources.warehouse import Draft, Warehouse
 
 MONTH_LOG = "month_log"
 
-# Aggregates over `raw_row_keys`, by the name of their result.
-ROW_COUNTS = {
-    name: f"count_if(table_name = '{dataset.table}') AS {name}"
-    for name, dataset in (("crime_rows", CRIMES), ("outcome_rows", OUTCOMES), ("search_rows", SEARCHES))
+_SCHEMAS = {
+    **{dataset.table: dataset.schema for dataset in DATASETS},
+    LOAD_LOG: TABLE_SCHEMAS[LOAD_LOG],
+    MONTH_LOG: "load_id bigint, poll_id bigint, release_date date, source_month string, status string, error string",
 }
 
-_MONTH_LOG_SCHEMA = "load_id long, poll_id long, release_date date, source_month string, status string, error string"
-
-
-@dataclass(frozen=True)
-class Poll:
-    """One run's view of the publisher: the release called current, and the clock that sets the reload window."""
-
-    release_date: date
-    polled_at: datetime
-    poll_id: int | None = None
-
-
-@dataclass(frozen=True)
-class MonthFolder:
-    """The verdict on one month of one release. It is sound if it has no `error`."""
-
-    release_date: date
-    source_month: str
-    error: str | None
-    fingerprint: int
-
-
-@dataclass(frozen=True)
-class Load:
-    """One attempt to load a release: the folders it tried, or the `damage` that cancelled it."""
-
-    poll: Poll
-    folders: tuple[MonthFolder, ...] = ()
-    damage: str | None = None
-
-    @property
-    def failed(self) -> list[MonthFolder]:
-        """The folders that were turned away, newest first."""
-        return sorted((each for each in self.folders if each.error), key=lambda each: each.source_month, reverse=True)
-
-    @property
-    def error_message(self) -> str | None:
-        return self.damage or "; ".join(f"{each.source_month}: {each.error}" for each in self.failed) or None
-
-    @property
-    def status(self) -> str:
-        return FAILURE if self.error_message else SUCCESS
-
 
 def open_warehouse(spark: SparkSession, root: str, seed: Mapping[str, DataFrame] | None = None) -> Warehouse:
-    """Open a warehouse for loading. Raw tables or a log that it lacks are copied from `seed`, or else created empty."""
-    warehouse = Warehouse(spark, root)
+    """Open a warehouse for loading. The raw tables and logs that it lacks are copied from `seed`, or else empty."""
+    warehouse, seed = Warehouse(spark, root), seed or {}
 
     def create(table: str) -> Draft:
-        if table not in (seed or {}):
-            return warehouse.write_rows(table, [], TABLE_SCHEMAS[table])
-        if table == LOAD_LOG:
+        if table not in seed:
+            return warehouse.write_rows(table, [], _SCHEMAS[table])
+        if table in (LOAD_LOG, MONTH_LOG):
             return warehouse.write(table, seed[table])
         return warehouse.write(table, seed[table].hint("rebalance", "source_month"), by_month="source_month")
 
-    missing = {LOAD_LOG, *(dataset.table for dataset in DATASETS)}.difference(warehouse.tables)
-    if missing:
-        month_log = warehouse.write_rows(MONTH_LOG, [], _MONTH_LOG_SCHEMA).appending()
-        warehouse.publish([*run_together(spark, (partial(create, table) for table in missing)), month_log])
+    if missing := [table for table in _SCHEMAS if table not in warehouse.tables]:
+        warehouse.publish(run_together(spark, (partial(create, table) for table in missing)))
     return warehouse
 
 
@@ -109,49 +64,20 @@ def backfill(warehouse: Warehouse, files: DataFrame, clock: datetime) -> list[Lo
     return loads
 
 
-def replace_months(warehouse: Warehouse, files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> list[MonthFolder]:
-    """Apply all sound folders in release order, judging and changing only `datasets`. No gate, window or log applies."""
+def replace_months(warehouse: Warehouse, files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
+    """Apply all sound folders in release order, and return the months replaced.
+
+    This is for corrections by hand: it judges and changes only `datasets`, and has no gate, window or log.
+    """
     folders = judge_folders(files, datasets)
     warehouse.publish(draft_months(warehouse, files, folders, datasets))
-    return folders
-
-
-def collect_polls(polls: DataFrame) -> list[Poll]:
-    """A table of polls as a list, in `poll_id` order and then by release."""
-    rows = collect_small(polls.selectExpr("poll_id", "release_date", "unix_micros(polled_at)"), "polls")
-    epoch = datetime.fromtimestamp(0, UTC)
-    return [Poll(day, epoch + timedelta(microseconds=micros), poll_id) for poll_id, day, micros in sorted(rows)]
-
-
-def due_polls(load_log: DataFrame, polls: DataFrame) -> list[Poll]:
-    """The polls whose release is not the last one loaded, in order."""
-    return collect_polls(freshness_gate(load_log, polls).where("needs_load"))
+    return sorted({folder.source_month for folder in folders if folder.is_sound})
 
 
 def last_loaded_release(warehouse: Warehouse) -> date | None:
     """The release of the last successful load, if any."""
     last = last_successful_load(warehouse.read(LOAD_LOG)).select(utc_date("crime_last_updated")).first()
-    return last and last[0]
-
-
-def judge_folders(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> list[MonthFolder]:
-    """The verdict on every month folder, by release and month."""
-    return [MonthFolder(*verdict) for verdict in sorted(collect_small(judge_months(files, datasets), "month folders"))]
-
-
-def judge_polls(files: DataFrame, polls: Sequence[Poll]) -> list[Load]:
-    """What loading each poll's release would do. A folder is read once, and only if it is in some poll's window."""
-    if not polls:
-        return []
-    numbered = [(number, poll.release_date, poll.polled_at) for number, poll in enumerate(polls)]
-    windows = F.broadcast(small_frame(files.sparkSession, numbered, "number int, release date, clock timestamp"))
-    is_tried = F.expr("release_date = release") & in_reload_window(F.col("source_month"), F.col("clock"))
-    verdicts = judge_months(classify(files).join(windows, is_tried, "left_semi"))
-    folders = [[] for _ in polls]
-    tries = verdicts.join(windows, is_tried).selectExpr("number", *verdicts.columns)
-    for number, *verdict in sorted(collect_small(tries, "month folders")):
-        folders[number].append(MonthFolder(*verdict))
-    return [Load(poll, tuple(tried)) for poll, tried in zip(polls, folders)]
+    return last[0] if last else None
 
 
 def plan_loads(warehouse: Warehouse, files: DataFrame, polls: Sequence[Poll]) -> list[Load]:
@@ -161,9 +87,11 @@ def plan_loads(warehouse: Warehouse, files: DataFrame, polls: Sequence[Poll]) ->
         return []
     loads = []
     for load in judge_polls(files, polls):
-        if load.poll.release_date != last_loaded:
-            loads.append(load)
-            last_loaded = load.poll.release_date if load.status == SUCCESS else last_loaded
+        if load.poll.release_date == last_loaded:
+            continue
+        loads.append(load)
+        if load.status == SUCCESS:
+            last_loaded = load.poll.release_date
     return loads
 
 
@@ -171,14 +99,18 @@ def draft_loads(warehouse: Warehouse, files: DataFrame, loads: Sequence[Load]) -
     """Write, without publishing, the months and the log rows of the loads."""
     folders = [folder for load in loads for folder in load.folders]
     steps = partial(draft_months, warehouse, files, folders), partial(draft_log, warehouse, loads)
-    return [draft for drafts in run_together(warehouse.spark, steps) for draft in drafts]
+    months, log = run_together(warehouse.spark, steps)
+    return months + log
 
 
 def draft_months(
     warehouse: Warehouse, files: DataFrame, folders: Iterable[MonthFolder], datasets: Sequence[Dataset] = DATASETS
 ) -> list[Draft]:
-    """Write, without publishing, each month from the last of its sound folders."""
-    chosen = {folder.source_month: folder for folder in folders if not folder.error}
+    """Write, without publishing, each month from the last of its sound folders.
+
+    A table that an interrupted attempt has already written from the same files is not written again.
+    """
+    chosen = {folder.source_month: folder for folder in folders if folder.is_sound}
     if not chosen:
         return []
     resume_key = hashlib.sha256(repr(sorted(chosen.items())).encode()).hexdigest()[:16]
@@ -186,8 +118,7 @@ def draft_months(
     taken = files_in_folders(files, chosen.values())
 
     def draft(dataset: Dataset) -> Draft:
-        last_id = warehouse.read(dataset.table).agg(F.max("id")).first()[0]
-        rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, (last_id or 0) + 1, loaded_at)
+        rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, _next_id(warehouse, dataset.table), loaded_at)
         return warehouse.write(dataset.table, rows, "source_month", resume_key).replacing(chosen)
 
     return run_together(warehouse.spark, (partial(draft, dataset) for dataset in datasets))
@@ -195,26 +126,15 @@ def draft_months(
 
 def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
     """Write, without publishing, one log row per load and one `month_log` row per folder that it tried."""
-    if not loads:
-        return []
-    last_id = warehouse.read(LOAD_LOG).agg(F.max("id")).first()[0]
-    runs, months = [], []
-    for load_id, load in enumerate(loads, start=(last_id or 0) + 1):
+    entries = {LOAD_LOG: [], MONTH_LOG: []}
+    for load_id, load in enumerate(loads, start=_next_id(warehouse, LOAD_LOG)):
         poll = load.poll
         released_at = datetime.combine(poll.release_date, time(), UTC)
-        runs.append((load_id, released_at, load.status, load.error_message, poll.polled_at))
+        entries[LOAD_LOG].append((load_id, released_at, load.status, load.error_message, poll.polled_at))
         for folder in load.folders:
-            status = "failed" if folder.error else "loaded"
-            months.append((load_id, poll.poll_id, poll.release_date, folder.source_month, status, folder.error))
-    appended = (LOAD_LOG, runs, TABLE_SCHEMAS[LOAD_LOG]), (MONTH_LOG, months, _MONTH_LOG_SCHEMA)
-    return [warehouse.write_rows(table, rows, schema).appending() for table, rows, schema in appended]
-
-
-def files_in_folders(files: DataFrame, folders: Iterable[MonthFolder]) -> DataFrame:
-    """The files of these folders. The separate test of the release reaches the scan."""
-    wanted = {f"{folder.release_date}/{folder.source_month}/": folder.release_date for folder in folders}
-    in_folder = F.expr("concat(release_date, '/', left(path, 8))").isin(list(wanted))
-    return files.where(F.col("release_date").isin(sorted(set(wanted.values()))) & in_folder)
+            verdict = folder.source_month, "loaded" if folder.is_sound else "failed", folder.error
+            entries[MONTH_LOG].append((load_id, poll.poll_id, poll.release_date, *verdict))
+    return [warehouse.write_rows(table, rows, _SCHEMAS[table]).appending() for table, rows in entries.items()]
 
 
 def assign_row_metadata(records: DataFrame, dataset: Dataset, first_id: int, loaded_at: datetime) -> DataFrame:
@@ -227,27 +147,5 @@ def assign_row_metadata(records: DataFrame, dataset: Dataset, first_id: int, loa
     return keyed.selectExpr("id", *dataset.columns, "ingested_at", "source_month")
 
 
-def raw_row_keys(warehouse: Warehouse) -> DataFrame:
-    """`table_name`, `source_month` and `id` of every row of the three raw tables, for reconciling loads."""
-    tables = (dataset.table for dataset in DATASETS)
-    keys = [warehouse.read(table).selectExpr(f"'{table}' AS table_name", "source_month", "id") for table in tables]
-    return reduce(DataFrame.union, keys)
-
-
-def month_inventory(warehouse: Warehouse) -> DataFrame:
-    """One row per month that is stored or was tried: what happened to it last, and each raw table's rows.
-
-    `status` is that of the last try, or `untouched`. `release_date` and `last_poll_id` tell where the
-    rows came from, and are null for a month that no load has replaced.
-    """
-    stored = raw_row_keys(warehouse).groupBy("source_month").agg(*map(F.expr, ROW_COUNTS.values()))
-    tried = (
-        warehouse.read(MONTH_LOG)
-        .groupBy("source_month")
-        .agg(
-            F.expr("max_by(status, load_id) AS status"),
-            F.expr("max_by(release_date, load_id) FILTER (WHERE error IS NULL) AS release_date"),
-            F.expr("max_by(poll_id, load_id) FILTER (WHERE error IS NULL) AS last_poll_id"),
-        )
-    )
-    return tried.join(stored, "source_month", "full").fillna({"status": "untouched", **dict.fromkeys(ROW_COUNTS, 0)})
+def _next_id(warehouse: Warehouse, table: str) -> int:
+    return warehouse.read(table).selectExpr("coalesce(max(id), 0) + 1").first()[0]

@@ -1,14 +1,24 @@
 """Submitting independent Spark actions side by side, so that the cluster does not idle between them."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_ACTIONS = 32
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action in the caller's job group. Leaving the block waits for all of them."""
+    with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Run the actions in the caller's job group and return their results in order, once all have ended."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Run the actions and return their results in order, once all have ended."""
+    with side_by_side(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from beatbook.jobs.build import BuildReport, build_marts
-from beatbook.jobs.load import Load, Poll, load_releases
+from beatbook.jobs.load import load_releases
+from beatbook.jobs.verdicts import Load, Poll
 from beatbook.sources.warehouse import Warehouse
 
 

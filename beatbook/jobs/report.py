@@ -18,7 +18,7 @@ REPORT_HEADLINES = "report_headlines"
 def publish_change_report(
     warehouse: Warehouse, year_to_date: DataFrame, min_baseline: int = MIN_BASELINE, today: date | None = None
 ) -> bool:
-    """Publish the map markers and the headline figures together. Returns False, writing nothing, if no area qualifies."""
+    """Publish the map markers and the headlines together. If no area qualifies, write nothing and return False."""
     mapped = map_data(year_to_date, min_baseline)
     if mapped.isEmpty():
         return False

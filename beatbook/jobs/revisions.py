@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_month
-from beatbook.jobs.load import MonthFolder, files_in_folders, judge_folders
 from beatbook.jobs.parallel import run_together
+from beatbook.jobs.verdicts import MonthFolder, files_in_folders, judge_folders
 from beatbook.operators.bounded import collect_small, small_frame
 from beatbook.plans import revisions
 from beatbook.plans.marts import count_crimes, sum_crimes
@@ -81,7 +81,7 @@ def refresh_changed_months(warehouse: Warehouse, files: DataFrame) -> list[date]
 
 def _sound_crimes(files: DataFrame) -> tuple[list[MonthFolder], DataFrame]:
     """The folders without a faulty crime record, in release order, and their crime records."""
-    folders = [folder for folder in judge_folders(files, [CRIMES]) if not folder.error]
+    folders = [folder for folder in judge_folders(files, [CRIMES]) if folder.is_sound]
     return folders, scan_dataset(files_in_folders(files, folders), CRIMES)
 
 
@@ -96,5 +96,6 @@ def _count_by_folder(crimes: DataFrame, *folder: str) -> DataFrame:
 
 def _draft_counts(warehouse: Warehouse, shares: DataFrame, to_total: DataFrame) -> list[Draft]:
     totals = sum_crimes(to_total, *_GRAIN).hint("rebalance", "month")
-    writes = partial(warehouse.write, FOLDER_SHARES, shares), partial(warehouse.write, FORCE_MONTH_TYPES, totals, "month")
-    return run_together(warehouse.spark, writes)
+    write_shares = partial(warehouse.write, FOLDER_SHARES, shares)
+    write_totals = partial(warehouse.write, FORCE_MONTH_TYPES, totals, by_month="month")
+    return run_together(warehouse.spark, [write_shares, write_totals])

@@ -1,11 +1,8 @@
-"""Screening release files before a load, so that senders can be told what to correct."""
+"""Keeping the records that a load would turn away."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from beatbook.plans.facts import SEARCH_PARSERS, unreadable_search_values
-from beatbook.schemas import SEARCHES, Dataset
-from beatbook.sources.releases import MONTH_FOLDER, check_records, scan_fields
+from beatbook.plans.screening import faulty_records
 from beatbook.sources.warehouse import Warehouse
 
 FAULTY_RECORDS = "faulty_records"
@@ -15,36 +12,3 @@ def set_aside_faulty_records(warehouse: Warehouse, files: DataFrame) -> DataFram
     """Publish and return the records that would fail their month, each as written, with its file and `error`."""
     warehouse.publish([warehouse.write(FAULTY_RECORDS, faulty_records(files))])
     return warehouse.read(FAULTY_RECORDS)
-
-
-def faulty_records(files: DataFrame) -> DataFrame:
-    """The records that would fail their month."""
-    # A plain filter would be pushed below the field splitting, and repeat it for every field it tests.
-    return check_records(files).withColumn("error", F.expr("explode(if(error IS NULL, array(), array(error)))"))
-
-
-def unreadable_search_fields(files: DataFrame) -> DataFrame:
-    """The search dates and flags that would load as text and then fail the fact build, counted per folder."""
-    values = unreadable_search_values(scan_fields(files, SEARCHES, list(SEARCH_PARSERS)), *MONTH_FOLDER)
-    return (
-        values.replace({name: SEARCHES.headers[name] for name in SEARCH_PARSERS}, subset="column_name")
-        .groupBy(*MONTH_FOLDER, F.col("column_name").alias("header"), "value")
-        .agg(F.expr("count(*) AS records"))
-    )
-
-
-def blank_fields(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per release and column: its `fields`, the empty ones that load as `nulls`, and the `lookalikes` that do not.
-
-    A lookalike is only spaces or the text `NULL`. It passes for a value in every later check.
-    """
-    return (
-        scan_fields(files, dataset, list(dataset.headers))
-        .unpivot("release_date", list(dataset.headers), "column_name", "value")
-        .groupBy("release_date", "column_name")
-        .agg(
-            F.expr("count(*) AS fields"),
-            F.expr("count_if(value IS NULL) AS nulls"),
-            F.expr("count_if(trim(value) IN ('', 'NULL')) AS lookalikes"),
-        )
-    )

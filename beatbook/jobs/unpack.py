@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from beatbook.jobs.load import Load, Poll, draft_loads, judge_polls, last_loaded_release
+from beatbook.jobs.load import draft_loads, last_loaded_release
+from beatbook.jobs.verdicts import Load, Poll, judge_polls
 from beatbook.operators.bounded import broadcast_if_small
 from beatbook.sources.archives import as_release_files, damaged_volumes, store_members, write_members
 from beatbook.sources.warehouse import Warehouse

@@ -30,7 +30,8 @@ def complete_table(counts: DataFrame, row: str, column: str, value: str) -> Data
 
     def factors(name: str, places: dict) -> DataFrame:
         schema = StructType([counts.schema[name]]).add("factor", "double").add("island", "long")
-        return small_frame(counts.sparkSession, [(label, factor[at], island[at]) for label, at in places.items()], schema)
+        fitted = [(label, factor[at], island[at]) for label, at in places.items()]
+        return small_frame(counts.sparkSession, fitted, schema)
 
     every_column = factors(column, column_at).selectExpr("collect_list(struct(*))").scalar()
     return (

@@ -20,7 +20,9 @@ from beatbook.sources.scratch import materialize
 MAX_POINTS_PER_TASK = 50_000
 
 _FIRST_SECTORS = 128
-_CUTS = 200
+_MAX_CUTS = 200
+# The part of the tolerance that the solver may use up. The rest is left for summarising.
+_SOLVER_SHARE = 0.01
 
 
 def geometric_medians(
@@ -37,31 +39,38 @@ def geometric_medians(
     Differences in `x` are multiplied by `x_scale`. None of the three columns may be null.
     """
     counted = rows.groupBy(key, x, y).count()
-    points = materialize(counted.selectExpr(f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "count AS weight"))
-    unsolved = _centroids(points, "key").where(f"points > {max_points_per_task:d}")
-    unsolved = broadcast_if_small(unsolved.selectExpr("key", "x AS centre_x", "y AS centre_y"))
-    solved = [_solve_groups(points.join(unsolved, "key", "left_anti"), x_scale, tolerance / 100)]
+    columns = f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "count AS weight"
+    points = materialize(counted.selectExpr(*columns))
+    large = _centroids(points, "key").where(f"points > {max_points_per_task:d}")
+    large = broadcast_if_small(large.selectExpr("key", "x AS centre_x", "y AS centre_y"))
+    solved = _solve_groups(points.join(large, "key", "left_anti"), x_scale, tolerance * _SOLVER_SHARE)
+    centres = reduce(DataFrame.unionByName, _solve_large_groups(points, large, x_scale, tolerance), solved)
+    return centres.selectExpr(f"key AS {key}", "row_count", f"centre_x AS {x}", f"centre_y AS {y}", "mean_distance")
+
+
+def _solve_large_groups(points: DataFrame, guesses: DataFrame, x_scale: float, tolerance: float) -> Iterator[DataFrame]:
+    """Improve the guessed centres on ever finer summaries, and yield those that each pass proves good enough.
 
+    A summary has the centroids of cells that grow with their distance from the guess. A centroid is
+    never farther away than its points are on average, so the summary's floor holds for the points too.
+    """
     dx, dy = F.expr("x - centre_x") * x_scale, F.expr("y - centre_y")
     sectors = _FIRST_SECTORS
-    while not unsolved.isEmpty():
-        # Cells grow with their distance from the best centre so far, where detail matters less.
-        step = 2 * math.pi / sectors
-        cells = {"sector": F.floor(F.atan2(dy, dx) / step), "ring": F.floor(F.log(F.hypot(dx, dy)) / step)}
-        summary = _centroids(points.join(unsolved, "key").withColumns(cells), "key", *cells)
-        # A centroid is never farther away than its points are on average, so the summary's floor holds for them too.
-        proposed = broadcast_if_small(materialize(_solve_groups(summary, x_scale, tolerance / 100).drop("mean_distance")))
-        mean_distance = F.sum(F.hypot(dx, dy) * F.col("weight")) / F.sum("weight")
-        scored = points.join(proposed, "key").groupBy(*proposed.columns).agg(mean_distance.alias("mean_distance"))
-        scored = materialize(scored)
+    while not guesses.isEmpty():
+        step, distance = 2 * math.pi / sectors, F.hypot(dx, dy)
+        cells = {"sector": F.floor(F.atan2(dy, dx) / step), "ring": F.floor(F.log(distance) / step)}
+        summary = _centroids(points.join(guesses, "key").withColumns(cells), "key", *cells)
+        proposed = materialize(_solve_groups(summary, x_scale, tolerance * _SOLVER_SHARE).drop("mean_distance"))
+        scored = materialize(
+            points.join(broadcast_if_small(proposed), "key")
+            .groupBy(*proposed.columns)
+            .agg((F.sum(distance * F.col("weight")) / F.sum("weight")).alias("mean_distance"))
+        )
         is_proved = F.col("mean_distance") <= F.col("floor") * (1 + tolerance)
-        solved.append(scored.where(is_proved))
-        unsolved = broadcast_if_small(scored.where(~is_proved).select("key", "centre_x", "centre_y"))
+        yield scored.where(is_proved)
+        guesses = broadcast_if_small(scored.where(~is_proved).select("key", "centre_x", "centre_y"))
         sectors *= 2
 
-    centres = reduce(DataFrame.unionByName, solved)
-    return centres.selectExpr(f"key AS {key}", "row_count", f"centre_x AS {x}", f"centre_y AS {y}", "mean_distance")
-
 
 def _centroids(points: DataFrame, *by: str) -> DataFrame:
     means = [f"sum({axis} * weight) / sum(weight) AS {axis}" for axis in "xy"]
@@ -109,7 +118,7 @@ def _minimise_mean_distance(
     best, best_cost = centre, mean(np.hypot(*(centre[:, group] - points)))
     axes = np.eye(2)[:, :, None] * best_cost
     floor = np.zeros_like(best_cost)
-    for _ in range(_CUTS):
+    for _ in range(_MAX_CUTS):
         away = centre[:, group] - points
         distances = np.sqrt((away * away).sum(axis=0))
         cost, slope = mean(distances), mean(unit(away, distances))

@@ -43,7 +43,8 @@ def fit_charge_model(training: DataFrame) -> PipelineModel:
     """
     groups = training.groupBy(*FEATURES).agg(F.expr("avg(int(charged)) AS label"), F.expr("double(count(*)) AS weight"))
     # One imaginary charged and one uncharged case keep the fit finite when all real ones agree, or there are none.
-    groups = materialize(groups.union(small_frame(training.sparkSession, [("(none)", "(none)", 0.5, 2.0)], groups.schema)))
+    imaginary = small_frame(training.sparkSession, [("(none)", "(none)", 0.5, 2.0)], groups.schema)
+    groups = materialize(groups.union(imaginary))
     codes, dummies = ([f"{name}_{form}" for name in FEATURES] for form in ("code", "dummies"))
     penalty = _PENALTY_CASES / groups.agg(F.sum("weight")).first()[0]
     stages = [

@@ -81,7 +81,9 @@ def _trend_and_season(series: DataFrame) -> DataFrame:
         actual, modelled = total(f"{weight} * known", *group), total(f"nvl2(known, {weight} * model, NULL)", *group)
         return rows.withColumn("model", F.expr(f"model * ({actual} + {prior}D) / ({modelled} + {prior}D)"))
 
-    now, before = (total(value, "crime_type") for value in ("nvl2(last_year, known, NULL)", "nvl2(known, last_year, NULL)"))
+    # Growth compares only the months that a force supplied in both years.
+    now = total("nvl2(last_year, known, NULL)", "crime_type")
+    before = total("nvl2(known, last_year, NULL)", "crime_type")
     return (
         series.selectExpr("*", "if(ahead <= 0, actual, NULL) AS known")
         .selectExpr("*", f"{total('known', *_SERIES)} AS history", f"{total('nvl2(known, 1, 0)', *_SERIES)} AS months")

@@ -20,5 +20,9 @@ def freshness_gate(load_log: DataFrame, polls: DataFrame) -> DataFrame:
     Any release other than the last one loaded needs loading, an older one too: the publisher may withdraw a release.
     """
     last = last_successful_load(load_log).select(F.struct("id", utc_date("crime_last_updated").alias("loaded")))
-    verdict = "last.id AS last_success_id", "last.loaded AS last_loaded", "NOT last.loaded <=> release_date AS needs_load"
-    return polls.withColumn("last", last.scalar()).selectExpr(*polls.columns, *verdict)
+    return polls.withColumn("last", last.scalar()).selectExpr(
+        *polls.columns,
+        "last.id AS last_success_id",
+        "last.loaded AS last_loaded",
+        "last.loaded IS DISTINCT FROM release_date AS needs_load",
+    )

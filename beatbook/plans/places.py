@@ -38,11 +38,12 @@ def repeat_locations(crimes: DataFrame, limit: int = 10) -> DataFrame:
     )
     leading = top_rows(points, ["falls_within"], [F.desc("crimes"), *COORDINATES], limit)
     with_totals = leading.join(located_crimes(crimes).groupBy("falls_within").count(), "falls_within")
-    return with_totals.selectExpr("falls_within", "position", *COORDINATES, "location", "crimes", "crimes / count share")
+    share = "crimes / count AS share"
+    return with_totals.selectExpr("falls_within", "position", *COORDINATES, "location", "crimes", share)
 
 
 def hotspot_grid(crimes: DataFrame) -> DataFrame:
-    """Yearly crimes in cells of 0.1, 0.01 and 0.001 degrees (`zoom` 1 to 3). Coarse cells are summed from the finest."""
+    """Yearly crimes in cells of 0.1, 0.01 and 0.001 degrees (`zoom` 1 to 3), all summed from the finest."""
     finest = (
         _in_cells(crimes, Decimal(10) ** -_FINEST_ZOOM)
         .groupBy("cell_x", "cell_y", F.expr("year(month) AS crime_year"))

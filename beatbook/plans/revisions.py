@@ -22,7 +22,7 @@ def release_revisions(raw_crimes: DataFrame, released: DataFrame, restatements:
     """
     key = ("release_date", *_CRIME)
     compared = F.broadcast(restatements.join(raw_crimes.select("source_month").distinct(), "source_month", "left_semi"))
-    entry = "struct(crime_type, last_outcome_category IS NULL AS lacks_status, last_outcome_category AS status) AS entry"
+    entry = "struct(crime_type, isnull(last_outcome_category) AS unknown, last_outcome_category AS status) AS entry"
     old = raw_crimes.join(F.broadcast(restatements), "source_month").selectExpr(*key, entry, "false AS is_new")
     new = released.join(compared, list(MONTH_FOLDER)).selectExpr(*key, entry, "true")
     change = """CASE WHEN old IS NULL THEN 'added'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.jobs import load, screen, unpack
+from beatbook.plans import screening
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources import releases
@@ -45,7 +46,7 @@ def scan_search_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and crime column, the fields that load as null, and the lookalikes that stay values."""
-    return screen.blank_fields(inputs.files(spark, data_dir), CRIMES)
+    return screening.blank_fields(inputs.files(spark, data_dir), CRIMES)
 
 
 def assign_row_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def enforce_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precheck_search_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search dates and flags in the releases that the fact build could not read."""
-    return screen.unreadable_search_fields(inputs.files(spark, data_dir))
+    return screening.unreadable_search_fields(inputs.files(spark, data_dir))

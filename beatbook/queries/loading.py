@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.jobs import load, refresh
+from beatbook.jobs import inventory, load, refresh, verdicts
 from beatbook.jobs.build import YEAR_TO_DATE
 from beatbook.jobs.unpack import load_zipped_release
 from beatbook.operators.bounded import small_frame
@@ -26,8 +26,8 @@ def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the next release that is due; one row per month with what happened to it and the rows now stored."""
-    inventory = load.month_inventory(_load_next_release(spark, data_dir))
-    return inventory.select("source_month", "status", *load.ROW_COUNTS)
+    months = inventory.month_inventory(_load_next_release(spark, data_dir))
+    return months.select("source_month", "status", *inventory.ROW_COUNTS)
 
 
 def load_valid_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, stopped.root)
     load.load_releases(restarted, files, _next_poll(restarted, data_dir))
     counts = F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS distinct_ids")
-    return load.raw_row_keys(restarted).groupBy("table_name", "source_month").agg(*counts)
+    return inventory.raw_row_keys(restarted).groupBy("table_name", "source_month").agg(*counts)
 
 
 def publish_month_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def publish_month_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     `rows_after` by one that opened after the publication. The first two are always equal.
     """
     before, files = inputs.copied_warehouse(spark, data_dir), inputs.files(spark, data_dir)
-    sound = [folder for folder in load.judge_folders(files) if not folder.error]
+    sound = [folder for folder in verdicts.judge_folders(files) if folder.is_sound]
     revised = [folder for folder in sound if folder.source_month in before.months(CRIMES.table)]
     chosen = (revised or sound)[-1:]
 
@@ -71,7 +71,7 @@ def publish_month_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     writer.publish(load.draft_months(writer, files, chosen))
 
     readers = {"rows_before": before, "rows_after_crash": after_crash, "rows_after": Warehouse(spark, before.root)}
-    seen = [load.raw_row_keys(reader).withColumn("reader", F.lit(name)) for name, reader in readers.items()]
+    seen = [inventory.raw_row_keys(reader).withColumn("reader", F.lit(name)) for name, reader in readers.items()]
     replaced = F.col("source_month").isin([folder.source_month for folder in chosen]).alias("replaced")
     counts = [F.expr(f"count_if(reader = '{name}') AS {name}") for name in readers]
     return reduce(DataFrame.union, seen).groupBy("table_name", "source_month", replaced).agg(*counts)
@@ -83,15 +83,15 @@ def ingest_zipped_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = volumes.groupBy("release_date").agg(F.expr("max(fetched_at) AS polled_at"), F.expr("NULL AS poll_id"))
     results = []
     stored = small_frame(spark, [], "release_date date, table_name string")
-    for poll in load.collect_polls(fetches):
+    for poll in verdicts.collect_polls(fetches):
         members = unpack_volumes(volumes.where(F.col("release_date") == poll.release_date))
         if (attempt := load_zipped_release(warehouse, members, poll)) is None:
             results.append((poll.release_date, "skipped", 0, 0))
         else:
-            status, failed = "corrupt" if attempt.damage else attempt.status, len(attempt.failed)
-            results.append((poll.release_date, status, len(attempt.folders) - failed, failed))
-        stored = stored.union(load.raw_row_keys(warehouse).select(F.lit(poll.release_date), "table_name"))
-    sizes = stored.groupBy("release_date").agg(*map(F.expr, load.ROW_COUNTS.values()))
+            status = "corrupt" if attempt.damage else attempt.status
+            results.append((poll.release_date, status, len(attempt.loaded), len(attempt.failed)))
+        stored = stored.union(inventory.raw_row_keys(warehouse).select(F.lit(poll.release_date), "table_name"))
+    sizes = inventory.count_by_table(stored, "release_date")
     report = small_frame(spark, results, "release_date date, status string, months_loaded long, months_failed long")
     return report.join(sizes, "release_date", "left").fillna(0)
 
@@ -99,16 +99,16 @@ def ingest_zipped_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_empty_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill empty raw tables as of the latest poll; one row per month with the release it came from and its rows."""
     warehouse = inputs.copied_warehouse(spark, data_dir, tables=())
-    if polls := load.collect_polls(inputs.polls(spark, data_dir)):
+    if polls := verdicts.collect_polls(inputs.polls(spark, data_dir)):
         load.backfill(warehouse, inputs.files(spark, data_dir), max(poll.polled_at for poll in polls))
-    return load.month_inventory(warehouse).select("source_month", "release_date", *load.ROW_COUNTS)
+    return inventory.month_inventory(warehouse).select("source_month", "release_date", *inventory.ROW_COUNTS)
 
 
 def replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw crime table after every release has replaced its sound months. Rows that were kept have an `old_id`."""
     warehouse = inputs.copied_warehouse(spark, data_dir, (CRIMES.table,))
-    folders = load.replace_months(warehouse, inputs.files(spark, data_dir), [CRIMES])
-    is_kept = ~F.col("source_month").isin([folder.source_month for folder in folders if not folder.error])
+    replaced = load.replace_months(warehouse, inputs.files(spark, data_dir), [CRIMES])
+    is_kept = ~F.col("source_month").isin(replaced)
     table = warehouse.read(CRIMES.table)
     return table.withColumn("old_id", F.when(is_kept, F.col("id"))).selectExpr("id", "old_id", *table.columns[1:])
 
@@ -117,19 +117,20 @@ def append_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each release as of its first poll, append the verdicts to the load log and return the new rows."""
     warehouse, files = inputs.copied_warehouse(spark, data_dir, (LOAD_LOG,)), inputs.files(spark, data_dir)
     landed = first_polls(inputs.polls(spark, data_dir)).join(files.select("release_date").distinct(), "release_date")
-    polls = sorted(load.collect_polls(landed), key=lambda poll: poll.release_date)
+    polls = sorted(verdicts.collect_polls(landed), key=lambda poll: poll.release_date)
     earlier = warehouse.read(LOAD_LOG)
-    warehouse.publish(load.draft_log(warehouse, load.judge_polls(files, polls)))
+    warehouse.publish(load.draft_log(warehouse, verdicts.judge_polls(files, polls)))
 
     newest_first = F.expr("array_join(sort_array(collect_list(source_month), false), '; ') AS failed_months")
-    failed = warehouse.read(load.MONTH_LOG).where("error IS NOT NULL").groupBy(F.expr("load_id AS id")).agg(newest_first)
+    turned_away = warehouse.read(load.MONTH_LOG).where("error IS NOT NULL")
+    failed = turned_away.groupBy(F.expr("load_id AS id")).agg(newest_first)
     appended = warehouse.read(LOAD_LOG).join(earlier, "id", "left_anti").join(failed, "id", "left")
     return appended.select("id", "crime_last_updated", "status", "failed_months", "error_message", "checked_at")
 
 
-def _next_poll(warehouse: Warehouse, data_dir: str) -> list[load.Poll]:
+def _next_poll(warehouse: Warehouse, data_dir: str) -> list[verdicts.Poll]:
     """The first poll that is due, if there is one."""
-    return load.due_polls(warehouse.read(LOAD_LOG), inputs.polls(warehouse.spark, data_dir))[:1]
+    return verdicts.due_polls(warehouse.read(LOAD_LOG), inputs.polls(warehouse.spark, data_dir))[:1]
 
 
 def _load_next_release(spark: SparkSession, data_dir: str) -> Warehouse:

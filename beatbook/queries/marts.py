@@ -133,7 +133,7 @@ def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         crimes = f"coalesce({_CRIMES_BEHIND[table]}, 0)" if table in _CRIMES_BEHIND else "bigint(NULL)"
         return warehouse.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count", f"{crimes} crimes")
 
-    return reduce(DataFrame.union, map(totals, build.MODELS))
+    return reduce(DataFrame.union, map(totals, build.ALL_TABLES))
 
 
 def _area_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from beatbook.sources.tables import read_raw_tables, read_table
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables that have declared checks, and report all 18 whether or not others fail."""
     warehouse, raw = inputs.new_warehouse(spark), {CRIMES.table: read_table(spark, data_dir, CRIMES.table)}
-    checked = [table for table, model in build.MODELS.items() if model.checks]
+    checked = [model.table for model in build.MODELS if model.checks]
     build.build_marts(warehouse, raw, checked, skip_after_failure=False)
     return warehouse.read(build.CHECK_RESULTS)
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs.load import ROW_COUNTS, month_inventory
+from beatbook.jobs.inventory import ROW_COUNTS, month_inventory
 from beatbook.plans.report import with_floats
 from beatbook.queries import inputs
 from beatbook.schemas import COORDINATES, CRIMES, OUTCOMES, SEARCHES, Dataset

@@ -47,7 +47,7 @@ def unpack_volumes(volumes: DataFrame) -> DataFrame:
 
 
 def unpack_zip_files(spark: SparkSession, paths: Sequence[str], release_date: date) -> DataFrame:
-    """The members of one release's zip files, of any size. Several tasks share a file, each reading only its members."""
+    """The members of one release's zip files, of any size. Tasks share a file, each reading some members."""
     if not paths:
         raise ValueError("A zipped release needs at least one file.")
     uris = [_arrow_uri(spark, path) for path in paths]

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import in_reload_window
-from beatbook.functions.text import text_array
 from beatbook.operators.bounded import small_frame
 from beatbook.schemas import COORDINATE_TYPE, COORDINATES, DATASETS, Dataset
 from beatbook.sources.csv_text import has_headers, read_fields, split_records

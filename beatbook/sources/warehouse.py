@@ -11,6 +11,7 @@ deleted here; `unused_folders` lists what a retention policy may remove.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from beatbook.operators.bounded import small_frame
 from beatbook.sources.folders import Folder
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -111,7 +114,7 @@ class Warehouse:
             return Draft(table, StructType.fromDDL(schema), ())
         return self.write(table, small_frame(self.spark, rows, schema).coalesce(1))
 
-    def publish(self, drafts: Iterable[Draft], progress: Mapping[str, object] | None = None) -> None:
+    def publish(self, drafts: Sequence[Draft], progress: Mapping[str, object] | None = None) -> None:
         """Make all drafts visible in one step, together with the job's `progress`.
 
         Raises `FileExistsError`, changing nothing, if another job has published since this one opened.
@@ -125,6 +128,7 @@ class Warehouse:
             manifest = {"number": number, "tables": tables, "progress": recorded}
             self._manifests.create_text(f"{number:012d}.json", json.dumps(manifest))
             self._manifest = manifest
+        _LOG.info("Published %s in %s.", ", ".join(draft.table for draft in drafts) or "no table", self.root)
 
     def register_views(self) -> None:
         """Offer every table to `spark.sql` under its own name."""

@@ -82,11 +82,15 @@ def follow_crime_outcome_matches(
 
 
 def _match(with_crimes: DataFrame, with_outcomes: DataFrame) -> DataFrame:
-    crimes = with_crimes.where("is_crime").selectExpr("crime_id", "id crime_row_id", "kind crime_type", "month reported")
-    outcomes = with_outcomes.where("NOT is_crime").selectExpr("crime_id", "id outcome_row_id", "kind outcome_type", "month")
+    crimes = with_crimes.where("is_crime").selectExpr(
+        "crime_id", "id AS crime_row_id", "kind AS crime_type", "month AS reported"
+    )
+    outcomes = with_outcomes.where("NOT is_crime").selectExpr(
+        "crime_id", "id AS outcome_row_id", "kind AS outcome_type", "month AS updated"
+    )
     return (
         salted_pairs(crimes, outcomes, "crime_id", "crime_row_id", "outcome_row_id")
-        .withColumn("lag_months", month_index("month") - month_index("reported"))
+        .withColumn("lag_months", month_index("updated") - month_index("reported"))
         .where(F.col("lag_months").between(0, MAX_LAG_MONTHS))
         .selectExpr("crime_row_id", "outcome_row_id", "crime_id", "crime_type", "outcome_type", "lag_months")
     )

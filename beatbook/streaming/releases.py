@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.jobs.build import BuildReport, build_marts
-from beatbook.jobs.load import Poll, collect_polls, draft_loads, plan_loads
+from beatbook.jobs.load import draft_loads, plan_loads
+from beatbook.jobs.verdicts import Poll, collect_polls
 from beatbook.sources.releases import MONTH_FOLDER, check_records
 from beatbook.sources.warehouse import Draft, Warehouse
 from beatbook.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, publish_batches, publish_totals

@@ -1,16 +1,17 @@
 """Writing streams to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.operators.bounded import collect_small
 from beatbook.sources.scratch import stored_for_now
 from beatbook.sources.warehouse import Draft, Warehouse
 
-DraftBatch = Callable[[DataFrame], Iterable[Draft]]
+DraftBatch = Callable[[DataFrame], Sequence[Draft]]
 # The keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, object]
 
@@ -65,8 +66,9 @@ def publish_updates(
 
 def months_near(rows: DataFrame, distance: int = 0) -> list[date]:
     """The months at most `distance` from the `month` of some row: the only partitions that a batch can concern."""
-    shifted = rows.select("month").distinct().selectExpr("month", f"explode(sequence(-{distance:d}, {distance:d})) shift")
-    return [month for (month,) in collect_small(shifted.selectExpr("add_months(month, shift)").distinct(), "months")]
+    shifts = rows.select("month").distinct().withColumn("shift", F.expr(f"explode(sequence(-{distance}, {distance}))"))
+    near = shifts.selectExpr("add_months(month, shift) AS month").distinct()
+    return [row.month for row in collect_small(near, "months")]
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

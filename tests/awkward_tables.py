@@ -16,7 +16,7 @@ FORCES = ["North", "North", "North", "South", "south", "Île", "Rail "]
 TYPES = [*CRIME_TYPES[:6], "burglary", "Drugs ", "\U0001f6b2", "\uff5e"]
 RESULTS = ["Charge brought", "Charge brought", "Closed", "closed", "Not recorded", " ", None]
 FLAGS = ["True", "False", "False", " TRUE ", "\tyes", "of", "ON", "n", "0", "1", "o", "2", " ", "NULL", "truest", None]
-TEXTS = ["High Street", "high street", "NULL", " ", 'The "Old" Mill', "a,b", "one\ntwo", "one\r\ntwo", "C:\\", '"', None]
+TEXTS = ["High St", "high st", "NULL", " ", 'The "Old" Mill', "a,b", "one\ntwo", "one\r\ntwo", "C:\\", '"', None]
 POINTS = [
     *[(f"{-0.012 + 0.004 * (step % 7):.6f}", f"{51.495 + 0.005 * (step // 7):.6f}") for step in range(21)],
     *[("-1.000050", "52.000050"), ("179.999000", "10.000000"), ("-179.999500", "10.000100"), ("0", "51.5")],
@@ -143,7 +143,8 @@ class _Maker:
         return {**self.incident(month), "outcome_type": self.pick(RESULTS)}
 
     def search(self, month: str) -> dict:
-        local = datetime(2024, 6, 30, 18) + timedelta(minutes=15 * self.random.randrange(60), seconds=self.pick([0, 0, 1]))
+        elapsed = timedelta(minutes=15 * self.random.randrange(60), seconds=self.pick([0, 0, 1]))
+        local = datetime(2024, 6, 30, 18) + elapsed
         published = local.isoformat() + self.pick(["Z", "+00:00", "+01:00", "-05:30"])
         longitude, latitude = self.pick(POINTS[-9:])
         return {
@@ -158,7 +159,8 @@ class _Maker:
 
     def stored(self, record: dict) -> dict:
         folder = self.pick([record["month"]] * 9 + [MONTHS[-1]])
-        return {**record, "source_month": folder, "ingested_at": datetime(2025, 10, self.pick([1, 2, 3]), 1, tzinfo=UTC)}
+        loaded_at = datetime(2025, 10, self.pick([1, 2, 3]), 1, tzinfo=UTC)
+        return {**record, "source_month": folder, "ingested_at": loaded_at}
 
     def folder(self, month: str, spoiled: Dataset | None = None, /, **fault) -> dict[str, str]:
         """A month's files in several layouts. One record of the `spoiled` dataset gets the `fault`."""

@@ -88,10 +88,10 @@ def folders_of(files: list[File], datasets=RAW, months: set[str] | None = None)
     """Each folder's rows by dataset, or None if it is faulty."""
     folders = {}
     for month in {file.folder for file in files if file.folder and (months is None or file.folder in months)}:
-        own = {
-            dataset: [each for file in files if (file.folder, file.dataset) == (month, dataset) for each in file.checked()]
-            for dataset in datasets
-        }
+        own = {dataset: [] for dataset in datasets}
+        for file in files:
+            if file.folder == month and file.dataset in own:
+                own[file.dataset] += file.checked()
         is_faulty = any(error for checked in own.values() for _, error in checked)
         folders[month] = None if is_faulty else {dataset: [row for row, _ in own[dataset]] for dataset in datasets}
     return folders

@@ -103,7 +103,8 @@ def assert_rows(actual, expected) -> None:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Like `assert_rows`, and the columns have the same names and types."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 

@@ -77,8 +77,8 @@ def test_frequent_locations_are_all_found(spark, data_dir):
 
 
 def test_frequent_locations_among_more_names_than_a_summary_holds(spark):
-    location = "CASE WHEN id % 100 = 0 THEN 'on the line' WHEN id % 127 = 0 THEN 'below it' ELSE string(id) END location"
-    rows = spark.range(200_000, numPartitions=7).selectExpr("'Drugs' AS crime_type", location)
+    location = "CASE WHEN id % 100 = 0 THEN 'on the line' WHEN id % 127 = 0 THEN 'below it' ELSE string(id) END"
+    rows = spark.range(200_000, numPartitions=7).selectExpr("'Drugs' AS crime_type", f"{location} AS location")
     assert_frequent_locations(sketches.frequent_locations(rows), dicts(rows))
 
 
@@ -104,7 +104,7 @@ def test_median_centres_are_as_good_as_a_search_finds(spark, data_dir):
     result = dicts(geography.area_median_centres(spark, data_dir))
     assert_rows([tuple(row.values())[:2] for row in result], [(area, len(rows)) for area, rows in by_area.items()])
     for row in result:
-        points = np.array([(0.6 * float(own["longitude"]), float(own["latitude"])) for own in by_area[row["lsoa_code"]]])
+        points = np.array([(own["longitude"], own["latitude"]) for own in by_area[row["lsoa_code"]]], float) * (0.6, 1)
         assert row["mean_distance"] == pytest.approx(mean_distance(points, (0.6 * row["longitude"], row["latitude"])))
         assert row["mean_distance"] <= 1.001 * least_mean_distance(points)
 
@@ -112,7 +112,8 @@ def test_median_centres_are_as_good_as_a_search_finds(spark, data_dir):
 def area_profiles(data_dir):
     by_area = grouped([row for row in crime_rows(data_dir) if row["crime_type"] in CRIME_TYPES], "lsoa_code")
     counts = {area: Counter(row["crime_type"] for row in rows) for area, rows in by_area.items()}
-    return {area: np.array([own[kind] for kind in CRIME_TYPES]) for area, own in counts.items() if area and own.total() >= 20}
+    profiled = [area for area, own in counts.items() if area and own.total() >= 20]
+    return {area: np.array([counts[area][kind] for kind in CRIME_TYPES]) for area in profiled}
 
 
 def test_area_clusters_are_settled_and_repeatable(spark, data_dir):
@@ -121,7 +122,7 @@ def test_area_clusters_are_settled_and_repeatable(spark, data_dir):
     profile = {area: own / own.sum() for area, own in counts.items()}
     clusters = grouped(result, "cluster")
     assert set(clusters) == set(range(min(5, len({tuple(shares) for shares in profile.values()}))))
-    means = {cluster: np.mean([profile[row["lsoa_code"]] for row in rows], axis=0) for cluster, rows in clusters.items()}
+    means = {key: np.mean([profile[row["lsoa_code"]] for row in rows], axis=0) for key, rows in clusters.items()}
     unsettled = 0
     for row in result:
         distances = {cluster: np.linalg.norm(profile[row["lsoa_code"]] - mean) for cluster, mean in means.items()}
@@ -163,7 +164,8 @@ def test_the_seasonal_forecast_covers_every_known_series(spark, data_dir):
         for force, kind in {key[:2] for key in counts if key[2] <= latest - 6}
         for index in range(latest - 5, latest + 1)
     ]
-    result = [{**row, "month": index_of(row["month"])} for row in dicts(dashboards.seasonal_crime_forecast(spark, data_dir))]
+    forecasts = dicts(dashboards.seasonal_crime_forecast(spark, data_dir))
+    result = [{**row, "month": index_of(row["month"])} for row in forecasts]
     assert_rows([tuple(row.values())[:4] for row in result], expected)
     assert all(0 <= row["forecast"] < math.inf for row in result)
 
@@ -179,7 +181,8 @@ def test_held_back_months_do_not_affect_the_forecast(spark, sample_dir):
     changed = changed.withColumn("crimes", F.when(is_held_back, 999).otherwise(F.col("crimes")))
     forecast = dicts(estimates.seasonal_crime_forecast(counts).drop("actual"))
     assert_rows(estimates.seasonal_crime_forecast(changed).drop("actual"), forecast)
-    assert_rows(estimates.seasonal_crime_forecast(counts.where(~is_held_back), hold_back=False).drop("actual"), forecast)
+    ahead = estimates.seasonal_crime_forecast(counts.where(~is_held_back), hold_back=False)
+    assert_rows(ahead.drop("actual"), forecast)
 
 
 def test_series_that_repeat_exactly_are_forecast_exactly(spark):
@@ -225,5 +228,6 @@ def test_charge_probabilities_do_as_well_as_the_rate_of_each_type(spark, data_di
 def test_scored_cases_outcomes_do_not_affect_their_probabilities(spark, sample_dir):
     crimes, outcomes = inputs.crimes(spark, sample_dir), inputs.outcomes(spark, sample_dir)
     scored = charges.charge_likelihood(crimes, outcomes)
-    blind = charges.charge_likelihood(crimes.drop("last_outcome_category"), outcomes.join(scored, "crime_id", "left_anti"))
+    of_other_cases = outcomes.join(scored, "crime_id", "left_anti")
+    blind = charges.charge_likelihood(crimes.drop("last_outcome_category"), of_other_cases)
     assert_rows(blind.drop("charged"), scored.drop("charged"))

@@ -26,7 +26,8 @@ def test_ratios_round_exactly_with_halves_away_from_zero(spark):
 
 
 def test_there_is_no_change_without_a_baseline(spark):
-    assert_maps(spark, numbers.relative_change(F.lit(5), F.col("value")), "long", {4: Decimal("0.25"), 0: None, None: None})
+    change = numbers.relative_change(F.lit(5), F.col("value"))
+    assert_maps(spark, change, "long", {4: Decimal("0.25"), 0: None, None: None})
 
 
 def test_display_formats(spark):

@@ -83,7 +83,8 @@ def test_faulty_records_are_counted_per_file(spark, data_dir):
 
 def test_faulty_records_are_set_aside_as_written(spark, warehouse):
     content = csv_text(OUTCOMES, []) + "a,2026-01,North,North\nb,2026-01,,North,west\nc,2026-01, ,NULL\nd,2026-01"
-    files = table_of(spark, "release_files", [{"release_date": RELEASE, "path": "2026-01/outcomes", "content": content}])
+    file = {"release_date": RELEASE, "path": "2026-01/outcomes", "content": content}
+    files = table_of(spark, "release_files", [file])
     assert_rows(
         set_aside_faulty_records(warehouse, files).select("record_index", "record", "error"),
         [(1, "b,2026-01,,North,west", "bad_coordinate"), (3, "d,2026-01", "missing_value")],
@@ -118,10 +119,10 @@ def test_only_empty_fields_become_null(spark, data_dir):
         for fields in file.fields():
             for name, header in CRIMES.headers.items():
                 values.setdefault((file.release_date, name), []).append(fields.get(header))
-    expected = [
-        (*key, len(texts), sum(not text for text in texts), sum(text.strip(" ") in ("", "NULL") for text in texts if text))
-        for key, texts in values.items()
-    ]
+    expected = []
+    for key, texts in values.items():
+        filled = [text.strip(" ") for text in texts if text]
+        expected.append((*key, len(texts), len(texts) - len(filled), filled.count("") + filled.count("NULL")))
     assert_rows(landing.blank_to_null(spark, data_dir), expected)
 
 

@@ -10,7 +10,9 @@ import pytest
 from beatbook import Warehouse
 from beatbook.jobs import load, revisions
 from beatbook.jobs.case_status import merge_latest_outcomes
+from beatbook.jobs.inventory import ROW_COUNTS, month_inventory
 from beatbook.jobs.unpack import load_zipped_release
+from beatbook.jobs.verdicts import Poll
 from beatbook.queries import inputs
 from beatbook.queries.definitions import sql_definition
 from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES, SEARCHES
@@ -20,7 +22,7 @@ from tests.awkward_tables import csv_text, zip_bytes
 from tests.support import assert_rows, dicts, run_sql, table_of
 
 CLOCK = datetime(2026, 7, 18, tzinfo=UTC)
-MAY, JUNE = load.Poll(date(2026, 5, 1), CLOCK), load.Poll(date(2026, 6, 1), CLOCK)
+MAY, JUNE = Poll(date(2026, 5, 1), CLOCK), Poll(date(2026, 6, 1), CLOCK)
 
 
 def file_of(month, dataset, records=1, **values):
@@ -34,7 +36,7 @@ def release(spark, poll, *files):
 
 def sizes(warehouse):
     reopened = Warehouse(warehouse.spark, warehouse.root)
-    return {row["source_month"]: [row[name] for name in load.ROW_COUNTS] for row in dicts(load.month_inventory(reopened))}
+    return {row["source_month"]: [row[name] for name in ROW_COUNTS] for row in dicts(month_inventory(reopened))}
 
 
 def logged(warehouse):
@@ -59,16 +61,19 @@ def test_a_bad_month_keeps_its_rows_while_the_others_are_replaced(spark, stocked
         file_of("2023-06", OUTCOMES),
         file_of("2023-05", OUTCOMES),
     )
+    expected = {"2023-06": [0, 1, 0], "2026-01": [2, 0, 0], "2026-02": [1, 1, 1], "2026-03": [1, 1, 1]}
     for attempts in (1, 2):
         (attempt,) = load.load_releases(stocked, files, [MAY])
-        assert sizes(stocked) == {"2023-06": [0, 1, 0], "2026-01": [2, 0, 0], "2026-02": [1, 1, 1], "2026-03": [1, 1, 1]}
+        assert sizes(stocked) == expected
         assert logged(stocked) == ["failure"] * attempts
-    assert attempt.error_message == "2026-02: 1 faulty record(s), such as bad_coordinate in 2026-02/north-stop-and-search.csv"
+    reason = "1 faulty record(s), such as bad_coordinate in 2026-02/north-stop-and-search.csv"
+    assert attempt.error_message == f"2026-02: {reason}"
     assert stocked.read(CRIMES.table).select("id").distinct().count() == 4
 
 
 def test_only_the_release_loaded_last_is_skipped(spark, stocked):
-    files = release(spark, MAY, file_of("2026-01", CRIMES, 2)).union(release(spark, JUNE, file_of("2026-01", CRIMES, 3)))
+    files = release(spark, MAY, file_of("2026-01", CRIMES, 2))
+    files = files.union(release(spark, JUNE, file_of("2026-01", CRIMES, 3)))
     assert [each.poll for each in load.load_releases(stocked, files, [MAY, MAY, JUNE])] == [MAY, JUNE]
     assert load.load_releases(stocked, files, [JUNE]) == []
     assert sizes(stocked)["2026-01"] == [3, 0, 0] and logged(stocked) == ["success"] * 2
@@ -101,8 +106,9 @@ def test_a_crashed_load_changes_nothing_and_resumes(spark, stocked, monkeypatch,
 
 def test_a_damaged_volume_cancels_its_release_and_is_logged(spark, stocked):
     sound = file_of("2026-01", CRIMES, 2)
-    volumes = [zip_bytes({sound["path"]: sound["content"]}), b"<html>Not found</html>"]
-    rows = table_of(spark, "release_archives", [{"release_date": MAY.release_date, "content": each} for each in volumes])
+    contents = [zip_bytes({sound["path"]: sound["content"]}), b"<html>Not found</html>"]
+    volumes = [{"release_date": MAY.release_date, "content": content} for content in contents]
+    rows = table_of(spark, "release_archives", volumes)
     before = sizes(stocked)
     assert "1 damaged volume(s)" in load_zipped_release(stocked, unpack_volumes(rows), MAY).error_message
     assert sizes(stocked) == before and logged(stocked) == ["failure"]
@@ -127,8 +133,9 @@ def test_the_type_history_is_the_same_release_by_release_and_when_repeated(spark
 
 
 def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, warehouse):
-    rows = [{"month": "2025-11"}, {"month": "2025-12"}, {"month": "2025-12", "source_month": "2026-01"}, {"month": "2026-01"}]
-    revisions.start_force_month_types(warehouse, table_of(spark, CRIMES.table, [{**row, "crime_id": "c"} for row in rows]))
+    stored = [("2025-11", "2025-11"), ("2025-12", "2025-12"), ("2025-12", "2026-01"), ("2026-01", "2026-01")]
+    rows = [{"crime_id": "c", "month": month, "source_month": folder} for month, folder in stored]
+    revisions.start_force_month_types(warehouse, table_of(spark, CRIMES.table, rows))
     november = warehouse.read(revisions.FORCE_MONTH_TYPES, ["2025-11-01"]).inputFiles()
     months = revisions.refresh_changed_months(warehouse, release(spark, MAY, file_of("2026-01", OUTCOMES)))
     assert months == [date(2025, 12, 1), date(2026, 1, 1)]

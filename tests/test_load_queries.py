@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 
 from beatbook.queries import cases, loading, streams
 from beatbook.schemas import CRIMES
-from tests.plain_loader import RAW, File, PlainWarehouse, folders_of, read_rows, unzip, window
+from tests.plain_loader import RAW, File, PlainWarehouse, folders_of, read_rows, releases_of, unzip, window
 from tests.support import assert_rows, dicts
 
 
@@ -17,8 +17,15 @@ def sound_crime_folders(plain):
 
 
 def smallest_per_id(rows):
-    ordered = sorted(rows, key=lambda row: (row["crime_type"], not row["last_outcome_category"], row["last_outcome_category"]))
-    return {row["crime_id"]: (row["crime_type"], row["last_outcome_category"]) for row in ordered[::-1] if row["crime_id"]}
+    entries = [(row["crime_id"], row["crime_type"], row["last_outcome_category"]) for row in rows if row["crime_id"]]
+    entries.sort(key=lambda entry: (entry[1], entry[2] is None, entry[2]), reverse=True)
+    return {crime_id: (kind, status) for crime_id, kind, status in entries}
+
+
+def change_between(old, new):
+    if old[0] is None or new[0] is None:
+        return "added" if old[0] is None else "withdrawn"
+    return "reclassified" if old[0] != new[0] else "status_changed"
 
 
 def test_ingest_release(spark, data_dir):
@@ -60,12 +67,12 @@ def test_monthly_refresh(spark, data_dir):
 
 def test_publish_month_atomically(spark, data_dir):
     plain = PlainWarehouse(data_dir)
-    before = plain.sizes()
+    before = Counter(plain.sizes())
     sound = [(day, month) for day, files in plain.releases.items() for month, rows in folders_of(files).items() if rows]
     day, month = max(sound, key=lambda folder: (folder[1] in plain.rows[CRIMES], folder), default=(None, None))
     plain.apply(plain.releases.get(day, []), months={month})
-    after = plain.sizes()
-    expected = [(*key, key[1] == month, before.get(key, 0), before.get(key, 0), after.get(key, 0)) for key in before | after]
+    after = Counter(plain.sizes())
+    expected = [(*key, key[1] == month, before[key], before[key], after[key]) for key in before | after]
     assert_rows(loading.publish_month_atomically(spark, data_dir), expected)
 
 
@@ -126,7 +133,8 @@ def test_append_load_log(spark, data_dir):
         for clock in [poll["polled_at"] for poll in plain.polls if poll["release_date"] == day][:1]:
             failed = [month for month, rows in folders_of(files, months=window(clock)).items() if not rows]
             listed, status = "; ".join(sorted(failed, reverse=True)) or None, "failure" if failed else "success"
-            expected.append((last_id + len(expected) + 1, datetime.combine(day, time(), UTC), status, listed, listed, clock))
+            last_id += 1
+            expected.append((last_id, datetime.combine(day, time(), UTC), status, listed, listed, clock))
     appended = dicts(loading.append_load_log(spark, data_dir))
     for row in appended:
         row["error_message"] = row["error_message"] and "; ".join(part[:7] for part in row["error_message"].split("; "))
@@ -135,7 +143,7 @@ def test_append_load_log(spark, data_dir):
 
 def test_stream_landed_files(spark, data_dir):
     landed = defaultdict(list)
-    for file in (file for files in PlainWarehouse(data_dir, empty=True).releases.values() for file in files if file.dataset):
+    for file in (file for files in releases_of(data_dir).values() for file in files if file.dataset):
         landed[file.release_date, file.folder, file.dataset.name].append([bool(error) for _, error in file.checked()])
     expected = [(*key, len(files), sum(map(len, files)), sum(map(sum, files))) for key, files in landed.items()]
     assert_rows(streams.stream_landed_files(spark, data_dir), expected)
@@ -149,9 +157,8 @@ def test_release_revisions(spark, data_dir):
         stored, released = smallest_per_id(plain.rows[CRIMES][month]), smallest_per_id(rows)
         for crime_id in stored | released:
             old, new = stored.get(crime_id, (None, None)), released.get(crime_id, (None, None))
-            tests = {"added": not old[0], "withdrawn": not new[0], "reclassified": old[0] != new[0], "status_changed": old != new}
-            for change in [name for name, applies in tests.items() if applies][:1]:
-                expected.append((day, month, crime_id, change, old[0], new[0], old[1], new[1]))
+            if old != new:
+                expected.append((day, month, crime_id, change_between(old, new), old[0], new[0], old[1], new[1]))
     assert_rows(cases.release_revisions(spark, data_dir), expected)
 
 
@@ -182,5 +189,8 @@ def test_refresh_changed_months(spark, data_dir):
         plain.rows[CRIMES][month] = rows
     for row in (row for rows in plain.rows[CRIMES].values() for row in rows):
         counts[row["month"], row["falls_within"], row["crime_type"]] += row["crime_id"] is not None
-    expected = [(date.fromisoformat(f"{key[0]}-01"), *key[1:], count, key[0] in touched) for key, count in counts.items()]
+    expected = [
+        (date.fromisoformat(f"{month}-01"), force, kind, count, month in touched)
+        for (month, force, kind), count in counts.items()
+    ]
     assert_rows(cases.refresh_changed_months(spark, data_dir), expected)

@@ -45,7 +45,8 @@ def fact_of(spark, rows=WORKED_CASE):
 
 
 def year_to_date(spark, rows=WORKED_CASE):
-    return marts.ytd_vs_prior_year(marts.monthly_vs_prior_year(marts.crimes_by_lsoa_latlong_month(fact_of(spark, rows))))
+    area_months = marts.crimes_by_lsoa_latlong_month(fact_of(spark, rows))
+    return marts.ytd_vs_prior_year(marts.monthly_vs_prior_year(area_months))
 
 
 def raw_tables(spark, crimes=WORKED_CASE, searches=({},)):
@@ -110,7 +111,7 @@ def test_dashboard_measures_for_the_nation_alone(spark):
 
 
 def test_running_totals_per_slice_span_the_whole_table(spark):
-    rows = [{"month": "2025-01", "gender": "F"}, {"month": "2025-12", "gender": None}, {"month": "2026-01", "gender": None}]
+    rows = [{"month": "2025-01", "gender": "F"}, {"month": "2025-12"}, {"month": "2026-01"}]
     searches = facts.fct_stop_and_search(table_of(spark, "raw_stop_and_search", rows))
     running = search_dashboard.cumulative_searches(searches, by=["gender"])
     assert running.count() == 26
@@ -165,4 +166,5 @@ def test_a_failed_check_leaves_dependent_tables_as_they_were(spark, warehouse):
     ],
 )
 def test_each_kind_of_check_catches_its_fault(spark, table, faults, expected):
-    assert count_failures(fact_of(spark, faults), build.MODELS[table].checks) == expected
+    (model,) = [model for model in build.MODELS if model.table == table]
+    assert count_failures(fact_of(spark, faults), model.checks) == expected

@@ -38,8 +38,9 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 
 
 def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark):
+    lookup = small_frame(spark, [("hot", 1)], "key string, value int")
     with settings(spark, SHUFFLED_JOINS):
-        joined = salted_join(skewed(spark), small_frame(spark, [("hot", 1)], "key string, value int"), "key", "id", "left")
+        joined = salted_join(skewed(spark), lookup, "key", "id", "left")
         tasks = Counter((row["key"], row["task"]) for row in dicts(joined.withColumn("task", F.spark_partition_id())))
     assert max(tasks.values()) < 3_000
 
@@ -84,7 +85,8 @@ def test_nearest_sites(spark, max_sites_per_cube):
 
     towns = [(0, 51.5, 0.02), (0, 51.5, 0.0004), (180, -17, 0.02), (-3, 55, 0.3)]
     sites = [(*spot, draw.choice("abcdefgh")) for town in towns for spot in around(*town, 120)]
-    sites += [(Decimal("4.999"), Decimal(5), "z"), (Decimal("5.001"), Decimal(5), "y"), (Decimal(9), Decimal("89.999"), "p")]
+    sites += [(Decimal("4.999"), Decimal(5), "z"), (Decimal("5.001"), Decimal(5), "y")]
+    sites += [(Decimal(9), Decimal("89.999"), "p")]
     points = [spot for town in towns for spot in around(*town, 80)] + [site[:2] for site in sites[:9]]
     points += [(Decimal(5), Decimal(5)), (Decimal(-170), Decimal("89.998"))]
     expected = []
@@ -103,7 +105,8 @@ def test_connected_regions(spark, tile_cells, max_links_per_task):
     scatter = {(x, y) for x in range(-25, 25) for y in range(-25, 25) if draw.random() < 0.36}
     snake = {(x, y) for x in range(40, 330) for y in range(-4, 5) if x % 2 == 0 or y == (4 if x % 4 == 1 else -4)}
     cells = scatter | snake | {(-199_999, 199_999)}
-    expected = [(*cell, 2, *min(region), len(region), 2 * len(region)) for region in flood_regions(cells) for cell in region]
+    regions = flood_regions(cells)
+    expected = [(*cell, 2, *min(region), len(region), 2 * len(region)) for region in regions for cell in region]
     rows = small_frame(spark, [(*cell, 2) for cell in cells], "cell_x long, cell_y long, crimes long")
     assert_rows(connected_regions(rows, "crimes", tile_cells, max_links_per_task), expected)
 
@@ -125,9 +128,10 @@ def test_geometric_medians(spark, max_points_per_task):
     found = {row.pop("name"): row for row in dicts(medians)}
     assert found["one point"] == {"row_count": 3, "east": -1.234567, "north": 52.1, "mean_distance": 0.0}
     for name, own in groups.items():
-        assert found[name]["row_count"] == len(own)
-        assert found[name]["mean_distance"] == pytest.approx(mean_distance(own, (found[name]["east"], found[name]["north"])))
-        assert found[name]["mean_distance"] <= 1.0005 * least_mean_distance(own)
+        row_count, east, north, distance = found[name].values()
+        assert row_count == len(own)
+        assert distance == pytest.approx(mean_distance(own, (east, north)))
+        assert distance <= 1.0005 * least_mean_distance(own)
 
 
 def test_kmeans_settles_on_all_rows_when_its_seed_rows_are_few(spark):
@@ -155,8 +159,8 @@ def test_factors_carry_along_a_chain_but_not_between_islands(spark):
 def test_a_stratified_sample_is_the_rows_with_the_lowest_tickets(spark):
     rows = spark.range(20_000).selectExpr("id", "least(id div 30, 2) AS stratum")
     ticket = "shiftrightunsigned(xxhash64(id, 0), 11)"
-    plain = rows.selectExpr("*", f"row_number() OVER (PARTITION BY stratum ORDER BY {ticket}) AS place").where("place <= 50")
-    weighted = plain.selectExpr("id", "stratum", "if(stratum = 2, 19940 / 50, 1D)")
+    plain = rows.selectExpr("*", f"row_number() OVER (PARTITION BY stratum ORDER BY {ticket}) AS place")
+    weighted = plain.where("place <= 50").selectExpr("id", "stratum", "if(stratum = 2, 19940 / 50, 1D)")
     assert_rows(stratified_sample(rows, "stratum", "id", 50), weighted)
 
 

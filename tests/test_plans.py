@@ -15,8 +15,9 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-def main_tree(plan):
-    return plan.partition("\n\n")[0]
+def count_shuffles(plan):
+    """The shuffles of the main tree, without broadcasts and scalar subqueries."""
+    return plan.partition("\n\n")[0].count("- Exchange")
 
 
 @pytest.mark.parametrize(
@@ -39,7 +40,7 @@ def main_tree(plan):
 )
 def test_shuffles_are_few_and_nothing_leaves_the_jvm(spark, sample_dir, capsys, query, shuffles):
     plan = plan_of(named_queries()[query](spark, sample_dir), capsys)
-    assert main_tree(plan).count("Exchange") == shuffles
+    assert count_shuffles(plan) == shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -53,8 +54,9 @@ def test_the_year_to_date_change_reads_only_what_it_needs(spark, sample_dir, cap
 def test_old_months_of_a_warehouse_are_not_opened(spark, sample_dir, warehouse, capsys):
     warehouse.publish([warehouse.write(CRIMES.table, read_table(spark, sample_dir, CRIMES.table), "month")])
     area_months = marts.crimes_by_lsoa_latlong_month(facts.fct_crimes(warehouse.read(CRIMES.table)))
-    assert re.search(r"PartitionFilters: .*year\(.*[sS]ubquery", plan_of(marts.monthly_vs_prior_year(area_months), capsys))
+    plan = plan_of(marts.monthly_vs_prior_year(area_months), capsys)
+    assert re.search(r"PartitionFilters: .*year\(.*[sS]ubquery", plan)
 
 
 def test_top_rows_are_limited_before_their_shuffle(spark, sample_dir, capsys):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(named_queries()["repeat_locations"](spark, sample_dir), capsys))
+    assert "row_number(), 10, Partial" in plan_of(named_queries()["repeat_locations"](spark, sample_dir), capsys)

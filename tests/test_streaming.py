@@ -81,7 +81,8 @@ def test_rows_in_any_order_across_crashes(spark, awkward_dir, tmp_path, definiti
 
 def test_landed_files_are_counted_once_across_crashes(spark, awkward_dir, tmp_path):
     deliveries = replay([inputs.files(spark, awkward_dir)], "hash(file_id)")
-    landed = run_with_crashes(spark, str(tmp_path), deliveries, releases.follow_landed_files).read(releases.LANDED_FILES)
+    warehouse = run_with_crashes(spark, str(tmp_path), deliveries, releases.follow_landed_files)
+    landed = warehouse.read(releases.LANDED_FILES)
     files = [file for own in PlainWarehouse(awkward_dir).releases.values() for file in own if file.dataset]
     expected = (len(files), sum(len(file.fields()) for file in files))
     assert_rows(landed.selectExpr("sum(files)", "sum(records)"), [expected])
@@ -91,7 +92,8 @@ def test_polls_are_logged_once_across_crashes_and_the_marts_follow(spark, awkwar
     plain, expected = PlainWarehouse(awkward_dir), []
     for poll in plain.polls:
         if (status := plain.load(poll["release_date"], poll["polled_at"])) is not None:
-            expected.append((10 + len(expected), "failure" if "failed" in status.values() else "success", poll["polled_at"]))
+            verdict = "failure" if "failed" in status.values() else "success"
+            expected.append((10 + len(expected), verdict, poll["polled_at"]))
 
     def files_of(polls):
         return inputs.files(spark, awkward_dir)
