@@ -1,28 +1,41 @@
-"""Joins in which a few keys, or null, hold a large share of the rows."""
+"""Joins in which a few keys, or null, hold a large share of the rows.
 
-from collections.abc import Sequence
+A hot key's rows are dealt into parts by a hash, so that a retried task sends them where it sent them
+before, and the other side's rows of that key are repeated for each part. Parts go by a key's share of
+the rows, which bounds the repeats of all keys together.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Beyond this many, each remaining key holds under a thousandth of the rows.
+# Beyond this many, each remaining key holds under a thousandth of the rows, which adaptive execution can split.
 _MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
-_PARTS_PER_TASK = 16
-_MAX_PARTS = 16_384
+_PARTS_PER_TASK = 64
+_MAX_PARTS = 65_536
+
+# Into how many parts each hot key is split.
+HotKeys = Mapping[object, int]
 
 
-def hot_key_parts(spark: SparkSession) -> int:
-    """Into how many parts a hot key is split: several per task of a shuffle, so that hashing deals them evenly."""
+def total_parts(spark: SparkSession) -> int:
+    """The parts of a key that held every row: many per task of a shuffle, so that hashing deals them evenly."""
     return min(_PARTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most repeated non-null keys, judged by a probe of the rows. They steer plans, never results."""
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The non-null keys that would fill a quarter of a task or more, by a probe. They steer plans, never results."""
     hits = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    hottest = hits.where(f"count >= {_MIN_PROBE_HITS}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [row[key] for row in hottest]
+    hottest = (
+        hits.withColumn("parts", F.col("count") * total_parts(rows.sparkSession) / hits.agg(F.sum("count")).scalar())
+        .where(f"count >= {_MIN_PROBE_HITS} AND parts >= {_PARTS_PER_TASK} / 4")
+        .orderBy(F.desc("count"))
+    )
+    return {row[key]: math.ceil(row.parts) for row in hottest.take(_MAX_HOT_KEYS)}
 
 
 def salted_join(
@@ -31,32 +44,35 @@ def salted_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    hot: list | None = None,
+    hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """`rows.join(lookup, [key, *also_on], how)`, inner or left-sided, with no key of `rows` confined to one task.
 
-    Rows with a null or `hot` key (found by a probe unless given) are spread by a hash of the column
-    `spread_by`, and only the hot keys' lookup rows are repeated.
+    Rows with a null or `hot` key (found by a probe unless given) are spread by the column `spread_by`.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    spread = _salted(rows, key, spread_by, spread=hot, repeat=[])
-    repeated = _salted(lookup.where(F.isnotnull(key)), key, key, spread=[], repeat=hot)
+    spread = _salted(rows, key, spread_by, spread=hot, repeat={})
+    repeated = _salted(lookup.where(F.isnotnull(key)), key, key, spread={}, repeat=hot)
     return spread.join(repeated, [key, *also_on, "salt"], how).drop("salt")
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """An inner join in which a key may be hot on either side. The hot side is spread by its row ID."""
     hot_left = hot_keys(left, key)
-    hot_right = list(set(hot_keys(right, key)).difference(hot_left))
+    hot_right = {value: parts for value, parts in hot_keys(right, key).items() if value not in hot_left}
     left = _salted(left, key, left_id, spread=hot_left, repeat=hot_right)
     return left.join(_salted(right, key, right_id, spread=hot_right, repeat=hot_left), [key, "salt"]).drop("salt")
 
 
-def _salted(rows: DataFrame, key: str, spread_by: str, spread: list, repeat: list) -> DataFrame:
-    """Add `salt`. It comes from a hash, so a retried task sends its rows where it sent them before."""
-    parts = hot_key_parts(rows.sparkSession)
-    salt = F.when(F.isnull(key) | F.col(key).isin(spread), F.expr(f"pmod(hash({spread_by}), {parts})")).otherwise(0)
-    if repeat:
-        salt = F.explode(F.when(F.col(key).isin(repeat), F.expr(f"sequence(0, {parts - 1})")).otherwise(F.array(salt)))
-    return rows.withColumn("salt", salt)
+def _salted(rows: DataFrame, key: str, spread_by: str, spread: HotKeys, repeat: HotKeys) -> DataFrame:
+    """Add `salt`: one part for a row whose key is null or in `spread`, and every part for a key in `repeat`."""
+    salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), _parts(key, spread)))
+    return rows.withColumn("salt", F.explode(F.sequence(salt, salt + (_parts(key, repeat) - 1))) if repeat else salt)
+
+
+def _parts(key: str, hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(F.col(key).isin(list(hot)), parts[F.col(key)]).otherwise(1)

@@ -3,7 +3,7 @@
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 
-from beatbook.operators.skew import hot_keys, hot_key_parts
+from beatbook.operators.skew import hot_keys, total_parts
 
 _HISTORY = "OVER (PARTITION BY key ORDER BY time, sequence)"
 _STRETCH = "OVER (PARTITION BY key, time, block ORDER BY sequence)"
@@ -19,7 +19,7 @@ def state_transitions(
     probe unless given) are thinned in parallel first, so no task has to sort one of them whole.
     """
     events = events.select(key, state, time, sequence).toDF("key", "state", "time", "sequence")
-    hot = hot_keys(events, "key") if hot is None else hot
+    hot = list(hot_keys(events, "key")) if hot is None else hot
     ordinary = events.where(~events["key"].isin(hot)).selectExpr("*", "false AS settled")
     if not hot:
         return _changes(ordinary)
@@ -35,7 +35,7 @@ def _entries_by_stretch(events: DataFrame) -> DataFrame:
     A stretch's first state may continue from the stretch before, which affects its first two changes.
     From its third entry on, a change is `settled`: it is certain and took no time.
     """
-    blocks = QuantileDiscretizer(inputCol="sequence", outputCol="block", numBuckets=hot_key_parts(events.sparkSession))
+    blocks = QuantileDiscretizer(inputCol="sequence", outputCol="block", numBuckets=total_parts(events.sparkSession))
     entries = _entries(blocks.fit(events).transform(events), _STRETCH)
     return entries.selectExpr("*", f"row_number() {_STRETCH} > 2 AS settled", f"lead(1) {_STRETCH} IS NULL AS is_last")
 

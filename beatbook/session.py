@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A few years of month folders are listed sooner directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A load and a build together generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with a half-hour offset, so that any reliance on the session zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",

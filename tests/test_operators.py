@@ -33,7 +33,7 @@ def skewed(spark, hot="hot"):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
     lookup = small_frame(spark, [("hot", 1), ("7", 2), ("7", 3), ("absent", 4), (None, 5)], "key string, value int")
-    assert hot_keys(skewed(spark), "key") == ["hot"]
+    assert list(hot_keys(skewed(spark), "key")) == ["hot"]
     assert_rows(salted_join(skewed(spark), lookup, "key", "id", how), skewed(spark).join(lookup, "key", how))
 
 
@@ -45,6 +45,12 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark):
     assert max(tasks.values()) < 3_000
 
 
+def test_a_hot_key_may_be_a_number_of_any_size(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7L, id + 10000000000) AS key")
+    lookup = small_frame(spark, [(7, "hot"), (10_000_000_001, "rare")], "key long, value string")
+    assert_rows(salted_join(rows, lookup, "key", "id"), rows.join(lookup, "key"))
+
+
 def test_salted_pairs_with_a_hot_key_on_each_side(spark):
     extra = small_frame(spark, [(-1, "hot"), (-2, "other"), (-3, "other")], "id long, key string")
     left = skewed(spark).union(extra.where("key = 'other'"))
