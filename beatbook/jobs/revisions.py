@@ -28,7 +28,8 @@ _GRAIN = ("month", "falls_within", "crime_type")
 def preview_revisions(raw_crimes: DataFrame, files: DataFrame) -> DataFrame:
     """What the sound folders of each release would change among the stored crimes. Nothing is written."""
     folders, released = _sound_crimes(files)
-    return revisions.release_revisions(raw_crimes, released, _restatements(files.sparkSession, folders))
+    restated = raw_crimes.where(F.col("source_month").isin([folder.source_month for folder in folders]))
+    return revisions.release_revisions(restated, released, _restatements(files.sparkSession, folders))
 
 
 def update_type_history(warehouse: Warehouse, raw_crimes: DataFrame, files: DataFrame) -> DataFrame:

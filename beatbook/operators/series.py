@@ -32,21 +32,13 @@ def a_year_before(value: str, by: Sequence[str]) -> Column:
     return F.max(value).over(group.orderBy(month_index("month")).rangeBetween(-12, -12))
 
 
-def fill_months(
-    series: DataFrame, value: str, by: Sequence[str], first: Column | None = None, last: Column | None = None
-) -> DataFrame:
-    """Give every group a row for each month from `first` to `last`, with 0 where it had none.
-
-    Without bounds a group keeps its own. Each row generates the gap after it, which avoids a join.
-    """
-    month = F.col("month")
-    in_order = Window.partitionBy(*by).orderBy("month")
-    start = month if first is None else F.when(F.lag("month").over(in_order).isNull(), first).otherwise(month)
-    stop = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), month if last is None else last)
+def fill_months(series: DataFrame, value: str, by: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Give every group a row for each month from `first` to `last`, with a null `value` where it had none."""
     return (
-        series.withColumns({"observed": month, "start": start, "stop": stop})
-        .withColumn("month", F.expr("explode(sequence(start, stop, INTERVAL 1 MONTH))"))
-        .selectExpr(*by, "month", f"if(month = observed, {value}, 0) AS {value}")
+        series.groupBy(*by)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(month, {value}))) AS found"))
+        .withColumn("span", F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+        .selectExpr(*by, f"inline(transform(span, month -> struct(month, found[month] AS {value})))")
     )
 
 

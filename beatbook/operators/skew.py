@@ -50,11 +50,19 @@ def salted_join(
     """`rows.join(lookup, [key, *also_on], how)`, inner or left-sided, with no key of `rows` confined to one task.
 
     Rows with a null or `hot` key (found by a probe unless given) are spread by the column `spread_by`.
+    Without hot keys there is no salt, so a lookup that was just grouped by its key is not shuffled again.
     """
     hot = hot_keys(rows, key) if hot is None else hot
-    spread = _salted(rows, key, spread_by, spread=hot, repeat={})
-    repeated = _salted(lookup.where(F.isnotnull(key)), key, key, spread={}, repeat=hot)
-    return spread.join(repeated, [key, *also_on, "salt"], how).drop("salt")
+    shared = list(also_on)
+    if hot:
+        rows, lookup = _salted(rows, key, spread_by, hot, repeat={}), _salted(lookup, key, key, {}, repeat=hot)
+        shared.append("salt")
+    theirs = {name: f"lookup_{name}" for name in (key, *shared)}
+    # A row without a key travels under a stand-in, and is kept from matching it.
+    stand_in = F.hash(spread_by).cast(rows.schema[key].dataType)
+    matches = [F.coalesce(key, stand_in) == F.col(theirs[key]), F.isnotnull(key)]
+    matches += [F.col(name) == F.col(theirs[name]) for name in shared]
+    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
 
 
 def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
@@ -66,8 +74,8 @@ def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, righ
 
 
 def _salted(rows: DataFrame, key: str, spread_by: str, spread: HotKeys, repeat: HotKeys) -> DataFrame:
-    """Add `salt`: one part for a row whose key is null or in `spread`, and every part for a key in `repeat`."""
-    salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), _parts(key, spread)))
+    """Add `salt`: one part for a row whose key is in `spread`, and every part for a key in `repeat`."""
+    salt = F.pmod(F.hash(spread_by), _parts(key, spread))
     return rows.withColumn("salt", F.explode(F.sequence(salt, salt + (_parts(key, repeat) - 1))) if repeat else salt)
 
 

@@ -93,6 +93,7 @@ def rolling_annual_crimes(crimes: DataFrame) -> DataFrame:
     last_twelve = F.sum("crimes").over(in_order.rowsBetween(-11, 0))
     return (
         fill_months(area_month_counts(crimes), "crimes", ["lsoa_code"], earliest_month(crimes), latest_month(crimes))
+        .fillna(0, ["crimes"])
         .withColumn("rolling_crimes", F.when(F.row_number().over(in_order) >= 12, last_twelve))
         .withColumn("ly_rolling_crimes", F.lag("rolling_crimes", 12).over(in_order))
     )

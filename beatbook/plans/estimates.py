@@ -37,17 +37,11 @@ def seasonal_crime_forecast(counts: DataFrame, horizon: int = 6, hold_back: bool
         raise ValueError("The horizon must be between 1 and 12 months.")
     counts = materialize(sum_crimes(counts, *_SERIES, "month"))
     last = F.add_months(latest_month(counts), 0 if hold_back else horizon)
-    # Counts are raised by one for the filling, which tells a month with rows but no crimes from one without rows.
-    shifted = counts.withColumn("crimes", F.expr("crimes + 1"))
+    force_sent_rows = "count(crimes) OVER (PARTITION BY falls_within, month) > 0"
     series = (
-        fill_months(shifted.repartition("falls_within"), "crimes", _SERIES, earliest_month(counts), last)
+        fill_months(counts.repartition("falls_within"), "crimes", _SERIES, earliest_month(counts), last)
         .withColumn("age", month_index(last) - month_index("month"))
-        .selectExpr(
-            *_SERIES,
-            "month",
-            "age",
-            "if(max(crimes) OVER (PARTITION BY falls_within, month) > 0, greatest(crimes - 1, 0), NULL) AS actual",
-        )
+        .selectExpr(*_SERIES, "month", "age", f"if({force_sent_rows}, coalesce(crimes, 0), NULL) AS actual")
         .selectExpr("*", "lag(actual, 12) OVER (PARTITION BY falls_within, crime_type ORDER BY month) AS last_year")
     )
     both_fits = (

@@ -49,7 +49,7 @@ def orphan_outcomes(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The updates whose crime is in no month held. Some are expected: their crimes predate the data."""
     updates = _identified(outcomes).select("id", "crime_id", "month", "falls_within", "lsoa_code", "outcome_type")
     held = crimes.select("crime_id").distinct()
-    return salted_join(updates, held, "crime_id", "id", "left_anti").select(*updates.columns)
+    return salted_join(updates, held, "crime_id", "id", "left_anti")
 
 
 def crime_latest_outcome(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:

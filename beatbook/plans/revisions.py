@@ -8,10 +8,11 @@ broadcast. `released` holds the crime records of the releases, with those two co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.sources.csv_text import keep_records
 from beatbook.sources.releases import MONTH_FOLDER
 
 _CRIME = ("source_month", "crime_id")
-_HISTORY_COLUMNS = (*_CRIME, "version", "crime_type", "valid_from", "valid_to")
+_HAS_ID = "crime_id IS NOT NULL"
 
 
 def release_revisions(raw_crimes: DataFrame, released: DataFrame, restatements: DataFrame) -> DataFrame:
@@ -21,28 +22,33 @@ def release_revisions(raw_crimes: DataFrame, released: DataFrame, restatements:
     represented by its row with the smallest type, and then the smallest status.
     """
     key = ("release_date", *_CRIME)
-    compared = F.broadcast(restatements.join(raw_crimes.select("source_month").distinct(), "source_month", "left_semi"))
+    compared = restatements.join(raw_crimes.select("source_month").distinct(), "source_month", "left_semi")
+    old = raw_crimes.where(_HAS_ID).join(F.broadcast(restatements), "source_month")
+    new = keep_records(released, _HAS_ID).join(F.broadcast(compared), list(MONTH_FOLDER))
     entry = "struct(crime_type, isnull(last_outcome_category) AS unknown, last_outcome_category AS status) AS entry"
-    old = raw_crimes.join(F.broadcast(restatements), "source_month").selectExpr(*key, entry, "false AS is_new")
-    new = released.join(compared, list(MONTH_FOLDER)).selectExpr(*key, entry, "true")
-    change = """CASE WHEN old IS NULL THEN 'added'
-                     WHEN new IS NULL THEN 'withdrawn'
-                     WHEN old.crime_type != new.crime_type THEN 'reclassified'
-                     ELSE 'status_changed' END AS change"""
-    values = "old.crime_type old_type", "new.crime_type new_type", "old.status old_status", "new.status new_status"
     return (
-        old.union(new)
-        .where("crime_id IS NOT NULL")
+        old.selectExpr(*key, entry, "false AS is_new")
+        .union(new.selectExpr(*key, entry, "true AS is_new"))
         .groupBy(*key)
         .agg(F.expr("min(entry) FILTER (WHERE NOT is_new) AS old"), F.expr("min(entry) FILTER (WHERE is_new) AS new"))
         .where("old IS DISTINCT FROM new")
-        .selectExpr(*key, change, *values)
+        .selectExpr(
+            *key,
+            """CASE WHEN old IS NULL THEN 'added'
+                    WHEN new IS NULL THEN 'withdrawn'
+                    WHEN old.crime_type != new.crime_type THEN 'reclassified'
+                    ELSE 'status_changed' END AS change""",
+            "old.crime_type AS old_type",
+            "new.crime_type AS new_type",
+            "old.status AS old_status",
+            "new.status AS new_status",
+        )
     )
 
 
 def first_type_versions(raw_crimes: DataFrame) -> DataFrame:
     """The start of a classification history: one open version per month and crime ID, with its smallest type."""
-    types = raw_crimes.where("crime_id IS NOT NULL").groupBy(*_CRIME).agg(F.expr("min(crime_type) AS crime_type"))
+    types = raw_crimes.where(_HAS_ID).groupBy(*_CRIME).agg(F.expr("min(crime_type) AS crime_type"))
     return types.selectExpr(*_CRIME, "1 AS version", "crime_type", "date(NULL) AS valid_from", "date(NULL) AS valid_to")
 
 
@@ -55,7 +61,7 @@ def advance_type_history(history: DataFrame, released: DataFrame, restatements:
     """
     following = F.expr("lead(release_date) OVER (PARTITION BY source_month ORDER BY release_date) AS valid_to")
     sightings = (
-        released.where("crime_id IS NOT NULL")
+        keep_records(released, _HAS_ID)
         .join(F.broadcast(restatements.select(*MONTH_FOLDER, following)), list(MONTH_FOLDER))
         .selectExpr(*_CRIME, "crime_type", "release_date AS valid_from", "valid_to")
     )
@@ -77,5 +83,5 @@ def advance_type_history(history: DataFrame, released: DataFrame, restatements:
         .where("crime_type IS DISTINCT FROM previous")
         .selectExpr("*", f"lead(valid_from) {timeline} AS valid_to", f"int(count(crime_type) {timeline}) AS version")
         .where("crime_type IS NOT NULL")
-        .select(*_HISTORY_COLUMNS)
+        .select(*_CRIME, "version", "crime_type", "valid_from", "valid_to")
     )

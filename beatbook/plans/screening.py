@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from beatbook.plans.facts import SEARCH_PARSERS, unreadable_search_values
 from beatbook.schemas import SEARCHES, Dataset
+from beatbook.sources.csv_text import keep_records
 from beatbook.sources.releases import MONTH_FOLDER, check_records, scan_fields
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
     """The records that would fail their month."""
-    # A plain filter would be pushed below the field splitting, and repeat it for every field it tests.
-    return check_records(files).withColumn("error", F.expr("explode(if(error IS NULL, array(), array(error)))"))
+    return keep_records(check_records(files), "error IS NOT NULL")
 
 
 def unreadable_search_fields(files: DataFrame) -> DataFrame:

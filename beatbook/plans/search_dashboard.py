@@ -56,6 +56,7 @@ def cumulative_searches(searches: DataFrame, by: Sequence[str] = ()) -> DataFram
     year_so_far = Window.partitionBy(*by, F.year("month")).orderBy("month")
     return (
         fill_months(monthly, "searches", by, earliest_month(monthly), latest_month(monthly))
+        .fillna(0, ["searches"])
         .withColumn("cumulative", F.sum("searches").over(year_so_far))
         .withColumn("ly_cumulative", a_year_before("cumulative", by))
     )

@@ -52,6 +52,14 @@ def read_fields(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def keep_records(records: DataFrame, condition: str) -> DataFrame:
+    """`where` for a condition on fields just read.
+
+    Spark would push a plain filter below the splitting, and split again for every field that it tests.
+    """
+    return records.withColumn("kept", F.expr(f"explode(if({condition}, array(true), array()))")).drop("kept")
+
+
 def _fields(record: str) -> str:
     """SQL for a record's values as an array. Most records have no quotes and are simply cut at the commas."""
     written = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"

@@ -34,7 +34,8 @@ def skewed(spark, hot="hot"):
 def test_a_salted_join_equals_the_plain_one(spark, how):
     lookup = small_frame(spark, [("hot", 1), ("7", 2), ("7", 3), ("absent", 4), (None, 5)], "key string, value int")
     assert list(hot_keys(skewed(spark), "key")) == ["hot"]
-    assert_rows(salted_join(skewed(spark), lookup, "key", "id", how), skewed(spark).join(lookup, "key", how))
+    plain = skewed(spark).join(lookup, "key", how)
+    assert_rows(salted_join(skewed(spark), lookup, "key", "id", how).select(*plain.columns), plain)
 
 
 def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark):
@@ -46,11 +47,16 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark):
 
 
 def test_a_hot_key_may_be_a_number_of_any_size(spark):
-    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7L, id + 10000000000) AS key")
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 7L, id + 10000000000) AS key", "id")
     lookup = small_frame(spark, [(7, "hot"), (10_000_000_001, "rare")], "key long, value string")
     assert_rows(salted_join(rows, lookup, "key", "id"), rows.join(lookup, "key"))
 
 
+def test_a_row_without_a_key_matches_nothing(spark):
+    rows, lookup = spark.range(5).selectExpr("id", "int(NULL) AS key"), spark.range(5).selectExpr("hash(id) AS key")
+    assert_rows(salted_join(rows, lookup, "key", "id", "left_anti"), rows)
+
+
 def test_salted_pairs_with_a_hot_key_on_each_side(spark):
     extra = small_frame(spark, [(-1, "hot"), (-2, "other"), (-3, "other")], "id long, key string")
     left = skewed(spark).union(extra.where("key = 'other'"))

@@ -8,6 +8,7 @@ from beatbook.cli import named_queries
 from beatbook.plans import facts, marts
 from beatbook.schemas import CRIMES
 from beatbook.sources.tables import read_table
+from tests.support import settings
 
 
 def plan_of(result, capsys):
@@ -36,10 +37,13 @@ def count_shuffles(plan):
         ("forecast_backtest", 2),
         ("outcome_overlap", 2),
         ("outcome_transitions", 2),
+        ("orphan_outcomes", 2),
+        ("crime_latest_outcome", 2),
     ],
 )
 def test_shuffles_are_few_and_nothing_leaves_the_jvm(spark, sample_dir, capsys, query, shuffles):
-    plan = plan_of(named_queries()[query](spark, sample_dir), capsys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(named_queries()[query](spark, sample_dir), capsys)
     assert count_shuffles(plan) == shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
