@@ -7,20 +7,23 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs.build import YEAR_TO_DATE, build_marts
-from beatbook.jobs.load import load_releases, open_warehouse
+from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts
+from beatbook.jobs.load import backfill, load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
-from beatbook.jobs.unpack import load_zipped_release
-from beatbook.jobs.verdicts import Poll
+from beatbook.jobs.unpack import expand_archives, load_zipped_release
+from beatbook.jobs.verdicts import Load, Poll
 from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
+from beatbook.schemas import TABLE_SCHEMAS
 from beatbook.session import build_session
 from beatbook.sources.archives import unpack_zip_files
-from beatbook.sources.releases import read_release_folder
+from beatbook.sources.landing import read_landing_area, read_release_folder
 from beatbook.sources.warehouse import Warehouse
+from beatbook.streaming.releases import incremental_refresh
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -38,29 +41,43 @@ def named_queries() -> dict[str, Callable]:
     }
 
 
+def _unpack(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Unpack a release's zip files into its folder of a landing area, unless one of them is damaged."""
+    members = unpack_zip_files(spark, arguments.zip, arguments.release_date)
+    damaged = expand_archives(members, arguments.landing, whole_releases=True).where("NOT ok")
+    if damaged.isEmpty():
+        return True
+    damaged.select("archive_id", "error").show(len(arguments.zip), truncate=False)
+    return False
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load one release into the raw tables, unless it is the last one loaded."""
     warehouse, poll = open_warehouse(spark, arguments.warehouse), Poll(arguments.release_date, arguments.as_of)
     if arguments.zip:
         load = load_zipped_release(warehouse, unpack_zip_files(spark, arguments.zip, poll.release_date), poll)
-    else:
-        files = read_release_folder(spark, arguments.folder, poll.release_date)
-        load = next(iter(load_releases(warehouse, files, [poll])), None)
-    if load is None:
-        print(f"Release {poll.release_date} is already loaded.")
-        return True
-    print(f"Release {poll.release_date}: {len(load.loaded)} month(s) loaded.")
-    if load.error_message:
-        print(f"Turned away: {load.error_message}")
-    return not load.error_message
+        return _print_loads([load] if load else [])
+    files = read_release_folder(spark, arguments.folder, poll.release_date)
+    return _print_loads(load_releases(warehouse, files, [poll]))
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load all releases of a landing area, taking each month from the newest in which it is sound."""
+    files = read_landing_area(spark, arguments.landing)
+    return _print_loads(backfill(open_warehouse(spark, arguments.warehouse), files, arguments.as_of))
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rebuild and check the facts and marts."""
-    report = build_marts(Warehouse(spark, arguments.warehouse), skip_after_failure=not arguments.keep_going)
-    for table, status in report.status.items():
-        print(f"{status:8}{table}")
-    return report.ok
+    return _print_build(build_marts(Warehouse(spark, arguments.warehouse), skip_after_failure=not arguments.keep_going))
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load the releases of the polls that have arrived since the last run, then rebuild and check."""
+    polls = spark.readStream.schema(TABLE_SCHEMAS["release_polls"]).option("mode", "FAILFAST").json(arguments.polls)
+    files_of = partial(read_landing_area, spark, arguments.landing)
+    loads, report = incremental_refresh(polls, open_warehouse(spark, arguments.warehouse), files_of)
+    return all([_print_loads(loads), _print_build(report)])
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -89,6 +106,22 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
+def _print_loads(loads: Sequence[Load]) -> bool:
+    if not loads:
+        print("The current release is already loaded.")
+    for load in loads:
+        print(f"Release {load.poll.release_date}: {len(load.loaded)} month(s) loaded.")
+        if load.error_message:
+            print(f"Turned away: {load.error_message}")
+    return not any(load.error_message for load in loads)
+
+
+def _print_build(report: BuildReport) -> bool:
+    for table, status in report.status.items():
+        print(f"{status:8}{table}")
+    return report.ok
+
+
 def _deliver(result: DataFrame, output: str | None) -> bool:
     if output:
         result.write.parquet(output)
@@ -103,11 +136,12 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, release, checks, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, area, clock, dated, packed, checks, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    release.add_argument("--release-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
-    release.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="end of the reload window (now)")
-    source = release.add_mutually_exclusive_group(required=True)
+    area.add_argument("--landing", required=True, help="the folder that holds a folder for each release date")
+    clock.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="end of the reload window (now)")
+    dated.add_argument("--release-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    source = packed.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="the unpacked release, which holds the YYYY-MM folders")
     source.add_argument("--zip", nargs="+", help="the release's zip files")
     checks.add_argument("--keep-going", action="store_true", help="also rebuild what depends on a failed table")
@@ -121,9 +155,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("load", _load, warehouse, release)
+    command("unpack", _unpack, area, dated).add_argument("zip", nargs="+", help="the release's zip files")
+    command("load", _load, warehouse, dated, packed, clock)
+    command("backfill", _backfill, warehouse, area, clock)
     command("build", _build, warehouse, checks)
-    command("refresh", _refresh, warehouse, release, checks)
+    command("refresh", _refresh, warehouse, dated, packed, clock, checks)
+    follow = command("follow", _follow, warehouse, area)
+    follow.add_argument("--polls", required=True, help="a folder of JSON lines with poll_id, polled_at, release_date")
     command("report", _report, warehouse).add_argument("--min-baseline", type=int, default=MIN_BASELINE)
     command("sql", _sql, warehouse, output).add_argument("statement")
     query, queries = command("query", _query, output), named_queries()

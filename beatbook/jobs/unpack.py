@@ -9,15 +9,18 @@ from beatbook.sources.archives import as_release_files, damaged_volumes, store_m
 from beatbook.sources.warehouse import Warehouse
 
 
-def expand_archives(members: DataFrame, destination: str) -> DataFrame:
+def expand_archives(members: DataFrame, destination: str, whole_releases: bool = False) -> DataFrame:
     """Write the files of the sound volumes under one folder per release, and report what came out.
 
-    The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its `error`.
+    The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its
+    `error`. With `whole_releases` one damaged volume holds back all of its release, as is right for a
+    landing area that loads read from.
     """
     members = store_members(members)
     damaged = damaged_volumes(members)
-    files = members.join(broadcast_if_small(damaged), "archive_id", "left_anti").where("NOT endswith(member, '/')")
-    write_members(files, destination)
+    sound = members.join(broadcast_if_small(damaged), "release_date" if whole_releases else "archive_id", "left_anti")
+    files = sound.where("NOT endswith(member, '/')")
+    write_members(sound, destination)
     measures = "bigint(length(content)) AS bytes", "sha2(content, 256) AS sha256"
     written = files.selectExpr("archive_id", "release_date", "member", *measures, "true AS ok", "error")
     return written.unionByName(damaged.selectExpr("*", "false AS ok"), allowMissingColumns=True)

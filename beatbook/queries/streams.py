@@ -18,10 +18,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the release of every poll and rebuild the marts; one row per month with its last poll and its rows."""
     stopped, files = inputs.copied_warehouse(spark, data_dir), inputs.files(spark, data_dir)
     deliveries = replay([inputs.polls(spark, data_dir)], "poll_id")
-    releases.follow_release_polls(*next(deliveries), stopped, lambda polls: files).awaitTermination()
+    releases.follow_release_polls(*next(deliveries), stopped, lambda _: files).awaitTermination()
 
     restarted = Warehouse(spark, stopped.root)
-    releases.incremental_refresh(*next(deliveries), restarted, lambda polls: files)
+    releases.incremental_refresh(*next(deliveries), restarted, lambda _: files)
     ever_held = month_inventory(restarted).where(f"last_poll_id IS NOT NULL OR {' + '.join(ROW_COUNTS)} > 0")
     return ever_held.select("source_month", "last_poll_id", *ROW_COUNTS)
 

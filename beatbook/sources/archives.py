@@ -82,7 +82,7 @@ def as_release_files(members: DataFrame) -> DataFrame:
 
 
 def write_members(members: DataFrame, destination: str) -> None:
-    """Write file members to `<destination>/<release date>/<member>`, on storage that the executors share.
+    """Write members to `<destination>/<release date>/<member>`, on storage that the executors share.
 
     Each file appears whole, so retried tasks and repeated runs leave the same files.
     """
@@ -91,12 +91,16 @@ def write_members(members: DataFrame, destination: str) -> None:
     def write(rows: Iterator) -> None:
         system, root = FileSystem.from_uri(uri)
         for release_date, member, content in rows:
-            folder, _, name = f"{root}/{release_date}/{_confined(member)}".rpartition("/")
+            target = f"{root}/{release_date}/{_confined(member.removesuffix('/'))}"
+            if member.endswith("/"):
+                system.create_dir(target)
+                continue
+            folder = target.rpartition("/")[0]
             draft = f"{folder}/.draft-{uuid.uuid4().hex}"
             system.create_dir(folder)
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
-            system.move(draft, f"{folder}/{name}")
+            system.move(draft, target)
 
     members.select("release_date", "member", "content").foreachPartition(write)
 

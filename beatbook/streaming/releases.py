@@ -1,22 +1,24 @@
 """Following the publisher: files as they land, and polls as they announce releases."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.jobs.build import BuildReport, build_marts
-from beatbook.jobs.load import draft_loads, plan_loads
-from beatbook.jobs.verdicts import Poll, collect_polls
+from beatbook.jobs.load import draft_loads, last_loaded_release, plan_loads
+from beatbook.jobs.verdicts import Load, collect_polls
 from beatbook.sources.releases import MONTH_FOLDER, check_records
 from beatbook.sources.warehouse import Draft, Warehouse
 from beatbook.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, publish_batches, publish_totals
 
 LANDED_FILES = "landed_files"
 
-# Gives the table of files of the polls' releases. It is called for each batch, and so sees newly landed ones.
-FilesOf = Callable[[Sequence[Poll]], DataFrame]
+# Gives the table of files of some releases. It is called for each batch, and so sees newly landed ones.
+FilesOf = Callable[[set[date]], DataFrame]
 
 
 def follow_landed_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -35,25 +37,36 @@ def follow_landed_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger
 
 
 def follow_release_polls(
-    polls: DataFrame, warehouse: Warehouse, files_of: FilesOf, trigger: Trigger = UNTIL_CAUGHT_UP
+    polls: DataFrame,
+    warehouse: Warehouse,
+    files_of: FilesOf,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    on_loads: Callable[[list[Load]], None] | None = None,
 ) -> StreamingQuery:
     """Load and log the release of every arriving poll exactly once, in `poll_id` order within a batch.
 
     There is no watermark, since a release may revise any month. Polls that arrive together are judged
-    together, and a month that several of them replace is written only once.
+    together, and a month that several of them replace is written only once. `on_loads` is told the
+    loads of each batch as they begin.
     """
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
-        arrived = collect_polls(batch)
-        if not arrived:
+        last_loaded = last_loaded_release(warehouse)
+        # The files of a release that is still current may have been cleared away, so they are not asked for.
+        due = list(dropwhile(lambda poll: poll.release_date == last_loaded, collect_polls(batch)))
+        if not due:
             return []
-        files = files_of(arrived)
-        return draft_loads(warehouse, files, plan_loads(warehouse, files, arrived))
+        files = files_of({poll.release_date for poll in due})
+        loads = plan_loads(warehouse, files, due)
+        if on_loads:
+            on_loads(loads)
+        return draft_loads(warehouse, files, loads)
 
     return publish_batches(polls, warehouse, "release_polls", draft_batch, trigger=trigger)
 
 
-def incremental_refresh(polls: DataFrame, warehouse: Warehouse, files_of: FilesOf) -> BuildReport:
+def incremental_refresh(polls: DataFrame, warehouse: Warehouse, files_of: FilesOf) -> tuple[list[Load], BuildReport]:
     """Catch up with the stream of polls from wherever the last run stopped, then rebuild and check the marts."""
-    follow_release_polls(polls, warehouse, files_of).awaitTermination()
-    return build_marts(warehouse, skip_after_failure=False)
+    loads = []
+    follow_release_polls(polls, warehouse, files_of, on_loads=loads.extend).awaitTermination()
+    return loads, build_marts(warehouse, skip_after_failure=False)

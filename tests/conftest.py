@@ -23,7 +23,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Every task may be tried twice, as the tests of retries need.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with a half-hour offset, so that any reliance on the session zone shows.

@@ -1,7 +1,10 @@
 """From a zip file or a folder to the report, through the command line. The records are made up for the tests."""
 
+import json
+
 import pytest
 
+from beatbook import Warehouse
 from beatbook.cli import main
 from beatbook.schemas import CRIMES
 from tests.awkward_tables import csv_text, zip_bytes
@@ -35,6 +38,36 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [("2025-01", 20), ("2026-01", 10)])
 
 
+def test_a_landing_area_is_unpacked_into_backfilled_and_followed(spark, tmp_path, capsys):
+    landing, root, polls = (tmp_path / name for name in ("landing", "warehouse", "polls"))
+
+    def unpack(release, *volumes):
+        paths = [tmp_path / f"{release}-{number}.zip" for number in range(len(volumes))]
+        for path, volume in zip(paths, volumes):
+            path.write_bytes(volume)
+        return main(["unpack", "--landing", str(landing), "--release-date", release, *map(str, paths)], spark)
+
+    def run(command, *arguments):
+        assert main([command, "--warehouse", str(root), "--landing", str(landing), *arguments], spark) == 0
+        return Warehouse(spark, str(root))
+
+    first = {f"{month}/a-street.csv": street(month, 2) for month in ("2025-12", "2026-01")}
+    assert unpack("2026-01-01", zip_bytes(first)) == 0
+    assert_rows(run("backfill", "--as-of", "2026-03-01").read(CRIMES.table).groupBy().count(), [(4,)])
+
+    second = zip_bytes({"2025-12/": "", "2026-02/a-street.csv": street("2026-02", 3)})
+    assert unpack("2026-02-01", second, second[:-9]) == 1
+    assert not (landing / "2026-02-01").exists()
+    assert unpack("2026-02-01", second) == 0
+    polls.mkdir()
+    for number in (1, 2):
+        poll = {"poll_id": number, "polled_at": "2026-04-01T00:00:00Z", "release_date": f"2026-0{number}-01"}
+        (polls / f"{number}.json").write_text(json.dumps(poll))
+    months = run("follow", "--polls", str(polls)).read("agg_crimes_by_month_category")
+    assert_rows(months.selectExpr("month(month)", "crimes"), [(1, 2), (2, 3)])
+    assert "Release 2026-02-01: 2 month(s) loaded." in capsys.readouterr().out
+
+
 def test_a_query_by_name(spark, sample_dir, capsys):
     assert main(["query", "location_coverage", "--tables", sample_dir], spark) == 0
     assert "Missing LSOA code" in capsys.readouterr().out

@@ -18,7 +18,7 @@ from beatbook.queries import landing
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCH_FLAGS, SEARCHES
 from beatbook.sources.archives import unpack_volumes, unpack_zip_files
 from beatbook.sources.csv_text import read_fields, split_records
-from beatbook.sources.releases import read_release_folder
+from beatbook.sources.landing import read_release_folder
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.plain_loader import read_rows, releases_of, unzip
 from tests.support import assert_rows, dicts, table_of

@@ -4,13 +4,16 @@ The faulty records and the damaged archive are made up for the tests.
 """
 
 from datetime import UTC, date, datetime
+from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 
 from beatbook import Warehouse
 from beatbook.jobs import load, revisions
 from beatbook.jobs.case_status import merge_latest_outcomes
 from beatbook.jobs.inventory import ROW_COUNTS, month_inventory
+from beatbook.jobs.parallel import side_by_side
 from beatbook.jobs.unpack import load_zipped_release
 from beatbook.jobs.verdicts import Poll
 from beatbook.queries import inputs
@@ -104,6 +107,29 @@ def test_a_crashed_load_changes_nothing_and_resumes(spark, stocked, monkeypatch,
     assert (abandoned in restarted.unused_folders()) == (crimes_on_restart != 2)
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, stocked):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    files = [{**file_of("2026-01", CRIMES, 50), "path": f"2026-01/{number}-street.csv"} for number in range(12)]
+    steady = release(spark, MAY, *files)
+    load.load_releases(stocked, steady.mapInArrow(die_on_first_attempt, steady.schema), [MAY])
+    assert_rows(stocked.read(CRIMES.table).selectExpr("count(*)", "count(DISTINCT id)"), [(602, 602)])
+
+
+def test_a_reader_during_a_load_sees_the_month_wholly_old_or_wholly_new(spark, stocked):
+    files = release(spark, MAY, *(file_of("2026-01", dataset, 2) for dataset in (CRIMES, OUTCOMES, SEARCHES)))
+    seen = [sizes(stocked)["2026-01"]]
+    with side_by_side(spark) as start:
+        loading = start(load.load_releases, stocked, files, [MAY])
+        while not loading.done():
+            seen.append(sizes(stocked)["2026-01"])
+    seen.append(sizes(stocked)["2026-01"])
+    assert [state for state, _ in groupby(seen)] == [[1, 1, 1], [2, 2, 2]]
+
+
 def test_a_damaged_volume_cancels_its_release_and_is_logged(spark, stocked):
     sound = file_of("2026-01", CRIMES, 2)
     contents = [zip_bytes({sound["path"]: sound["content"]}), b"<html>Not found</html>"]

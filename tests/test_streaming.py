@@ -1,5 +1,6 @@
 """Streams neither lose nor double rows when they crash just before or just after publishing a batch."""
 
+from datetime import date
 from itertools import cycle
 
 import pytest
@@ -11,6 +12,7 @@ from beatbook.plans.report import with_floats
 from beatbook.queries import inputs
 from beatbook.queries.definitions import sql_definition
 from beatbook.schemas import CRIMES, LOAD_LOG
+from beatbook.sources.landing import stream_landing_area
 from beatbook.sources.tables import read_table
 from beatbook.streaming import crimes, releases, searches
 from beatbook.streaming.replay import replay
@@ -88,6 +90,17 @@ def test_landed_files_are_counted_once_across_crashes(spark, awkward_dir, tmp_pa
     assert_rows(landed.selectExpr("sum(files)", "sum(records)"), [expected])
 
 
+def test_files_are_judged_as_they_appear_in_a_landing_area(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing/2026-02-01/2026-01"
+    (folder / "old").mkdir(parents=True)
+    (folder / "old/a-street.csv").write_text("Month\n2026-01\n")
+    for landed in (1, 2):
+        (folder / f"{landed}-street.csv").write_text("Month\n2026-01\n")
+        releases.follow_landed_files(stream_landing_area(spark, f"{tmp_path}/landing"), warehouse).awaitTermination()
+        expected = (date(2026, 2, 1), "2026-01", "street", landed, landed, landed)
+        assert_rows(warehouse.read(releases.LANDED_FILES), [expected])
+
+
 def test_polls_are_logged_once_across_crashes_and_the_marts_follow(spark, awkward_dir):
     plain, expected = PlainWarehouse(awkward_dir), []
     for poll in plain.polls:
@@ -95,7 +108,7 @@ def test_polls_are_logged_once_across_crashes_and_the_marts_follow(spark, awkwar
             verdict = "failure" if "failed" in status.values() else "success"
             expected.append((10 + len(expected), verdict, poll["polled_at"]))
 
-    def files_of(polls):
+    def files_of(release_dates):
         return inputs.files(spark, awkward_dir)
 
     feeds = []
