@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts
+from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts, register_views
 from beatbook.jobs.load import backfill, load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
 from beatbook.jobs.unpack import expand_archives, load_zipped_release
@@ -97,7 +97,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run Spark SQL over the tables of a warehouse."""
-    Warehouse(spark, arguments.warehouse).register_views()
+    register_views(Warehouse(spark, arguments.warehouse))
     return _deliver(spark.sql(arguments.statement), arguments.output)
 
 

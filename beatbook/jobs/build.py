@@ -85,6 +85,11 @@ MODELS = (
     ),
 )
 ALL_TABLES = tuple(model.table for model in MODELS)
+STAGING_VIEWS = {
+    CRIMES.table: ("stg_crimes", facts.stg_crimes),
+    OUTCOMES.table: ("stg_outcomes", facts.stg_outcomes),
+    SEARCHES.table: ("stg_stop_and_search", facts.stg_stop_and_search),
+}
 
 
 @dataclass(frozen=True)
@@ -170,6 +175,16 @@ def build_marts(
     return report
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Offer every table, and the staging view of each raw table, to `spark.sql` by name."""
+    for table in warehouse.tables:
+        rows = warehouse.read(table)
+        rows.createOrReplaceTempView(table)
+        if table in STAGING_VIEWS:
+            view, plan = STAGING_VIEWS[table]
+            plan(rows).createOrReplaceTempView(view)
+
+
 def _status(failures: Failures | None) -> str:
     if failures is None:
         return "skipped"

@@ -50,7 +50,8 @@ def file_manifest(files: DataFrame, polls: DataFrame) -> DataFrame:
         classify(listed)
         .withColumn("source_month", F.when(direct, F.col("source_month")))
         .transform(_with_window, polls)
-        .selectExpr(*listed.columns, "source_month", "dataset", "in_window", "in_window AND isnotnull(dataset) to_load")
+        .select(*listed.columns, "source_month", "dataset", "in_window")
+        .withColumn("to_load", F.expr("in_window AND dataset IS NOT NULL"))
     )
 
 
@@ -117,10 +118,17 @@ def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
 
     One faulty record in any of the datasets fails the whole folder.
     """
-    error = "concat(count(error), ' faulty record(s), such as ', min(concat(error, ' in ', path))) AS error"
-    fingerprint = "bit_xor(xxhash64(file_hash, record_index)) AS fingerprint"
-    checked = check_records(files.withColumn("file_hash", F.xxhash64("path", "content")), datasets)
-    return checked.groupBy(*MONTH_FOLDER).agg(F.expr(error), F.expr(fingerprint))
+    return (
+        check_records(files.withColumn("file_hash", F.xxhash64("path", "content")), datasets)
+        # Counting by fault first keeps text out of the aggregates over all records, which would have them sorted.
+        .groupBy(*MONTH_FOLDER, F.expr("concat(error, ' in ', path) AS fault"))
+        .agg(F.expr("count(error) AS faults"), F.expr("bit_xor(xxhash64(file_hash, record_index)) AS fingerprint"))
+        .groupBy(*MONTH_FOLDER)
+        .agg(
+            F.expr("concat(sum(faults), ' faulty record(s), such as ', min(fault)) AS error"),
+            F.expr("bit_xor(fingerprint) AS fingerprint"),
+        )
+    )
 
 
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:

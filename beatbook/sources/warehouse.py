@@ -101,11 +101,11 @@ class Warehouse:
         home = Folder(self.spark, f"{self.root}/{table}")
         prefix = f"write_id={self._manifest['number'] + 1}-{resume_key or 'new'}"
         if resume_key and (finished := home.matching(f"{prefix}-*/_SUCCESS")):
-            version = finished[0].partition("/")[0]
+            write = finished[0].partition("/")[0]
         else:
-            version = f"{prefix}-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.root}/{table}/{version}", partitionBy=by_month)
-        folders = home.matching(f"{version}/{by_month}=*") if by_month else [version]
+            write = f"{prefix}-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.root}/{table}/{write}", partitionBy=by_month)
+        folders = home.matching(f"{write}/{by_month}=*") if by_month else [write]
         return Draft(table, rows.schema, tuple(folders))
 
     def write_rows(self, table: str, rows: Sequence[Sequence], schema: str) -> Draft:
@@ -130,18 +130,14 @@ class Warehouse:
             self._manifest = manifest
         _LOG.info("Published %s in %s.", ", ".join(draft.table for draft in drafts) or "no table", self.root)
 
-    def register_views(self) -> None:
-        """Offer every table to `spark.sql` under its own name."""
-        for table in self.tables:
-            self.read(table).createOrReplaceTempView(table)
-
     def unused_folders(self) -> list[str]:
-        """Versions of which nothing is published: replaced data, and drafts of stopped or running jobs."""
-        used = {
-            f"{table}/{folder.partition('/')[0]}" for table in self.tables for folder in self._entry(table)["folders"]
-        }
-        written = Folder(self.spark, self.root).matching("*/write_id=*")
-        return [f"{self.root}/{version}" for version in written if version not in used]
+        """The folders that no table uses: replaced tables and months, and drafts of stopped or running jobs."""
+        root = Folder(self.spark, self.root)
+        used = {f"{table}/{folder}" for table in self.tables for folder in self._entry(table)["folders"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        writes = [write for write in root.matching("*/write_id=*") if write not in partly_used]
+        months = [month for month in root.matching("*/write_id=*/*=*") if month.rpartition("/")[0] in partly_used]
+        return [f"{self.root}/{folder}" for folder in sorted(writes + months) if folder not in used]
 
     def _entry(self, table: str) -> dict:
         if table not in self._manifest["tables"]:

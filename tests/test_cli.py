@@ -34,8 +34,8 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
     (tmp_path / "second/2026-01/a-street.csv").write_text(street("2026-01", 10))
     (tmp_path / "second/2026-02/a-street.csv").write_text(street("2026-02", 1, crime_type=""))
     assert run("load", "--release-date", "2026-02-01", "--as-of", "2026-04-01", "--folder", tmp_path / "second") == 1
-    assert run("sql", "--output", tmp_path / "out", "SELECT month, count(*) AS n FROM raw_crimes GROUP BY ALL") == 0
-    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("2025-01", 20), ("2026-01", 10)])
+    assert run("sql", "--output", tmp_path / "out", "SELECT year(month), count(*) FROM stg_crimes GROUP BY ALL") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2025, 20), (2026, 10)])
 
 
 def test_a_landing_area_is_unpacked_into_backfilled_and_followed(spark, tmp_path, capsys):

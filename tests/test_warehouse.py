@@ -23,6 +23,7 @@ def test_only_the_named_months_are_replaced(warehouse):
     assert_rows(warehouse.read("counts"), [("2026-01", 1), ("2026-02", 20), ("2026-02", 21)])
     assert warehouse.read("counts", ["2026-01"]).inputFiles() == untouched
     assert warehouse.months("counts") == {"2026-01", "2026-02"}
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["month=2026-02", "month=2026-03"]
 
 
 def test_readers_keep_the_state_that_they_opened(spark, warehouse):
