@@ -18,6 +18,7 @@ from beatbook.functions.dates import utc_date
 from beatbook.jobs.parallel import run_together
 from beatbook.jobs.verdicts import Load, MonthFolder, Poll, files_in_folders, judge_folders, judge_polls
 from beatbook.operators.bounded import collect_small
+from beatbook.operators.keys import ALL_KEYS, free_keys, with_keys
 from beatbook.plans.load_log import SUCCESS, last_successful_load
 from beatbook.schemas import DATASETS, LOAD_LOG, TABLE_SCHEMAS, Dataset
 from beatbook.sources.releases import scan_dataset
@@ -118,7 +119,8 @@ def draft_months(
     taken = files_in_folders(files, chosen.values())
 
     def draft(dataset: Dataset) -> Draft:
-        rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, _next_id(warehouse, dataset.table), loaded_at)
+        ids = free_keys(warehouse.read(dataset.table), "id")
+        rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, loaded_at, ids)
         return warehouse.write(dataset.table, rows, "source_month", resume_key).replacing(chosen)
 
     return run_together(warehouse.spark, (partial(draft, dataset) for dataset in datasets))
@@ -127,7 +129,8 @@ def draft_months(
 def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
     """Write, without publishing, one log row per load and one `month_log` row per folder that it tried."""
     entries = {LOAD_LOG: [], MONTH_LOG: []}
-    for load_id, load in enumerate(loads, start=_next_id(warehouse, LOAD_LOG)):
+    (next_id,) = warehouse.read(LOAD_LOG).selectExpr("coalesce(max(id), 0) + 1").first()
+    for load_id, load in enumerate(loads, start=next_id):
         poll = load.poll
         released_at = datetime.combine(poll.release_date, time(), UTC)
         entries[LOAD_LOG].append((load_id, released_at, load.status, load.error_message, poll.polled_at))
@@ -137,15 +140,7 @@ def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
     return [warehouse.write_rows(table, rows, _SCHEMAS[table]).appending() for table, rows in entries.items()]
 
 
-def assign_row_metadata(records: DataFrame, dataset: Dataset, first_id: int, loaded_at: datetime) -> DataFrame:
-    """Scanned records as rows of their raw table, with a load time and a unique `id` of `first_id` or more.
-
-    Every task numbers its rows in a range of its own. That needs no shuffle, holds when a task is
-    retried, and leaves gaps.
-    """
-    keyed = records.withColumns({"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.lit(loaded_at)})
+def assign_row_metadata(records: DataFrame, dataset: Dataset, loaded_at: datetime, ids: range = ALL_KEYS) -> DataFrame:
+    """Scanned records as rows of their raw table, each with the load time and its own `id` from `ids`."""
+    keyed = with_keys(records, "id", ids).withColumn("ingested_at", F.lit(loaded_at))
     return keyed.selectExpr("id", *dataset.columns, "ingested_at", "source_month")
-
-
-def _next_id(warehouse: Warehouse, table: str) -> int:
-    return warehouse.read(table).selectExpr("coalesce(max(id), 0) + 1").first()[0]

@@ -1,11 +1,13 @@
 """Jobs on zipped releases. `members` is what `sources.archives` unpacks from the volumes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from beatbook.jobs.inventory import count_by_table, raw_row_keys
 from beatbook.jobs.load import draft_loads, last_loaded_release
-from beatbook.jobs.verdicts import Load, Poll, judge_polls
-from beatbook.operators.bounded import broadcast_if_small
-from beatbook.sources.archives import as_release_files, damaged_volumes, store_members, write_members
+from beatbook.jobs.verdicts import Load, Poll, collect_polls, judge_polls
+from beatbook.operators.bounded import broadcast_if_small, small_frame
+from beatbook.sources.archives import as_release_files, damaged_volumes, store_members, unpack_volumes, write_members
 from beatbook.sources.warehouse import Warehouse
 
 
@@ -40,3 +42,24 @@ def load_zipped_release(warehouse: Warehouse, members: DataFrame, poll: Poll) ->
     load = Load(poll, damage=damage) if damage else judge_polls(files, [poll])[0]
     warehouse.publish(draft_loads(warehouse, files, [load]))
     return load
+
+
+def load_fetched_volumes(warehouse: Warehouse, volumes: DataFrame) -> DataFrame:
+    """Load a table of downloaded volumes release by release, each as of the time its last volume was fetched.
+
+    Returns one row per release: its `status` (`skipped`, `corrupt`, `failure` or `success`), the
+    months loaded and failed, and the rows of each raw table after it.
+    """
+    spark, results = warehouse.spark, []
+    fetches = volumes.groupBy("release_date").agg(F.expr("max(fetched_at) AS polled_at"), F.expr("NULL AS poll_id"))
+    stored = small_frame(spark, [], "release_date date, table_name string")
+    for poll in collect_polls(fetches):
+        members = unpack_volumes(volumes.where(F.col("release_date") == poll.release_date))
+        if (load := load_zipped_release(warehouse, members, poll)) is None:
+            results.append((poll.release_date, "skipped", 0, 0))
+        else:
+            status = "corrupt" if load.damage else load.status
+            results.append((poll.release_date, status, len(load.loaded), len(load.failed)))
+        stored = stored.union(raw_row_keys(warehouse).select(F.lit(poll.release_date), "table_name"))
+    report = small_frame(spark, results, "release_date date, status string, months_loaded long, months_failed long")
+    return report.join(count_by_table(stored, "release_date"), "release_date", "left").fillna(0)

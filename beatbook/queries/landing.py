@@ -51,7 +51,7 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime records of all releases as raw rows, each with its own key and the load time."""
-    return load.assign_row_metadata(scan_street_csv(spark, data_dir), CRIMES, 1, datetime.now(UTC))
+    return load.assign_row_metadata(scan_street_csv(spark, data_dir), CRIMES, datetime.now(UTC))
 
 
 def enforce_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:

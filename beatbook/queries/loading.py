@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from beatbook.jobs import inventory, load, refresh, verdicts
 from beatbook.jobs.build import YEAR_TO_DATE
-from beatbook.jobs.unpack import load_zipped_release
-from beatbook.operators.bounded import small_frame
+from beatbook.jobs.unpack import load_fetched_volumes
 from beatbook.plans import load_log
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, DATASETS, LOAD_LOG
-from beatbook.sources.archives import unpack_volumes
 from beatbook.sources.releases import first_polls
 from beatbook.sources.tables import read_table
 from beatbook.sources.warehouse import Warehouse
@@ -63,7 +61,8 @@ def publish_month_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     before, files = inputs.copied_warehouse(spark, data_dir), inputs.files(spark, data_dir)
     sound = [folder for folder in verdicts.judge_folders(files) if folder.is_sound]
-    revised = [folder for folder in sound if folder.source_month in before.months(CRIMES.table)]
+    stored_months = before.months(CRIMES.table)
+    revised = [folder for folder in sound if folder.source_month in stored_months]
     chosen = (revised or sound)[-1:]
 
     load.draft_months(Warehouse(spark, before.root), files, chosen, DATASETS[:-1])
@@ -79,21 +78,7 @@ def publish_month_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_zipped_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zipped releases in order; one row per release with its result and the table sizes after it."""
-    warehouse, volumes = inputs.copied_warehouse(spark, data_dir), inputs.volumes(spark, data_dir)
-    fetches = volumes.groupBy("release_date").agg(F.expr("max(fetched_at) AS polled_at"), F.expr("NULL AS poll_id"))
-    results = []
-    stored = small_frame(spark, [], "release_date date, table_name string")
-    for poll in verdicts.collect_polls(fetches):
-        members = unpack_volumes(volumes.where(F.col("release_date") == poll.release_date))
-        if (attempt := load_zipped_release(warehouse, members, poll)) is None:
-            results.append((poll.release_date, "skipped", 0, 0))
-        else:
-            status = "corrupt" if attempt.damage else attempt.status
-            results.append((poll.release_date, status, len(attempt.loaded), len(attempt.failed)))
-        stored = stored.union(inventory.raw_row_keys(warehouse).select(F.lit(poll.release_date), "table_name"))
-    sizes = inventory.count_by_table(stored, "release_date")
-    report = small_frame(spark, results, "release_date date, status string, months_loaded long, months_failed long")
-    return report.join(sizes, "release_date", "left").fillna(0)
+    return load_fetched_volumes(inputs.copied_warehouse(spark, data_dir), inputs.volumes(spark, data_dir))
 
 
 def backfill_empty_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A few years of month folders are listed sooner directly than by a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # The state of the area-month and search-slot streams grows with the data, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load and a build together generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

@@ -14,8 +14,9 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,6 +61,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        # Written folders never change, so their files need listing only once.
+        self._scan = lru_cache(maxsize=16)(self._list_and_scan)
         self._publishing = threading.Lock()
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = {"number": 0, "tables": {}, "progress": {}}
@@ -86,7 +89,7 @@ class Warehouse:
         if months is not None:
             wanted = set(map(str, months))
             folders = [folder for folder in folders if _month_of(folder) in wanted]
-        return self._scan(table, StructType.fromJson(entry["schema"]), folders)
+        return self._scan(table, StructType.fromJson(entry["schema"]), tuple(folders))
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft, to check them or build on them before publishing."""
@@ -144,7 +147,7 @@ class Warehouse:
             raise LookupError(f"No table {table!r} has been published in {self.root}.")
         return self._manifest["tables"][table]
 
-    def _scan(self, table: str, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def _list_and_scan(self, table: str, schema: StructType, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
         home = f"{self.root}/{table}"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.operators.bounded import broadcast_if_small, collect_small, small_frame
+from beatbook.operators.keys import free_keys, with_keys
 from beatbook.operators.kmeans import kmeans
 from beatbook.operators.margins import complete_table
 from beatbook.operators.medians import geometric_medians
@@ -64,6 +65,19 @@ def test_salted_pairs_with_a_hot_key_on_each_side(spark):
     assert_rows(salted_pairs(left, right, "key", "id", "right_id"), left.join(right, "key"))
 
 
+def test_new_keys_avoid_the_stored_ones_wherever_they_lie(spark):
+    def free(*stored):
+        return free_keys(small_frame(spark, [(key,) for key in stored], "id long"), "id")
+
+    assert free().start == free(-5).start == 1
+    assert free(3, 70).start == 71
+    assert free(3, 2**62, 2**62 + 2**61, 2**63 - 1) == range(4, 2**62)
+    keys = [row.key for row in with_keys(spark.range(100, numPartitions=4), "key", free(70)).collect()]
+    assert len(set(keys)) == 100 and min(keys) == 71
+    with pytest.raises(Exception, match="do not suffice"):
+        with_keys(spark.range(100, numPartitions=4), "key", range(1, 1000)).collect()
+
+
 def test_size_checks(spark):
     assert len(collect_small(spark.range(5), "numbers", max_rows=5)) == 5
     with pytest.raises(ValueError, match="at most 5 numbers"):
