@@ -1,8 +1,10 @@
 import os
+from functools import cache
 
 import pytest
 
 from beatbook import Warehouse, build_session
+from beatbook.jobs.parallel import side_by_side
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -31,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -57,11 +60,34 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(pytestconfig, awkward_dir, empty_dir):
+    built = {"awkward": awkward_dir, "empty": empty_dir}
+    names = pytestconfig.getoption("--tables").split(",")
+    return {name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name) for name in names}
+
+
+@pytest.fixture
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def results_by_folder(spark, data_dirs):
+    """Runs a query on all the inputs side by side, as one small input leaves most cores idle."""
+
+    @cache
+    def results(query):
+        with side_by_side(spark) as start:
+            return {folder: start(lambda at: query(spark, at).toArrow(), folder) for folder in data_dirs.values()}
+
+    return results
+
+
 @pytest.fixture
-def data_dir(request):
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def result_of(results_by_folder, data_dir):
+    """Gives a query's whole result on the test's `data_dir`."""
+    return lambda query: results_by_folder(query)[data_dir].result()
 
 
 @pytest.fixture

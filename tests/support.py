@@ -100,9 +100,8 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Like `assert_rows`, and the columns have the same names and types."""
-    found = actual.toArrow()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_rows(found, expected)

@@ -36,24 +36,24 @@ def grouped(rows, *names):
     return groups
 
 
-def test_distinct_estimates_are_close(spark, data_dir):
+def test_distinct_estimates_are_close(data_dir, result_of):
     ids = defaultdict(list)
     for row in crime_rows(data_dir):
         for key in [(force, year) for force in (row["falls_within"], None) for year in (row["month"].year, None)]:
             ids[key] += [row["crime_id"]] if row["crime_id"] else []
-    result = dicts(dashboards.approx_distinct_crimes(spark, data_dir))
+    result = dicts(result_of(dashboards.approx_distinct_crimes))
     assert_rows([tuple(row.values())[:3] for row in result], [(*key, len(own)) for key, own in ids.items()])
     for row in result:
         exact = len(set(ids[row["falls_within"], row["crime_year"]]))
         assert abs(row["distinct_estimate"] - exact) <= 0.04 * exact
 
 
-def test_quantiles_hold_a_nearby_rank(spark, data_dir):
+def test_quantiles_hold_a_nearby_rank(data_dir, result_of):
     counts = defaultdict(Counter)
     for row in crime_rows(data_dir):
         if row["lsoa_code"]:
             counts[row["month"]][row["lsoa_code"]] += row["crime_id"] is not None
-    result = dicts(dashboards.approx_area_count_quantiles(spark, data_dir))
+    result = dicts(result_of(dashboards.approx_area_count_quantiles))
     expected = [(month, level, len(own)) for month, own in counts.items() for level in (25, 50, 75, 90, 99)]
     assert_rows([tuple(row.values())[:3] for row in result], expected)
     for row in result:
@@ -72,8 +72,8 @@ def assert_frequent_locations(result, rows):
         assert abs(row["row_estimate"] - exact[key]) <= 0.001 * row["type_rows"]
 
 
-def test_frequent_locations_are_all_found(spark, data_dir):
-    assert_frequent_locations(dashboards.approx_frequent_locations(spark, data_dir), crime_rows(data_dir))
+def test_frequent_locations_are_all_found(data_dir, result_of):
+    assert_frequent_locations(result_of(dashboards.approx_frequent_locations), crime_rows(data_dir))
 
 
 def test_frequent_locations_among_more_names_than_a_summary_holds(spark):
@@ -82,10 +82,10 @@ def test_frequent_locations_among_more_names_than_a_summary_holds(spark):
     assert_frequent_locations(sketches.frequent_locations(rows), dicts(rows))
 
 
-def test_the_map_sample_is_complete_fair_and_repeatable(spark, data_dir):
+def test_the_map_sample_is_complete_fair_and_repeatable(spark, data_dir, result_of):
     located = [row for row in crime_rows(data_dir) if None not in (row["crime_id"], row["longitude"], row["latitude"])]
     eligible = grouped([row for row in located if row["longitude"] or row["latitude"]], "falls_within")
-    sample = dicts(geography.map_point_sample(spark, data_dir))
+    sample = dicts(result_of(geography.map_point_sample))
     drawn = grouped(sample, "falls_within")
     assert set(drawn) == set(eligible)
     for force, rows in eligible.items():
@@ -98,10 +98,10 @@ def test_the_map_sample_is_complete_fair_and_repeatable(spark, data_dir):
     assert_rows(places.map_point_sample(inputs.crimes(spark, data_dir).repartition(5, "location")), sample)
 
 
-def test_median_centres_are_as_good_as_a_search_finds(spark, data_dir):
+def test_median_centres_are_as_good_as_a_search_finds(data_dir, result_of):
     usable = [row for row in crime_rows(data_dir) if None not in (row["lsoa_code"], row["longitude"], row["latitude"])]
     by_area = grouped(usable, "lsoa_code")
-    result = dicts(geography.area_median_centres(spark, data_dir))
+    result = dicts(result_of(geography.area_median_centres))
     assert_rows([tuple(row.values())[:2] for row in result], [(area, len(rows)) for area, rows in by_area.items()])
     for row in result:
         points = np.array([(own["longitude"], own["latitude"]) for own in by_area[row["lsoa_code"]]], float) * (0.6, 1)
@@ -116,8 +116,8 @@ def area_profiles(data_dir):
     return {area: np.array([counts[area][kind] for kind in CRIME_TYPES]) for area in profiled}
 
 
-def test_area_clusters_are_settled_and_repeatable(spark, data_dir):
-    counts, result = area_profiles(data_dir), dicts(geography.area_profile_clusters(spark, data_dir))
+def test_area_clusters_are_settled_and_repeatable(spark, data_dir, result_of):
+    counts, result = area_profiles(data_dir), dicts(result_of(geography.area_profile_clusters))
     assert_rows([tuple(row.values())[:2] for row in result], [(area, own.sum()) for area, own in counts.items()])
     profile = {area: own / own.sum() for area, own in counts.items()}
     clusters = grouped(result, "cluster")
@@ -138,9 +138,9 @@ def test_area_clusters_explain_half_of_the_spread(spark, sample_dir):
     assert spread <= 0.5 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
-def test_estimated_force_months_match_the_observed_margins(spark, data_dir):
+def test_estimated_force_months_match_the_observed_margins(data_dir, result_of):
     observed = Counter((row["falls_within"], row["month"]) for row in crime_rows(data_dir) if row["crime_id"])
-    result = dicts(dashboards.estimate_missing_force_months(spark, data_dir))
+    result = dicts(result_of(dashboards.estimate_missing_force_months))
     forces, months = ({key[side] for key in observed} for side in (0, 1))
     pairs = [(force, month, observed.get((force, month))) for force in forces for month in months]
     assert_rows([tuple(row.values())[:3] for row in result], pairs)
@@ -154,7 +154,7 @@ def force_type_counts(spark, data_dir):
     return inputs.crime_counts(spark, data_dir, "falls_within", "crime_type", "month")
 
 
-def test_the_seasonal_forecast_covers_every_known_series(spark, data_dir):
+def test_the_seasonal_forecast_covers_every_known_series(data_dir, result_of):
     rows = crime_rows(data_dir)
     latest = max((row["index"] for row in rows), default=0)
     counts = Counter((row["falls_within"], row["crime_type"], row["index"]) for row in rows if row["crime_id"])
@@ -164,7 +164,7 @@ def test_the_seasonal_forecast_covers_every_known_series(spark, data_dir):
         for force, kind in {key[:2] for key in counts if key[2] <= latest - 6}
         for index in range(latest - 5, latest + 1)
     ]
-    forecasts = dicts(dashboards.seasonal_crime_forecast(spark, data_dir))
+    forecasts = dicts(result_of(dashboards.seasonal_crime_forecast))
     result = [{**row, "month": index_of(row["month"])} for row in forecasts]
     assert_rows([tuple(row.values())[:4] for row in result], expected)
     assert all(0 <= row["forecast"] < math.inf for row in result)
@@ -208,8 +208,8 @@ def labelled_cases(data_dir):
     return firsts
 
 
-def test_charge_probabilities_do_as_well_as_the_rate_of_each_type(spark, data_dir):
-    labelled, result = labelled_cases(data_dir), dicts(cases.charge_likelihood_model(spark, data_dir))
+def test_charge_probabilities_do_as_well_as_the_rate_of_each_type(data_dir, result_of):
+    labelled, result = labelled_cases(data_dir), dicts(result_of(cases.charge_likelihood_model))
     columns = ("crime_id", "falls_within", "crime_type", "charged")
     expected = [[row[name] for name in columns] for row in labelled if 3 <= row["age"] <= 8]
     assert_rows([tuple(row.values())[:4] for row in result], expected)

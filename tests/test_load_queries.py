@@ -28,11 +28,11 @@ def change_between(old, new):
     return "reclassified" if old[0] != new[0] else "status_changed"
 
 
-def test_ingest_release(spark, data_dir):
+def test_ingest_release(data_dir, result_of):
     plain = PlainWarehouse(data_dir)
     status = plain.load_next()
     expected = [(month, status.get(month, "untouched"), *plain.counts(month)) for month in plain.months() | set(status)]
-    assert_rows(loading.ingest_release(spark, data_dir), expected)
+    assert_rows(result_of(loading.ingest_release), expected)
 
 
 def test_load_valid_months(spark, awkward_dir):
@@ -41,14 +41,14 @@ def test_load_valid_months(spark, awkward_dir):
     assert_rows(result, [(month, verdict, verdict == "failed") for month, verdict in status.items()])
 
 
-def test_resume_interrupted_load(spark, data_dir):
+def test_resume_interrupted_load(data_dir, result_of):
     plain = PlainWarehouse(data_dir)
     plain.load_next()
     expected = [(*key, size, size) for key, size in plain.sizes().items()]
-    assert_rows(loading.resume_interrupted_load(spark, data_dir), expected)
+    assert_rows(result_of(loading.resume_interrupted_load), expected)
 
 
-def test_monthly_refresh(spark, data_dir):
+def test_monthly_refresh(data_dir, result_of):
     plain = PlainWarehouse(data_dir)
     plain.load_next()
     counts = defaultdict(Counter)
@@ -62,10 +62,10 @@ def test_monthly_refresh(spark, data_dir):
         prior = [months[latest - 1, month] for month in active if (latest - 1, month) in months]
         if area and active:
             expected.append((area, current, *((sum(prior), current - sum(prior)) if prior else (None, None))))
-    assert_rows(loading.monthly_refresh(spark, data_dir), expected)
+    assert_rows(result_of(loading.monthly_refresh), expected)
 
 
-def test_publish_month_atomically(spark, data_dir):
+def test_publish_month_atomically(data_dir, result_of):
     plain = PlainWarehouse(data_dir)
     before = Counter(plain.sizes())
     sound = [(day, month) for day, files in plain.releases.items() for month, rows in folders_of(files).items() if rows]
@@ -73,10 +73,10 @@ def test_publish_month_atomically(spark, data_dir):
     plain.apply(plain.releases.get(day, []), months={month})
     after = Counter(plain.sizes())
     expected = [(*key, key[1] == month, before[key], before[key], after[key]) for key in before | after]
-    assert_rows(loading.publish_month_atomically(spark, data_dir), expected)
+    assert_rows(result_of(loading.publish_month_atomically), expected)
 
 
-def test_ingest_zipped_releases(spark, data_dir):
+def test_ingest_zipped_releases(data_dir, result_of):
     plain, volumes, expected = PlainWarehouse(data_dir), read_rows(data_dir, "release_archives"), []
     for day in sorted({volume["release_date"] for volume in volumes}):
         own = [volume for volume in volumes if volume["release_date"] == day]
@@ -90,28 +90,28 @@ def test_ingest_zipped_releases(spark, data_dir):
             status = "failure" if verdicts["failed"] else "success"
         sizes = [sum(map(len, plain.rows[dataset].values())) for dataset in RAW]
         expected.append((day, status, verdicts["loaded"], verdicts["failed"], *sizes))
-    assert_rows(loading.ingest_zipped_releases(spark, data_dir), expected)
+    assert_rows(result_of(loading.ingest_zipped_releases), expected)
 
 
-def test_backfill_empty_warehouse(spark, data_dir):
+def test_backfill_empty_warehouse(data_dir, result_of):
     plain, sources = PlainWarehouse(data_dir, empty=True), {}
     for day, files in plain.releases.items():
         for month, status in plain.apply(files, months=window(max(poll["polled_at"] for poll in plain.polls))).items():
             sources[month] = day if status == "loaded" else sources.get(month)
     expected = [(month, day, *plain.counts(month)) for month, day in sources.items()]
-    assert_rows(loading.backfill_empty_warehouse(spark, data_dir), expected)
+    assert_rows(result_of(loading.backfill_empty_warehouse), expected)
 
 
-def test_incremental_refresh(spark, data_dir):
+def test_incremental_refresh(data_dir, result_of):
     plain, last_poll = PlainWarehouse(data_dir), {}
     for poll in plain.polls:
         status = plain.load(poll["release_date"], poll["polled_at"]) or {}
         last_poll.update({month: poll["poll_id"] for month in status if status[month] == "loaded"})
     expected = [(month, last_poll.get(month), *plain.counts(month)) for month in plain.months()]
-    assert_rows(streams.incremental_refresh(spark, data_dir), expected)
+    assert_rows(result_of(streams.incremental_refresh), expected)
 
 
-def test_replace_months(spark, data_dir):
+def test_replace_months(data_dir, result_of):
     plain = PlainWarehouse(data_dir)
     for files in plain.releases.values():
         plain.apply(files, [CRIMES])
@@ -120,13 +120,13 @@ def test_replace_months(spark, data_dir):
         for month, rows in plain.rows[CRIMES].items()
         for row in rows
     ]
-    table = dicts(loading.replace_months(spark, data_dir))
+    table = dicts(result_of(loading.replace_months))
     assert all(row["old_id"] in (None, row["id"]) and row["ingested_at"] for row in table)
     assert len({row.pop("id") for row in table} - {None}) == len(table)
     assert_rows([row if row["old_id"] is not None else {**row, "ingested_at": None} for row in table], expected)
 
 
-def test_append_load_log(spark, data_dir):
+def test_append_load_log(data_dir, result_of):
     plain, expected = PlainWarehouse(data_dir), []
     last_id = max((row["id"] for row in read_rows(data_dir, "checklog")), default=0)
     for day, files in plain.releases.items():
@@ -135,21 +135,21 @@ def test_append_load_log(spark, data_dir):
             listed, status = "; ".join(sorted(failed, reverse=True)) or None, "failure" if failed else "success"
             last_id += 1
             expected.append((last_id, datetime.combine(day, time(), UTC), status, listed, listed, clock))
-    appended = dicts(loading.append_load_log(spark, data_dir))
+    appended = dicts(result_of(loading.append_load_log))
     for row in appended:
         row["error_message"] = row["error_message"] and "; ".join(part[:7] for part in row["error_message"].split("; "))
     assert_rows(appended, expected)
 
 
-def test_stream_landed_files(spark, data_dir):
+def test_stream_landed_files(data_dir, result_of):
     landed = defaultdict(list)
     for file in (file for files in releases_of(data_dir).values() for file in files if file.dataset):
         landed[file.release_date, file.folder, file.dataset.name].append([bool(error) for _, error in file.checked()])
     expected = [(*key, len(files), sum(map(len, files)), sum(map(sum, files))) for key, files in landed.items()]
-    assert_rows(streams.stream_landed_files(spark, data_dir), expected)
+    assert_rows(result_of(streams.stream_landed_files), expected)
 
 
-def test_release_revisions(spark, data_dir):
+def test_release_revisions(data_dir, result_of):
     plain, expected = PlainWarehouse(data_dir), []
     for day, month, rows in sound_crime_folders(plain):
         if month not in plain.rows[CRIMES]:
@@ -159,10 +159,10 @@ def test_release_revisions(spark, data_dir):
             old, new = stored.get(crime_id, (None, None)), released.get(crime_id, (None, None))
             if old != new:
                 expected.append((day, month, crime_id, change_between(old, new), old[0], new[0], old[1], new[1]))
-    assert_rows(cases.release_revisions(spark, data_dir), expected)
+    assert_rows(result_of(cases.release_revisions), expected)
 
 
-def test_crime_type_history(spark, data_dir):
+def test_crime_type_history(data_dir, result_of):
     plain, versions = PlainWarehouse(data_dir), defaultdict(lambda: defaultdict(list))
     stored = [(None, month, rows) for month, rows in plain.rows[CRIMES].items()]
     for day, month, rows in [*stored, *sound_crime_folders(plain)]:
@@ -179,10 +179,10 @@ def test_crime_type_history(spark, data_dir):
         for crime_id, own in crimes.items()
         for number, version in enumerate(own, start=1)
     ]
-    assert_rows(cases.crime_type_history(spark, data_dir), expected)
+    assert_rows(result_of(cases.crime_type_history), expected)
 
 
-def test_refresh_changed_months(spark, data_dir):
+def test_refresh_changed_months(data_dir, result_of):
     plain, touched, counts = PlainWarehouse(data_dir), set(), Counter()
     for _, month, rows in sound_crime_folders(plain):
         touched.update(row["month"] for row in plain.rows[CRIMES][month] + rows)
@@ -193,4 +193,4 @@ def test_refresh_changed_months(spark, data_dir):
         (date.fromisoformat(f"{month}-01"), force, kind, count, month in touched)
         for (month, force, kind), count in counts.items()
     ]
-    assert_rows(cases.refresh_changed_months(spark, data_dir), expected)
+    assert_rows(result_of(cases.refresh_changed_months), expected)

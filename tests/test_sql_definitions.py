@@ -8,5 +8,5 @@ from tests.support import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("query", sql_definitions())
-def test_query_equals_its_sql_definition(spark, data_dir, query):
-    assert_same_table(named_queries()[query](spark, data_dir), run_sql(data_dir, sql_definition(query)))
+def test_query_equals_its_sql_definition(data_dir, result_of, query):
+    assert_same_table(result_of(named_queries()[query]), run_sql(data_dir, sql_definition(query)))
