@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions.dates import utc_date
 from beatbook.jobs.parallel import run_together
@@ -40,9 +41,10 @@ def open_warehouse(spark: SparkSession, root: str, seed: Mapping[str, DataFrame]
     def create(table: str) -> Draft:
         if table not in seed:
             return warehouse.write_rows(table, [], _SCHEMAS[table])
+        rows = seed[table].to(StructType.fromDDL(_SCHEMAS[table]))
         if table in (LOAD_LOG, MONTH_LOG):
-            return warehouse.write(table, seed[table])
-        return warehouse.write(table, seed[table].hint("rebalance", "source_month"), by_month="source_month")
+            return warehouse.write(table, rows)
+        return warehouse.write(table, rows.hint("rebalance", "source_month"), by_month="source_month")
 
     if missing := [table for table in _SCHEMAS if table not in warehouse.tables]:
         warehouse.publish(run_together(spark, (partial(create, table) for table in missing)))

@@ -78,6 +78,11 @@ class Warehouse:
         """What a job recorded about its position when it last published."""
         return self._manifest["progress"].get(job, default)
 
+    def month_column(self, table: str) -> str | None:
+        """The column by which a table's rows are split into folders, if any."""
+        folder = next(iter(self._entry(table)["folders"]), "")
+        return folder.partition("/")[2].partition("=")[0] or None
+
     def months(self, table: str) -> set[str]:
         """The months for which a table written by month has rows."""
         return {_month_of(folder) for folder in self._entry(table)["folders"]}

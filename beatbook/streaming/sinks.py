@@ -33,11 +33,14 @@ def publish_batches(
     """
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > warehouse.progress(name, -1):
+        published = warehouse.progress(name, -1)
+        if batch_id > published:
             warehouse.publish(draft_batch(batch), {name: batch_id})
-        else:
+        elif batch_id == published:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The checkpoint of {name} is behind its table, so it was lost or replaced.")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
@@ -64,6 +67,13 @@ def publish_updates(
     return publish_batches(totals, warehouse, table, draft_batch, "update", trigger)
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that has been appended to in many small batches, while its stream is stopped."""
+    by_month = warehouse.month_column(table)
+    rows = warehouse.read(table).hint("rebalance", *([by_month] if by_month else []))
+    warehouse.publish([warehouse.write(table, rows, by_month)])
+
+
 def months_near(rows: DataFrame, distance: int = 0) -> list[date]:
     """The months at most `distance` from the `month` of some row: the only partitions that a batch can concern."""
     shifts = rows.select("month").distinct().withColumn("shift", F.expr(f"explode(sequence(-{distance}, {distance}))"))

@@ -16,6 +16,7 @@ from beatbook.sources.landing import stream_landing_area
 from beatbook.sources.tables import read_table
 from beatbook.streaming import crimes, releases, searches
 from beatbook.streaming.replay import replay
+from beatbook.streaming.sinks import compact
 from tests.plain_loader import PlainWarehouse
 from tests.support import assert_rows, run_sql
 
@@ -81,6 +82,22 @@ def test_rows_in_any_order_across_crashes(spark, awkward_dir, tmp_path, definiti
     assert_rows(result(warehouse), run_sql(awkward_dir, sql_definition(definition)))
 
 
+def test_a_stream_goes_on_after_its_table_is_compacted(spark, awkward_dir, warehouse):
+    for streams in replay([read_table(spark, awkward_dir, "raw_outcomes")], "hash(id)"):
+        crimes.follow_distinct_outcomes(*streams, warehouse).awaitTermination()
+        compact(warehouse, crimes.DISTINCT_OUTCOMES)
+    updates = warehouse.read(crimes.DISTINCT_OUTCOMES)
+    assert len(updates.inputFiles()) == len(warehouse.months(crimes.DISTINCT_OUTCOMES)) > 1
+    assert_rows(updates, run_sql(awkward_dir, sql_definition("stream_distinct_outcomes")))
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_batches(spark, awkward_dir, warehouse):
+    warehouse.publish([], {crimes.DISTINCT_OUTCOMES: 5})
+    streams = next(replay([read_table(spark, awkward_dir, "raw_outcomes")], "id"))
+    with pytest.raises(StreamingQueryException, match="behind its table"):
+        crimes.follow_distinct_outcomes(*streams, warehouse).awaitTermination()
+
+
 def test_landed_files_are_counted_once_across_crashes(spark, awkward_dir, tmp_path):
     deliveries = replay([inputs.files(spark, awkward_dir)], "hash(file_id)")
     warehouse = run_with_crashes(spark, str(tmp_path), deliveries, releases.follow_landed_files)
