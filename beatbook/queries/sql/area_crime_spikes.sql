@@ -4,7 +4,8 @@ WITH lifetimes AS (
     WHERE lsoa_code IS NOT NULL
     GROUP BY lsoa_code
 ), centred AS (
-    SELECT lsoa_code, month, count(crime_id) AS crimes, median(count(crime_id)) OVER (PARTITION BY lsoa_code) AS median_crimes
+    SELECT lsoa_code, month, count(crime_id) AS crimes,
+        median(count(crime_id)) OVER (PARTITION BY lsoa_code) AS median_crimes
     FROM lifetimes LEFT JOIN {{fct_crimes}} USING (lsoa_code, month)
     GROUP BY lsoa_code, month
 )

@@ -9,5 +9,6 @@ WITH series AS (
     SELECT (latest + to_months(step::INT))::DATE AS month, latest_x + step AS x
     FROM (SELECT max(month) AS latest, max(x) AS latest_x FROM series), generate_series(1, 6) AS steps(step)
 )
-SELECT falls_within, month, mean_y + slope * (x - mean_x) AS forecast, forecast - margin AS lower, forecast + margin AS upper
+SELECT falls_within, month, mean_y + slope * (x - mean_x) AS forecast, forecast - margin AS lower,
+    forecast + margin AS upper
 FROM (SELECT *, 1.96 * sqrt(variance * (1 + 1 / n + (x - mean_x) ** 2 / nullif(sxx, 0))) AS margin FROM fits, ahead)

@@ -3,7 +3,8 @@ WITH periods AS (
     FROM (SELECT falls_within, crime_id, month, max(month) OVER () AS latest_month FROM {{fct_crimes}})
     WHERE age <= 1 AND month(month) <= month(latest_month)
 ), counted AS (
-    SELECT falls_within, latest_month, count(crime_id) FILTER (age = 0) AS cy_crimes, count(crime_id) FILTER (age = 1) AS ly_crimes
+    SELECT falls_within, latest_month, count(crime_id) FILTER (age = 0) AS cy_crimes,
+        count(crime_id) FILTER (age = 1) AS ly_crimes
     FROM periods
     GROUP BY latest_month, ROLLUP (falls_within)
 )

@@ -1,7 +1,8 @@
 WITH searches AS (
     SELECT id, month FROM {{fct_stop_and_search}}
 ), running AS (
-    SELECT month, count(id) AS searches, (sum(count(id)) OVER (PARTITION BY year(month) ORDER BY month))::BIGINT AS cumulative
+    SELECT month, count(id) AS searches, (sum(count(id)) OVER (PARTITION BY year(month) ORDER BY month))::BIGINT
+        AS cumulative
     FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM searches)
     LEFT JOIN searches USING (month)
     GROUP BY month

@@ -11,6 +11,7 @@ SELECT file_id, release_date, path, source_month,
         WHEN path LIKE '%street%' THEN 'street'
         WHEN path LIKE '%outcomes%' THEN 'outcomes'
     END AS dataset,
-    coalesce(source_month BETWEEN strftime(clock - INTERVAL 37 MONTH, '%Y-%m') AND strftime(clock, '%Y-%m'), false) AS in_window,
+    coalesce(source_month BETWEEN strftime(clock - INTERVAL 37 MONTH, '%Y-%m') AND strftime(clock, '%Y-%m'), false)
+        AS in_window,
     in_window AND dataset IS NOT NULL AS to_load
 FROM named LEFT JOIN clocks USING (release_date)

@@ -9,7 +9,8 @@ WITH sent AS (
 )
 SELECT falls_within, dataset, min(month) AS first_month, max(month) AS last_month, count(*)::INT AS months
 FROM (
-    SELECT *, 12 * year(month) + month(month) - row_number() OVER (PARTITION BY falls_within, dataset ORDER BY month) AS run
+    SELECT *, 12 * year(month) + month(month) - row_number() OVER (PARTITION BY falls_within, dataset ORDER BY month)
+        AS run
     FROM missing
 )
 GROUP BY falls_within, dataset, run

@@ -8,6 +8,7 @@ WITH sorted AS (
     FROM raw_crimes
     UNION ALL VALUES (NULL, 'Mapped'), (NULL, 'Northern Ireland (no LSOA geography)'), (NULL, 'Missing LSOA code')
 )
-SELECT category, count(crime_id) AS crimes, count(crime_id) / (SELECT nullif(count(crime_id), 0) FROM raw_crimes) AS share
+SELECT category, count(crime_id) AS crimes,
+    count(crime_id) / (SELECT nullif(count(crime_id), 0) FROM raw_crimes) AS share
 FROM sorted
 GROUP BY category

@@ -4,6 +4,7 @@ WITH moved_on AS (
     GROUP BY ALL
 )
 SELECT lsoa_code, month, crimes AS cy_crimes, ly_crimes, crimes - ly_crimes AS crime_change,
-    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4 AS crime_change_pct,
+    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4
+        AS crime_change_pct,
     longitude, latitude
 FROM {{latest_year_rows}} LEFT JOIN moved_on USING (lsoa_code, month)

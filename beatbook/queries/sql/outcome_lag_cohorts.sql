@@ -3,7 +3,8 @@ WITH first_rows AS (
     WHERE crime_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY month, id) = 1
 ), lags AS (
-    SELECT crime.crime_id, crime.month, crime_type, min(date_diff('month', crime.month, outcome.month))::INT AS lag_months
+    SELECT crime.crime_id, crime.month, crime_type,
+        min(date_diff('month', crime.month, outcome.month))::INT AS lag_months
     FROM first_rows AS crime
     LEFT JOIN {{fct_outcomes}} AS outcome ON outcome.crime_id = crime.crime_id AND outcome.month >= crime.month
     GROUP BY ALL

@@ -14,7 +14,8 @@ WITH texts AS (
         UNION ALL BY NAME SELECT false AS is_row)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE is_row)))
 )
-SELECT table_name, column_name, count(*) FILTER (is_row) AS row_count, count(*) FILTER (is_row AND value IS NULL) AS nulls,
+SELECT table_name, column_name, count(*) FILTER (is_row) AS row_count,
+    count(*) FILTER (is_row AND value IS NULL) AS nulls,
     count(DISTINCT value) AS distinct_values, count(*) FILTER (value LIKE ' %' OR value LIKE '% ') AS padded,
     max(length(value))::INT AS max_length
 FROM texts

@@ -7,7 +7,8 @@ WITH series AS (
     FROM series AS split JOIN series AS other USING (falls_within)
     GROUP BY ALL
 )
-SELECT falls_within, change_month, a / k AS mean_before, b / m AS mean_after, mean_after / nullif(mean_before, 0) AS ratio
+SELECT falls_within, change_month, a / k AS mean_before, b / m AS mean_after,
+    mean_after / nullif(mean_before, 0) AS ratio
 FROM splits
 WHERE k >= 6 AND m >= 6
 QUALIFY row_number() OVER (PARTITION BY falls_within ORDER BY (a * a * m + b * b * k) / (k * m) DESC, change_month) = 1

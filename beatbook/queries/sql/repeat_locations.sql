@@ -9,7 +9,8 @@ WITH named AS (
     FROM named
     GROUP BY falls_within, longitude, latitude
 )
-SELECT falls_within, (row_number() OVER (PARTITION BY falls_within ORDER BY crimes DESC, longitude, latitude))::INT AS position,
+SELECT falls_within, (row_number() OVER (PARTITION BY falls_within ORDER BY crimes DESC, longitude, latitude))::INT
+    AS position,
     longitude, latitude, location, crimes, crimes / sum(crimes) OVER (PARTITION BY falls_within) AS share
 FROM points
 QUALIFY position <= 10

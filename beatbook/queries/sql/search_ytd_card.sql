@@ -9,5 +9,6 @@ WITH periods AS (
     GROUP BY ALL
 )
 SELECT *, cy_searches - ly_searches AS search_change,
-    sign(search_change) * ((20000 * abs(search_change) + ly_searches) // nullif(2 * ly_searches, 0)) / 1e4 AS search_change_pct
+    sign(search_change) * ((20000 * abs(search_change) + ly_searches) // nullif(2 * ly_searches, 0)) / 1e4
+        AS search_change_pct
 FROM counted

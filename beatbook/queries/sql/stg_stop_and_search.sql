@@ -1,6 +1,7 @@
 WITH spellings AS (
     SELECT left(word, letters) AS spelling, meaning
-    FROM (VALUES ('true', true), ('yes', true), ('1', true), ('false', false), ('no', false), ('0', false)) AS words(word, meaning),
+    FROM (VALUES ('true', true), ('yes', true), ('1', true), ('false', false), ('no', false), ('0', false))
+        AS words(word, meaning),
         generate_series(1, length(word)) AS prefixes(letters)
     UNION VALUES ('on', true), ('of', false), ('off', false)
 ), timed AS (

@@ -9,6 +9,7 @@ WITH periods AS (
     GROUP BY ALL
 )
 SELECT lsoa_code, cy_crimes, ly_crimes, cy_crimes - ly_crimes AS crime_change,
-    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4 AS crime_change_pct,
+    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4
+        AS crime_change_pct,
     omitted_baseline
 FROM counted

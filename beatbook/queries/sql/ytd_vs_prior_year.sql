@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT lsoa_code, cy_crimes, ly_crimes, cy_crimes - ly_crimes AS crime_change,
-    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4 AS crime_change_pct,
+    sign(crime_change) * ((20000 * abs(crime_change) + ly_crimes) // nullif(2 * ly_crimes, 0)) / 1e4
+        AS crime_change_pct,
     sign(x) * ((2 * abs(x) + xs) // (2 * xs)) / 1e4 AS longitude,
     sign(y) * ((2 * abs(y) + ys) // (2 * ys)) / 1e4 AS latitude,
     {{comparison_period}} AS comparison_period
