@@ -20,7 +20,7 @@ from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
 from beatbook.schemas import TABLE_SCHEMAS
 from beatbook.session import build_session
-from beatbook.sources.archives import unpack_zip_files
+from beatbook.sources.archives import volumes_on_storage
 from beatbook.sources.landing import read_landing_area, read_release_folder
 from beatbook.sources.warehouse import Warehouse
 from beatbook.streaming.releases import incremental_refresh
@@ -43,8 +43,8 @@ def named_queries() -> dict[str, Callable]:
 
 def _unpack(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Unpack a release's zip files into its folder of a landing area, unless one of them is damaged."""
-    members = unpack_zip_files(spark, arguments.zip, arguments.release_date)
-    damaged = expand_archives(members, arguments.landing, whole_releases=True).where("NOT ok")
+    volumes = volumes_on_storage(spark, arguments.zip, arguments.release_date)
+    damaged = expand_archives(volumes, arguments.landing, whole_releases=True).where("NOT ok")
     if damaged.isEmpty():
         return True
     damaged.select("archive_id", "error").show(len(arguments.zip), truncate=False)
@@ -55,7 +55,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load one release into the raw tables, unless it is the last one loaded."""
     warehouse, poll = open_warehouse(spark, arguments.warehouse), Poll(arguments.release_date, arguments.as_of)
     if arguments.zip:
-        load = load_zipped_release(warehouse, unpack_zip_files(spark, arguments.zip, poll.release_date), poll)
+        load = load_zipped_release(warehouse, volumes_on_storage(spark, arguments.zip, poll.release_date), poll)
         return _print_loads([load] if load else [])
     files = read_release_folder(spark, arguments.folder, poll.release_date)
     return _print_loads(load_releases(warehouse, files, [poll]))

@@ -1,4 +1,4 @@
-"""Jobs on zipped releases. `members` is what `sources.archives` unpacks from the volumes."""
+"""Jobs on zipped releases. `volumes` comes from `sources.archives`, for zips in a table or on storage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,28 +7,29 @@ from beatbook.jobs.inventory import count_by_table, raw_row_keys
 from beatbook.jobs.load import draft_loads, last_loaded_release
 from beatbook.jobs.verdicts import Load, Poll, collect_polls, judge_polls
 from beatbook.operators.bounded import broadcast_if_small, small_frame
-from beatbook.sources.archives import as_release_files, damaged_volumes, store_members, unpack_volumes, write_members
+from beatbook.sources.archives import damaged_volumes, list_members, read_members, volumes_in_table, write_members
+from beatbook.sources.scratch import materialize
+from beatbook.sources.task_io import store_parts
 from beatbook.sources.warehouse import Warehouse
 
 
-def expand_archives(members: DataFrame, destination: str, whole_releases: bool = False) -> DataFrame:
+def expand_archives(volumes: DataFrame, destination: str, whole_releases: bool = False) -> DataFrame:
     """Write the files of the sound volumes under one folder per release, and report what came out.
 
     The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its
     `error`. With `whole_releases` one damaged volume holds back all of its release, as is right for a
     landing area that loads read from.
     """
-    members = store_members(members)
+    members = materialize(list_members(volumes))
     damaged = damaged_volumes(members)
-    sound = members.join(broadcast_if_small(damaged), "release_date" if whole_releases else "archive_id", "left_anti")
-    files = sound.where("NOT endswith(member, '/')")
-    write_members(sound, destination)
-    measures = "bigint(length(content)) AS bytes", "sha2(content, 256) AS sha256"
-    written = files.selectExpr("archive_id", "release_date", "member", *measures, "true AS ok", "error")
+    held_back = broadcast_if_small(damaged), "release_date" if whole_releases else "archive_id"
+    write_members(volumes.join(*held_back, "left_anti"), destination)
+    files = members.join(*held_back, "left_anti").where("NOT endswith(member, '/')")
+    written = files.selectExpr("archive_id", "release_date", "member", "bytes", "sha256", "true AS ok", "error")
     return written.unionByName(damaged.selectExpr("*", "false AS ok"), allowMissingColumns=True)
 
 
-def load_zipped_release(warehouse: Warehouse, members: DataFrame, poll: Poll) -> Load | None:
+def load_zipped_release(warehouse: Warehouse, volumes: DataFrame, poll: Poll) -> Load | None:
     """Load one zipped release, or return None, without unpacking it, if it is the last one loaded.
 
     Every checksum is verified first. One damaged volume cancels the release, which is logged as a
@@ -36,26 +37,26 @@ def load_zipped_release(warehouse: Warehouse, members: DataFrame, poll: Poll) ->
     """
     if poll.release_date == last_loaded_release(warehouse):
         return None
-    members = store_members(members)
-    files = as_release_files(members)
+    members = store_parts(read_members(volumes))
+    files = members.select("release_date", "path", "content")
     damage = damaged_volumes(members).selectExpr("concat(count(*), ' damaged volume(s): ', min(error))").first()[0]
     load = Load(poll, damage=damage) if damage else judge_polls(files, [poll])[0]
     warehouse.publish(draft_loads(warehouse, files, [load]))
     return load
 
 
-def load_fetched_volumes(warehouse: Warehouse, volumes: DataFrame) -> DataFrame:
+def load_fetched_volumes(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Load a table of downloaded volumes release by release, each as of the time its last volume was fetched.
 
     Returns one row per release: its `status` (`skipped`, `corrupt`, `failure` or `success`), the
     months loaded and failed, and the rows of each raw table after it.
     """
     spark, results = warehouse.spark, []
-    fetches = volumes.groupBy("release_date").agg(F.expr("max(fetched_at) AS polled_at"), F.expr("NULL AS poll_id"))
+    fetches = archives.groupBy("release_date").agg(F.expr("max(fetched_at) AS polled_at"), F.expr("NULL AS poll_id"))
     stored = small_frame(spark, [], "release_date date, table_name string")
     for poll in collect_polls(fetches):
-        members = unpack_volumes(volumes.where(F.col("release_date") == poll.release_date))
-        if (load := load_zipped_release(warehouse, members, poll)) is None:
+        volumes = volumes_in_table(archives.where(F.col("release_date") == poll.release_date))
+        if (load := load_zipped_release(warehouse, volumes, poll)) is None:
             results.append((poll.release_date, "skipped", 0, 0))
         else:
             status = "corrupt" if load.damage else load.status

@@ -10,13 +10,13 @@ from beatbook.plans import screening
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources import releases
-from beatbook.sources.archives import unpack_volumes
+from beatbook.sources.archives import volumes_in_table
 from beatbook.sources.scratch import new_folder
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every volume into release folders; one row per file written and per damaged volume."""
-    return unpack.expand_archives(unpack_volumes(inputs.volumes(spark, data_dir)), new_folder(spark, "landing"))
+    return unpack.expand_archives(volumes_in_table(inputs.volumes(spark, data_dir)), new_folder(spark, "landing"))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,74 +1,62 @@
-"""Unpacking zip volumes on the executors.
+"""Zip volumes, opened on the executors. Members are streamed, so none has to fit in memory.
 
-Unpacking gives a table of *members*: `archive_id`, `release_date`, `member` (the stored path, ending
-in a slash for a folder) and its `content`. Damage is data and not an exception: it adds a row with
-an `error`, and a volume with such a row is damaged as a whole.
+A member is named by its stored path, which ends in a slash for a folder. Damage is data and not an
+exception: it adds a row with an `error`, and a volume with such a row is damaged as a whole.
 """
 
+import hashlib
 import io
+import shutil
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.text import text_array
+from beatbook.sources.csv_text import cut_into_parts
 from beatbook.sources.folders import Folder
-from beatbook.sources.scratch import materialize
+from beatbook.sources.task_io import PART_BYTES, flat_map, locate
 
-_MEMBERS = "archive_id long, release_date date, member string, content binary, error string"
-_MEMBER_TYPES = {
-    "archive_id": pa.int64(),
-    "release_date": pa.date32(),
-    "member": pa.string(),
-    "content": pa.binary(),
-    "error": pa.string(),
-}
-# Rows hold whole files, so batches and row groups are limited by bytes instead of by their usual row counts.
-_BATCH_BYTES = 16 * 2**20
+# A row of a table of volumes is one `share` of the members of a zip, which is either its `content` or at its `uri`.
+_VOLUME = ("archive_id", "release_date", "content", "uri", "share", "shares")
 
 
-def unpack_volumes(volumes: DataFrame) -> DataFrame:
-    """The members of volumes held in a table with `archive_id`, `release_date` and binary `content`."""
+def volumes_in_table(archives: DataFrame) -> DataFrame:
+    """The volumes held in a table with `archive_id`, `release_date` and binary `content`."""
+    return archives.selectExpr("archive_id", "release_date", "content", "'' AS uri", "0L AS share", "1 AS shares")
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(
-            (archive_id.as_py(), release_date.as_py(), *member)
-            for batch in batches
-            for archive_id, release_date, content in zip(*batch.columns)
-            for member in _read_members(io.BytesIO(content.as_py()))
-        )
 
-    return volumes.select("archive_id", "release_date", "content").mapInArrow(unpack, _MEMBERS)
-
-
-def unpack_zip_files(spark: SparkSession, paths: Sequence[str], release_date: date) -> DataFrame:
-    """The members of one release's zip files, of any size. Tasks share a file, each reading some members."""
+def volumes_on_storage(spark: SparkSession, paths: Sequence[str], release_date: date) -> DataFrame:
+    """The zip files of one release, of any size. Several tasks share a file, each taking some of its members."""
     if not paths:
         raise ValueError("A zipped release needs at least one file.")
-    uris = [_arrow_uri(spark, path) for path in paths]
-    shares = max(1, spark.sparkContext.defaultParallelism // len(uris))
+    shares = spark.sparkContext.defaultParallelism
+    numbered = F.posexplode(text_array(Folder(spark, path).uri for path in paths)).alias("archive_id", "uri")
+    return (
+        spark.range(shares, numPartitions=shares)
+        .select("id", numbered, F.lit(release_date).alias("release_date"), F.lit(shares).alias("shares"))
+        .selectExpr("archive_id", "release_date", "binary(NULL) AS content", "uri", "id AS share", "shares")
+    )
+
+
+def list_members(volumes: DataFrame) -> DataFrame:
+    """Verify every member, and give its `archive_id`, `release_date`, `member`, unpacked `bytes` and `sha256`."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            archive_id, share = divmod(task, shares)
-            system, path = FileSystem.from_uri(uris[archive_id])
-            with system.open_input_file(path) as volume:
-                members = _read_members(volume, slice(share, None, shares))
-                yield from _in_batches((archive_id, release_date, *member) for member in members)
+    def measure(member: BinaryIO) -> Iterable[tuple]:
+        digest = hashlib.file_digest(member, "sha256").hexdigest()
+        return [(member.tell(), digest)]
 
-    tasks = len(uris) * shares
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(unpack, _MEMBERS)
+    return _per_member(volumes, measure, "bytes bigint, sha256 string")
 
 
-def store_members(members: DataFrame) -> DataFrame:
-    """Unpack once into a temporary shared table, so that later passes do not inflate the volumes again."""
-    row_groups = {"parquet.block.size": str(_BATCH_BYTES), "parquet.page.size.row.check.min": "1"}
-    return materialize(members, **row_groups)
+def read_members(volumes: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Verify every member, and give them as a table of release files, in which a large one has several rows."""
+    parts = _per_member(volumes, lambda member: zip(cut_into_parts(member, part_bytes)), "content binary")
+    return parts.selectExpr("archive_id", "release_date", "error", "member AS path", "string(content) AS content")
 
 
 def damaged_volumes(members: DataFrame) -> DataFrame:
@@ -76,64 +64,57 @@ def damaged_volumes(members: DataFrame) -> DataFrame:
     return members.where("error IS NOT NULL").groupBy("archive_id", "release_date").agg(F.expr("min(error) AS error"))
 
 
-def as_release_files(members: DataFrame) -> DataFrame:
-    """Members as a table of release files."""
-    return members.selectExpr("release_date", "member AS path", "string(content) AS content")
-
-
-def write_members(members: DataFrame, destination: str) -> None:
-    """Write members to `<destination>/<release date>/<member>`, on storage that the executors share.
+def write_members(volumes: DataFrame, destination: str) -> None:
+    """Unpack sound volumes to `<destination>/<release date>/<member>`, on storage that the executors share.
 
     Each file appears whole, so retried tasks and repeated runs leave the same files.
     """
-    uri = _arrow_uri(members.sparkSession, destination)
+    uri = Folder(volumes.sparkSession, destination).uri
 
     def write(rows: Iterator) -> None:
-        system, root = FileSystem.from_uri(uri)
-        for release_date, member, content in rows:
-            target = f"{root}/{release_date}/{_confined(member.removesuffix('/'))}"
-            if member.endswith("/"):
-                system.create_dir(target)
-                continue
-            folder = target.rpartition("/")[0]
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            system.move(draft, target)
-
-    members.select("release_date", "member", "content").foreachPartition(write)
-
-
-def _read_members(volume: BinaryIO, chosen: slice = slice(None)) -> Iterator[tuple]:
-    try:
-        with zipfile.ZipFile(volume) as archive:
-            for entry in archive.infolist()[chosen]:
-                yield entry.filename, archive.read(entry), None
-    except MemoryError:
-        raise
-    except Exception as problem:
-        # Damaged bytes surface as many unrelated types, from the zip module and from each codec.
-        yield None, None, f"{type(problem).__name__}: {problem}"
-
-
-def _in_batches(members: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    schema, rows, size = pa.schema(_MEMBER_TYPES), [], 0
-    for member in members:
-        rows.append(dict(zip(schema.names, member)))
-        size += len(rows[-1]["content"] or b"")
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        system, root = locate(uri)
+        for archive_id, release_date, *source in rows:
+            for name, member in _open_members(archive_id, *source):
+                target = f"{root}/{release_date}/{_confined(name.removesuffix('/'))}"
+                folder = target if name.endswith("/") else target.rpartition("/")[0]
+                system.create_dir(folder)
+                if folder != target:
+                    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                    with system.open_output_stream(draft, compression=None) as copy:
+                        shutil.copyfileobj(member, copy)
+                    system.move(draft, target)
+
+    volumes.selectExpr(*_VOLUME).foreachPartition(write)
+
+
+def _per_member(volumes: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], columns: str) -> DataFrame:
+    def expand(archive_id: int, release_date: date, *source) -> Iterator[tuple]:
+        try:
+            for name, member in _open_members(archive_id, *source):
+                yield from ((archive_id, release_date, None, name, *values) for values in read(member))
+        except MemoryError:
+            raise
+        except Exception as problem:
+            # Damaged bytes surface as many unrelated types, from the zip module and from each codec.
+            yield archive_id, release_date, f"{type(problem).__name__}: {problem}"
+
+    schema = f"archive_id bigint, release_date date, error string, member string, {columns}"
+    return flat_map(volumes.selectExpr(*_VOLUME), expand, schema)
+
+
+def _open_members(archive_id: int, content: bytes, uri: str, share: int, shares: int) -> Iterator[tuple[str, BinaryIO]]:
+    """One share of a volume's members. Each volume starts dealing at another share, to even out small ones."""
+    if uri:
+        system, path = locate(uri)
+        volume = system.open_input_file(path)
+    else:
+        volume = io.BytesIO(content)
+    with volume, zipfile.ZipFile(volume) as archive:
+        for entry in archive.infolist()[(share + archive_id) % shares :: shares]:
+            with archive.open(entry) as member:
+                yield entry.filename, member
 
 
 def _confined(member: str) -> str:
     """The member's path with every step that could lead elsewhere made an ordinary name."""
     return "/".join(f"_{step}" if step in ("", ".", "..") else step for step in member.split("/"))
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    """The address at which Arrow finds what Spark means by the path."""
-    return Folder(spark, path).uri.replace("s3a://", "s3://", 1)

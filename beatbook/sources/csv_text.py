@@ -5,7 +5,9 @@ them differently. Here every file is matched against its own header. It is all b
 expressions without a shuffle, and works on streams as on batches.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,24 @@ from beatbook.functions.text import text_array
 # A doubled quote reads as two adjacent quoted pieces. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# In text that is still being read, a line counts only if it leaves no quote open.
+_CLOSED_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
+_CLOSED_LINE = rb"%b(?:,%b)*+[\r\n]++" % (_CLOSED_FIELD, _CLOSED_FIELD)
+
+
+def cut_into_parts(file: BinaryIO, part_bytes: int) -> Iterator[bytes]:
+    """Cut a file between records into files of about `part_bytes` that each start with its header.
+
+    One task has to read a file in order, but its parts can then be parsed by many.
+    """
+    header, pending = b"", file.read(part_bytes)
+    while more := file.read(part_bytes):
+        cut = re.match(rb"(?:%b)*+" % _CLOSED_LINE, pending).end()
+        if pending[:cut].strip(b"\r\n"):
+            yield header + pending[:cut]
+            header = header or re.match(rb"[\r\n]*+" + _CLOSED_LINE, pending)[0]
+        pending = pending[cut:] + more
+    yield header + pending
 
 
 def split_records(files: DataFrame) -> DataFrame:

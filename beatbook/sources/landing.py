@@ -1,45 +1,56 @@
-"""Unpacked releases on storage, as tables of files. Executors read the files, each as a whole.
+"""Unpacked releases on storage, as tables of files. Executors read the files.
 
 A *landing area* has one folder per release: `<release date>/<YYYY-MM>/<file>`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.bounded import small_frame
 from beatbook.schemas import DATASETS
+from beatbook.sources.csv_text import cut_into_parts
 from beatbook.sources.folders import Folder
+from beatbook.sources.task_io import PART_BYTES, flat_map, locate, store_parts
 
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]"
 _RELEASE_GLOB = f"{_MONTH_GLOB}-[0-3][0-9]"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# Taking the path from the metadata lets a filter on it leave the other files unopened.
-_PATH_AND_CONTENT = (
-    "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')) AS path",
-    "string(content) AS content",
-)
+_PARTS_SCHEMA = "uri string, content binary"
+_PATH = "url_decode(replace(substring_index(uri, '/', -2), '+', '%2B')) AS path"
+# Taking the address from the metadata lets a filter on the path leave the other files unopened.
+_URI = "_metadata.file_path AS uri"
+# A file of up to this many parts is still read as one value.
+_WHOLE_FILE_PARTS = 4
 
 
-def read_release_folder(spark: SparkSession, folder: str, release_date: date) -> DataFrame:
+def read_release_folder(
+    spark: SparkSession, folder: str, release_date: date, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The files of one release, with a row for each month folder so that empty ones count too.
 
-    Spark passes over names that start with `_` or `.`. Such a data file is an error here, since its
-    month would otherwise be replaced by a part of itself.
+    Large files are cut into parts first. Data files whose names start with `_` or `.` take the same
+    way, because Spark's reader would pass over them.
     """
     release = Folder(spark, folder)
     months = release.matching(_MONTH_GLOB, folders_only=True)
     if not months:
         raise FileNotFoundError(f"There are no month folders in {folder}.")
-    markers = ",".join(dataset.file_marker for dataset in DATASETS)
-    if hidden := release.matching(f"{_MONTH_GLOB}/[_.]*{{{markers}}}*"):
-        raise ValueError(f"Rename the hidden data files of {folder}, such as {hidden[0]}.")
+    listed = spark.read.format("binaryFile").load([f"{folder}/{month}" for month in months])
+    is_large = F.col("length") > _WHOLE_FILE_PARTS * part_bytes
+    hidden = release.matching(f"{_MONTH_GLOB}/[_.]*{{{','.join(dataset.file_marker for dataset in DATASETS)}}}*")
+    hidden_uris = small_frame(spark, [(Folder(spark, f"{folder}/{path}").uri,) for path in hidden], "uri string")
+
+    files = listed.where(~is_large).selectExpr(_URI, "content")
+    streamed = listed.where(is_large).selectExpr(_URI).union(hidden_uris)
+    if not streamed.isEmpty():
+        files = files.union(store_parts(flat_map(streamed, partial(_read_parts, part_bytes), _PARTS_SCHEMA)))
     folders = small_frame(spark, [(f"{month}/", "") for month in months], "path string, content string")
-    files = spark.read.format("binaryFile").load([f"{folder}/{month}" for month in months])
-    return folders.union(files.selectExpr(*_PATH_AND_CONTENT)).select(F.lit(release_date).alias("release_date"), "*")
+    entries = folders.union(files.selectExpr(_PATH, "string(content)"))
+    return entries.select(F.lit(release_date).alias("release_date"), "*")
 
 
 def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] | None = None) -> DataFrame:
@@ -53,7 +64,13 @@ def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] |
 
 
 def stream_landing_area(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files of a landing area as a stream, each once, as they appear."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    release_date = "date(split_part(_metadata.file_path, '/', -3)) AS release_date"
-    return files.load(f"{root}/{_RELEASE_GLOB}/{_MONTH_GLOB}").selectExpr(release_date, *_PATH_AND_CONTENT)
+    """The files that Spark's reader sees in a landing area as a stream, each whole and once, as they appear."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(f"{root}/{_RELEASE_GLOB}/{_MONTH_GLOB}").selectExpr(_URI, "content")
+    return files.selectExpr("date(split_part(uri, '/', -3)) AS release_date", _PATH, "string(content) AS content")
+
+
+def _read_parts(part_bytes: int, uri: str) -> Iterator[tuple[str, bytes]]:
+    system, path = locate(uri)
+    with system.open_input_file(path) as file:
+        yield from ((uri, part) for part in cut_into_parts(file, part_bytes))

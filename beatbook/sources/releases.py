@@ -2,7 +2,7 @@
 
 A table of files has the columns `release_date`, `path` (within the release) and `content`. A path
 that ends in a slash stands for a folder, which matters because an empty month folder restates its
-month as having no records.
+month as having no records. A large file may come as several rows, each with the header.
 """
 
 from collections.abc import Callable, Sequence

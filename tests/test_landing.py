@@ -16,9 +16,10 @@ from beatbook.jobs.unpack import expand_archives
 from beatbook.operators.bounded import small_frame
 from beatbook.queries import landing
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCH_FLAGS, SEARCHES
-from beatbook.sources.archives import unpack_volumes, unpack_zip_files
-from beatbook.sources.csv_text import read_fields, split_records
+from beatbook.sources.archives import read_members, volumes_in_table, volumes_on_storage
+from beatbook.sources.csv_text import cut_into_parts, read_fields, split_records
 from beatbook.sources.landing import read_release_folder
+from beatbook.sources.releases import scan_dataset
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.plain_loader import read_rows, releases_of, unzip
 from tests.support import assert_rows, dicts, table_of
@@ -151,7 +152,7 @@ def test_members_stay_in_their_release_folder_and_unpack_repeatably(spark, tmp_p
     partly_sound = zip_bytes({"first.txt": "readable", "second.txt": "intact"}, 0).replace(b"intact", b"broken")
     volumes = [{"release_date": RELEASE, "content": content} for content in (zip_bytes(members), partly_sound)]
     for _ in range(2):
-        expand_archives(unpack_volumes(table_of(spark, "release_archives", volumes)), str(tmp_path / "landing"))
+        expand_archives(volumes_in_table(table_of(spark, "release_archives", volumes)), str(tmp_path / "landing"))
         written = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
         assert written == {
             "landing/2026-02-01/2026-01/a.csv.gz": "a",
@@ -164,8 +165,8 @@ def test_members_stay_in_their_release_folder_and_unpack_repeatably(spark, tmp_p
 def test_tasks_share_the_members_of_one_zip_file(spark, tmp_path):
     members = {f"2026-01/{number}.csv": str(number) * number for number in range(50)}
     (tmp_path / "release.zip").write_bytes(zip_bytes(members))
-    unpacked = unpack_zip_files(spark, [str(tmp_path / "release.zip")], RELEASE)
-    assert_rows(unpacked.selectExpr("member", "string(content)", "error"), [(*pair, None) for pair in members.items()])
+    unpacked = read_members(volumes_on_storage(spark, [str(tmp_path / "release.zip")], RELEASE))
+    assert_rows(unpacked.select("path", "content", "error"), [(*pair, None) for pair in members.items()])
     assert unpacked.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
@@ -182,10 +183,35 @@ def test_a_release_folder_is_read_with_its_empty_months(spark, tmp_path):
         read_release_folder(spark, str(tmp_path / "absent"), RELEASE)
 
 
-def test_a_data_file_that_spark_would_pass_over_stops_the_read(spark, tmp_path):
+def test_data_files_that_spark_would_pass_over_are_read(spark, tmp_path):
     (tmp_path / "2026-01").mkdir()
-    (tmp_path / "2026-01/_SUCCESS").touch()
-    assert read_release_folder(spark, str(tmp_path), RELEASE).count() == 1
-    (tmp_path / "2026-01/_late-street.csv").write_text("x")
-    with pytest.raises(ValueError, match="_late-street.csv"):
-        read_release_folder(spark, str(tmp_path), RELEASE)
+    for name in ("_SUCCESS", "_late 1-street.csv", ".outcomes"):
+        (tmp_path / "2026-01" / name).write_text("x")
+    expected = [("2026-01/", ""), ("2026-01/_late 1-street.csv", "x"), ("2026-01/.outcomes", "x")]
+    assert_rows(read_release_folder(spark, str(tmp_path), RELEASE).drop("release_date"), expected)
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.text('ab,""\r\n\n', max_size=80), st.integers(1, 30))
+def test_the_parts_of_any_text_hold_its_header_and_all_its_records(text, part_bytes):
+    def records_of(content):
+        return [record for record in csv.reader(io.StringIO(content, newline="")) if record]
+
+    whole = records_of(text)
+    parts = [records_of(part.decode()) for part in cut_into_parts(io.BytesIO(text.encode()), part_bytes)]
+    assert all(part[:1] == whole[:1] for part in parts)
+    assert [record for part in parts for record in part[1:]] == whole[1:]
+
+
+@pytest.mark.parametrize("source", ["folder", "zip"])
+def test_large_files_come_in_parts_with_the_same_records(spark, awkward_dir, tmp_path, source):
+    file = max(all_files(awkward_dir, CRIMES), key=lambda each: len(each.content))
+    (tmp_path / file.folder).mkdir()
+    (tmp_path / file.path).write_bytes(file.content.encode())
+    (tmp_path / "release.zip").write_bytes(zip_bytes({file.path: file.content}))
+    if source == "folder":
+        parts = read_release_folder(spark, str(tmp_path), RELEASE, part_bytes=300)
+    else:
+        parts = read_members(volumes_on_storage(spark, [str(tmp_path / "release.zip")], RELEASE), part_bytes=300)
+    assert parts.count() > 10
+    assert_rows(scan_dataset(parts, CRIMES), [(RELEASE, file.folder, *row.values()) for row, _ in file.checked()])

@@ -19,7 +19,7 @@ from beatbook.jobs.verdicts import Poll
 from beatbook.queries import inputs
 from beatbook.queries.definitions import sql_definition
 from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES, SEARCHES
-from beatbook.sources.archives import unpack_volumes
+from beatbook.sources.archives import volumes_in_table
 from beatbook.sources.tables import read_table
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.support import assert_rows, dicts, run_sql, table_of
@@ -136,7 +136,7 @@ def test_a_damaged_volume_cancels_its_release_and_is_logged(spark, stocked):
     volumes = [{"release_date": MAY.release_date, "content": content} for content in contents]
     rows = table_of(spark, "release_archives", volumes)
     before = sizes(stocked)
-    assert "1 damaged volume(s)" in load_zipped_release(stocked, unpack_volumes(rows), MAY).error_message
+    assert "1 damaged volume(s)" in load_zipped_release(stocked, volumes_in_table(rows), MAY).error_message
     assert sizes(stocked) == before and logged(stocked) == ["failure"]
 
 
