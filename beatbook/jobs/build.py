@@ -117,14 +117,17 @@ def build_marts(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame] | None = None,
     tables: Collection[str] = ALL_TABLES,
+    *,
+    as_views: Collection[str] = (),
     run_checks: bool = True,
     skip_after_failure: bool = True,
 ) -> BuildReport:
     """Rebuild `tables` in full from the warehouse's raw tables, or from `raw`, and publish them together.
 
     Each table is written as soon as its inputs are, and is checked and built upon as written, so no
-    aggregate is computed twice. With `skip_after_failure`, whatever depends on a failed table stays
-    as it was. A checked build also publishes `build_status`, `check_results` and `staging_errors`.
+    aggregate is computed twice. Those in `as_views` are checked and built upon without being written.
+    With `skip_after_failure`, whatever depends on a failed table stays as it was. A checked build also
+    publishes `build_status`, `check_results` and `staging_errors`.
     """
     raw = raw or {}
     drafts: list[Draft] = []
@@ -146,6 +149,8 @@ def build_marts(
         if skip_after_failure and any(_status(failures) != "passed" for failures in verdicts):
             return None
         rows = model.plan(*map(rows_of, model.inputs))
+        if model.table in as_views:
+            return rows
         if model.by_month and raw:
             # Outside tables need not lie by month, and every task would then write a small file for each.
             rows = rows.hint("rebalance", model.by_month)

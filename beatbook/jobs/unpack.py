@@ -1,5 +1,7 @@
 """Jobs on zipped releases. `volumes` comes from `sources.archives`, for zips in a table or on storage."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from beatbook.sources.scratch import materialize
 from beatbook.sources.task_io import store_parts
 from beatbook.sources.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 
 def expand_archives(volumes: DataFrame, destination: str, whole_releases: bool = False) -> DataFrame:
     """Write the files of the sound volumes under one folder per release, and report what came out.
@@ -24,6 +28,7 @@ def expand_archives(volumes: DataFrame, destination: str, whole_releases: bool =
     damaged = damaged_volumes(members)
     held_back = broadcast_if_small(damaged), "release_date" if whole_releases else "archive_id"
     write_members(volumes.join(*held_back, "left_anti"), destination)
+    _LOG.info("Unpacked the sound volumes to %s.", destination)
     files = members.join(*held_back, "left_anti").where("NOT endswith(member, '/')")
     written = files.selectExpr("archive_id", "release_date", "member", "bytes", "sha256", "true AS ok", "error")
     return written.unionByName(damaged.selectExpr("*", "false AS ok"), allowMissingColumns=True)

@@ -82,8 +82,9 @@ def _describe(rows: DataFrame, features: Sequence[str], centres: np.ndarray, mea
 def _starting_centres(rows: DataFrame, features: Sequence[str], k: int, seed_rows: int) -> np.ndarray:
     distinct = rows.groupBy(F.array(*features).alias("point")).count()
     priority = F.expr("shiftrightunsigned(xxhash64(point), 1) / count")
-    chosen = distinct.orderBy(priority, "point").take(max(seed_rows, k))
-    points, weights = np.array([row.point for row in chosen]), np.array([row["count"] for row in chosen], float)
+    # Unlike `take`, this merges the tasks' candidates on an executor.
+    chosen = distinct.orderBy(priority, "point").limit(max(seed_rows, k)).toArrow()
+    points, weights = np.array(chosen["point"].to_pylist()), np.array(chosen["count"], float)
     if len(points) <= k:
         return points
     random = np.random.default_rng(0)

@@ -12,10 +12,13 @@ from beatbook.sources.tables import read_raw_tables, read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tables that have declared checks, and report all 18 whether or not others fail."""
+    """Build the tables that have declared checks, and report all 18 whether or not others fail.
+
+    The crime fact only retypes raw rows, so it is checked as a view instead of being copied.
+    """
     warehouse, raw = inputs.new_warehouse(spark), {CRIMES.table: read_table(spark, data_dir, CRIMES.table)}
     checked = [model.table for model in build.MODELS if model.checks]
-    build.build_marts(warehouse, raw, checked, skip_after_failure=False)
+    build.build_marts(warehouse, raw, checked, as_views=[build.CRIME_FACT], skip_after_failure=False)
     return warehouse.read(build.CHECK_RESULTS)
 
 
