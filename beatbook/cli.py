@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts, register_views
 from beatbook.jobs.load import backfill, load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
-from beatbook.jobs.unpack import expand_archives, load_zipped_release
+from beatbook.jobs.unpack import land_release, load_zipped_release
 from beatbook.jobs.verdicts import Load, Poll
 from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
@@ -42,13 +42,10 @@ def named_queries() -> dict[str, Callable]:
 
 
 def _unpack(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Unpack a release's zip files into its folder of a landing area, unless one of them is damaged."""
-    volumes = volumes_on_storage(spark, arguments.zip, arguments.release_date)
-    damaged = expand_archives(volumes, arguments.landing, whole_releases=True).where("NOT ok")
-    if damaged.isEmpty():
-        return True
-    damaged.select("archive_id", "error").show(len(arguments.zip), truncate=False)
-    return False
+    """Unpack a release's zip files into a landing area. It counts as landed only if none is damaged."""
+    damage = land_release(spark, arguments.zip, arguments.release_date, arguments.landing)
+    print(f"Release {arguments.release_date}: {damage or 'landed.'}")
+    return not damage
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:

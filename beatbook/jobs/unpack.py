@@ -1,15 +1,25 @@
 """Jobs on zipped releases. `volumes` comes from `sources.archives`, for zips in a table or on storage."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.jobs.inventory import count_by_table, raw_row_keys
 from beatbook.jobs.load import draft_loads, last_loaded_release
 from beatbook.jobs.verdicts import Load, Poll, collect_polls, judge_polls
 from beatbook.operators.bounded import broadcast_if_small, small_frame
-from beatbook.sources.archives import damaged_volumes, list_members, read_members, volumes_in_table, write_members
+from beatbook.sources.archives import (
+    damaged_volumes,
+    list_members,
+    read_members,
+    volumes_in_table,
+    volumes_on_storage,
+    write_members,
+)
+from beatbook.sources.landing import mark_landed
 from beatbook.sources.scratch import materialize
 from beatbook.sources.task_io import store_parts
 from beatbook.sources.warehouse import Warehouse
@@ -17,23 +27,29 @@ from beatbook.sources.warehouse import Warehouse
 _LOG = logging.getLogger(__name__)
 
 
-def expand_archives(volumes: DataFrame, destination: str, whole_releases: bool = False) -> DataFrame:
+def expand_archives(volumes: DataFrame, destination: str) -> DataFrame:
     """Write the files of the sound volumes under one folder per release, and report what came out.
 
-    The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its
-    `error`. With `whole_releases` one damaged volume holds back all of its release, as is right for a
-    landing area that loads read from.
+    The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its `error`.
     """
     members = materialize(list_members(volumes))
     damaged = damaged_volumes(members)
-    held_back = broadcast_if_small(damaged), "release_date" if whole_releases else "archive_id"
-    write_members(volumes.join(*held_back, "left_anti"), destination)
+    held_back = broadcast_if_small(damaged)
+    write_members(volumes.join(held_back, "archive_id", "left_anti"), destination)
     _LOG.info("Unpacked the sound volumes to %s.", destination)
-    files = members.join(*held_back, "left_anti").where("NOT endswith(member, '/')")
+    files = members.join(held_back, "archive_id", "left_anti").where("NOT endswith(member, '/')")
     written = files.selectExpr("archive_id", "release_date", "member", "bytes", "sha256", "true AS ok", "error")
     return written.unionByName(damaged.selectExpr("*", "false AS ok"), allowMissingColumns=True)
 
 
+def land_release(spark: SparkSession, paths: Sequence[str], release_date: date, landing_area: str) -> str | None:
+    """Unpack a release's zip files and mark it as landed. If one is damaged, say how and leave it unmarked."""
+    damage = _describe_damage(expand_archives(volumes_on_storage(spark, paths, release_date), landing_area))
+    if not damage:
+        mark_landed(spark, landing_area, release_date)
+    return damage
+
+
 def load_zipped_release(warehouse: Warehouse, volumes: DataFrame, poll: Poll) -> Load | None:
     """Load one zipped release, or return None, without unpacking it, if it is the last one loaded.
 
@@ -44,7 +60,7 @@ def load_zipped_release(warehouse: Warehouse, volumes: DataFrame, poll: Poll) ->
         return None
     members = store_parts(read_members(volumes))
     files = members.select("release_date", "path", "content")
-    damage = damaged_volumes(members).selectExpr("concat(count(*), ' damaged volume(s): ', min(error))").first()[0]
+    damage = _describe_damage(members)
     load = Load(poll, damage=damage) if damage else judge_polls(files, [poll])[0]
     warehouse.publish(draft_loads(warehouse, files, [load]))
     return load
@@ -69,3 +85,7 @@ def load_fetched_volumes(warehouse: Warehouse, archives: DataFrame) -> DataFrame
         stored = stored.union(raw_row_keys(warehouse).select(F.lit(poll.release_date), "table_name"))
     report = small_frame(spark, results, "release_date date, status string, months_loaded long, months_failed long")
     return report.join(count_by_table(stored, "release_date"), "release_date", "left").fillna(0)
+
+
+def _describe_damage(members: DataFrame) -> str | None:
+    return damaged_volumes(members).selectExpr("concat(count(*), ' damaged volume(s): ', min(error))").first()[0]

@@ -4,6 +4,9 @@ Space is cut into cubes, and a point looks only into the cubes that its radius t
 cube is never paired with a point site by site: it is cut into smaller ones, and those are dropped
 whose sites are all farther away than some site already seen. So a city centre costs a few more
 levels instead of the square of its size.
+
+At each level a site lies in one `cube`, which was cut from a `parent`. A searching point has a row for
+every parent that it still has to look into, and a `reach` beyond which its nearest site cannot lie.
 """
 
 from collections.abc import Iterable, Iterator

@@ -18,9 +18,6 @@ class Folder:
         """The full address. A path without a scheme is on the session's default file system, not the local disk."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
     def matching(self, pattern: str, folders_only: bool = False) -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
         depth = pattern.count("/") + 1

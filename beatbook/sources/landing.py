@@ -1,6 +1,7 @@
 """Unpacked releases on storage, as tables of files. Executors read the files.
 
-A *landing area* has one folder per release: `<release date>/<YYYY-MM>/<file>`.
+A *landing area* has one folder per release: `<release date>/<YYYY-MM>/<file>`. A release has landed
+once its folder holds a `_SUCCESS` file, so that no load takes a half-unpacked month for a whole one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from beatbook.sources.task_io import PART_BYTES, flat_map, locate, store_parts
 
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]"
 _RELEASE_GLOB = f"{_MONTH_GLOB}-[0-3][0-9]"
+_LANDED = "_SUCCESS"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _PARTS_SCHEMA = "uri string, content binary"
 _PATH = "url_decode(replace(substring_index(uri, '/', -2), '+', '%2B')) AS path"
@@ -55,12 +57,21 @@ def read_release_folder(
 
 def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] | None = None) -> DataFrame:
     """The files of the given releases, all of which must have landed, or else of every release there."""
-    if releases is None:
-        releases = map(date.fromisoformat, Folder(spark, root).matching(_RELEASE_GLOB, folders_only=True))
-    tables = [read_release_folder(spark, f"{root}/{release}", release) for release in sorted(set(releases))]
-    if not tables:
-        raise FileNotFoundError(f"There are no releases in {root}.")
-    return reduce(DataFrame.union, tables)
+    marks = Folder(spark, root).matching(f"{_RELEASE_GLOB}/{_LANDED}")
+    landed = {date.fromisoformat(mark.partition("/")[0]) for mark in marks}
+    wanted = landed if releases is None else set(releases)
+    if not wanted:
+        raise FileNotFoundError(f"No release has landed in {root}.")
+    if absent := wanted - landed:
+        raise FileNotFoundError(f"The release of {min(absent)} has not fully landed in {root}.")
+    return reduce(DataFrame.union, (read_release_folder(spark, f"{root}/{day}", day) for day in sorted(wanted)))
+
+
+def mark_landed(spark: SparkSession, root: str, release_date: date) -> None:
+    """Declare that all of a release's files are in the landing area."""
+    release = Folder(spark, f"{root}/{release_date}")
+    if not release.matching(_LANDED):
+        release.create_text(_LANDED, "")
 
 
 def stream_landing_area(spark: SparkSession, root: str) -> DataFrame:

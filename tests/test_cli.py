@@ -1,12 +1,14 @@
 """From a zip file or a folder to the report, through the command line. The records are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 
 from beatbook import Warehouse
 from beatbook.cli import main
 from beatbook.schemas import CRIMES
+from beatbook.sources.landing import read_landing_area
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.support import assert_rows
 
@@ -57,7 +59,9 @@ def test_a_landing_area_is_unpacked_into_backfilled_and_followed(spark, tmp_path
 
     second = zip_bytes({"2025-12/": "", "2026-02/a-street.csv": street("2026-02", 3)})
     assert unpack("2026-02-01", second, second[:-9]) == 1
-    assert not (landing / "2026-02-01").exists()
+    assert_rows(read_landing_area(spark, str(landing)).select("release_date").distinct(), [(date(2026, 1, 1),)])
+    with pytest.raises(FileNotFoundError, match="not fully landed"):
+        read_landing_area(spark, str(landing), [date(2026, 2, 1)])
     assert unpack("2026-02-01", second) == 0
     polls.mkdir()
     for number in (1, 2):

@@ -183,6 +183,15 @@ def test_a_release_folder_is_read_with_its_empty_months(spark, tmp_path):
         read_release_folder(spark, str(tmp_path / "absent"), RELEASE)
 
 
+def test_a_scan_leaves_the_files_of_other_datasets_unopened(spark, tmp_path):
+    (tmp_path / "2026-01").mkdir()
+    for dataset in (CRIMES, OUTCOMES):
+        (tmp_path / "2026-01" / dataset.file_marker).write_text(csv_text(dataset, [{}]))
+    files = read_release_folder(spark, str(tmp_path), RELEASE)
+    (tmp_path / "2026-01" / OUTCOMES.file_marker).unlink()
+    assert scan_dataset(files, CRIMES).count() == 1
+
+
 def test_data_files_that_spark_would_pass_over_are_read(spark, tmp_path):
     (tmp_path / "2026-01").mkdir()
     for name in ("_SUCCESS", "_late 1-street.csv", ".outcomes"):
