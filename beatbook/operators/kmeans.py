@@ -25,8 +25,10 @@ def kmeans(
 
     There are `k` non-empty clusters unless there are fewer distinct rows. At most the fraction
     `max_unsettled` of the rows is nearer to another cluster's mean than to its own.
+    A missing feature counts as 0.
     """
-    rows = materialize(rows)
+    # Without null checks, the generated distance code is small enough for the JVM to compile.
+    rows = materialize(rows).fillna(0.0, list(features))
     centres = _starting_centres(rows, features, k, seed_rows)
     if not len(centres):
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")

@@ -169,6 +169,12 @@ def test_kmeans_settles_on_all_rows_when_its_seed_rows_are_few(spark):
     assert np.mean(distances.argmin(axis=1) != clusters) <= 0.01
 
 
+def test_kmeans_refills_clusters_that_run_empty(spark, monkeypatch):
+    monkeypatch.setattr("beatbook.operators.kmeans._starting_centres", lambda *_: np.array([[5.0], [90.0], [99.0]]))
+    result = kmeans(small_frame(spark, [(at + step,) for at in (0, 5, 11) for step in (0, 1)], "a double"), ["a"], 3)
+    assert_rows(result.groupBy("cluster", "distance").count(), [(cluster, 0.5, 2) for cluster in range(3)])
+
+
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_rows(spark):
     result = kmeans(small_frame(spark, [(0.1,), (0.1,), (0.7,)], "a double"), ["a"], 5)
     assert_rows(result.select("cluster", "distance").distinct(), [(0, 0.0), (1, 0.0)])
