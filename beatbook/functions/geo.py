@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatbook.functions.numbers import millionths
+
 EARTH_RADIUS_M = 6_371_000.0
 
 
@@ -19,7 +21,7 @@ def grid_cell(coordinate: Column, cell_degrees: Decimal) -> Column:
 
     Whole millionths of a degree are divided, so a point on a cell border never slips to the wrong side.
     """
-    return F.floor(F.rint(coordinate.cast("double") * 1e6) / int(cell_degrees * 1_000_000))
+    return F.floor(millionths(coordinate) / int(cell_degrees * 1_000_000))
 
 
 def great_circle_metres(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
@@ -41,5 +43,4 @@ def earth_position(longitude: Column, latitude: Column) -> dict[str, Column]:
 
 def point_key() -> Column:
     """One number that identifies a row's point, for joining on it."""
-    x, y = (grid_cell(F.col(name), Decimal("0.000001")) for name in ("longitude", "latitude"))
-    return x * 4_000_000_000 + y
+    return millionths(F.col("longitude")) * 4_000_000_000 + millionths(F.col("latitude"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLACES = 4
+_LOW_BITS = 15
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -18,18 +19,31 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     The quotient is cut off, not rounded, after the fifth decimal, which alone decides the result.
     """
     scale = 10 ** (_PLACES + 1)
-    digits = F.call_function("div", numerator.cast("decimal(28,6)") * scale, F.when(denominator != 0, denominator))
+    scaled, divisor = numerator.cast("decimal(28,6)") * scale, F.when(denominator != 0, denominator)
+    # Decimal division is slow, so it is kept for the totals that do not fit a long.
+    digits = F.coalesce(*(F.call_function("div", total, divisor) for total in (scaled.try_cast("long"), scaled)))
     return F.round(digits * F.lit(Decimal(1) / scale), _PLACES)
 
 
+def millionths(coordinate: Column) -> Column:
+    """A coordinate as an exact whole number of millionths of a degree."""
+    return F.rint(coordinate.cast("double") * 1e6).cast("long")
+
+
 def coordinate_sum(value: Column) -> Column:
-    """Aggregate: the exact sum of coordinates, wide enough for any number of rows."""
-    return F.sum(value.cast("decimal(18,6)"))
+    """Aggregate: the exact sum of up to 10^14 coordinates.
+
+    A wide decimal is slow to add to, and a huge group would overflow one long. So the high and the low
+    bits are summed in a long each, and put together once per group.
+    """
+    units = millionths(value)
+    high, low = F.sum(F.shiftright(units, _LOW_BITS)), F.sum(units.bitwiseAND(2**_LOW_BITS - 1))
+    return (high.cast("decimal(19,0)") * 2**_LOW_BITS + low) * F.lit(Decimal("0.000001"))
 
 
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the exact mean of the non-null coordinates, rounded once to four decimals."""
-    return rounded_ratio(coordinate_sum(value), F.count(value))
+    return rounded_ratio(coordinate_sum(value), F.count(value)).cast("decimal(8,4)")
 
 
 def relative_change(current: Column, prior: Column) -> Column:

@@ -25,6 +25,21 @@ def test_ratios_round_exactly_with_halves_away_from_zero(spark):
         assert ratio * 10_000 == int(Fraction(a * 10_000, b) + Fraction(1 if a > 0 else -1, 2))
 
 
+def test_ratios_of_totals_beyond_a_long_are_exact_too(spark):
+    total = Decimal("-51500050000000000000.000000")
+    mean = numbers.rounded_ratio(F.col("value"), F.lit(10**18))
+    assert_maps(spark, mean, "decimal(28,6)", {total: Decimal("-51.5001"), total + Decimal("1e-6"): Decimal("-51.5")})
+
+
+def test_coordinates_of_either_sign_are_summed_exactly(spark):
+    draw = random.Random(7)
+    units = [999_999_999, -999_999_999, -1, 0, *(draw.randint(1 - 10**9, 10**9 - 1) for _ in range(2000))]
+    values = [Decimal(each).scaleb(-6) for each in units]
+    rows = small_frame(spark, [(value,) for value in (*values, None)], "value decimal(9,6)")
+    assert rows.agg(numbers.coordinate_sum(F.col("value"))).first()[0] == sum(values)
+    assert rows.limit(1).agg(numbers.rounded_mean(F.col("value"))).first()[0] == 1000
+
+
 def test_there_is_no_change_without_a_baseline(spark):
     change = numbers.relative_change(F.lit(5), F.col("value"))
     assert_maps(spark, change, "long", {4: Decimal("0.25"), 0: None, None: None})
