@@ -1,4 +1,9 @@
-"""Rebuilding and checking the three facts and six marts."""
+"""Rebuilding and checking the three facts and six marts.
+
+A fact is written as its raw rows lie, one file per task, without a shuffle or a sort. Raw tables lie by
+month, so Parquet's statistics still let a reader of recent months pass over the old files. Folders by
+the rows' own month would cost a shuffle of the whole table, or a tiny file per task and month of late rows.
+"""
 
 import logging
 from collections.abc import Callable, Collection, Mapping
@@ -44,7 +49,6 @@ class Model:
     plan: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     checks: tuple[Check, ...] = ()
-    by_month: str | None = None
     staging_errors: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -53,13 +57,12 @@ _AREA_MONTH_CHECKS = (unique_combination("lsoa_code", "month"), not_null("month"
 
 # Each model comes after those that it reads.
 MODELS = (
-    Model(CRIME_FACT, facts.fct_crimes, (CRIMES.table,), (unique("id"), not_null("id")), by_month="month"),
-    Model(OUTCOME_FACT, facts.fct_outcomes, (OUTCOMES.table,), by_month="month"),
+    Model(CRIME_FACT, facts.fct_crimes, (CRIMES.table,), (unique("id"), not_null("id"))),
+    Model(OUTCOME_FACT, facts.fct_outcomes, (OUTCOMES.table,)),
     Model(
         SEARCH_FACT,
         facts.fct_stop_and_search,
         (SEARCHES.table,),
-        by_month="month",
         staging_errors=lambda raw: facts.unreadable_search_values(raw, "id"),
     ),
     Model(
@@ -139,8 +142,8 @@ def build_marts(
             return written[table].result()
         return raw[table] if table in raw else warehouse.read(table)
 
-    def store(table: str, rows: DataFrame, by_month: str | None = None) -> DataFrame:
-        draft = warehouse.write(table, rows, by_month)
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        draft = warehouse.write(table, rows)
         drafts.append(draft)
         return warehouse.preview(draft)
 
@@ -149,12 +152,7 @@ def build_marts(
         if skip_after_failure and any(_status(failures) != "passed" for failures in verdicts):
             return None
         rows = model.plan(*map(rows_of, model.inputs))
-        if model.table in as_views:
-            return rows
-        if model.by_month and raw:
-            # Outside tables need not lie by month, and every task would then write a small file for each.
-            rows = rows.hint("rebalance", model.by_month)
-        return store(model.table, rows, model.by_month)
+        return rows if model.table in as_views else store(model.table, rows)
 
     def check(model: Model) -> Failures | None:
         if (rows := rows_of(model.table)) is None:
