@@ -1,7 +1,8 @@
 """Zip volumes, opened on the executors. Members are streamed, so none has to fit in memory.
 
 A member is named by its stored path, which ends in a slash for a folder. Damage is data and not an
-exception: it adds a row with an `error`, and a volume with such a row is damaged as a whole.
+exception: it adds a row with an `error`, and a volume with such a row is damaged as a whole. A failure of
+the storage is not damage: it fails the task, which Spark then runs again.
 """
 
 import hashlib
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.text import text_array
 from beatbook.sources.csv_text import cut_into_parts
 from beatbook.sources.folders import Folder
-from beatbook.sources.task_io import PART_BYTES, flat_map, locate
+from beatbook.sources.task_io import PART_BYTES, StorageError, flat_map, locate, open_stored
 
 # A row of a table of volumes is one `share` of the members of a zip, which is either its `content` or at its `uri`.
 _VOLUME = ("archive_id", "release_date", "content", "uri", "share", "shares")
@@ -92,7 +93,7 @@ def _per_member(volumes: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
         try:
             for name, member in _open_members(archive_id, *source):
                 yield from ((archive_id, release_date, None, name, *values) for values in read(member))
-        except MemoryError:
+        except (MemoryError, StorageError):
             raise
         except Exception as problem:
             # Damaged bytes surface as many unrelated types, from the zip module and from each codec.
@@ -104,12 +105,7 @@ def _per_member(volumes: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
 
 def _open_members(archive_id: int, content: bytes, uri: str, share: int, shares: int) -> Iterator[tuple[str, BinaryIO]]:
     """One share of a volume's members. Each volume starts dealing at another share, to even out small ones."""
-    if uri:
-        system, path = locate(uri)
-        volume = system.open_input_file(path)
-    else:
-        volume = io.BytesIO(content)
-    with volume, zipfile.ZipFile(volume) as archive:
+    with open_stored(uri) if uri else io.BytesIO(content) as volume, zipfile.ZipFile(volume) as archive:
         for entry in archive.infolist()[(share + archive_id) % shares :: shares]:
             with archive.open(entry) as member:
                 yield entry.filename, member

@@ -15,7 +15,7 @@ from beatbook.operators.bounded import small_frame
 from beatbook.schemas import DATASETS
 from beatbook.sources.csv_text import cut_into_parts
 from beatbook.sources.folders import Folder
-from beatbook.sources.task_io import PART_BYTES, flat_map, locate, store_parts
+from beatbook.sources.task_io import PART_BYTES, flat_map, open_stored, store_parts
 
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]"
 _RELEASE_GLOB = f"{_MONTH_GLOB}-[0-3][0-9]"
@@ -82,6 +82,5 @@ def stream_landing_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_parts(part_bytes: int, uri: str) -> Iterator[tuple[str, bytes]]:
-    system, path = locate(uri)
-    with system.open_input_file(path) as file:
+    with open_stored(uri) as file:
         yield from ((uri, part) for part in cut_into_parts(file, part_bytes))

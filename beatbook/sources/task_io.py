@@ -1,6 +1,8 @@
 """Reading and writing plain files inside tasks, for what Spark's own sources cannot do."""
 
+import io
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,6 +16,37 @@ from beatbook.sources.scratch import materialize
 PART_BYTES = 16 * 2**20
 
 
+class StorageError(RuntimeError):
+    """The storage failed, which says nothing about the file. It should fail the task, so that Spark tries again."""
+
+
+class StoredFile(io.IOBase):
+    """A file on storage whose reads raise `StorageError`, because decoders take an `OSError` for damaged bytes."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def read(self, size: int | None = None) -> bytes:
+        with _as_storage_error():
+            return self._file.read(size)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def seekable(self) -> bool:
+        return True
+
+
+@contextmanager
+def open_stored(uri: str) -> Iterator[StoredFile]:
+    """Open a file by its full address. An absent one raises `FileNotFoundError`."""
+    with _as_storage_error():
+        system, path = locate(uri)
+        file = system.open_input_file(path)
+    with file:
+        yield StoredFile(file)
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a full address as Spark gives it."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -42,3 +75,13 @@ def store_parts(parts: DataFrame) -> DataFrame:
     """Keep rows of file content in a temporary shared table, from which many tasks can read what one has produced."""
     row_groups = {"parquet.block.size": str(PART_BYTES), "parquet.page.size.row.check.min": "1"}
     return materialize(parts, **row_groups)
+
+
+@contextmanager
+def _as_storage_error() -> Iterator[None]:
+    try:
+        yield
+    except FileNotFoundError:
+        raise
+    except OSError as problem:
+        raise StorageError(str(problem)) from problem
