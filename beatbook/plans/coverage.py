@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.functions.dates import month_index, parse_instant, parse_month, utc_date
 from beatbook.operators.bounded import small_frame
 from beatbook.operators.series import consecutive_runs
 from beatbook.plans.marts import crimes_by_lsoa_latlong_month
+from beatbook.schemas import SEARCHES
 
 # The labels of the coverage chart.
 MAPPED = "Mapped"
@@ -87,6 +89,27 @@ def cross_force_reporting(crimes: DataFrame) -> DataFrame:
     )
 
 
+def publication_delays(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Each raw table's rows by the months from when they happened to the folder that they were published in.
+
+    The cumulative share tells how complete a recent month is. Searches without a readable date are left out.
+    """
+
+    def delays(table: str) -> DataFrame:
+        happened = utc_date(parse_instant(F.col("date"))) if table == SEARCHES.table else parse_month(F.col("month"))
+        delay = month_index(parse_month(F.col("source_month"))) - month_index(happened)
+        return raw[table].select(F.lit(table).alias("table_name"), delay.alias("delay_months"))
+
+    whole, rows = Window.partitionBy("table_name"), F.sum("row_count")
+    return (
+        reduce(DataFrame.union, map(delays, raw))
+        .dropna()
+        .groupBy("table_name", "delay_months")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("cumulative_share", rows.over(whole.orderBy("delay_months")) / rows.over(whole))
+    )
+
+
 def text_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, padding and length of every text column, from one scan per table.
 

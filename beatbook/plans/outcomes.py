@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_index
+from beatbook.operators.series import earliest_month, fill_months, latest_month
 from beatbook.operators.skew import salted_join
 from beatbook.operators.transitions import state_transitions
 
@@ -100,6 +101,28 @@ def outcome_lag_cohorts(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def open_case_backlog(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per force and month: the cases `opened`, those `answered` by a first update, and the `backlog` still without one.
+
+    The months are all those from the first crime to the last. A force that sends no outcomes only accumulates.
+    """
+    moves = "stack(2, month, 1L, 0L, add_months(month, lag_months), 0L, 1L) AS (month, opened, answered)"
+    flows = (
+        with_lag_months(cases(crimes, "falls_within"), outcomes)
+        .selectExpr("falls_within", moves)
+        .where("month IS NOT NULL")
+        .groupBy("falls_within", "month")
+        .agg(F.struct(F.sum("opened").alias("opened"), F.sum("answered").alias("answered")).alias("flow"))
+    )
+    so_far = Window.partitionBy("falls_within").orderBy("month")
+    return (
+        fill_months(flows, "flow", ["falls_within"], earliest_month(crimes), latest_month(crimes))
+        .select("falls_within", "month", "flow.*")
+        .fillna(0)
+        .withColumn("backlog", F.sum(F.col("opened") - F.col("answered")).over(so_far))
+    )
+
+
 def outcome_transitions(outcomes: DataFrame) -> DataFrame:
     """How often cases move from one outcome to another, and how many months after entering the first."""
     events = outcomes.dropna(subset=["crime_id", "outcome_type"]).withColumn("month", month_index("month"))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.geo import grid_cell, is_located, point_key
@@ -42,6 +42,35 @@ def repeat_locations(crimes: DataFrame, limit: int = 10) -> DataFrame:
     return with_totals.selectExpr("falls_within", "position", *COORDINATES, "location", "crimes", share)
 
 
+def crime_concentration(crimes: DataFrame) -> DataFrame:
+    """Per force and year, how few of its `points` with any crime hold half of it, and their Gini coefficient.
+
+    Where few points suffice, patrolling hotspots pays. Points with equally many crimes are counted together
+    as one level, so a force's points are never sorted.
+    """
+    group = ("falls_within", "crime_year")
+    whole = Window.partitionBy(*group)
+    busiest_first = whole.orderBy(F.desc("level"))
+    points, held = F.col("count"), F.col("count") * F.col("level")
+    levels = (
+        located_crimes(crimes)
+        .groupBy("falls_within", F.year("month").alias("crime_year"), *COORDINATES)
+        .agg(F.count("*").alias("level"))
+        .groupBy(*group, "level")
+        .count()
+        .withColumn("points_ahead", F.sum(points).over(busiest_first) - points)
+        .withColumn("to_half", F.sum(held).over(whole) / 2 - (F.sum(held).over(busiest_first) - held))
+    )
+    needed = F.greatest(F.lit(0), F.least(points, F.ceil(F.col("to_half") / F.col("level"))))
+    mean_place = F.sum(held * (F.col("points_ahead") + (points + 1) / 2)) / F.sum(held)
+    return levels.groupBy(*group).agg(
+        F.sum(held).alias("crimes"),
+        F.sum(points).alias("points"),
+        F.sum(needed).alias("points_for_half"),
+        ((F.sum(points) + 1 - 2 * mean_place) / F.sum(points)).alias("gini"),
+    )
+
+
 def hotspot_grid(crimes: DataFrame) -> DataFrame:
     """Yearly crimes in cells of 0.1, 0.01 and 0.001 degrees (`zoom` 1 to 3), all summed from the finest."""
     finest = (

@@ -1,12 +1,16 @@
 """Screening release files before a load, so that senders can be told what to correct."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.operators.bounded import broadcast_if_small
 from beatbook.plans.facts import SEARCH_PARSERS, unreadable_search_values
-from beatbook.schemas import SEARCHES, Dataset
+from beatbook.schemas import DATASETS, SEARCHES, Dataset
 from beatbook.sources.csv_text import keep_records
-from beatbook.sources.releases import MONTH_FOLDER, check_records, scan_fields
+from beatbook.sources.releases import MONTH_FOLDER, check_records, classify, scan_fields
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
@@ -24,6 +28,31 @@ def unreadable_search_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def row_losses(files: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per release, month, raw table and force: the `stored_rows` and `released_rows` wherever the latter are fewer.
+
+    A folder replaces its whole month, so a file that the publisher forgot would silently erase a force's rows.
+    Folders count whether or not they are sound. Searches have no force, and are compared per month.
+    """
+    folders = broadcast_if_small(classify(files).select(*MONTH_FOLDER).dropna().distinct())
+
+    def both_sides(dataset: Dataset) -> DataFrame:
+        force = ["falls_within"] if "falls_within" in dataset.headers else []
+        stored = raw[dataset.table].groupBy("source_month", *force).agg(F.count("*").alias("stored_rows"))
+        released = scan_fields(files, dataset, force).withColumn("released_rows", F.lit(1))
+        sides = stored.join(folders, "source_month").unionByName(released, allowMissingColumns=True)
+        return sides.withColumn("table_name", F.lit(dataset.table))
+
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(both_sides, DATASETS))
+        .fillna(0)
+        .groupBy(*MONTH_FOLDER, "table_name", "falls_within")
+        .agg(F.sum("stored_rows").alias("stored_rows"), F.sum("released_rows").alias("released_rows"))
+        .where("released_rows < stored_rows")
+        .withColumn("lost_share", F.expr("1 - released_rows / stored_rows"))
+    )
+
+
 def blank_fields(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Per release and column: its `fields`, the empty ones that load as `nulls`, and the `lookalikes` that do not.
 

@@ -36,6 +36,11 @@ def outcome_lag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcome_lag_cohorts(*_facts(spark, data_dir))
 
 
+def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each force's cases that still await a first outcome at the end of every month."""
+    return outcomes.open_case_backlog(*_facts(spark, data_dir))
+
+
 def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often cases move from one outcome to another, and how long that takes."""
     return outcomes.outcome_transitions(inputs.outcomes(spark, data_dir))

@@ -47,6 +47,11 @@ def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.repeat_locations(inputs.crimes(spark, data_dir))
 
 
+def crime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few map points hold half of each force's crime in each year."""
+    return places.crime_concentration(inputs.crimes(spark, data_dir))
+
+
 def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly crimes on map grids at three zoom levels."""
     return places.hotspot_grid(inputs.crimes(spark, data_dir))

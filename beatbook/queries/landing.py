@@ -12,6 +12,7 @@ from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources import releases
 from beatbook.sources.archives import volumes_in_table
 from beatbook.sources.scratch import new_folder
+from beatbook.sources.tables import read_raw_tables
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,8 @@ def enforce_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def precheck_search_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search dates and flags in the releases that the fact build could not read."""
     return screening.unreadable_search_fields(inputs.files(spark, data_dir))
+
+
+def release_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forces and months for which a release has fewer rows than are stored, which loading it would erase."""
+    return screening.row_losses(inputs.files(spark, data_dir), read_raw_tables(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.jobs import build
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
-from beatbook.plans import facts, marts, report
+from beatbook.plans import change, facts, marts, report
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources.scratch import materialize
@@ -124,6 +124,27 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REPORT_HEADLINES).drop("min_baseline", "generated_on")
 
 
+def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-to-date change per force and nationally, without the months that a force sent in only one year."""
+    counts = inputs.crime_counts(spark, data_dir, "falls_within", "month")
+    return report.with_floats(change.like_for_like_change(counts))
+
+
+def area_change_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's year-to-date change, with the crime types that rose and fell most there."""
+    return change.area_change_by_type(inputs.crime_counts(spark, data_dir, "lsoa_code", "month", "crime_type"))
+
+
+def area_change_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each area's year-to-date change departs from the nation's by more than chance."""
+    return change.area_change_signals(_year_to_date(spark, data_dir))
+
+
+def baseline_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the change map would show, and how noisy it would be, at each of several minimum baselines."""
+    return change.baseline_sensitivity(_year_to_date(spark, data_dir))
+
+
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all nine tables, and reconcile them by their rows and the crimes behind those."""
     warehouse = inputs.new_warehouse(spark)

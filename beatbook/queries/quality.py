@@ -77,6 +77,11 @@ def cross_force_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.cross_force_reporting(inputs.crimes(spark, data_dir))
 
 
+def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months late crimes, outcomes and searches are published, and so how complete a recent month is."""
+    return coverage.publication_delays(read_raw_tables(spark, data_dir))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding and length of every text column of the raw tables."""
     return coverage.text_column_profile(read_raw_tables(spark, data_dir))

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import re
+import zipfile
 from collections import Counter
 from datetime import date, datetime
 
@@ -20,6 +21,7 @@ from beatbook.sources.archives import read_members, volumes_in_table, volumes_on
 from beatbook.sources.csv_text import cut_into_parts, read_fields, split_records
 from beatbook.sources.landing import read_release_folder
 from beatbook.sources.releases import scan_dataset
+from beatbook.sources.task_io import StorageError, StoredFile
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.plain_loader import read_rows, releases_of, unzip
 from tests.support import assert_rows, dicts, table_of
@@ -114,6 +116,22 @@ def test_unreadable_search_fields_are_found_before_loading(spark, data_dir):
     assert_rows(landing.precheck_search_casts(spark, data_dir), [(*key, count) for key, count in unreadable.items()])
 
 
+def test_rows_that_a_release_would_erase_are_found_before_loading(data_dir, result_of):
+    folders, expected = {(file.release_date, file.folder) for file in all_files(data_dir)}, []
+    for dataset in (CRIMES, OUTCOMES, SEARCHES):
+        stored = Counter((row["source_month"], row.get("falls_within")) for row in read_rows(data_dir, dataset.table))
+        released = Counter(
+            (file.release_date, file.folder, None if dataset is SEARCHES else fields.get("Falls within"))
+            for file in all_files(data_dir, dataset)
+            for fields in file.fields()
+        )
+        for release_date, folder in folders:
+            for (month, force), before in stored.items():
+                if month == folder and (after := released[release_date, month, force]) < before:
+                    expected.append((release_date, month, dataset.table, force, before, after, 1 - after / before))
+    assert_rows(result_of(landing.release_row_losses), expected)
+
+
 def test_only_empty_fields_become_null(spark, data_dir):
     values = {}
     for file in all_files(data_dir, CRIMES):
@@ -170,6 +188,26 @@ def test_tasks_share_the_members_of_one_zip_file(spark, tmp_path):
     assert unpacked.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_damaged_and_absent_zip_files_are_reported(spark, tmp_path):
+    whole = zip_bytes({"2026-01/a.csv": "a"})
+    for name, content in {"empty": b"", "text": b"no zip", "short": whole[:-9]}.items():
+        (tmp_path / name).write_bytes(content)
+    paths = [str(tmp_path / name) for name in ("empty", "text", "short", "absent")]
+    damaged = read_members(volumes_on_storage(spark, paths, RELEASE)).where("error IS NOT NULL")
+    assert damaged.select("archive_id").distinct().count() == 4
+
+
+def test_a_storage_failure_is_not_taken_for_damage(spark, tmp_path):
+    class Unreachable(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("connection reset")
+
+    with pytest.raises(StorageError, match="connection reset"):
+        zipfile.ZipFile(StoredFile(Unreachable(zip_bytes({"2026-01/a.csv": "a"}))))
+    with pytest.raises(Exception, match="StorageError"):
+        read_members(volumes_on_storage(spark, [str(tmp_path)], RELEASE)).collect()
+
+
 def test_a_release_folder_is_read_with_its_empty_months(spark, tmp_path):
     direct = {"2026-01/a b-street.csv": "é", "2026-01/50%+-street.csv": "x", "2026-01/[1]-street.csv": "y"}
     for path, content in {**direct, "2026-01/old/c-street.csv": "z", "2025-12/none.csv": "", "2025-10": "file"}.items():

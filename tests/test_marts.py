@@ -8,7 +8,7 @@ from beatbook.jobs import build
 from beatbook.jobs.report import REPORT_HEADLINES, REPORT_MAP, publish_change_report
 from beatbook.operators.bounded import small_frame
 from beatbook.operators.checks import count_failures
-from beatbook.plans import areas, coverage, crime_dashboard, facts, marts, report, search_dashboard
+from beatbook.plans import areas, change, coverage, crime_dashboard, facts, marts, report, search_dashboard
 from tests.support import assert_rows, dicts, table_of
 
 PERIOD = "2026-01 - 2026-03 vs 2025-01 - 2025-03"
@@ -73,6 +73,35 @@ def test_the_full_baseline_keeps_what_the_standard_one_leaves_out(spark):
     assert_rows(report.with_floats(omitted), [("A", 5, 9, -4, -0.4444, 5), ("G", 0, 6, -6, -1.0, 6)])
 
 
+def test_months_that_a_force_sent_in_one_year_only_are_not_compared(spark):
+    counts = marts.crimes_by_lsoa_force_month_category(fact_of(spark))
+    assert_rows(
+        report.with_floats(change.like_for_like_change(counts)),
+        [
+            ("North", 2, 1, 56, 29, 27, 0.931),
+            ("South", 1, 0, 52, 58, -6, -0.1034),
+            ("Island", 0, 1, 0, 0, 0, None),
+            (None, 3, 2, 108, 87, 21, 0.2414),
+        ],
+    )
+
+
+def test_the_types_behind_a_change(spark):
+    rows = WORKED_CASE + crimes_in("2025-03", "A", "North", "Drugs", 7)
+    explained = change.area_change_by_type(marts.crimes_by_lsoa_force_month_category(fact_of(spark, rows)))
+    expected = [("A", -6, "Burglary", 1, "Drugs", 7), ("F", 0, None, 0, None, 0)]
+    assert_rows(explained.where("lsoa_code IN ('A', 'F')"), expected)
+
+
+def test_a_small_area_signals_only_a_change_beyond_chance(spark):
+    counts = [("surge", 16, 0), ("lull", 0, 16), ("tripled", 3, 1), ("quiet", 1, 3), ("new", 9, None), ("none", 0, 0)]
+    signals = change.area_change_signals(small_frame(spark, counts, "lsoa_code string, cy_crimes long, ly_crimes long"))
+    assert_rows(
+        signals.select("lsoa_code", "z_score", "signal"),
+        [("surge", 4.0, "above"), ("lull", -4.0, "below"), ("tripled", 1.0, "in line"), ("quiet", -1.0, "in line")],
+    )
+
+
 def test_a_row_without_an_area_can_begin_the_new_year(spark):
     assert year_to_date(spark, WORKED_CASE + crimes_in("2027-01", None, "North", "Drugs", 1)).isEmpty()
 
@@ -128,6 +157,14 @@ def test_the_change_report(spark, warehouse):
     assert_rows(warehouse.read(REPORT_HEADLINES), [(PERIOD, 3, 1, 1, "3", "1", "1", 20, "05 April 2026")])
 
 
+def test_late_rows_do_not_scatter_a_fact_over_small_files(spark, warehouse):
+    late = table_of(spark, "raw_crimes", [{**row, "source_month": "2026-03"} for row in WORKED_CASE])
+    warehouse.publish([warehouse.write("raw_crimes", late.coalesce(1), by_month="source_month")])
+    build.build_marts(warehouse, tables=[build.CRIME_FACT], run_checks=False)
+    fact = warehouse.read(build.CRIME_FACT)
+    assert (len(fact.inputFiles()), fact.count()) == (1, len(WORKED_CASE))
+
+
 def test_a_failed_check_leaves_dependent_tables_as_they_were(spark, warehouse):
     assert build.build_marts(warehouse, raw_tables(spark)).ok
     assert_rows(warehouse.read(build.YEAR_TO_DATE), year_to_date(spark))
