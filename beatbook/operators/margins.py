@@ -1,66 +1,88 @@
-"""Row and column factors that reproduce the margins of an incomplete table of counts."""
+"""Row and column factors that reproduce the margins of an incomplete table of counts.
+
+Once the column factors are given, each row's factor follows from that row alone. So the rows stay on the
+executors, however many there are, and one aggregation per pass says how to improve the column factors.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
-from beatbook.operators.bounded import collect_small, small_frame
+from beatbook.operators.bounded import collect_small
 from beatbook.operators.regions import lowest_connected
+from beatbook.sources.scratch import materialize
+
+MAX_COLUMNS = 4_096
 
-_MAX_STEPS = 500
+_MAX_PASSES = 200
+# Newton's method squares the error, so after a step as small as this the factors are good to twelve digits.
+_LAST_STEP = 1e-6
 
 
 def complete_table(counts: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """Every pairing of a `row` and a `column` label, with its observed `value` (else null) and `expected` value.
 
-    `counts` holds the observed cells, all positive, of two dimensions with few labels. `expected` is a
-    row factor times a column factor whose sums over the observed cells match every observed margin:
+    `counts` holds the observed cells, all positive, and `column` has few labels, such as months. `expected` is
+    a row factor times a column factor whose sums over the observed cells match every observed margin:
     the Poisson quasi-independence model. It is null where no chain of observed cells links the two.
-    As in any generalised linear model, only these sufficient statistics leave the executors.
     """
-    cells = sorted(collect_small(counts.select(row, column, value), f"cells of {row} by {column}"))
-    rows, columns = (sorted({cell[side] for cell in cells}) for side in (0, 1))
-    row_at = {label: at for at, label in enumerate(rows)}
-    column_at = {label: at for at, label in enumerate(columns, start=len(rows))}
-    first = np.array([row_at[cell[0]] for cell in cells], int)
-    second = np.array([column_at[cell[1]] for cell in cells], int)
-    island = lowest_connected(len(rows) + len(columns), first, second)
-    factor = np.exp(_fit_logs(first, second, np.array([cell[2] for cell in cells], float), island))
-
-    def factors(name: str, places: dict) -> DataFrame:
-        schema = StructType([counts.schema[name]]).add("factor", "double").add("island", "long")
-        fitted = [(label, factor[at], island[at]) for label, at in places.items()]
-        return small_frame(counts.sparkSession, fitted, schema)
-
-    every_column = factors(column, column_at).selectExpr("collect_list(struct(*))").scalar()
+    cells = F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells")
+    rows = materialize(counts.groupBy(row).agg(cells, F.sum(value).alias("total")))
+    margins = rows.selectExpr("explode(cells)").groupBy("key").sum("value")
+    totals = dict(sorted(collect_small(margins, f"values of {column}", MAX_COLUMNS)))
+    if not totals:
+        return counts.selectExpr(row, column, value, "double(NULL) AS expected")
+
+    rows = rows.withColumn("labels", F.lit(list(totals)).cast(ArrayType(counts.schema[column].dataType)))
+    rows = rows.withColumn("observed", F.expr("transform(labels, label -> cells[label])"))
+    factors, islands = _fit_columns(rows, np.array(list(totals.values()), float))
+    expected = "if(cell.islands = island, row_factor * cell.factors, NULL) AS expected"
     return (
-        factors(row, row_at)
-        .withColumn("columns", every_column)
-        .withColumn("other", F.explode("columns"))
-        .selectExpr(row, f"other.{column}", "if(island = other.island, factor * other.factor, NULL) AS expected")
-        .join(small_frame(counts.sparkSession, cells, counts.select(row, column, value).schema), [row, column], "left")
-        .select(row, column, value, "expected")
+        _with_row_factors(rows, factors)
+        .withColumn("islands", F.lit(islands.tolist()))
+        .withColumn("island", F.expr("array_max(zip_with(observed, islands, (n, island) -> nvl2(n, island, NULL)))"))
+        .withColumn("cell", F.explode(F.arrays_zip("labels", "observed", "factors", "islands")))
+        .selectExpr(row, f"cell.labels AS {column}", f"cell.observed AS {value}", expected)
     )
 
 
-def _fit_logs(first: np.ndarray, second: np.ndarray, counts: np.ndarray, island: np.ndarray) -> np.ndarray:
-    """Log factors by Newton's method, which unlike alternate rescaling is quick on thinly linked tables too."""
-    size = len(island)
-    logs = np.zeros(size)
-    logs[second] = np.log(counts)
-    # Only products are determined, so the first factor of each island stays at 1.
-    free = np.flatnonzero(island != np.arange(size))
-    for _ in range(_MAX_STEPS):
-        fitted = np.exp(logs[first] + logs[second])
-        excess = np.bincount(first, counts - fitted, size) + np.bincount(second, counts - fitted, size)
-        curvature = np.zeros((size, size))
-        curvature[first, second] = curvature[second, first] = fitted
-        curvature += np.diag(curvature.sum(axis=0))
-        step = np.zeros(size)
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], excess[free])
-        largest_change = np.abs(step[first] + step[second]).max(initial=0.0)
-        logs += step / max(1.0, largest_change)
-        if largest_change < 1e-7:
-            return logs
-    raise RuntimeError(f"The factors did not converge in {_MAX_STEPS} steps.")
+def _with_row_factors(rows: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Add the column `factors`, the same as `weights` with 0 for unobserved cells, and the best `row_factor`."""
+    return (
+        rows.withColumn("factors", F.lit(factors.tolist()))
+        .withColumn("weights", F.expr("zip_with(observed, factors, (n, factor) -> nvl2(n, factor, 0D))"))
+        .withColumn("row_factor", F.expr("total / aggregate(weights, 0D, (so_far, weight) -> so_far + weight)"))
+    )
+
+
+def _overlaps(rows: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """One pass: each column's fitted total, split over the columns with which it shares rows."""
+    sums = ", ".join(f"sum(row_factor * row_factor * weight * weights[{at}] / total)" for at in range(len(factors)))
+    cells = _with_row_factors(rows, factors).selectExpr("*", "posexplode(weights) AS (place, weight)")
+    by_column = cells.groupBy("place").agg(F.expr(f"array({sums})"))
+    return np.array([overlap for _, overlap in sorted(collect_small(by_column, "columns", MAX_COLUMNS))])
+
+
+def _fit_columns(rows: DataFrame, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's factor, and its island: the lowest column that a chain of observed cells links it to.
+
+    One rescaling gives the start for Newton's method, which unlike further rescalings is quick on thinly
+    linked tables too.
+    """
+    overlaps = _overlaps(rows, np.ones(len(totals)))
+    first, second = overlaps.nonzero()
+    islands = lowest_connected(len(totals), first, second)
+    # Only products are determined, so one factor per island stays: that of the largest column, as it absorbs rounding.
+    anchors = [np.argmax(totals * (islands == island)) for island in np.unique(islands)]
+    free = np.delete(np.arange(len(totals)), anchors)
+    factors, step = totals / overlaps.sum(axis=1), np.zeros(len(totals))
+    for _ in range(_MAX_PASSES):
+        overlaps = _overlaps(rows, factors)
+        fitted = overlaps.sum(axis=1)
+        step[free] = np.linalg.solve((np.diag(fitted) - overlaps)[np.ix_(free, free)], (totals - fitted)[free])
+        largest = np.abs(step[first] - step[second]).max()
+        if largest < _LAST_STEP:
+            return factors * np.exp(step), islands
+        factors = factors * np.exp(step * np.log1p(largest) / largest)
+    raise RuntimeError(f"The factors did not converge in {_MAX_PASSES} passes.")

@@ -188,6 +188,13 @@ def test_factors_carry_along_a_chain_but_not_between_islands(spark):
     assert_rows(completed.drop("n"), cells)
 
 
+def test_factors_are_fitted_to_more_rows_than_could_be_collected(spark):
+    cells = spark.range(240_000).selectExpr("id div 4 AS r", "id % 4 AS c", "(r % 9 + 1) * pow(100, c) AS n")
+    completed = complete_table(cells.where("c != r % 5"), "r", "c", "n")
+    is_right = "abs(expected / ((r % 9 + 1) * pow(100, c)) - 1) < 1e-9"
+    assert_rows(completed.selectExpr("count(n)", f"count_if({is_right})"), [(192_000, 240_000)])
+
+
 def test_a_stratified_sample_is_the_rows_with_the_lowest_tickets(spark):
     rows = spark.range(20_000).selectExpr("id", "least(id div 30, 2) AS stratum")
     ticket = "shiftrightunsigned(xxhash64(id, 0), 11)"
