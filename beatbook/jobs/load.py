@@ -3,7 +3,7 @@
 A load judges the month folders first, writes the sound ones and publishes them in one step together
 with its log row. So a month changes in all three tables or in none, a bad month keeps its old rows
 while the others load, and a load that stops midway is repaired by running it again. All months go
-through the same few Spark jobs.
+through the same few Spark jobs, and files that a release merely repeats are not written again.
 """
 
 import hashlib
@@ -70,10 +70,11 @@ def backfill(warehouse: Warehouse, files: DataFrame, clock: datetime) -> list[Lo
 def replace_months(warehouse: Warehouse, files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
     """Apply all sound folders in release order, and return the months replaced.
 
-    This is for corrections by hand: it judges and changes only `datasets`, and has no gate, window or log.
+    This is for corrections by hand: it judges and changes only `datasets`, has no gate, window or log, and
+    also rewrites months whose files are the same as before.
     """
     folders = judge_folders(files, datasets)
-    warehouse.publish(draft_months(warehouse, files, folders, datasets))
+    warehouse.publish(draft_months(warehouse, files, folders, datasets, rewrite_unchanged=True))
     return sorted({folder.source_month for folder in folders if folder.is_sound})
 
 
@@ -107,25 +108,34 @@ def draft_loads(warehouse: Warehouse, files: DataFrame, loads: Sequence[Load]) -
 
 
 def draft_months(
-    warehouse: Warehouse, files: DataFrame, folders: Iterable[MonthFolder], datasets: Sequence[Dataset] = DATASETS
+    warehouse: Warehouse,
+    files: DataFrame,
+    folders: Iterable[MonthFolder],
+    datasets: Sequence[Dataset] = DATASETS,
+    rewrite_unchanged: bool = False,
 ) -> list[Draft]:
     """Write, without publishing, each month from the last of its sound folders.
 
-    A table that an interrupted attempt has already written from the same files is not written again.
+    A table's month that is stored from the very same files keeps its rows, with their keys and load time.
+    Nor is a table written again that an interrupted attempt has already written from the same files.
     """
     chosen = {folder.source_month: folder for folder in folders if folder.is_sound}
-    if not chosen:
-        return []
-    resume_key = hashlib.sha256(repr(sorted(chosen.items())).encode()).hexdigest()[:16]
     loaded_at = datetime.now(UTC)
-    taken = files_in_folders(files, chosen.values())
 
-    def draft(dataset: Dataset) -> Draft:
+    def draft(dataset: Dataset) -> Draft | None:
+        stored = {} if rewrite_unchanged else warehouse.origins(dataset.table)
+        released = {month: folder.fingerprints[dataset.name] for month, folder in sorted(chosen.items())}
+        changed = {month: origin for month, origin in released.items() if origin != stored.get(month)}
+        if not changed:
+            return None
+        resume_key = hashlib.sha256(repr(changed).encode()).hexdigest()[:16]
+        taken = files_in_folders(files, [chosen[month] for month in changed])
         ids = free_keys(warehouse.read(dataset.table), "id")
         rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, loaded_at, ids)
-        return warehouse.write(dataset.table, rows, "source_month", resume_key).replacing(chosen)
+        return warehouse.write(dataset.table, rows, "source_month", resume_key).restating(changed)
 
-    return run_together(warehouse.spark, (partial(draft, dataset) for dataset in datasets))
+    drafts = run_together(warehouse.spark, (partial(draft, dataset) for dataset in datasets))
+    return [written for written in drafts if written]
 
 
 def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:

@@ -3,7 +3,7 @@
 Spark reads and checks the records. Only the verdicts, one per release and month, come back to Python.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -28,12 +28,12 @@ class Poll:
 
 @dataclass(frozen=True)
 class MonthFolder:
-    """The verdict on one month of one release, and a fingerprint that changes with its files."""
+    """The verdict on one month of one release, and by dataset a fingerprint that changes with its files."""
 
     release_date: date
     source_month: str
     error: str | None
-    fingerprint: int
+    fingerprints: Mapping[str, str]
 
     @property
     def is_sound(self) -> bool:

@@ -114,19 +114,24 @@ def check_records(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
 
 
 def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """One row per release and month folder: its `error`, null if it is sound, and a `fingerprint` of its records.
+    """One row per release and month folder: its `error`, null if it is sound, and its `fingerprints`.
 
-    One faulty record in any of the datasets fails the whole folder.
+    One faulty record in any of the datasets fails the whole folder. There is a fingerprint per dataset,
+    which changes with the names and contents of its files that have records.
     """
+    file_hashes = F.sum(F.when(F.col("record_index") == 0, F.col("file_hash").cast("decimal(19,0)")))
+    fingerprints = ", ".join(
+        f"'{each.name}', string(coalesce(sum(hashes) FILTER (WHERE dataset = '{each.name}'), 0))" for each in datasets
+    )
     return (
         check_records(files.withColumn("file_hash", F.xxhash64("path", "content")), datasets)
         # Counting by fault first keeps text out of the aggregates over all records, which would have them sorted.
-        .groupBy(*MONTH_FOLDER, F.expr("concat(error, ' in ', path) AS fault"))
-        .agg(F.expr("count(error) AS faults"), F.expr("bit_xor(xxhash64(file_hash, record_index)) AS fingerprint"))
+        .groupBy(*MONTH_FOLDER, "dataset", F.expr("concat(error, ' in ', path) AS fault"))
+        .agg(F.expr("count(error) AS faults"), file_hashes.alias("hashes"))
         .groupBy(*MONTH_FOLDER)
         .agg(
             F.expr("concat(sum(faults), ' faulty record(s), such as ', min(fault)) AS error"),
-            F.expr("bit_xor(fingerprint) AS fingerprint"),
+            F.expr(f"map({fingerprints}) AS fingerprints"),
         )
     )
 

@@ -15,7 +15,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,20 +35,28 @@ class Draft:
     schema: StructType
     folders: tuple[str, ...]
     replaced_months: frozenset[str] | None = None
+    origins: Mapping[str, str] = field(default_factory=dict)
 
     def replacing(self, months: Iterable[object]) -> "Draft":
         """Replace only these months. One for which the draft has no rows becomes empty."""
         return replace(self, replaced_months=frozenset(map(str, months)))
 
+    def restating(self, origins: Mapping[str, str]) -> "Draft":
+        """Replace the months that are the keys, and remember the fingerprint of the files that each came from."""
+        return replace(self.replacing(origins), origins=origins)
+
     def appending(self) -> "Draft":
         """Add to the table and replace nothing."""
         return self.replacing(())
 
-    def applied_to(self, current: Sequence[str]) -> list[str]:
-        """The table's folders once this draft is published."""
-        if self.replaced_months is None:
-            return list(self.folders)
-        return [*(folder for folder in current if _month_of(folder) not in self.replaced_months), *self.folders]
+    def applied_to(self, entry: Mapping) -> dict:
+        """The table's entry in the manifest once this draft is published."""
+        folders, origins = list(self.folders), dict(self.origins)
+        if entry and self.replaced_months is not None:
+            touched = self.replaced_months.union(map(_month_of, folders))
+            folders = [folder for folder in entry["folders"] if _month_of(folder) not in self.replaced_months] + folders
+            origins |= {month: origin for month, origin in entry.get("origins", {}).items() if month not in touched}
+        return {"schema": self.schema.jsonValue(), "folders": folders, "origins": origins}
 
 
 class Warehouse:
@@ -87,6 +95,10 @@ class Warehouse:
         """The months for which a table written by month has rows."""
         return {_month_of(folder) for folder in self._entry(table)["folders"]}
 
+    def origins(self, table: str) -> Mapping[str, str]:
+        """By month, the fingerprint of the files that it was loaded from, if nothing has changed it since."""
+        return self._entry(table).get("origins", {})
+
     def read(self, table: str, months: Iterable[object] | None = None) -> DataFrame:
         """A published table, or only some months of it. Later publications do not affect the result."""
         entry = self._entry(table)
@@ -130,8 +142,7 @@ class Warehouse:
         with self._publishing:
             tables = dict(self._manifest["tables"])
             for draft in drafts:
-                current = tables[draft.table]["folders"] if draft.table in tables else []
-                tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": draft.applied_to(current)}
+                tables[draft.table] = draft.applied_to(tables.get(draft.table, {}))
             number, recorded = self._manifest["number"] + 1, {**self._manifest["progress"], **(progress or {})}
             manifest = {"number": number, "tables": tables, "progress": recorded}
             self._manifests.create_text(f"{number:012d}.json", json.dumps(manifest))

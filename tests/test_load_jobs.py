@@ -84,6 +84,37 @@ def test_only_the_release_loaded_last_is_skipped(spark, stocked):
     assert sizes(stocked)["2026-01"] == [2, 0, 0] and logged(stocked) == ["success"] * 3
 
 
+def stored_files(warehouse):
+    return {
+        (table, month): warehouse.read(table, [month]).inputFiles()
+        for table in ROW_COUNTS.values()
+        for month in ("2026-01", "2026-02")
+    }
+
+
+def test_only_the_files_that_a_release_changes_are_written_again(spark, stocked):
+    same = file_of("2026-01", CRIMES, 2), file_of("2026-02", OUTCOMES, 2)
+    load.load_releases(stocked, release(spark, MAY, *same, file_of("2026-02", SEARCHES)), [MAY])
+    before = stored_files(stocked)
+
+    reopened = load.open_warehouse(spark, stocked.root)
+    load.load_releases(reopened, release(spark, JUNE, *same, file_of("2026-02", CRIMES, 3)), [JUNE])
+    rewritten = {key for key, paths in stored_files(reopened).items() if paths != before[key]}
+    assert rewritten == {(CRIMES.table, "2026-02"), (SEARCHES.table, "2026-02")}
+    assert sizes(reopened) == {"2026-01": [2, 0, 0], "2026-02": [3, 2, 0], "2026-03": [1, 1, 1]}
+    assert logged(reopened) == ["success"] * 2
+
+    load.replace_months(reopened, release(spark, JUNE, same[0]), [CRIMES])
+    assert stored_files(reopened)[CRIMES.table, "2026-01"] != before[CRIMES.table, "2026-01"]
+
+
+def test_equal_parts_of_a_file_all_count_as_a_change(spark, stocked):
+    part = file_of("2026-01", CRIMES)
+    load.load_releases(stocked, release(spark, MAY, part), [MAY])
+    load.load_releases(stocked, release(spark, JUNE, part, part, part), [JUNE])
+    assert sizes(stocked)["2026-01"] == [3, 0, 0]
+
+
 @pytest.mark.parametrize("crimes_on_restart", [2, 4], ids=["same files", "corrected files"])
 def test_a_crashed_load_changes_nothing_and_resumes(spark, stocked, monkeypatch, crimes_on_restart):
     def files(crimes):

@@ -26,6 +26,14 @@ def test_only_the_named_months_are_replaced(warehouse):
     assert [Path(folder).name for folder in warehouse.unused_folders()] == ["month=2026-02", "month=2026-03"]
 
 
+def test_any_other_change_to_a_month_forgets_its_origin(warehouse):
+    warehouse.publish([monthly(warehouse, []).restating({"2026-01": "a", "2026-02": "b", "2026-03": "c"})])
+    warehouse.publish([monthly(warehouse, [("2026-01", 1)]).replacing(["2026-02"])])
+    assert warehouse.origins("counts") == {"2026-03": "c"}
+    warehouse.publish([monthly(warehouse, [])])
+    assert warehouse.origins("counts") == {}
+
+
 def test_readers_keep_the_state_that_they_opened(spark, warehouse):
     warehouse.publish([monthly(warehouse, [("2026-01", 1)])], {"job": 1})
     draft = monthly(warehouse, [("2026-01", 2)])
