@@ -16,19 +16,21 @@ from beatbook.jobs.load import backfill, load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
 from beatbook.jobs.unpack import land_release, load_zipped_release
 from beatbook.jobs.verdicts import Load, Poll
+from beatbook.plans import screening
 from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
-from beatbook.schemas import TABLE_SCHEMAS
+from beatbook.schemas import DATASETS, TABLE_SCHEMAS
 from beatbook.session import build_session
 from beatbook.sources.archives import volumes_on_storage
 from beatbook.sources.landing import read_landing_area, read_release_folder
+from beatbook.sources.scratch import materialize
 from beatbook.sources.warehouse import Warehouse
 from beatbook.streaming.releases import incremental_refresh
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     arguments = _parser().parse_args(argv)
-    return 0 if arguments.run(spark or build_session(), arguments) else 1
+    return 0 if arguments.run(spark or build_session(settings=dict(arguments.conf)), arguments) else 1
 
 
 def named_queries() -> dict[str, Callable]:
@@ -48,6 +50,19 @@ def _unpack(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return not damage
 
 
+def _screen(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Show what in an unpacked release would fail its load, fail the build or erase stored rows. Nothing is changed."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    raw = {dataset.table: warehouse.read(dataset.table) for dataset in DATASETS}
+    files = read_release_folder(spark, arguments.folder, arguments.release_date)
+    findings = {
+        "Files with faulty records": screening.faulty_records(files).groupBy("path", "error").count(),
+        "Unreadable search values": screening.unreadable_search_fields(files),
+        "Force-months that would lose rows": screening.row_losses(files, raw),
+    }
+    return all([_print_findings(title, materialize(rows)) for title, rows in findings.items()])
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load one release into the raw tables, unless it is the last one loaded."""
     warehouse, poll = open_warehouse(spark, arguments.warehouse), Poll(arguments.release_date, arguments.as_of)
@@ -103,6 +118,14 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
+def _print_findings(title: str, findings: DataFrame) -> bool:
+    count = findings.count()
+    print(f"{title}: {count}")
+    if count:
+        findings.show(truncate=False)
+    return not count
+
+
 def _print_loads(loads: Sequence[Load]) -> bool:
     if not loads:
         print("The current release is already loaded.")
@@ -132,6 +155,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     warehouse, area, clock, dated, packed, checks, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
@@ -149,10 +177,12 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        added.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
         added.set_defaults(run=run)
         return added
 
     command("unpack", _unpack, area, dated).add_argument("zip", nargs="+", help="the release's zip files")
+    command("screen", _screen, warehouse, dated).add_argument("--folder", required=True, help="the unpacked release")
     command("load", _load, warehouse, dated, packed, clock)
     command("backfill", _backfill, warehouse, area, clock)
     command("build", _build, warehouse, checks)

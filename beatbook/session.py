@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The web page shows plans and paths to anyone who can reach its port, so it has to be asked for.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression dominates the time to build a wide plan.
@@ -21,7 +23,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. The defaults only tune speed; no result depends on them."""
+    """Start or fetch a session. `settings` override the defaults, on which no result depends."""
     builder = SparkSession.builder.appName("beatbook").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
