@@ -10,18 +10,18 @@ from beatbook.sources.scratch import temporary_folder
 
 
 def replay(tables: Sequence[DataFrame], order: str, deliveries: int = 2) -> Iterator[list[DataFrame]]:
-    """Feed all rows of the tables to streams in about equal deliveries, and yield the streams after each.
+    """Feed all rows of the tables to streams in several deliveries, and yield the streams after each.
 
-    Rows arrive by `order`, a numeric SQL expression that is never null. A job that is run to its end on
-    every yield reads each later delivery after a restart from its checkpoint.
+    Each delivery covers an equal stretch of `order`, a whole-number SQL expression that is never null. A job
+    that is run to its end on every yield reads each later delivery after a restart from its checkpoint.
     """
     spark = tables[0].sparkSession
     feeds = [(table, temporary_folder(spark, "feed")) for table in tables]
     streams = [spark.readStream.schema(table.schema).parquet(feed) for table, feed in feeds]
     position = F.expr(order)
-    fractions = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = tables[0].agg(F.percentile_approx(position, fractions, 100)).first()[0] or [0] * deliveries
-    for after, up_to in pairwise([None, *ends[:-1], None]):
+    first, last = tables[0].agg(F.min(position).alias("first"), F.max(position).alias("last")).fillna(0).first()
+    cuts = [first + (last - first) * part // deliveries for part in range(1, deliveries)]
+    for after, up_to in pairwise([None, *cuts, None]):
         for table, feed in feeds:
             due = table if after is None else table.where(position > after)
             due = due if up_to is None else due.where(position <= up_to)

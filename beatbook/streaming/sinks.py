@@ -1,11 +1,12 @@
 """Writing streams to a warehouse exactly once."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatbook.operators.bounded import collect_small
 from beatbook.sources.scratch import stored_for_now
@@ -17,6 +18,11 @@ Trigger = Mapping[str, object]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# An aggregate small enough to be rewritten whole gets one state partition for this many shuffle partitions.
+_SMALL_STATE_DIVISOR = 32
+_STARTING = threading.Lock()
+
 
 def publish_batches(
     stream: DataFrame,
@@ -43,7 +49,8 @@ def publish_batches(
             raise RuntimeError(f"The checkpoint of {name} is behind its table, so it was lost or replaced.")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+    return _start(stream.sparkSession, writer, has_small_state=output_mode == "complete")
 
 
 def publish_totals(totals: DataFrame, warehouse: Warehouse, table: str, trigger: Trigger) -> StreamingQuery:
@@ -84,3 +91,19 @@ def months_near(rows: DataFrame, distance: int = 0) -> list[date]:
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the others'. Nulls in a key equal each other."""
     return rows.join(others, [rows[name].eqNullSafe(others[name]) for name in key], "left_anti")
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, has_small_state: bool) -> StreamingQuery:
+    """Every state partition commits its own files after each batch, so small state should have few.
+
+    A query has no option for their number. It copies the session's shuffle partitions as it starts.
+    """
+    with _STARTING:
+        if not has_small_state:
+            return writer.start()
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(1, int(usual) // _SMALL_STATE_DIVISOR))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

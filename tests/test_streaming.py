@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import cycle
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from beatbook.streaming import crimes, releases, searches
 from beatbook.streaming.replay import replay
 from beatbook.streaming.sinks import compact
 from tests.plain_loader import PlainWarehouse
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, settings
 
 
 class CrashingWarehouse(Warehouse):
@@ -91,6 +92,14 @@ def test_a_stream_goes_on_after_its_table_is_compacted(spark, awkward_dir, wareh
     assert_rows(updates, run_sql(awkward_dir, sql_definition("stream_distinct_outcomes")))
 
 
+def test_a_small_aggregate_keeps_few_state_partitions_and_the_session_its_own(spark, awkward_dir, warehouse):
+    streams = next(replay([read_table(spark, awkward_dir, "raw_stop_and_search")], "id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        searches.follow_weekly_searches(*streams, warehouse).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    assert len(list(Path(warehouse.root).glob("_checkpoints/*/state/0/[0-9]*"))) == 2
+
+
 def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_batches(spark, awkward_dir, warehouse):
     warehouse.publish([], {crimes.DISTINCT_OUTCOMES: 5})
     streams = next(replay([read_table(spark, awkward_dir, "raw_outcomes")], "id"))
