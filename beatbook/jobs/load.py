@@ -22,7 +22,7 @@ from beatbook.operators.bounded import collect_small
 from beatbook.operators.keys import ALL_KEYS, free_keys, with_keys
 from beatbook.plans.load_log import SUCCESS, last_successful_load
 from beatbook.schemas import DATASETS, LOAD_LOG, TABLE_SCHEMAS, Dataset
-from beatbook.sources.releases import scan_dataset
+from beatbook.sources.releases import gather_by_month, scan_dataset
 from beatbook.sources.warehouse import Draft, Warehouse
 
 MONTH_LOG = "month_log"
@@ -129,7 +129,7 @@ def draft_months(
         if not changed:
             return None
         resume_key = hashlib.sha256(repr(changed).encode()).hexdigest()[:16]
-        taken = files_in_folders(files, [chosen[month] for month in changed])
+        taken = gather_by_month(files_in_folders(files, [chosen[month] for month in changed]), dataset)
         ids = free_keys(warehouse.read(dataset.table), "id")
         rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, loaded_at, ids)
         return warehouse.write(dataset.table, rows, "source_month", resume_key).restating(changed)

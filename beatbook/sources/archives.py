@@ -72,20 +72,20 @@ def write_members(volumes: DataFrame, destination: str) -> None:
     """
     uri = Folder(volumes.sparkSession, destination).uri
 
-    def write(rows: Iterator) -> None:
+    def write(archive_id: int, release_date: date, *source) -> Iterator[tuple[str]]:
         system, root = locate(uri)
-        for archive_id, release_date, *source in rows:
-            for name, member in _open_members(archive_id, *source):
-                target = f"{root}/{release_date}/{_confined(name.removesuffix('/'))}"
-                folder = target if name.endswith("/") else target.rpartition("/")[0]
-                system.create_dir(folder)
-                if folder != target:
-                    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                    with system.open_output_stream(draft, compression=None) as copy:
-                        shutil.copyfileobj(member, copy)
-                    system.move(draft, target)
-
-    volumes.selectExpr(*_VOLUME).foreachPartition(write)
+        for name, member in _open_members(archive_id, *source):
+            target = f"{root}/{release_date}/{_confined(name.removesuffix('/'))}"
+            folder = target if name.endswith("/") else target.rpartition("/")[0]
+            system.create_dir(folder)
+            if folder != target:
+                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                with system.open_output_stream(draft, compression=None) as copy:
+                    shutil.copyfileobj(member, copy)
+                system.move(draft, target)
+                yield (target,)
+
+    flat_map(volumes.selectExpr(*_VOLUME), write, "path string").write.format("noop").mode("append").save()
 
 
 def _per_member(volumes: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], columns: str) -> DataFrame:

@@ -61,6 +61,15 @@ def month_window(files: DataFrame, polls: DataFrame) -> DataFrame:
     return _with_window(folders, polls).where("in_window").select(*MONTH_FOLDER, "files")
 
 
+def gather_by_month(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """One dataset's files, dealt evenly to tasks that each hold few months. A large month goes to many tasks.
+
+    Otherwise every task would write a small file for every month. Moving the text of whole files is far
+    cheaper than moving their records once they are parsed.
+    """
+    return _of_dataset(files, dataset).hint("rebalance", "source_month")
+
+
 def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of one dataset in its raw columns, after `release_date` and `source_month`.
 
@@ -136,8 +145,12 @@ def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     )
 
 
+def _of_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
+    return classify(files).where(F.col("dataset") == dataset.name)
+
+
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return split_records(classify(files).where(F.col("dataset") == dataset.name).selectExpr(*MONTH_FOLDER, "content"))
+    return split_records(_of_dataset(files, dataset).selectExpr(*MONTH_FOLDER, "content"))
 
 
 def _with_window(rows: DataFrame, polls: DataFrame) -> DataFrame:

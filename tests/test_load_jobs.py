@@ -108,6 +108,13 @@ def test_only_the_files_that_a_release_changes_are_written_again(spark, stocked)
     assert stored_files(reopened)[CRIMES.table, "2026-01"] != before[CRIMES.table, "2026-01"]
 
 
+def test_small_files_from_many_tasks_are_written_together(spark, stocked):
+    files = [{**file_of("2026-01", CRIMES), "path": f"2026-01/{number}-street.csv"} for number in range(12)]
+    load.load_releases(stocked, release(spark, MAY, *files).repartition(6), [MAY])
+    january = stocked.read(CRIMES.table, ["2026-01"])
+    assert (len(january.inputFiles()), january.count()) == (1, 12)
+
+
 def test_equal_parts_of_a_file_all_count_as_a_change(spark, stocked):
     part = file_of("2026-01", CRIMES)
     load.load_releases(stocked, release(spark, MAY, part), [MAY])
