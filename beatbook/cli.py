@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts, register_views
+from beatbook.jobs.dashboards import publish_dashboards
 from beatbook.jobs.load import backfill, load_releases, open_warehouse
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
 from beatbook.jobs.unpack import land_release, load_zipped_release
@@ -107,6 +108,19 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _dashboards(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Publish a small table for each chart of the crime and search dashboards."""
+    print(*publish_dashboards(Warehouse(spark, arguments.warehouse)), sep="\n")
+    return True
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """List the folders that no table uses. They may be removed while no job writes and no older reader runs."""
+    for folder in Warehouse(spark, arguments.warehouse).unused_folders():
+        print(folder)
+    return True
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run Spark SQL over the tables of a warehouse."""
     register_views(Warehouse(spark, arguments.warehouse))
@@ -114,7 +128,7 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query over a warehouse or a folder of input tables."""
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
@@ -190,10 +204,12 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, warehouse, area)
     follow.add_argument("--polls", required=True, help="a folder of JSON lines with poll_id, polled_at, release_date")
     command("report", _report, warehouse).add_argument("--min-baseline", type=int, default=MIN_BASELINE)
+    command("dashboards", _dashboards, warehouse)
+    command("unused", _unused, warehouse)
     command("sql", _sql, warehouse, output).add_argument("statement")
     query, queries = command("query", _query, output), named_queries()
     query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
+    query.add_argument("--tables", required=True, help="a warehouse, or a folder that holds <table>.parquet")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     return parser

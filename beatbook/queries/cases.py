@@ -13,32 +13,32 @@ from beatbook.sources.tables import read_table
 
 def outcome_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per force and month, how many crimes with an update are also among that month's crimes."""
-    return outcomes.outcome_overlap(*_facts(spark, data_dir))
+    return outcomes.outcome_overlap(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates whose crime is in no month held."""
-    return outcomes.orphan_outcomes(*_facts(spark, data_dir))
+    return outcomes.orphan_outcomes(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def crime_latest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime row with its latest update, and whether its own status agrees."""
-    return outcomes.crime_latest_outcome(*_facts(spark, data_dir))
+    return outcomes.crime_latest_outcome(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def outcome_mix_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cases end, per force and crime type."""
-    return outcomes.outcome_mix_by_force(*_facts(spark, data_dir))
+    return outcomes.outcome_mix_by_force(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def outcome_lag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each month's cases of a crime type get their first outcome."""
-    return outcomes.outcome_lag_cohorts(*_facts(spark, data_dir))
+    return outcomes.outcome_lag_cohorts(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each force's cases that still await a first outcome at the end of every month."""
-    return outcomes.open_case_backlog(*_facts(spark, data_dir))
+    return outcomes.open_case_backlog(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def outcome_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charge_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent cases with the learned probability of a charge within three months, and whether one came."""
-    return charges.charge_likelihood(*_facts(spark, data_dir))
+    return charges.charge_likelihood(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def merge_latest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,3 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions.start_force_month_types(warehouse, read_table(spark, data_dir, CRIMES.table))
     months = revisions.refresh_changed_months(warehouse, inputs.files(spark, data_dir))
     return warehouse.read(revisions.FORCE_MONTH_TYPES).withColumn("refreshed", F.col("month").isin(months))
-
-
-def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.crimes(spark, data_dir), inputs.outcomes(spark, data_dir)

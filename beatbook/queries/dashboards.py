@@ -1,14 +1,29 @@
 """The measures of the crime and search dashboards, and the estimates that go with them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.jobs import build, dashboards
 from beatbook.plans import crime_dashboard, estimates, search_dashboard, sketches
 from beatbook.plans.report import with_floats
 from beatbook.queries import inputs
+from beatbook.schemas import CRIMES, SEARCHES
+from beatbook.sources.tables import read_tables
 
 DISTINCT_CRIME_SUMMARIES = "distinct_crime_summaries"
 
 
+def publish_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the two tables behind the dashboards and publish a table for each chart; one row per chart."""
+    warehouse, raw = inputs.new_warehouse(spark), read_tables(spark, data_dir, CRIMES.table, SEARCHES.table)
+    needed = build.CRIME_FACT, build.BY_CATEGORY, build.SEARCH_FACT
+    build.build_marts(warehouse, raw, needed, as_views=[build.CRIME_FACT], run_checks=False)
+    charts = dashboards.publish_dashboards(warehouse)
+    sizes = [warehouse.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in charts]
+    return reduce(DataFrame.union, sizes)
+
+
 def search_outcomes_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full matrix of search outcomes by the legislation used."""
     return search_dashboard.search_outcomes_by_legislation(inputs.searches(spark, data_dir))

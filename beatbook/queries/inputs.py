@@ -7,7 +7,7 @@ from beatbook.plans import facts
 from beatbook.plans.marts import count_crimes
 from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES, SEARCHES
 from beatbook.sources.scratch import new_folder
-from beatbook.sources.tables import read_table
+from beatbook.sources.tables import read_table, read_tables
 from beatbook.sources.warehouse import Warehouse
 
 STORED_TABLES = (CRIMES.table, OUTCOMES.table, SEARCHES.table, LOAD_LOG)
@@ -21,6 +21,11 @@ def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fct_outcomes(read_table(spark, data_dir, OUTCOMES.table))
 
 
+def crimes_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw = read_tables(spark, data_dir, CRIMES.table, OUTCOMES.table)
+    return facts.fct_crimes(raw[CRIMES.table]), facts.fct_outcomes(raw[OUTCOMES.table])
+
+
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fct_stop_and_search(read_table(spark, data_dir, SEARCHES.table))
 
@@ -48,5 +53,4 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def copied_warehouse(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = STORED_TABLES) -> Warehouse:
     """A new warehouse, ready for loading, that holds copies of these input tables."""
-    seed = {table: read_table(spark, data_dir, table) for table in tables}
-    return open_warehouse(spark, new_folder(spark, "warehouse"), seed)
+    return open_warehouse(spark, new_folder(spark, "warehouse"), read_tables(spark, data_dir, *tables))

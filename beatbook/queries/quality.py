@@ -69,7 +69,7 @@ def coordinate_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def force_submission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months for which a force sent no crimes or no outcomes."""
-    return coverage.force_submission_gaps(inputs.crimes(spark, data_dir), inputs.outcomes(spark, data_dir))
+    return coverage.force_submission_gaps(*inputs.crimes_and_outcomes(spark, data_dir))
 
 
 def cross_force_reporting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,28 @@
-"""Input tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
+"""Input tables in a folder: those published there if it is a warehouse, or else `<folder>/<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schemas import DATASETS, TABLE_SCHEMAS
+from beatbook.sources.warehouse import Warehouse
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """Read input tables with their fixed schemas, by name. Those of a warehouse are all as of one publication."""
+    warehouse = Warehouse(spark, folder)
+
+    def read(table: str) -> DataFrame:
+        if table in warehouse.tables:
+            return warehouse.read(table)
+        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+
+    return {table: read(table) for table in tables}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """Read one input table."""
+    return read_tables(spark, folder, table)[table]
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the raw crime, outcome and search tables, by table name."""
-    return {dataset.table: read_table(spark, folder, dataset.table) for dataset in DATASETS}
+    """Read the raw crime, outcome and search tables, by name."""
+    return read_tables(spark, folder, *(dataset.table for dataset in DATASETS))

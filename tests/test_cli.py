@@ -27,7 +27,9 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
     first = "--release-date", "2026-01-01", "--as-of", "2026-03-01", "--zip", tmp_path / "first.zip"
     assert run("refresh", *first) == 0
     assert run("load", *first) == 0
-    assert run("report") == 0
+    assert run("report") == run("dashboards") == 0
+    card = Warehouse(spark, str(tmp_path / "warehouse")).read("chart_crime_ytd_card")
+    assert_rows(card.drop("latest_month"), [(force, 30, 20, 10, 0.5) for force in ("North", None)])
     printed = capsys.readouterr().out
     assert "3 month(s) loaded" in printed and "already loaded" in printed and "2026-01 vs 2025-01" in printed
 
@@ -41,6 +43,9 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
     assert run("load", "--release-date", "2026-02-01", "--as-of", "2026-04-01", "--folder", tmp_path / "second") == 1
     assert run("sql", "--output", tmp_path / "out", "SELECT year(month), count(*) FROM stg_crimes GROUP BY ALL") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2025, 20), (2026, 10)])
+    query = "query", "ytd_full_baseline", "--tables", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/change"
+    assert main(query, spark) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/change"), [("A", 10, 20, -10, -0.5, 0)])
 
 
 def test_a_landing_area_is_unpacked_into_backfilled_and_followed(spark, tmp_path, capsys):
