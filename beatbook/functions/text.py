@@ -12,7 +12,9 @@ _FALSE = ("false", "fals", "fal", "fa", "f", "no", "n", "off", "of", "0")
 
 def parse_flag(text: Column) -> Column:
     """Read a yes/no field as a boolean; null if it is null or spelled in no known way."""
-    return F.when(_spelled(text, _FALSE), False).when(_spelled(text, _TRUE), True)
+    # Nearly all flags have one of the two usual spellings, which need no pattern.
+    usual = F.when(text == "False", False).when(text == "True", True)
+    return usual.when(_spelled(text, _FALSE), False).when(_spelled(text, _TRUE), True)
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -17,6 +17,8 @@ from beatbook.sources.csv_text import has_headers, read_fields, split_records
 MONTH_FOLDER = ("release_date", "source_month")
 
 _MONTH_PREFIX = r"\A(\d{4}-(?:0[1-9]|1[0-2]))/"
+# Adaptive execution splits only huge partitions, so a release of a few months needs lanes to keep all cores busy.
+_LANES_PER_MONTH = 8
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -64,10 +66,10 @@ def month_window(files: DataFrame, polls: DataFrame) -> DataFrame:
 def gather_by_month(files: DataFrame, dataset: Dataset) -> DataFrame:
     """One dataset's files, dealt evenly to tasks that each hold few months. A large month goes to many tasks.
 
-    Otherwise every task would write a small file for every month. Moving the text of whole files is far
-    cheaper than moving their records once they are parsed.
+    Otherwise every task would write a small file for every month. The shuffle moves one row per file, not per record.
     """
-    return _of_dataset(files, dataset).hint("rebalance", "source_month")
+    laned = _of_dataset(files, dataset).withColumn("lane", F.pmod(F.xxhash64("path"), F.lit(_LANES_PER_MONTH)))
+    return laned.hint("rebalance", "source_month", "lane").drop("lane")
 
 
 def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:

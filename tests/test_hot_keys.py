@@ -28,6 +28,8 @@ def skewed_dir(spark, tmp_path_factory):
         "crime_latest_outcome",
         "orphan_outcomes",
         "outcome_transitions",
+        "open_case_backlog",
+        "crime_concentration",
         "nearest_lsoa_for_unmapped",
         "stream_crime_outcome_matches",
     ],
