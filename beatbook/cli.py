@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts, register_views
 from beatbook.jobs.dashboards import publish_dashboards
@@ -56,12 +57,13 @@ def _screen(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, arguments.warehouse)
     raw = {dataset.table: warehouse.read(dataset.table) for dataset in DATASETS}
     files = read_release_folder(spark, arguments.folder, arguments.release_date)
-    findings = {
-        "Files with faulty records": screening.faulty_records(files).groupBy("path", "error").count(),
-        "Unreadable search values": screening.unreadable_search_fields(files),
-        "Force-months that would lose rows": screening.row_losses(files, raw),
-    }
-    return all([_print_findings(title, materialize(rows)) for title, rows in findings.items()])
+    losses = screening.row_losses(files, raw).where(F.col("lost_share") > arguments.tolerated_loss)
+    findings = [
+        ("Files with faulty records", screening.faulty_records(files).groupBy("path", "error").count(), "count"),
+        ("Unreadable search values", screening.unreadable_search_fields(files), "records"),
+        ("Force-months that would lose rows", losses, "lost_share"),
+    ]
+    return all([_print_findings(*each) for each in findings])
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -132,11 +134,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
-def _print_findings(title: str, findings: DataFrame) -> bool:
+def _print_findings(title: str, findings: DataFrame, severity: str) -> bool:
+    """Count the findings and show the worst. True if there are none."""
+    findings = materialize(findings)
     count = findings.count()
     print(f"{title}: {count}")
     if count:
-        findings.show(truncate=False)
+        findings.orderBy(F.desc(severity)).show(truncate=False)
     return not count
 
 
@@ -196,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("unpack", _unpack, area, dated).add_argument("zip", nargs="+", help="the release's zip files")
-    command("screen", _screen, warehouse, dated).add_argument("--folder", required=True, help="the unpacked release")
+    screen = command("screen", _screen, warehouse, dated)
+    screen.add_argument("--folder", required=True, help="the unpacked release")
+    screen.add_argument("--tolerated-loss", type=float, default=0.1, help="share of a force-month that may go (0.1)")
     command("load", _load, warehouse, dated, packed, clock)
     command("backfill", _backfill, warehouse, area, clock)
     command("build", _build, warehouse, checks)

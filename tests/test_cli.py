@@ -37,9 +37,13 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
         (tmp_path / "second" / month).mkdir(parents=True)
     (tmp_path / "second/2026-01/a-street.csv").write_text(street("2026-01", 10))
     (tmp_path / "second/2026-02/a-street.csv").write_text(street("2026-02", 1, crime_type=""))
-    assert run("screen", "--release-date", "2026-02-01", "--folder", tmp_path / "second") == 1
+    second = "--release-date", "2026-02-01", "--folder", tmp_path / "second"
+    assert run("screen", *second) == 1
     printed = capsys.readouterr().out
     assert "faulty records: 1" in printed and "search values: 0" in printed and "would lose rows: 2" in printed
+    assert printed.index("|2025-12 ") < printed.index("|2026-01 ")
+    assert run("screen", *second, "--tolerated-loss", 0.9) == 1
+    assert "would lose rows: 1" in capsys.readouterr().out
     assert run("load", "--release-date", "2026-02-01", "--as-of", "2026-04-01", "--folder", tmp_path / "second") == 1
     assert run("sql", "--output", tmp_path / "out", "SELECT year(month), count(*) FROM stg_crimes GROUP BY ALL") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2025, 20), (2026, 10)])
