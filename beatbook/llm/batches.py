@@ -9,6 +9,10 @@ import pyarrow.compute as pc
 
 # The working arrays of a batch take some tens of times the bytes of its texts.
 BATCH_BYTES = 2**20
+# What a row counts for besides its texts, which bounds the rows of a batch even if they are all empty.
+_ROW_BYTES = 32
+# The longest stretch of bytes that `TextBytes.keys` holds whole.
+KEY_BYTES = 15
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -21,7 +25,7 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that `columns` hold at most `max_bytes` besides the last row of each."""
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
+        sizes = _ROW_BYTES + sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
         cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1)).tolist()
         for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
@@ -94,6 +98,11 @@ class TextBytes:
         at_every_byte = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
         return at_every_byte[np.minimum(starts, len(self.data))] & _LOW_BYTES[np.clip(lengths, 0, 8)]
 
+    def keys(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Two rows of numbers for a `HashTable`. A stretch of up to `KEY_BYTES` shares its key only with its equals."""
+        rest = self.numbers(starts + 8, np.minimum(lengths, KEY_BYTES) - 8)
+        return np.stack([self.numbers(starts, lengths), rest | np.minimum(lengths, 255).astype(np.uint64) << 56])
+
     def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all the bytes of each non-empty stretch."""
         hashes = scramble(self.numbers(starts, lengths) + lengths.astype(np.uint64) * STEP)
