@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import exact_dedup, mixing, secret_scan, top_k, url_filter
+from beatbook.llm import (
+    exact_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    packing,
+    secret_scan,
+    token_counts,
+    top_k,
+    toxicity,
+    url_filter,
+)
+from beatbook.llm.tokenizing import tokenizer_path
 from beatbook.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 URL_RULES = (
@@ -15,18 +27,38 @@ URL_RULES = (
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+TOXIC_FROM = 0.3
+SEQUENCE_TOKENS = 2048
+END_ID = 1
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The fold of a `doc_id`, by which documents are held out of training. It is null for a null ID."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product after quantising."""
     vectors = top_k.quantize(read(spark, data_dir, "embeddings"))
     return top_k.top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles with a similarity of 0.8 or more."""
+    return near_dedup.find_near_duplicates(read(spark, data_dir, "documents")).drop("text_key")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by PPM and by word frequencies, learnt with a fifth of them held out."""
+    return lm_scoring.score_documents(read(spark, data_dir, "documents"), train=~fold(5).eqNullSafe(1))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text but for white space."""
     found = exact_dedup.find_exact_duplicates(read(spark, data_dir, "documents"))
@@ -38,12 +70,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its IDs."""
+    return packing_manifest(read(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """`packed_pieces` for any documents. The IDs give way to their checksum first, so they are never stored."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(digests, SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from every document."""
     weight = mixing.repeating_weights(SOURCE_WEIGHTS)
     return mixing.plan_mix(read(spark, data_dir, "documents"), weight, [MIX_BUDGET], MAX_EPOCHS).drop("budget")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt with the labels of a quarter of them held out."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", fold(4).eqNullSafe(2).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The model of `toxicity_scores` for any documents."""
+    return toxicity.train_toxicity(docs, labels.where(fold(4) != 2))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many secrets each rule finds, a digest of their spans, and all spans as text."""
     docs = read(spark, data_dir, "documents")
@@ -62,3 +119,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for one sequence."""
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
