@@ -103,12 +103,17 @@ def _scorer(model: ToxicityModel):
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One `text` per label and `family`, the lowest hash of any five words in a row, and the family's `fold`."""
+    """One `text` per label and `family`, with the family's `fold`.
+
+    Near copies mostly share the lowest hash of any five words in a row, and the few that do not share the highest.
+    """
     marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) toxic"))
-    marked = id_and_text(docs).join(lookup_table(hash_sample(marks, max_examples, "doc_id")), "doc_id")
-    family = "array_min(transform(sequence(1, greatest(size(words) - 4, 1)), at -> xxhash64(slice(words, at, 5))))"
-    families = marked.withColumn("words", F.split("text", " ")).groupBy(F.expr(family).alias("family"), "toxic")
-    return families.agg(F.min("text").alias("text")).withColumn("fold", F.expr(f"int(pmod(family, {_FOLDS}))"))
+    examples = id_and_text(docs).join(lookup_table(hash_sample(marks, max_examples, "doc_id")), "doc_id")
+    hashes = F.expr("transform(sequence(1, greatest(size(words) - 4, 1)), at -> xxhash64(slice(words, at, 5)))")
+    for extreme in (F.array_min, F.array_max):
+        families = examples.withColumn("words", F.split("text", " ")).groupBy(extreme(hashes).alias("family"), "toxic")
+        examples = families.agg(F.min("text").alias("text"))
+    return examples.withColumn("fold", F.expr(f"int(pmod(xxhash64(family), {_FOLDS}))"))
 
 
 def _train_dictionaries(examples: DataFrame, max_codes: int) -> list[tuple[bytes, bytes]]:
