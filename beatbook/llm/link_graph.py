@@ -23,7 +23,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be below 1 and the tolerance above 0, or the steps would never end.")
-    ways = materialize(edges.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)"))
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
+    ways = materialize(edges.selectExpr(both_ways))
     degrees = lookup_table(ways.groupBy("trusted", "host").agg(F.count("*").alias("degree")))
 
     def stored(received: DataFrame) -> tuple[DataFrame, dict[bool, float]]:

@@ -143,7 +143,8 @@ def _sum_common(texts: DataFrame, words: pa.Table, grams: pa.Table, order: int)
         known_words, known_grams, log_counts, log_p = shared.value
         for batch in small_batches(batches, "text"):
             words, n_words, grams, n_grams = _read(batch["text"], order)
-            word_at, gram_at = HashTable(*known_words).find(string_keys(words)), HashTable(*known_grams).find(grams[None])
+            word_at = HashTable(*known_words).find(string_keys(words))
+            gram_at = HashTable(*known_grams).find(grams[None])
             rare_words, rare_grams = np.flatnonzero(word_at < 0), np.flatnonzero(gram_at < 0)
             n_rare_words = np.diff(np.searchsorted(rare_words, offsets_of(n_words)))
             n_rare_grams = np.diff(np.searchsorted(rare_grams, offsets_of(n_grams)))

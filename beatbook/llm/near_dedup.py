@@ -169,13 +169,12 @@ def _prefixes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = ShingleSets.of(batch["text"], similarity.words)
-            rows = batch.select(["node", "family", "standing"]).append_column("size", pa.array(sets.totals(sets.weights)))
-            rows = rows.take(sets.owners).append_column("shingle", pa.array(sets.shingles.view(np.int64)))
-            yield rows.append_column("weight", pa.array(sets.weights))
+            own = sets.totals(sets.weights)[sets.owners], sets.shingles.view(np.int64), sets.weights
+            yield pa.record_batch([*batch.select(names[:3]).take(sets.owners).columns, *own], names)
 
-    schema = "node long, family long, standing long, size long, shingle long, weight long"
-    parts = unsettled.mapInArrow(take_apart, schema)
+    names = ["node", "family", "standing", "size", "shingle", "weight"]
+    parts = unsettled.mapInArrow(take_apart, ", ".join(f"{name} long" for name in names))
     shared = parts.groupBy("shingle").agg(F.expr("count(*) holders"), F.expr("min(family) < max(family) AS mixed"))
-    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    ordered = parts.join(lookup_table(shared.where("mixed")), "shingle").withColumn("left", F.sum("weight").over(from_common))
-    return materialize(ordered.where(F.col("left") >= similarity.lenient * F.col("size")).drop("weight", "holders", "mixed"))
+    left = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    ordered = parts.join(lookup_table(shared.where("mixed")), "shingle").select(*names[:-1], left.alias("left"))
+    return materialize(ordered.where(F.col("left") >= similarity.lenient * F.col("size")))

@@ -22,8 +22,9 @@ def log_probabilities(grams: DataFrame, order: int) -> DataFrame:
 
     `grams` has distinct `gram`s with `order` bytes of context, and their `count` in training, which may be 0.
     """
-    suffixes = grams.select("count", F.posexplode(F.array(*(F.shiftright("gram", 8 * n) for n in range(order, -1, -1)))))
-    nodes = suffixes.toDF("count", "depth", "gram").groupBy("depth", "gram").agg(F.sum("count").alias("count"))
+    by_depth = F.array(*(F.shiftright("gram", 8 * (order - depth)) for depth in range(order + 1)))
+    suffixes = grams.select("count", F.posexplode(by_depth).alias("depth", "gram"))
+    nodes = suffixes.groupBy("depth", "gram").agg(F.sum("count").alias("count"))
     trie = materialize(nodes.sortWithinPartitions("depth"))
 
     level = _with_context_totals(trie.where("depth = 0"), 0)

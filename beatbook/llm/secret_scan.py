@@ -36,8 +36,9 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -62,7 +63,7 @@ def train_markov_models(samples: DataFrame) -> MarkovModels:
     samples every ratio is 0. Only the counts of the steps, two per pair of characters, leave the executors.
     """
     clean = samples.select("is_random", F.regexp_replace("sample", f"[^{ALPHABET}]", "").alias("sample"))
-    steps = clean.where("sample != '' AND is_random IS NOT NULL").select("is_random", F.explode(_steps(F.col("sample"))))
+    steps = clean.dropna().where("sample != ''").select("is_random", F.explode(_steps(F.col("sample"))))
     counts = Counter({(is_random, step): n for is_random, step, n in steps.groupBy(*steps.columns).count().collect()})
 
     step_bits = [0.0] * _CODES**2
@@ -175,9 +176,11 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     Appending to an array copies it, so this goes block by block, or a text with many matches would take square time.
     """
 
+    def extended(totals: Column, item: Column) -> Column:
+        return F.array_append(totals, combine(F.element_at(totals, -1), item))
+
     def before_each(items: Column, first: Column) -> Column:
-        totals = F.aggregate(items, F.array(first), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
-        return F.slice(totals, 1, F.size(totals) - 1)
+        return F.slice(F.aggregate(items, F.array(first), extended), 1, F.size(items))
 
     def by_block(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))

@@ -115,7 +115,8 @@ def _keeps_words_apart(definition: dict) -> bool:
         is_cut = _between_words(np.frombuffer(b"a" + token["content"].encode(), np.uint8)).any()
         return not (is_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
 
-    harmless = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+    single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    harmless = [{"type": "NFC"}, {"type": "Lowercase"}, single_spaces]
     first, *later = steps("pre_tokenizer", "pretokenizers") or [{"type": None}]
     return (
         all(step in harmless for step in steps("normalizer", "normalizers"))

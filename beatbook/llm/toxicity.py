@@ -216,7 +216,8 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarr
     """The loss and the weights of a ridge logistic regression, by Newton steps that are halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * toxic) * (features @ weights)).sum() + _PULL / 2 * ((weights - _PRIOR) ** 2).sum()
+        surprise = np.logaddexp(0, (1 - 2 * toxic) * (features @ weights))
+        return surprise.sum() + _PULL / 2 * ((weights - _PRIOR) ** 2).sum()
 
     weights = _PRIOR
     while True:
