@@ -1,111 +1,118 @@
 """K-means whose groups do not depend on row order or partitioning, as those of MLlib's do.
 
-The starting centres are the best of many tries on a bounded set of rows chosen by hash. Lloyd's
-iteration then runs over all rows, one aggregation per pass, and has little left to move.
+Several tries run side by side in the same passes over all rows. Each is seeded as in k-means++, with hashes in
+place of random draws, and goes on by Lloyd's iteration. Only centres and their sums ever leave the executors.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.sources.scratch import materialize
 
-SEED_ROWS = 4_096
+_MAX_PASSES = 300
+# Sums are taken in whole units of this many bits below the largest value, so that their order cannot matter.
+_PRECISION_BITS = 40
 
-_SEED_TRIES = 40
-_MAX_PASSES = 200
 
-
-def kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, max_unsettled: float = 0.01, seed_rows: int = SEED_ROWS
-) -> DataFrame:
-    """Add `cluster`, from 0, and the Euclidean `distance` to that cluster's mean.
+def kmeans(rows: DataFrame, features: Sequence[str], k: int, max_unsettled: float = 0.01, tries: int = 24) -> DataFrame:
+    """Add `cluster`, from 0, and the Euclidean `distance` to that cluster's mean, as the best of `tries` has them.
 
     There are `k` non-empty clusters unless there are fewer distinct rows. At most the fraction
     `max_unsettled` of the rows is nearer to another cluster's mean than to its own.
     A missing feature counts as 0.
     """
-    # Without null checks, the generated distance code is small enough for the JVM to compile.
-    rows = materialize(rows).fillna(0.0, list(features))
-    centres = _starting_centres(rows, features, k, seed_rows)
-    if not len(centres):
+    rows = materialize(rows.fillna(0.0, list(features)))
+    count, largest = rows.agg(F.count("*"), F.max(F.array_max(F.array(*map(F.abs, features))))).first()
+    if not count:
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
-    previous = None
-    for _ in range(_MAX_PASSES):
-        means, moved, outlier = _lloyd_pass(rows, features, centres, previous)
-        if previous is not None and moved <= max_unsettled:
-            return _describe(rows, features, previous, centres)
-        if len(means) < len(centres):
-            previous, centres = None, np.vstack([means, *[outlier] * (len(centres) - len(means))])
-        elif np.allclose(means, centres, rtol=0, atol=1e-12):
-            return _describe(rows, features, centres, means)
-        else:
-            previous, centres = centres, means
+    unit = 2.0 ** (math.frexp(largest)[1] - _PRECISION_BITS)
+
+    # Centres go by try, cluster and feature. One that is yet to be drawn lies at infinity.
+    centres = _draw_missing(rows, features, np.full((tries, k, len(features)), np.inf), seed=0)
+    centres = centres[:, np.isfinite(centres).all(axis=(0, 2))]
+    previous, are_means, settled = centres, np.zeros(len(centres), bool), []
+    for step in range(1, _MAX_PASSES):
+        sizes, moved, costs, *sums = _lloyd_pass(rows, features, centres, previous, unit)
+        is_done = are_means & (moved.sum(axis=1) <= max_unsettled * count)
+        settled += zip(costs.sum(axis=1)[is_done], previous[is_done], centres[is_done])
+        if is_done.all():
+            return _describe(rows, features, *min(settled, key=lambda found: found[0])[1:])
+        means = np.stack([np.where(sizes > 0, unit * total / np.maximum(sizes, 1), np.inf) for total in sums], axis=2)
+        previous, are_means = centres[~is_done], sizes.all(axis=1)[~is_done]
+        centres = _draw_missing(rows, features, means[~is_done], step)
     raise RuntimeError(f"K-means did not settle in {_MAX_PASSES} passes.")
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(features, centre)) for centre in centres.tolist())
-    return f"array({', '.join(sums)})"
+def _points(batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([batch[name].to_numpy().astype(float) for name in features])
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distances, by centre and point."""
+    return np.stack([np.square(points - centre).sum(axis=1) for centre in centres])
 
 
-def _assign(rows: DataFrame, features: Sequence[str], centres: np.ndarray, column: str) -> DataFrame:
-    measured = rows.withColumn("squares", F.expr(_squared_distances(features, centres)))
-    return measured.withColumn(column, F.expr("int(array_position(squares, array_min(squares))) - 1"))
+def _draw_missing(rows: DataFrame, features: Sequence[str], centres: np.ndarray, seed: int) -> np.ndarray:
+    """Fill each try's missing centres with rows, drawn with chances in proportion to their squared distance.
+
+    Every row gets an exponential waiting time from a hash, shortened by its chance, and the first one wins.
+    A centre stays missing if every row lies on another.
+    """
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, waits = _points(batch, features), batch["waits"].flatten().to_numpy().reshape(len(batch), -1).T
+            gaps = np.stack([_squares(points, own).min(axis=0) for own in centres[lacking]])
+            haste = np.where(np.isinf(gaps), 1.0, gaps) / waits
+            firsts = points[haste.argmax(axis=1)].tolist()
+            yield pa.record_batch({"attempt": lacking, "haste": haste.max(axis=1), "point": firsts})
+
+    centres, hashed = centres.copy(), rows.select(*features, F.xxhash64(*rows.columns).alias("row_hash"))
+    for cluster in np.flatnonzero(np.isinf(centres).any(axis=(0, 2))):
+        lacking = np.flatnonzero(np.isinf(centres[:, cluster, 0]))
+        uniform = f"(shiftrightunsigned(xxhash64(row_hash, {seed}, {cluster}, nth), 12) + 0.5D) / {2**52}"
+        waiting = hashed.selectExpr(*features, f"transform(sequence(1, {len(lacking)}), nth -> -ln({uniform})) waits")
+        nominees = waiting.mapInArrow(nominate, "attempt long, haste double, point array<double>").where("haste > 0")
+        for attempt, point in nominees.groupBy("attempt").agg(F.max_by("point", "haste")).collect():
+            centres[attempt, cluster] = point
+    return centres
 
 
 def _lloyd_pass(
-    rows: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float, list[float]]:
-    """The means of the non-empty clusters, the fraction of rows that changed cluster and the worst-fitting row."""
-    before = rows.withColumn("before", F.lit(-1)) if previous is None else _assign(rows, features, previous, "before")
-    clusters = sorted(
-        _assign(before, features, centres, "cluster")
-        .groupBy("cluster")
-        .agg(
-            F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS mean"),
-            F.expr("count(*) AS size"),
-            F.expr("count_if(cluster != before) AS moved"),
-            F.expr(f"max(array(array_min(squares), {', '.join(features)})) AS worst"),
-        )
-        .collect()
-    )
-    moved = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
-    return np.array([cluster.mean for cluster in clusters]), moved, max(cluster.worst for cluster in clusters)[1:]
+    rows: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray, unit: float
+) -> np.ndarray:
+    """Totals by try and cluster: its rows, those that changed cluster, the cost before that, and each feature."""
+    names = ["size", "moved", "cost", *(f"sum_{at}" for at in range(len(features)))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, totals = _points(batch, features), np.zeros((*centres.shape[:2], len(names)), np.int64)
+            for own, now, before in zip(totals, centres, previous):
+                squares, former = _squares(points, now), _squares(points, before).argmin(axis=0)
+                nearest, cost = squares.argmin(axis=0), squares[former, np.arange(len(points))]
+                cost = cost / (len(features) * unit**2 * 2**_PRECISION_BITS)
+                parts = np.column_stack([np.ones(len(points)), nearest != former, cost, points / unit])
+                np.add.at(own, nearest, np.rint(parts).astype(np.int64))
+            columns = totals.reshape(-1, len(names)).T
+            yield pa.record_batch([np.arange(columns.shape[1]), *columns], ["slot", *names])
+
+    partial = rows.select(*features).mapInArrow(add_up, ", ".join(f"{name} long" for name in ["slot", *names]))
+    sums = F.expr(f"array({', '.join(f'sum(cast({name} AS decimal(20, 0)))' for name in names)})")
+    totals = [row for _, row in sorted(partial.groupBy("slot").agg(sums).collect())]
+    return np.array(totals, float).T.reshape(len(names), *centres.shape[:2])
 
 
 def _describe(rows: DataFrame, features: Sequence[str], centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    distance = f"sqrt({_squared_distances(features, means)}[cluster]) AS distance"
-    return _assign(rows, features, centres, "cluster").drop("squares").selectExpr("*", distance)
-
-
-def _starting_centres(rows: DataFrame, features: Sequence[str], k: int, seed_rows: int) -> np.ndarray:
-    distinct = rows.groupBy(F.array(*features).alias("point")).count()
-    priority = F.expr("shiftrightunsigned(xxhash64(point), 1) / count")
-    # Unlike `take`, this merges the tasks' candidates on an executor.
-    chosen = distinct.orderBy(priority, "point").limit(max(seed_rows, k)).toArrow()
-    points, weights = np.array(chosen["point"].to_pylist()), np.array(chosen["count"], float)
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(0)
-    tries = (_local_kmeans(points, weights, k, random) for _ in range(_SEED_TRIES))
-    return min(tries, key=lambda found: found[0])[1]
-
-
-def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator):
-    """One k-means++ run on the seed rows: its cost and its centres."""
-    centres, chances, gaps = [], weights, np.inf
-    for _ in range(k):
-        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
-        gaps = np.minimum(gaps, np.square(points - centres[-1]).sum(axis=1))
-        chances = weights * gaps
-    centres, nearest = np.array(centres), None
-    for _ in range(_MAX_PASSES):
-        before, nearest = nearest, (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = (nearest == np.arange(k)[:, None]) * weights
-        if np.array_equal(before, nearest) or not members.any(axis=1).all():
-            break
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return weights @ np.square(points - centres[nearest]).sum(axis=1), centres
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch, features)
+            nearest = _squares(points, centres).argmin(axis=0)
+            labelled = batch.append_column("cluster", pa.array(nearest, pa.int32()))
+            yield labelled.append_column("distance", pa.array(np.linalg.norm(points - means[nearest], axis=1)))
+
+    return rows.mapInArrow(describe, rows.selectExpr("*", "0 AS cluster", "0D AS distance").schema)

@@ -1,80 +1,73 @@
 """The geometric median of each group of points: the place with the least mean distance to them.
 
-Equal points are counted together first. A group with few distinct points is solved inside one task.
-A larger one is summarised by Spark into a bounded number of cells, and the answer for the summary is
-accepted only once a pass over all its points has proved it close enough.
+Every group goes the same way, whatever its size. Spark summarises its points into a bounded number of cells,
+one task solves the summary, and the answer is accepted only once a pass over all the points has proved it close enough.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.bounded import broadcast_if_small
+from beatbook.operators.skew import hot_keys, salted_join
 from beatbook.sources.scratch import materialize
 
-MAX_POINTS_PER_TASK = 50_000
-
-_FIRST_SECTORS = 128
+# Into how many sectors the successive summaries cut the circle around the guessed centre.
+_SECTORS = (128, 128, 128, 256, 512, 1024)
 _MAX_CUTS = 200
 # The part of the tolerance that the solver may use up. The rest is left for summarising.
 _SOLVER_SHARE = 0.01
 
 
 def geometric_medians(
-    rows: DataFrame,
-    key: str,
-    x: str,
-    y: str,
-    x_scale: float = 1.0,
-    tolerance: float = 5e-4,
-    max_points_per_task: int = MAX_POINTS_PER_TASK,
+    rows: DataFrame, key: str, x: str, y: str, x_scale: float = 1.0, tolerance: float = 5e-4
 ) -> DataFrame:
     """Per key: `row_count`, a centre (`x`, `y`) and its `mean_distance`, within `tolerance` of the least possible.
 
     Differences in `x` are multiplied by `x_scale`. None of the three columns may be null.
+    Raises rather than return a centre for which that bound could not be proved.
     """
     counted = rows.groupBy(key, x, y).count()
     columns = f"{key} AS key", f"double({x}) AS x", f"double({y}) AS y", "count AS weight"
-    points = materialize(counted.selectExpr(*columns))
-    large = _centroids(points, "key").where(f"points > {max_points_per_task:d}")
-    large = broadcast_if_small(large.selectExpr("key", "x AS centre_x", "y AS centre_y"))
-    solved = _solve_groups(points.join(large, "key", "left_anti"), x_scale, tolerance * _SOLVER_SHARE)
-    centres = reduce(DataFrame.unionByName, _solve_large_groups(points, large, x_scale, tolerance), solved)
+    centres = reduce(DataFrame.union, _proved_centres(materialize(counted.selectExpr(*columns)), x_scale, tolerance))
     return centres.selectExpr(f"key AS {key}", "row_count", f"centre_x AS {x}", f"centre_y AS {y}", "mean_distance")
 
 
-def _solve_large_groups(points: DataFrame, guesses: DataFrame, x_scale: float, tolerance: float) -> Iterator[DataFrame]:
-    """Improve the guessed centres on ever finer summaries, and yield those that each pass proves good enough.
+def _proved_centres(points: DataFrame, x_scale: float, tolerance: float) -> Iterator[DataFrame]:
+    """Improve guessed centres on ever finer summaries, and yield those that each pass proves good enough.
 
     A summary has the centroids of cells that grow with their distance from the guess. A centroid is
     never farther away than its points are on average, so the summary's floor holds for the points too.
     """
     dx, dy = F.expr("x - centre_x") * x_scale, F.expr("y - centre_y")
-    sectors = _FIRST_SECTORS
-    while not guesses.isEmpty():
+    beside = partial(salted_join, points.withColumn("spot", F.hash("x", "y")), key="key", spread_by="spot")
+    hot, guesses = hot_keys(points, "key"), _centroids(points, "key").selectExpr("key", "x centre_x", "y centre_y")
+    for sectors in _SECTORS:
         step, distance = 2 * math.pi / sectors, F.hypot(dx, dy)
         cells = {"sector": F.floor(F.atan2(dy, dx) / step), "ring": F.floor(F.log(distance) / step)}
-        summary = _centroids(points.join(guesses, "key").withColumns(cells), "key", *cells)
+        summary = _centroids(beside(guesses, hot=hot).withColumns(cells), "key", *cells)
         proposed = materialize(_solve_groups(summary, x_scale, tolerance * _SOLVER_SHARE).drop("mean_distance"))
         scored = materialize(
-            points.join(broadcast_if_small(proposed), "key")
+            beside(proposed, hot=hot)
             .groupBy(*proposed.columns)
             .agg((F.sum(distance * F.col("weight")) / F.sum("weight")).alias("mean_distance"))
         )
         is_proved = F.col("mean_distance") <= F.col("floor") * (1 + tolerance)
         yield scored.where(is_proved)
-        guesses = broadcast_if_small(scored.where(~is_proved).select("key", "centre_x", "centre_y"))
-        sectors *= 2
+        guesses = scored.where(~is_proved).select("key", "centre_x", "centre_y")
+        if guesses.isEmpty():
+            return
+    raise RuntimeError(f"No median of {guesses.first().key!r} could be proved within {tolerance}.")
 
 
 def _centroids(points: DataFrame, *by: str) -> DataFrame:
-    means = [f"sum({axis} * weight) / sum(weight) AS {axis}" for axis in "xy"]
-    return points.groupBy(*by).agg(*map(F.expr, (*means, "sum(weight) AS weight", "count(*) AS points")))
+    """Weighted means, kept within their points so that a single point is its own exactly."""
+    means = [f"least(greatest(sum({at} * weight) / sum(weight), min({at})), max({at})) AS {at}" for at in "xy"]
+    return points.groupBy(*by).agg(*map(F.expr, (*means, "sum(weight) AS weight")))
 
 
 def _solve_groups(points: DataFrame, x_scale: float, tolerance: float) -> DataFrame:

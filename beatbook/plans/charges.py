@@ -1,14 +1,11 @@
 """How likely a case is to lead to a charge soon after it is reported."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_index
 from beatbook.functions.numbers import clamp
-from beatbook.operators.bounded import small_frame
+from beatbook.operators.bounded import broadcast_if_small
 from beatbook.operators.series import latest_month
 from beatbook.plans.outcomes import cases, with_lag_months
 from beatbook.sources.scratch import materialize
@@ -20,8 +17,9 @@ FEATURES = ("falls_within", "crime_type")
 # Ages in months. The youngest training case was decided before the oldest scored case was reported.
 _MIN_TRAINING_AGE = 12
 _MAX_SCORED_AGE = 8
-# The ridge penalty, in cases. It keeps rare forces and types near the overall rate.
-_PENALTY_CASES = 40
+# Imaginary cases at the overall rate, which keep a rare type or force near it.
+_TYPE_PRIOR_CASES = 10
+_FORCE_PRIOR_CASES = 40
 _DECIMALS = 9
 
 
@@ -35,32 +33,31 @@ def labelled_cases(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def fit_charge_model(training: DataFrame) -> PipelineModel:
-    """A ridge logistic regression of `charged` on force and crime type, which also scores unseen values.
+def with_probability(scored: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the `probability` of a charge: the odds of the crime type, times a factor for the force.
 
-    Cases with equal features are counted together, so only that count reads them all and the
-    iterations run on the few weighted groups.
+    A force's factor compares its charges with those that its mix of types would lead one to expect. Both are
+    tables that are joined back, so there may be any number of types. An unseen value gets the overall rate.
     """
-    groups = training.groupBy(*FEATURES).agg(F.expr("avg(int(charged)) AS label"), F.expr("double(count(*)) AS weight"))
-    # One imaginary charged and one uncharged case keep the fit finite when all real ones agree, or there are none.
-    imaginary = small_frame(training.sparkSession, [("(none)", "(none)", 0.5, 2.0)], groups.schema)
-    groups = materialize(groups.union(imaginary))
-    codes, dummies = ([f"{name}_{form}" for name in FEATURES] for form in ("code", "dummies"))
-    penalty = _PENALTY_CASES / groups.agg(F.sum("weight")).first()[0]
-    stages = [
-        StringIndexer(inputCols=list(FEATURES), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=codes, outputCols=dummies),
-        VectorAssembler(inputCols=dummies, outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(groups)
+    groups = materialize(training.groupBy(*FEATURES).agg(F.expr("count(*) cases"), F.expr("count_if(charged) charges")))
+    (rate,) = groups.selectExpr("(zeroifnull(sum(charges)) + 1) / (zeroifnull(sum(cases)) + 2)").first()
+
+    def odds(charges: Column, prior_cases: int) -> Column:
+        return (charges + prior_cases * rate) / (F.sum("cases") - charges + prior_cases * (1 - rate))
+
+    types = groups.groupBy("crime_type").agg(odds(F.sum("charges"), _TYPE_PRIOR_CASES).alias("odds"))
+    types, type_odds = broadcast_if_small(materialize(types)), F.coalesce("odds", F.lit(rate / (1 - rate)))
+    expected = F.sum(F.col("cases") * type_odds / (1 + type_odds))
+    factor = odds(F.sum("charges"), _FORCE_PRIOR_CASES) / odds(expected, _FORCE_PRIOR_CASES)
+    forces = groups.join(types, "crime_type", "left").groupBy("falls_within").agg(factor.alias("factor"))
+
+    known = scored.join(types, "crime_type", "left").join(broadcast_if_small(forces), "falls_within", "left")
+    chance, margin = 1 - 1 / (1 + type_odds * F.coalesce("factor", F.lit(1.0))), 10**-_DECIMALS
+    return known.select(*scored.columns, clamp(F.round(chance, _DECIMALS), margin, 1 - margin).alias("probability"))
 
 
 def charge_likelihood(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Learn from cases a year old or more, and give those of the last six decided months a `probability`."""
     labelled = materialize(labelled_cases(crimes, outcomes))
-    model = fit_charge_model(labelled.where(f"age >= {_MIN_TRAINING_AGE}"))
-    margin = 10**-_DECIMALS
-    probability = clamp(F.round("prediction", _DECIMALS), margin, 1 - margin).alias("probability")
-    scored = model.transform(labelled.where(f"age <= {_MAX_SCORED_AGE}"))
-    return scored.select("crime_id", *FEATURES, "charged", probability)
+    scored = labelled.where(f"age <= {_MAX_SCORED_AGE}").drop("age")
+    return with_probability(scored, labelled.where(f"age >= {_MIN_TRAINING_AGE}"))

@@ -231,3 +231,11 @@ def test_scored_cases_outcomes_do_not_affect_their_probabilities(spark, sample_d
     of_other_cases = outcomes.join(scored, "crime_id", "left_anti")
     blind = charges.charge_likelihood(crimes.drop("last_outcome_category"), of_other_cases)
     assert_rows(blind.drop("charged"), scored.drop("charged"))
+
+
+def test_the_charge_model_takes_any_number_of_types(spark):
+    columns = "string(id % 3) falls_within", "string(id % 5000) crime_type", "id % 2 = 0 AND id % 3 > 0 AS charged"
+    asked = [("1", "4998"), ("0", "4998"), (None, "unseen"), ("1", "4999")]
+    scored = small_frame(spark, asked, "falls_within string, crime_type string")
+    ranked = charges.with_probability(scored, spark.range(300_000).selectExpr(*columns)).orderBy(F.desc("probability"))
+    assert [row[:2] for row in ranked.collect()] == [asked[at] for at in (0, 2, 3, 1)]
