@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,13 @@ def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) ->
     return found
 
 
+def small_array(values: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> Column:
+    """Like `collect_small` for one column, but as a scalar subquery."""
+    too_many = F.raise_error(f"Expected at most {max_rows:,} {what}.")
+    listed = F.when(F.count("*") > max_rows, too_many).otherwise(F.collect_list(*values.columns))
+    return values.limit(max_rows + 1).agg(listed).scalar()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow tells Spark its size and needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

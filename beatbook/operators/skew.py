@@ -11,8 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Beyond this many, each remaining key holds under a thousandth of the rows, which adaptive execution can split.
-_MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
 _PARTS_PER_TASK = 64
@@ -28,14 +26,14 @@ def total_parts(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The non-null keys that would fill a quarter of a task or more, by a probe. They steer plans, never results."""
+    """The non-null keys that would fill a quarter of a task or more, by a probe. They steer plans, never results.
+
+    All such keys are found. As the parts of all keys add up to `total_parts`, there can be at most 4,096.
+    """
     hits = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    hottest = (
-        hits.withColumn("parts", F.col("count") * total_parts(rows.sparkSession) / hits.agg(F.sum("count")).scalar())
-        .where(f"count >= {_MIN_PROBE_HITS} AND parts >= {_PARTS_PER_TASK} / 4")
-        .orderBy(F.desc("count"))
-    )
-    return {row[key]: math.ceil(row.parts) for row in hottest.take(_MAX_HOT_KEYS)}
+    parts = F.col("count") * total_parts(rows.sparkSession) / hits.agg(F.sum("count")).scalar()
+    hot = hits.withColumn("parts", parts).where(f"count >= {_MIN_PROBE_HITS} AND parts >= {_PARTS_PER_TASK} / 4")
+    return {row[key]: math.ceil(row.parts) for row in hot.collect()}
 
 
 def salted_join(
@@ -65,18 +63,40 @@ def salted_join(
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
 
 
-def salted_pairs(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side. The hot side is spread by its row ID."""
-    hot_left = hot_keys(left, key)
-    hot_right = {value: parts for value, parts in hot_keys(right, key).items() if value not in hot_left}
-    left = _salted(left, key, left_id, spread=hot_left, repeat=hot_right)
-    return left.join(_salted(right, key, right_id, spread=hot_right, repeat=hot_left), [key, "salt"]).drop("salt")
+def salted_pairs(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, also_on: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. Hot sides are spread by their row IDs.
+
+    A hot key's pairs are cut into a grid. A left row goes to the cells of one row, a right one to those of a column.
+    """
+    rows, columns = pair_grid(left, right, key)
+    left = _salted(_salted(left, key, left_id, rows, {}, "grid_row"), key, left_id, {}, columns, "grid_column")
+    right = _salted(_salted(right, key, right_id, {}, rows, "grid_row"), key, right_id, columns, {}, "grid_column")
+    return left.join(right, [key, *also_on, "grid_row", "grid_column"]).drop("grid_row", "grid_column")
+
+
+def pair_grid(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """The rows and columns of each hot key's grid, from one probe of both sides.
 
+    A grid has as many cells as the key has parts on both sides together, and its sides are in the proportion of
+    those. So where both are equally hot, a row has only the square root of that many copies.
+    """
+    sides = [rows.selectExpr(f"struct({key} AS key, {at} AS side) AS sided") for at, rows in enumerate((left, right))]
+    hot, rows, columns = hot_keys(sides[0].union(sides[1]).where("sided.key IS NOT NULL"), "sided"), {}, {}
+    for value, _ in hot:
+        parts = [hot.get((value, side), 1) for side in (0, 1)]
+        scale = min(math.sqrt(sum(parts) / math.prod(parts)), 1)
+        rows[value], columns[value] = (math.ceil(own * scale) for own in parts)
+    return rows, columns
 
-def _salted(rows: DataFrame, key: str, spread_by: str, spread: HotKeys, repeat: HotKeys) -> DataFrame:
-    """Add `salt`: one part for a row whose key is in `spread`, and every part for a key in `repeat`."""
+
+def _salted(
+    rows: DataFrame, key: str, spread_by: str, spread: HotKeys, repeat: HotKeys, name: str = "salt"
+) -> DataFrame:
+    """Add a salt: one part for a row whose key is in `spread`, and every part for a key in `repeat`."""
     salt = F.pmod(F.hash(spread_by), _parts(key, spread))
-    return rows.withColumn("salt", F.explode(F.sequence(salt, salt + (_parts(key, repeat) - 1))) if repeat else salt)
+    return rows.withColumn(name, F.explode(F.sequence(salt, salt + (_parts(key, repeat) - 1))) if repeat else salt)
 
 
 def _parts(key: str, hot: HotKeys) -> Column:

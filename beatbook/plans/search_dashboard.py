@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.operators.bounded import small_array
 from beatbook.operators.series import a_year_before, earliest_month, fill_months, latest_month, year_to_date_card
 
 NOT_RECORDED = "Not recorded"
@@ -15,13 +16,14 @@ def search_outcomes_by_legislation(searches: DataFrame) -> DataFrame:
     """The full matrix of legislation by outcome in long form, with each cell's share of its legislation.
 
     Both are short lists of labels, so each legislation can run through one array of all outcomes.
+    Should the outcomes ever be too many for that, the query fails rather than leave any out.
     """
     cells = _count_searches(searches.fillna(NOT_RECORDED, ["legislation", "outcome"]), "legislation", "outcome")
     per_legislation = cells.groupBy("legislation").agg(
         F.expr("map_from_entries(collect_list(struct(outcome, searches))) AS found"), F.expr("sum(searches) AS total")
     )
     return (
-        per_legislation.withColumn("outcomes", cells.agg(F.collect_set("outcome")).scalar())
+        per_legislation.withColumn("outcomes", small_array(cells.select("outcome").distinct(), "outcomes"))
         .withColumn("outcome", F.explode("outcomes"))
         .withColumn("searches", F.expr("coalesce(found[outcome], 0)"))
         .selectExpr("legislation", "outcome", "searches", "searches / total AS share")

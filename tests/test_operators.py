@@ -9,15 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.operators.bounded import broadcast_if_small, collect_small, small_frame
+from beatbook.operators.bounded import broadcast_if_small, collect_small, small_array, small_frame
 from beatbook.operators.keys import free_keys, with_keys
-from beatbook.operators.kmeans import kmeans
+from beatbook.operators.kmeans import _draw_missing, kmeans
 from beatbook.operators.margins import complete_table
 from beatbook.operators.medians import geometric_medians
 from beatbook.operators.nearest import nearest_site
 from beatbook.operators.ranking import stratified_sample
 from beatbook.operators.regions import connected_regions
-from beatbook.operators.skew import hot_keys, salted_join, salted_pairs
+from beatbook.operators.skew import hot_keys, pair_grid, salted_join, salted_pairs, total_parts
 from beatbook.operators.transitions import state_transitions
 from beatbook.operators.trend import largest_level_shift
 from tests.plain_geometry import flood_regions, least_mean_distance, mean_distance, metres_between
@@ -65,6 +65,15 @@ def test_salted_pairs_with_a_hot_key_on_each_side(spark):
     assert_rows(salted_pairs(left, right, "key", "id", "right_id"), left.join(right, "key"))
 
 
+def test_a_key_that_is_hot_on_both_sides_is_copied_only_a_square_root_of_times(spark):
+    left, right = skewed(spark).selectExpr("*", "id % 5000 AS slot"), skewed(spark).toDF("right_id", "key")
+    right = right.selectExpr("*", "right_id % 5000 AS slot")
+    rows, columns = pair_grid(left, right, "key")
+    assert rows["hot"] * columns["hot"] >= total_parts(spark) / 3
+    assert max(rows["hot"], columns["hot"]) <= total_parts(spark) ** 0.5
+    assert_rows(salted_pairs(left, right, "key", "id", "right_id", ["slot"]), left.join(right, ["key", "slot"]))
+
+
 def test_new_keys_avoid_the_stored_ones_wherever_they_lie(spark):
     def free(*stored):
         return free_keys(small_frame(spark, [(key,) for key in stored], "id long"), "id")
@@ -82,6 +91,8 @@ def test_size_checks(spark):
     assert len(collect_small(spark.range(5), "numbers", max_rows=5)) == 5
     with pytest.raises(ValueError, match="at most 5 numbers"):
         collect_small(spark.range(6), "numbers", max_rows=5)
+    with pytest.raises(Exception, match="at most 5 numbers"):
+        spark.range(1).select(small_array(spark.range(6), "numbers", max_rows=5)).collect()
     large = spark.range(6)
     assert broadcast_if_small(large, max_rows=5) is large
 
@@ -137,8 +148,7 @@ def test_connected_regions(spark, tile_cells, max_links_per_task):
     assert_rows(connected_regions(rows, "crimes", tile_cells, max_links_per_task), expected)
 
 
-@pytest.mark.parametrize("max_points_per_task", [10, 10_000])
-def test_geometric_medians(spark, max_points_per_task):
+def test_geometric_medians(spark):
     draw = np.random.default_rng(5)
     groups = {
         "one point": np.array([[-1.234567, 52.1]] * 3),
@@ -150,7 +160,7 @@ def test_geometric_medians(spark, max_points_per_task):
     }
     rows = [(name, float(x), float(y)) for name, points in groups.items() for x, y in points]
     points = small_frame(spark, rows, "name string, east double, north double")
-    medians = geometric_medians(points, "name", "east", "north", max_points_per_task=max_points_per_task)
+    medians = geometric_medians(points, "name", "east", "north")
     found = {row.pop("name"): row for row in dicts(medians)}
     assert found["one point"] == {"row_count": 3, "east": -1.234567, "north": 52.1, "mean_distance": 0.0}
     for name, own in groups.items():
@@ -160,17 +170,38 @@ def test_geometric_medians(spark, max_points_per_task):
         assert distance <= 1.0005 * least_mean_distance(own)
 
 
-def test_kmeans_settles_on_all_rows_when_its_seed_rows_are_few(spark):
-    points = np.random.default_rng(6).uniform(size=(1500, 2))
-    result = dicts(kmeans(small_frame(spark, points.tolist(), "a double, b double"), ["a", "b"], 4, seed_rows=12))
+def test_a_median_of_very_many_points_is_proved_or_refused(spark):
+    spiral = spark.range(30_001).selectExpr("explode(array(1, -1)) AS side", "sqrt(id) AS radius", "id AS angle")
+    points = spiral.selectExpr("'all' AS name", "7 + side * radius * cos(angle) x", "side * radius * sin(angle) y")
+    (median,) = dicts(geometric_medians(points, "name", "x", "y"))
+    assert median["row_count"] == 60_002
+    assert median["mean_distance"] == pytest.approx(np.sqrt(np.arange(30_001)).mean(), rel=5e-4)
+    with pytest.raises(RuntimeError, match="No median of 'all'"):
+        geometric_medians(points.where("abs(x) + abs(y) < 60"), "name", "x", "y", tolerance=1e-15)
+
+
+@pytest.mark.parametrize("shape", ["blobs", "uniform"])
+def test_kmeans_settles_on_many_rows_however_they_are_partitioned(spark, shape):
+    draw = np.random.default_rng(6)
+    points = draw.uniform(size=(6000, 2))
+    if shape == "blobs":
+        points = points / 4 + draw.uniform(0, 3, (5, 2))[draw.choice(5, 6000, p=[0.9, 0.05, 0.03, 0.019, 0.001])]
+    rows = small_frame(spark, points.tolist(), "a double, b double")
+    result = dicts(kmeans(rows.coalesce(1), ["a", "b"], 5))
+    assert sorted(map(str, result)) == sorted(map(str, dicts(kmeans(rows.repartition(3), ["a", "b"], 5))))
+
     points, clusters = np.array([(row["a"], row["b"]) for row in result]), np.array([row["cluster"] for row in result])
-    distances = np.linalg.norm(points[:, None] - [points[clusters == at].mean(axis=0) for at in range(4)], axis=2)
-    assert np.allclose(distances[np.arange(1500), clusters], [row["distance"] for row in result])
+    distances = np.linalg.norm(points[:, None] - [points[clusters == at].mean(axis=0) for at in range(5)], axis=2)
+    assert np.allclose(distances[np.arange(6000), clusters], [row["distance"] for row in result])
     assert np.mean(distances.argmin(axis=1) != clusters) <= 0.01
+    assert sum(row["distance"] ** 2 for row in result) <= 0.5 * np.square(points - points.mean(axis=0)).sum()
 
 
 def test_kmeans_refills_clusters_that_run_empty(spark, monkeypatch):
-    monkeypatch.setattr("beatbook.operators.kmeans._starting_centres", lambda *_: np.array([[5.0], [90.0], [99.0]]))
+    def start_badly(rows, features, centres, seed):
+        return _draw_missing(rows, features, centres, seed) if seed else np.array([[[5.0], [90.0], [99.0]]] * 8)
+
+    monkeypatch.setattr("beatbook.operators.kmeans._draw_missing", start_badly)
     result = kmeans(small_frame(spark, [(at + step,) for at in (0, 5, 11) for step in (0, 1)], "a double"), ["a"], 3)
     assert_rows(result.groupBy("cluster", "distance").count(), [(cluster, 0.5, 2) for cluster in range(3)])
 
