@@ -3,26 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.warehouse import Warehouse
+from beatbook.operators.bounded import broadcast_if_small, collect_small
+from beatbook.sources.scratch import stored_for_now
+from beatbook.sources.warehouse import Draft, Warehouse
 
 CASE_STATUS = "case_status"
 
+_COLUMNS = ("crime_id", "outcome_id", "month", "falls_within", "outcome_type", "first_month")
+_UPDATE = "struct(month, outcome_id, falls_within, outcome_type)"
+
 
 def merge_latest_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
     """Upsert a batch of the outcome fact into `case_status`, which is created on first use, and return the table.
 
     A stored row is merged like one more update, by taking a maximum and a minimum. So batches may
     come in any order, or twice, and an old update that arrives late never replaces a newer one.
+    Only the batch's crimes are merged, and only the folders (by `first_month`) with a changed row are rewritten.
     """
-    candidates = outcomes.where("crime_id IS NOT NULL").selectExpr(
-        "crime_id", "id AS outcome_id", "month", "falls_within", "outcome_type", "month AS first_month"
-    )
-    if CASE_STATUS in warehouse.tables:
-        candidates = candidates.union(warehouse.read(CASE_STATUS))
-    merged = candidates.groupBy("crime_id").agg(
-        F.expr("max(struct(month, outcome_id, falls_within, outcome_type)) AS latest"),
-        F.expr("min(first_month) AS first_month"),
-    )
-    statuses = merged.selectExpr("crime_id", "latest.*", "first_month").selectExpr(*candidates.columns)
-    warehouse.publish([warehouse.write(CASE_STATUS, statuses)])
+    updates = outcomes.where("crime_id IS NOT NULL").withColumnRenamed("id", "outcome_id")
+    batch = updates.groupBy("crime_id").agg(F.expr(f"max({_UPDATE}) AS latest"), F.expr("min(month) AS first_month"))
+    if CASE_STATUS not in warehouse.tables:
+        warehouse.publish([_write(warehouse, _as_rows(batch))])
+        return warehouse.read(CASE_STATUS)
+
+    with (
+        stored_for_now(batch, warehouse.spark) as reduced,
+        stored_for_now(_changes(reduced, warehouse.read(CASE_STATUS)), warehouse.spark) as changed,
+    ):
+        touched = changed.selectExpr("explode(array(first_month, old_first_month))").dropna().distinct()
+        if months := [month for (month,) in collect_small(touched, "months")]:
+            ids = broadcast_if_small(changed.select("crime_id"))
+            others = warehouse.read(CASE_STATUS, months).join(ids, "crime_id", "left_anti")
+            warehouse.publish([_write(warehouse, others.union(_as_rows(changed))).replacing(months)])
     return warehouse.read(CASE_STATUS)
+
+
+def _changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The merged status of each crime that the batch changes, with the `old_first_month` under which it was stored."""
+    known = stored.join(broadcast_if_small(batch.select("crime_id")), "crime_id", "left_semi")
+    known = known.selectExpr("crime_id", f"{_UPDATE} AS old", "first_month AS old_first_month")
+    merged = {"latest": F.greatest("latest", "old"), "first_month": F.least("first_month", "old_first_month")}
+    compared = batch.join(known, "crime_id", "left").withColumns(merged)
+    return compared.where("NOT (latest <=> old AND first_month <=> old_first_month)").drop("old")
+
+
+def _as_rows(statuses: DataFrame) -> DataFrame:
+    return statuses.select("crime_id", "latest.*", "first_month").select(*_COLUMNS)
+
+
+def _write(warehouse: Warehouse, rows: DataFrame) -> Draft:
+    return warehouse.write(CASE_STATUS, rows.hint("rebalance", "first_month"), by_month="first_month")

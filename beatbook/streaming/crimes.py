@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.functions.dates import month_index
 from beatbook.jobs.parallel import run_together
+from beatbook.operators.bounded import broadcast_if_small
 from beatbook.operators.skew import salted_pairs
 from beatbook.plans.facts import fct_crimes, fct_outcomes
 from beatbook.plans.marts import crimes_by_lsoa_latlong_month
+from beatbook.sources.scratch import stored_for_now
 from beatbook.sources.warehouse import Draft, Warehouse
 from beatbook.streaming.sinks import (
     UNTIL_CAUGHT_UP,
@@ -63,17 +65,22 @@ def follow_crime_outcome_matches(
     """Append to `crime_outcome_matches` each crime row with each update of its ID from 0 to 12 months later.
 
     A pair is written by the batch that brings the later of its two rows, and so exactly once.
+    The earlier rows of nearby months are read once per batch, and only those with one of its IDs are joined.
     """
 
-    def draft_batch(new: DataFrame) -> list[Draft]:
-        if _MATCH_MEMORY in warehouse.tables:
-            old = warehouse.read(_MATCH_MEMORY, months_near(new, MAX_LAG_MONTHS))
-            pairs = _match(new, old.union(new)).union(_match(old, new))
-        else:
-            pairs = _match(new, new)
-        remember = partial(warehouse.write, _MATCH_MEMORY, new.hint("rebalance", "month"), by_month="month")
-        drafts = run_together(warehouse.spark, [remember, partial(warehouse.write, OUTCOME_MATCHES, pairs)])
-        return [draft.appending() for draft in drafts]
+    def draft_pairs(new: DataFrame) -> Draft:
+        rows = new.withColumn("is_new", F.lit(True))
+        if _MATCH_MEMORY not in warehouse.tables:
+            return warehouse.write(OUTCOME_MATCHES, _new_pairs(rows, has_old=False))
+        old = warehouse.read(_MATCH_MEMORY, months_near(new, MAX_LAG_MONTHS))
+        concerned = old.join(broadcast_if_small(new.select("crime_id").distinct()), "crime_id", "left_semi")
+        with stored_for_now(concerned.withColumn("is_new", F.lit(False)), warehouse.spark) as known:
+            return warehouse.write(OUTCOME_MATCHES, _new_pairs(rows.unionByName(known), has_old=True))
+
+    def draft_batch(batch: DataFrame) -> list[Draft]:
+        with stored_for_now(batch, warehouse.spark) as new:
+            remember = partial(warehouse.write, _MATCH_MEMORY, new.hint("rebalance", "month"), by_month="month")
+            return [draft.appending() for draft in run_together(warehouse.spark, [remember, partial(draft_pairs, new)])]
 
     crimes = fct_crimes(raw_crimes).selectExpr("true AS is_crime", "id", "crime_id", "crime_type AS kind", "month")
     outcomes = fct_outcomes(raw_outcomes).selectExpr("false", "id", "crime_id", "outcome_type", "month")
@@ -81,15 +88,19 @@ def follow_crime_outcome_matches(
     return publish_batches(both, warehouse, OUTCOME_MATCHES, draft_batch, trigger=trigger)
 
 
-def _match(with_crimes: DataFrame, with_outcomes: DataFrame) -> DataFrame:
-    crimes = with_crimes.where("is_crime").selectExpr(
-        "crime_id", "id AS crime_row_id", "kind AS crime_type", "month AS reported"
+def _new_pairs(rows: DataFrame, has_old: bool) -> DataFrame:
+    """The pairs with a new row. Two old rows, or rows more than a calendar year apart, do not even share a join key."""
+    crimes = rows.where("is_crime").selectExpr(
+        "crime_id", "id AS crime_row_id", "kind AS crime_type", "month AS reported", "year(month) AS year", "is_new"
     )
-    outcomes = with_outcomes.where("NOT is_crime").selectExpr(
-        "crime_id", "id AS outcome_row_id", "kind AS outcome_type", "month AS updated"
+    outcomes = rows.where("NOT is_crime").selectExpr(
+        "crime_id", "id AS outcome_row_id", "kind AS outcome_type", "month AS updated", "is_new"
     )
+    outcomes = outcomes.withColumn("year", F.expr("explode(array(year(updated) - 1, year(updated)))"))
+    if has_old:
+        outcomes = outcomes.withColumn("is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
     return (
-        salted_pairs(crimes, outcomes, "crime_id", "crime_row_id", "outcome_row_id")
+        salted_pairs(crimes, outcomes, "crime_id", "crime_row_id", "outcome_row_id", also_on=["year", "is_new"])
         .withColumn("lag_months", month_index("updated") - month_index("reported"))
         .where(F.col("lag_months").between(0, MAX_LAG_MONTHS))
         .selectExpr("crime_row_id", "outcome_row_id", "crime_id", "crime_type", "outcome_type", "lag_months")
