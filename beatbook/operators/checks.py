@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,33 +31,36 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataF
 
 @dataclass(frozen=True)
 class Check:
-    """A named rule about a table, and the function that lists what breaks it."""
+    """A named rule about a table. Its violations are counted by an SQL `tally` over the rows, or else are `repeats`."""
 
     name: str
     column: str
-    violations: Callable[[DataFrame], DataFrame]
+    tally: str = "0L"
+    repeats: Callable[[DataFrame], DataFrame] | None = None
 
 
 def unique(column: str) -> Check:
-    return Check("unique", column, lambda rows: repeated_values(rows, column))
+    return Check("unique", column, repeats=lambda rows: repeated_values(rows, column))
 
 
 def unique_combination(*columns: str) -> Check:
-    return Check("unique_combination", "grain", lambda rows: repeated_keys(rows, columns))
+    return Check("unique_combination", "grain", repeats=lambda rows: repeated_keys(rows, columns))
 
 
 def not_null(column: str) -> Check:
-    return Check("not_null", column, lambda rows: null_values(rows, [column]))
+    return Check("not_null", column, f"count_if({column} IS NULL)")
 
 
 def accepted_values(column: str, accepted: Sequence) -> Check:
-    return Check("accepted_values", column, lambda rows: unaccepted_values(rows, column, accepted))
+    is_foreign = f"{column} NOT IN ({', '.join(map(repr, accepted))})"
+    return Check("accepted_values", column, f"count(DISTINCT if({is_foreign}, {column}, NULL))")
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
-    """The number of violations of each check, in order, from a single query."""
+    """The number of violations of each check, in order. One query takes one pass for all tallies, and one per key."""
     if not checks:
         return []
-    found = [check.violations(rows).selectExpr(f"{index} AS check") for index, check in enumerate(checks)]
-    counts = [f"count_if(check = {index})" for index in range(len(checks))]
-    return list(reduce(DataFrame.union, found).selectExpr(*counts).first())
+    counts = [
+        check.repeats(rows).agg(F.count("*")).scalar() if check.repeats else F.expr(check.tally) for check in checks
+    ]
+    return list(rows.agg(F.count("*"), *counts).first()[1:])
