@@ -1,5 +1,6 @@
 """Publishing the data of the neighbourhood change report."""
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -8,21 +9,51 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import long_date
 from beatbook.jobs.parallel import run_together
-from beatbook.plans.report import MIN_BASELINE, change_map_points, headlines, map_data
+from beatbook.plans.report import MIN_BASELINE, change_map_points, exclusions, headlines, map_data, survey_crimes
 from beatbook.sources.warehouse import Warehouse
 
 REPORT_MAP = "report_map"
 REPORT_HEADLINES = "report_headlines"
+REPORT_EXCLUSIONS = "report_exclusions"
 
 
 def publish_change_report(
-    warehouse: Warehouse, year_to_date: DataFrame, min_baseline: int = MIN_BASELINE, today: date | None = None
+    warehouse: Warehouse,
+    year_to_date: DataFrame,
+    crimes: DataFrame,
+    min_baseline: int = MIN_BASELINE,
+    today: date | None = None,
 ) -> bool:
-    """Publish the map markers and the headlines together. If no area qualifies, write nothing and return False."""
+    """Publish the report on the year-to-date mart and the crime fact that it was built from, if any area qualifies."""
+    latest, outside = survey_crimes(crimes)
+    tables = report_tables(year_to_date, crimes.where(latest.since()), outside, min_baseline, today)
+    return publish_report_tables(warehouse, tables)
+
+
+def report_tables(
+    year_to_date: DataFrame,
+    this_year: DataFrame,
+    outside: Sequence[str],
+    min_baseline: int = MIN_BASELINE,
+    today: date | None = None,
+) -> dict[str, DataFrame]:
+    """The map's markers, what the map leaves out, and the headlines, which name the forces `outside` its geography."""
     mapped = map_data(year_to_date, min_baseline)
-    if mapped.isEmpty():
+    notes = {
+        "min_baseline": F.lit(min_baseline),
+        "excluded_forces": F.lit(list(outside)).cast("array<string>"),
+        "generated_on": long_date(F.lit(today or datetime.now(UTC).date())),
+    }
+    return {
+        REPORT_MAP: change_map_points(mapped),
+        REPORT_HEADLINES: headlines(mapped).withColumns(notes),
+        REPORT_EXCLUSIONS: exclusions(this_year, year_to_date, outside, min_baseline),
+    }
+
+
+def publish_report_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> bool:
+    """Publish the `report_tables` together. If no area qualifies, write nothing and return False."""
+    if tables[REPORT_MAP].isEmpty():
         return False
-    notes = {"min_baseline": F.lit(min_baseline), "generated_on": long_date(F.lit(today or datetime.now(UTC).date()))}
-    tables = (REPORT_MAP, change_map_points(mapped)), (REPORT_HEADLINES, headlines(mapped).withColumns(notes))
-    warehouse.publish(run_together(warehouse.spark, (partial(warehouse.write, *table) for table in tables)))
+    warehouse.publish(run_together(warehouse.spark, (partial(warehouse.write, *table) for table in tables.items())))
     return True

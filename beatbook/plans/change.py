@@ -43,7 +43,7 @@ def area_change_by_type(counts: DataFrame) -> DataFrame:
     """Each area's year-to-date change, with the crime type that rose most and the one that fell most.
 
     The months compared are those of the year-to-date mart, so this explains the change map. Ties go by
-    name, and a type is null if none rose, or none fell.
+    name, and a type is null if none rose, or none fell. Where the mart has no baseline, all figures are null.
     """
     has_rows_this_year = F.bool_or("is_current").over(Window.partitionBy("lsoa_code", F.month("month")))
     type_changes = (
@@ -53,14 +53,15 @@ def area_change_by_type(counts: DataFrame) -> DataFrame:
         .withColumn("is_compared", has_rows_this_year)
         .where("is_compared")
         .groupBy("lsoa_code", "crime_type")
-        .agg(F.expr("sum(if(is_current, crimes, -crimes)) AS change"))
+        .agg(F.expr("sum(if(is_current, crimes, -crimes)) AS change"), F.expr("bool_or(NOT is_current) AS had_rows"))
+        .withColumn("change", F.expr("if(bool_or(had_rows) OVER (PARTITION BY lsoa_code), change, NULL)"))
     )
     return type_changes.groupBy("lsoa_code").agg(
         F.expr("sum(change) AS crime_change"),
         F.expr("min_by(crime_type, struct(-change, crime_type)) FILTER (WHERE change > 0) AS rising_type"),
-        F.expr("greatest(max(change), 0) AS rise"),
+        F.expr("max(if(change < 0, 0, change)) AS rise"),
         F.expr("min_by(crime_type, struct(change, crime_type)) FILTER (WHERE change < 0) AS falling_type"),
-        F.expr("greatest(-min(change), 0) AS fall"),
+        F.expr("max(if(change > 0, 0, -change)) AS fall"),
     )
 
 
@@ -70,17 +71,17 @@ def area_change_signals(year_to_date: DataFrame, z_limit: float = 3.0) -> DataFr
     If an area followed the nation, each of its crimes of both periods would fall in this year with the
     national probability. `expected_crimes` is what that gives, and `z_score` the binomial standard errors
     by which the area misses it. `signal` is `above` or `below` from `z_limit` on, else `in line`.
-    Unlike a minimum baseline, this hides no small area whose change is beyond doubt.
+    Unlike a minimum baseline, this hides no area: one without rows to compare with has `no baseline` and no score.
     """
     areas = year_to_date.selectExpr("lsoa_code", "cy_crimes", "ly_crimes", "cy_crimes + ly_crimes AS both_periods")
-    areas = areas.where("both_periods > 0")
+    chance = areas.where("both_periods > 0").agg(F.sum("cy_crimes") / F.sum("both_periods"))
     z_score = F.col("z_score")
     return (
-        areas.withColumn("chance", areas.agg(F.sum("cy_crimes") / F.sum("both_periods")).scalar())
+        areas.withColumn("chance", chance.scalar())
         .withColumn("expected_crimes", F.expr("both_periods * chance"))
         .withColumn("z_score", F.expr("try_divide(cy_crimes - expected_crimes, sqrt(expected_crimes * (1 - chance)))"))
         .withColumn("signal", F.when(z_score >= z_limit, "above").when(z_score <= -z_limit, "below"))
-        .fillna("in line", ["signal"])
+        .withColumn("signal", F.expr("coalesce(signal, if(ly_crimes IS NULL, 'no baseline', 'in line'))"))
         .drop("both_periods", "chance")
     )
 

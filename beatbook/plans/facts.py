@@ -31,6 +31,11 @@ SEARCH_FACT_COLUMNS = (
 SEARCH_PARSERS = {"date": parse_instant, **dict.fromkeys(SEARCH_FLAGS, parse_flag)}
 
 
+def from_year(raw: DataFrame, year: int) -> DataFrame:
+    """The raw rows from January of a year on. Parquet can skip by the month's text, but not by the typed month."""
+    return raw.where(F.col("month") >= f"{year:04d}-01")
+
+
 def stg_crimes(raw_crimes: DataFrame) -> DataFrame:
     """Crimes with a typed month, without the load's bookkeeping."""
     return _with_typed_month(raw_crimes).drop("ingested_at", "source_month")

@@ -5,12 +5,17 @@ mostly published without one, so its groups exist with a count of 0. Ratios and
 decimals with four places.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import period_label
 from beatbook.functions.numbers import relative_change, rounded_mean, share_or_zero
-from beatbook.operators.series import a_year_before, latest_month
+from beatbook.operators.bounded import collect_small
+from beatbook.operators.series import a_year_before
 from beatbook.schemas import COORDINATES
 
 CATEGORY_GRAIN = ("month", "lsoa_code", "lsoa_name", "falls_within", "crime_type")
@@ -71,18 +76,50 @@ def crimes_by_lsoa_latlong_month(crimes: DataFrame) -> DataFrame:
     return grouped.select("crimes", "lsoa_code", "month", *COORDINATES)
 
 
-def latest_year_rows(area_months: DataFrame, years: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class LatestYear:
+    """The latest calendar `year` of some rows, and its `months` that have a row with an area.
+
+    It is found once, ahead of the plans that need it, because only a constant bound on the month reaches a scan.
+    """
+
+    year: int
+    months: tuple[date, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "LatestYear":
+        """Rows without an area also decide the year."""
+        return cls.among(collect_small(rows.groupBy("month").agg(F.count("lsoa_code") > 0), "months"))
+
+    @classmethod
+    def among(cls, months: Iterable[tuple[date | None, bool]]) -> "LatestYear":
+        """From months, each with whether it has a row with an area. If there are none, any year will do."""
+        dated = sorted({(month, has_area) for month, has_area in months if month})
+        year = dated[-1][0].year if dated else date.max.year
+        return cls(year, tuple(month for month, has_area in dated if has_area and month.year == year))
+
+    def since(self, years: int = 1) -> Column:
+        """Whether a row is in the latest so many years."""
+        return F.expr(f"month >= make_date({self.year - years + 1}, 1, 1)")
+
+    def label(self) -> Column:
+        """The months compared, as `comparison_period` names them."""
+        first, last = (F.lit(pick(self.months, default=None)).cast("date") for pick in (min, max))
+        return period_label(first, last)
+
+
+def latest_year_rows(area_months: DataFrame, latest: LatestYear | None = None, years: int = 1) -> DataFrame:
     """The rows with an area in the latest calendar `years`. Rows without an area also decide which these are."""
-    age = F.year(latest_month(area_months)) - F.year("month")
-    return area_months.where(F.isnotnull("lsoa_code") & (age < years))
+    return area_months.where(F.isnotnull("lsoa_code") & (latest or LatestYear.of(area_months)).since(years))
 
 
-def monthly_vs_prior_year(area_months: DataFrame) -> DataFrame:
+def monthly_vs_prior_year(area_months: DataFrame, latest: LatestYear | None = None) -> DataFrame:
     """Each area's months of the latest year beside the same month a year earlier, null if it had no rows then."""
+    latest = latest or LatestYear.of(area_months)
     compared = (
-        latest_year_rows(area_months, years=2)
+        latest_year_rows(area_months, latest, years=2)
         .withColumn("ly_crimes", a_year_before("crimes", ["lsoa_code"]))
-        .where(F.year("month") == F.year(latest_month(area_months)))
+        .where(latest.since())
         .withColumnRenamed("crimes", "cy_crimes")
     )
     return compared.select("lsoa_code", "month", *change_columns(), *COORDINATES)
@@ -94,7 +131,7 @@ def comparison_period(monthly: DataFrame) -> DataFrame:
     return monthly.selectExpr("min(month) AS first_month", "max(month) AS last_month").select(label).dropna()
 
 
-def ytd_vs_prior_year(monthly: DataFrame) -> DataFrame:
+def ytd_vs_prior_year(monthly: DataFrame, latest: LatestYear | None = None) -> DataFrame:
     """How recorded crime has changed in each area this year, from `monthly_vs_prior_year`.
 
     The baseline covers only the months in which the area has rows this year, which leans the change
@@ -103,7 +140,7 @@ def ytd_vs_prior_year(monthly: DataFrame) -> DataFrame:
     """
     sums = F.expr("sum(cy_crimes) AS cy_crimes"), F.expr("sum(ly_crimes) AS ly_crimes")
     totals = monthly.groupBy("lsoa_code").agg(*sums, *_mean_position())
-    period = comparison_period(monthly).scalar().alias("comparison_period")
+    period = (latest.label() if latest else comparison_period(monthly).scalar()).alias("comparison_period")
     return totals.select("lsoa_code", *change_columns(), *COORDINATES, period)
 
 

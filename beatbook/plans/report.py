@@ -1,10 +1,14 @@
 """The data of the neighbourhood change report, from the year-to-date mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from beatbook.functions.numbers import clamp, percent_label, thousands_label
+from beatbook.operators.bounded import collect_small
+from beatbook.plans.marts import LatestYear
 
 MIN_BASELINE = 20
 HEADLINES = ("mapped", "improved", "worsened")
@@ -40,3 +44,36 @@ def report_stats(mapped: DataFrame) -> DataFrame:
 def headlines(mapped: DataFrame) -> DataFrame:
     """`report_stats` with each figure also written out for display."""
     return report_stats(mapped).withColumns({f"{name}_text": thousands_label(name) for name in HEADLINES})
+
+
+def survey_crimes(crimes: DataFrame) -> tuple[LatestYear, list[str]]:
+    """The latest year, and the forces that have no area on any row of any year, from one pass over the crime fact."""
+    coded = crimes.groupBy("falls_within", "month").agg(F.expr("count(lsoa_code) > 0 AS has_area"))
+    found = collect_small(coded, "months of forces")
+    outside = {row.falls_within for row in found} - {row.falls_within for row in found if row.has_area}
+    return LatestYear.among((row.month, row.has_area) for row in found), sorted(outside - {None})
+
+
+def exclusions(
+    this_year: DataFrame, year_to_date: DataFrame, outside: Sequence[str], min_baseline: int = MIN_BASELINE
+) -> DataFrame:
+    """Account for every crime row of this year, per force and `reason` for which the map shows or omits it.
+
+    The first that applies counts: `no_geography` for the forces `outside`, `missing_code` for a row without an
+    area, `low_baseline` for an area below the minimum, and else `mapped`. `share` is of the force's crimes.
+    """
+    counts = F.expr("count(crime_id) AS crimes"), F.expr("count_if(crime_id IS NULL) AS rows_without_id")
+    reason = (
+        F.when(F.col("falls_within").isin(list(outside)), "no_geography")
+        .when(F.isnull("lsoa_code"), "missing_code")
+        .when(F.col("ly_crimes") >= min_baseline, "mapped")
+        .otherwise("low_baseline")
+    )
+    return (
+        this_year.groupBy("falls_within", "lsoa_code")
+        .agg(*counts)
+        .join(year_to_date.select("lsoa_code", "ly_crimes"), "lsoa_code", "left")
+        .groupBy("falls_within", reason.alias("reason"))
+        .agg(*map(F.expr, ("sum(crimes) crimes", "sum(rows_without_id) rows_without_id", "count(lsoa_code) areas")))
+        .withColumn("share", F.expr("try_divide(crimes, sum(crimes) OVER (PARTITION BY falls_within))"))
+    )

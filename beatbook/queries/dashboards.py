@@ -36,7 +36,7 @@ def searches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches this year against the same months last year, in total and per legislation."""
-    return with_floats(search_dashboard.search_ytd_card(inputs.searches(spark, data_dir)))
+    return with_floats(search_dashboard.search_ytd_card(inputs.recent_searches(spark, data_dir)))
 
 
 def cumulative_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def search_rates_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_ytd_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes this year against the same months last year, nationally and per force."""
-    return with_floats(crime_dashboard.crime_ytd_card(_force_months(spark, data_dir)))
+    return with_floats(crime_dashboard.crime_ytd_card(inputs.recent_counts(spark, data_dir, "falls_within", "month")))
 
 
 def crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def lsoa_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ytd_full_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's year-to-date change over whole periods, with the baseline that the standard mart omits."""
-    return with_floats(areas.ytd_full_baseline(inputs.crimes(spark, data_dir)))
+    return with_floats(areas.ytd_full_baseline(inputs.recent_crimes(spark, data_dir)[0]))
 
 
 def rolling_annual_crimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.jobs.load import open_warehouse
 from beatbook.plans import facts
-from beatbook.plans.marts import count_crimes
+from beatbook.plans.marts import LatestYear, count_crimes
 from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES, SEARCHES
 from beatbook.sources.scratch import new_folder
 from beatbook.sources.tables import read_table, read_tables
@@ -17,6 +17,20 @@ def crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fct_crimes(read_table(spark, data_dir, CRIMES.table))
 
 
+def recent_crimes(spark: SparkSession, data_dir: str, years: int = 2) -> tuple[DataFrame, LatestYear]:
+    """The crimes of the latest calendar `years`, from a scan that passes over the older ones, and that year."""
+    raw = read_table(spark, data_dir, CRIMES.table)
+    latest = LatestYear.of(facts.fct_crimes(raw))
+    return facts.fct_crimes(facts.from_year(raw, latest.year - years + 1)), latest
+
+
+def recent_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches of the latest two calendar years, likewise."""
+    raw = read_table(spark, data_dir, SEARCHES.table)
+    (year,) = raw.selectExpr("zeroifnull(max(int(left(month, 4))))").first()
+    return facts.fct_stop_and_search(facts.from_year(raw, year - 1))
+
+
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fct_outcomes(read_table(spark, data_dir, OUTCOMES.table))
 
@@ -35,6 +49,11 @@ def crime_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     return count_crimes(crimes(spark, data_dir), *by)
 
 
+def recent_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """`crime_counts` of the two years that a year-to-date comparison needs."""
+    return count_crimes(recent_crimes(spark, data_dir)[0], *by)
+
+
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "release_files")
 

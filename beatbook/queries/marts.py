@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.jobs import build
-from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
+from beatbook.jobs.report import REPORT_EXCLUSIONS, REPORT_HEADLINES, publish_report_tables, report_tables
 from beatbook.plans import change, facts, marts, report
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
@@ -78,32 +78,33 @@ def force_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crimes_by_lsoa_latlong_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes and a mean map point per area and month."""
-    return report.with_floats(_area_months(spark, data_dir))
+    return report.with_floats(marts.crimes_by_lsoa_latlong_month(inputs.crimes(spark, data_dir)))
 
 
 def latest_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area-month counts of the latest calendar year, without the rows that have no area."""
-    return report.with_floats(marts.latest_year_rows(_area_months(spark, data_dir)))
+    crimes, latest = inputs.recent_crimes(spark, data_dir, years=1)
+    return report.with_floats(marts.latest_year_rows(marts.crimes_by_lsoa_latlong_month(crimes), latest))
 
 
 def monthly_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's months of the latest year against the same months a year earlier."""
-    return report.with_floats(_monthly_change(spark, data_dir))
+    return report.with_floats(_monthly_change(*inputs.recent_crimes(spark, data_dir)))
 
 
 def comparison_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of the months that the year-to-date comparison covers."""
-    return marts.comparison_period(_monthly_change(spark, data_dir))
+    return marts.comparison_period(_monthly_change(*inputs.recent_crimes(spark, data_dir)))
 
 
 def ytd_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recorded crime has changed in each neighbourhood this year, against the same months last year."""
-    return report.with_floats(_year_to_date(spark, data_dir))
+    return report.with_floats(_year_to_date(*inputs.recent_crimes(spark, data_dir)))
 
 
 def map_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-to-date change of the areas with a baseline of 20 crimes or more."""
-    return report.map_data(_year_to_date(spark, data_dir))
+    return report.map_data(_year_to_date(*inputs.recent_crimes(spark, data_dir)))
 
 
 def change_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,31 +119,33 @@ def report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change report's map and headline tables, and return the headlines; no row if no area qualifies."""
-    warehouse, year_to_date = inputs.new_warehouse(spark), materialize(_year_to_date(spark, data_dir))
-    if not publish_change_report(warehouse, year_to_date):
-        return report.headlines(report.map_data(year_to_date))
-    return warehouse.read(REPORT_HEADLINES).drop("min_baseline", "generated_on")
+    return _report_table(spark, data_dir, REPORT_HEADLINES).drop("min_baseline", "excluded_forces", "generated_on")
+
+
+def change_report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the change report, and return how many of each force's crimes its map shows or omits, and why."""
+    return _report_table(spark, data_dir, REPORT_EXCLUSIONS)
 
 
 def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-to-date change per force and nationally, without the months that a force sent in only one year."""
-    counts = inputs.crime_counts(spark, data_dir, "falls_within", "month")
+    counts = inputs.recent_counts(spark, data_dir, "falls_within", "month")
     return report.with_floats(change.like_for_like_change(counts))
 
 
 def area_change_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's year-to-date change, with the crime types that rose and fell most there."""
-    return change.area_change_by_type(inputs.crime_counts(spark, data_dir, "lsoa_code", "month", "crime_type"))
+    return change.area_change_by_type(inputs.recent_counts(spark, data_dir, "lsoa_code", "month", "crime_type"))
 
 
 def area_change_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area's year-to-date change departs from the nation's by more than chance."""
-    return change.area_change_signals(_year_to_date(spark, data_dir))
+    return change.area_change_signals(_year_to_date(*inputs.recent_crimes(spark, data_dir)))
 
 
 def baseline_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the change map would show, and how noisy it would be, at each of several minimum baselines."""
-    return change.baseline_sensitivity(_year_to_date(spark, data_dir))
+    return change.baseline_sensitivity(_year_to_date(*inputs.recent_crimes(spark, data_dir)))
 
 
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +160,18 @@ def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(totals, build.ALL_TABLES))
 
 
-def _area_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.crimes_by_lsoa_latlong_month(inputs.crimes(spark, data_dir))
+def _monthly_change(crimes: DataFrame, latest: marts.LatestYear) -> DataFrame:
+    return marts.monthly_vs_prior_year(marts.crimes_by_lsoa_latlong_month(crimes), latest)
 
 
-def _monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.monthly_vs_prior_year(_area_months(spark, data_dir))
+def _year_to_date(crimes: DataFrame, latest: marts.LatestYear) -> DataFrame:
+    return marts.ytd_vs_prior_year(_monthly_change(crimes, latest), latest)
 
 
-def _year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.ytd_vs_prior_year(_monthly_change(spark, data_dir))
+def _report_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Publish the change report and read one of its tables back, or compute that if there is no report."""
+    warehouse, raw = inputs.new_warehouse(spark), read_table(spark, data_dir, CRIMES.table)
+    latest, outside = report.survey_crimes(facts.fct_crimes(raw))
+    this_year, two_years = (facts.fct_crimes(facts.from_year(raw, latest.year - back)) for back in (0, 1))
+    tables = report_tables(materialize(_year_to_date(two_years, latest)), this_year, outside)
+    return warehouse.read(table) if publish_report_tables(warehouse, tables) else tables[table]

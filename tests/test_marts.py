@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from beatbook.jobs import build
-from beatbook.jobs.report import REPORT_HEADLINES, REPORT_MAP, publish_change_report
+from beatbook.jobs.dashboards import publish_dashboards
+from beatbook.jobs.report import REPORT_EXCLUSIONS, REPORT_HEADLINES, REPORT_MAP, publish_change_report
 from beatbook.operators.bounded import small_frame
 from beatbook.operators.checks import count_failures
 from beatbook.plans import areas, change, coverage, crime_dashboard, facts, marts, report, search_dashboard
-from tests.support import assert_rows, dicts, table_of
+from beatbook.queries.definitions import sql_definition
+from beatbook.sources.tables import read_raw_tables
+from tests.support import assert_rows, assert_same_table, dicts, run_sql, table_of
 
 PERIOD = "2026-01 - 2026-03 vs 2025-01 - 2025-03"
 JANUARY = date(2026, 1, 1)
@@ -89,8 +92,8 @@ def test_months_that_a_force_sent_in_one_year_only_are_not_compared(spark):
 def test_the_types_behind_a_change(spark):
     rows = WORKED_CASE + crimes_in("2025-03", "A", "North", "Drugs", 7)
     explained = change.area_change_by_type(marts.crimes_by_lsoa_force_month_category(fact_of(spark, rows)))
-    expected = [("A", -6, "Burglary", 1, "Drugs", 7), ("F", 0, None, 0, None, 0)]
-    assert_rows(explained.where("lsoa_code IN ('A', 'F')"), expected)
+    expected = [("A", -6, "Burglary", 1, "Drugs", 7), ("F", 0, None, 0, None, 0), ("D", *[None] * 5)]
+    assert_rows(explained.where("lsoa_code IN ('A', 'D', 'F')"), expected)
 
 
 def test_a_small_area_signals_only_a_change_beyond_chance(spark):
@@ -98,7 +101,14 @@ def test_a_small_area_signals_only_a_change_beyond_chance(spark):
     signals = change.area_change_signals(small_frame(spark, counts, "lsoa_code string, cy_crimes long, ly_crimes long"))
     assert_rows(
         signals.select("lsoa_code", "z_score", "signal"),
-        [("surge", 4.0, "above"), ("lull", -4.0, "below"), ("tripled", 1.0, "in line"), ("quiet", -1.0, "in line")],
+        [
+            ("surge", 4.0, "above"),
+            ("lull", -4.0, "below"),
+            ("tripled", 1.0, "in line"),
+            ("quiet", -1.0, "in line"),
+            ("new", None, "no baseline"),
+            ("none", None, "in line"),
+        ],
     )
 
 
@@ -148,13 +158,29 @@ def test_running_totals_per_slice_span_the_whole_table(spark):
 
 
 def test_the_change_report(spark, warehouse):
-    assert not publish_change_report(warehouse, year_to_date(spark), min_baseline=33)
+    assert not publish_change_report(warehouse, year_to_date(spark), fact_of(spark), min_baseline=33)
     assert warehouse.tables == warehouse.unused_folders() == []
 
-    assert publish_change_report(warehouse, year_to_date(spark), today=date(2026, 4, 5))
+    assert publish_change_report(warehouse, year_to_date(spark), fact_of(spark), today=date(2026, 4, 5))
     markers = warehouse.read(REPORT_MAP).select("lsoa_code", "colour_value", "change_label")
     assert_rows(markers, [("B", -0.0313, "-3.1%"), ("E", 1.0, "150.0%"), ("F", 0.0, "0.0%")])
-    assert_rows(warehouse.read(REPORT_HEADLINES), [(PERIOD, 3, 1, 1, "3", "1", "1", 20, "05 April 2026")])
+    assert_rows(warehouse.read(REPORT_HEADLINES), [(PERIOD, 3, 1, 1, "3", "1", "1", 20, ["Island"], "05 April 2026")])
+    assert_rows(
+        warehouse.read(REPORT_EXCLUSIONS).where("falls_within != 'South'"),
+        [
+            ("Island", "no_geography", 4, 0, 0, 1.0),
+            ("North", "missing_code", 2, 0, 0, 2 / 58),
+            ("North", "low_baseline", 6, 0, 2, 6 / 58),
+            ("North", "mapped", 50, 0, 1, 50 / 58),
+        ],
+    )
+
+
+def test_every_dashboard_table_holds_what_its_query_gives(spark, awkward_dir, warehouse):
+    build.build_marts(warehouse, read_raw_tables(spark, awkward_dir), run_checks=False)
+    for table in publish_dashboards(warehouse):
+        expected = run_sql(awkward_dir, sql_definition(table.removeprefix("chart_")))
+        assert_same_table(warehouse.read(table).toArrow(), expected)
 
 
 def test_late_rows_do_not_scatter_a_fact_over_small_files(spark, warehouse):

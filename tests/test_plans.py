@@ -5,9 +5,8 @@ import re
 import pytest
 
 from beatbook.cli import named_queries
-from beatbook.plans import facts, marts
-from beatbook.schemas import CRIMES
-from beatbook.sources.tables import read_table
+from beatbook.jobs import build
+from beatbook.queries import inputs
 from tests.support import settings
 
 
@@ -52,14 +51,37 @@ def test_the_year_to_date_change_reads_only_what_it_needs(spark, sample_dir, cap
     plan = plan_of(named_queries()["ytd_vs_prior_year"](spark, sample_dir), capsys)
     read = {name for schema in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
     assert read == {"crime_id", "month", "longitude", "latitude", "lsoa_code"}
-    assert "PushedFilters: [IsNotNull(month), IsNotNull(lsoa_code)]" in plan
+    assert plan.count("ReadSchema") == 1
 
 
-def test_old_months_of_a_warehouse_are_not_opened(spark, sample_dir, warehouse, capsys):
-    warehouse.publish([warehouse.write(CRIMES.table, read_table(spark, sample_dir, CRIMES.table), "month")])
-    area_months = marts.crimes_by_lsoa_latlong_month(facts.fct_crimes(warehouse.read(CRIMES.table)))
-    plan = plan_of(marts.monthly_vs_prior_year(area_months), capsys)
-    assert re.search(r"PartitionFilters: .*year\(.*[sS]ubquery", plan)
+@pytest.fixture(scope="module")
+def loaded(spark, sample_dir):
+    return inputs.copied_warehouse(spark, sample_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "ytd_vs_prior_year",
+        "monthly_vs_prior_year",
+        "latest_year_rows",
+        "like_for_like_change",
+        "ytd_full_baseline",
+        "crime_ytd_card",
+        "search_ytd_card",
+    ],
+)
+def test_a_bound_on_the_month_reaches_every_scan_of_plain_and_loaded_tables(spark, sample_dir, loaded, capsys, query):
+    for folder in (sample_dir, loaded.root):
+        plan = plan_of(named_queries()[query](spark, folder), capsys)
+        assert len(re.findall(r"GreaterThanOrEqual\(month,\d{4}-01\)", plan)) == plan.count("ReadSchema") > 0
+
+
+def test_a_build_compares_only_the_last_two_years_of_its_area_months(loaded, capsys):
+    build.build_marts(loaded, tables=[build.CRIME_FACT, build.AREA_MONTHS], run_checks=False)
+    (model,) = [model for model in build.MODELS if model.table == build.MONTHLY_CHANGE]
+    plan = plan_of(model.plan(*map(loaded.read, model.inputs)), capsys)
+    assert re.search(r"GreaterThanOrEqual\(month,\d{4}-01-01\)", plan) and plan.count("ReadSchema") == 1
 
 
 def test_top_rows_are_limited_before_their_shuffle(spark, sample_dir, capsys):
