@@ -12,12 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.jobs.build import YEAR_TO_DATE, BuildReport, build_marts, register_views
+from beatbook.jobs.build import CRIME_FACT, YEAR_TO_DATE, BuildReport, build_marts, register_views
 from beatbook.jobs.dashboards import publish_dashboards
+from beatbook.jobs.export import export_snapshot
 from beatbook.jobs.load import backfill, load_releases, open_warehouse
+from beatbook.jobs.refresh import monthly_refresh
 from beatbook.jobs.report import REPORT_HEADLINES, publish_change_report
-from beatbook.jobs.unpack import land_release, load_zipped_release
+from beatbook.jobs.unpack import land_release, load_zipped_releases
 from beatbook.jobs.verdicts import Load, Poll
+from beatbook.operators.bounded import small_frame
 from beatbook.plans import screening
 from beatbook.plans.report import MIN_BASELINE
 from beatbook.queries import cases, dashboards, geography, landing, loading, marts, quality, streams
@@ -26,6 +29,7 @@ from beatbook.session import build_session
 from beatbook.sources.archives import volumes_on_storage
 from beatbook.sources.landing import read_landing_area, read_release_folder
 from beatbook.sources.scratch import materialize
+from beatbook.sources.tables import read_raw_tables
 from beatbook.sources.warehouse import Warehouse
 from beatbook.streaming.releases import incremental_refresh
 
@@ -57,7 +61,9 @@ def _screen(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, arguments.warehouse)
     raw = {dataset.table: warehouse.read(dataset.table) for dataset in DATASETS}
     files = read_release_folder(spark, arguments.folder, arguments.release_date)
-    losses = screening.row_losses(files, raw).where(F.col("lost_share") > arguments.tolerated_loss)
+    polls = small_frame(spark, [(0, arguments.as_of, arguments.release_date)], TABLE_SCHEMAS["release_polls"])
+    is_alarming = F.col("would_erase") & (F.col("lost_share") > arguments.tolerated_loss)
+    losses = screening.row_losses(files, raw, polls).where(is_alarming).drop("in_window", "sound", "would_erase")
     findings = [
         ("Files with faulty records", screening.faulty_records(files).groupBy("path", "error").count(), "count"),
         ("Unreadable search values", screening.unreadable_search_fields(files), "records"),
@@ -68,12 +74,8 @@ def _screen(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load one release into the raw tables, unless it is the last one loaded."""
-    warehouse, poll = open_warehouse(spark, arguments.warehouse), Poll(arguments.release_date, arguments.as_of)
-    if arguments.zip:
-        load = load_zipped_release(warehouse, volumes_on_storage(spark, arguments.zip, poll.release_date), poll)
-        return _print_loads([load] if load else [])
-    files = read_release_folder(spark, arguments.folder, poll.release_date)
-    return _print_loads(load_releases(warehouse, files, [poll]))
+    release, polls, load = _release(spark, arguments)
+    return _print_loads(load(open_warehouse(spark, arguments.warehouse), release, polls))
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -97,13 +99,22 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load one release, then build whatever came of the load."""
-    return all([_load(spark, arguments), _build(spark, arguments)])
+    warehouse = open_warehouse(spark, arguments.warehouse)
+    loads, report = monthly_refresh(warehouse, *_release(spark, arguments), arguments.skip_after_failure)
+    return all([_print_loads(loads), _print_build(report)])
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Export the raw tables as CSV files and zip volumes, and verify that the volumes restore every record."""
+    files = export_snapshot(read_raw_tables(spark, arguments.warehouse), arguments.destination)
+    print(f"{files.count()} file(s) exported and verified.")
+    return True
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Publish the data of the neighbourhood change report."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    if publish_change_report(warehouse, warehouse.read(YEAR_TO_DATE), arguments.min_baseline):
+    if publish_change_report(warehouse, *map(warehouse.read, (YEAR_TO_DATE, CRIME_FACT)), arguments.min_baseline):
         warehouse.read(REPORT_HEADLINES).show(truncate=False, vertical=True)
     else:
         print("No area reaches the baseline, so there is no report.")
@@ -134,6 +145,14 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return _deliver(named_queries()[arguments.name](spark, arguments.tables), arguments.output)
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, list[Poll], Callable]:
+    """The release that the arguments name, its poll, and the job that loads a release of its kind."""
+    polls = [Poll(arguments.release_date, arguments.as_of)]
+    if arguments.zip:
+        return volumes_on_storage(spark, arguments.zip, arguments.release_date), polls, load_zipped_releases
+    return read_release_folder(spark, arguments.folder, arguments.release_date), polls, load_releases
+
+
 def _print_findings(title: str, findings: DataFrame, severity: str) -> bool:
     """Count the findings and show the worst. True if there are none."""
     findings = materialize(findings)
@@ -200,13 +219,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("unpack", _unpack, area, dated).add_argument("zip", nargs="+", help="the release's zip files")
-    screen = command("screen", _screen, warehouse, dated)
+    screen = command("screen", _screen, warehouse, dated, clock)
     screen.add_argument("--folder", required=True, help="the unpacked release")
     screen.add_argument("--tolerated-loss", type=float, default=0.1, help="share of a force-month that may go (0.1)")
     command("load", _load, warehouse, dated, packed, clock)
     command("backfill", _backfill, warehouse, area, clock)
     command("build", _build, warehouse, checks)
-    command("refresh", _refresh, warehouse, dated, packed, clock, checks)
+    refresh = command("refresh", _refresh, warehouse, dated, packed, clock)
+    refresh.add_argument("--skip-after-failure", action="store_true", help="leave what depends on a failed table")
+    command("export", _export, warehouse).add_argument("destination", help="a new folder")
     follow = command("follow", _follow, warehouse, area)
     follow.add_argument("--polls", required=True, help="a folder of JSON lines with poll_id, polled_at, release_date")
     command("report", _report, warehouse).add_argument("--min-baseline", type=int, default=MIN_BASELINE)

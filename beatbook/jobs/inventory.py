@@ -1,11 +1,15 @@
 """What the raw tables of a warehouse hold, read back from the written files to reconcile loads."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.jobs.load import MONTH_LOG
+from beatbook.operators.bounded import small_frame
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
 from beatbook.sources.warehouse import Warehouse
 
@@ -43,3 +47,16 @@ def month_inventory(warehouse: Warehouse) -> DataFrame:
         )
     )
     return tried.join(stored, "source_month", "full").fillna({"status": "untouched", **dict.fromkeys(ROW_COUNTS, 0)})
+
+
+def key_ledger(issued: DataFrame, releases: Sequence[date]) -> DataFrame:
+    """Per release and raw table: the rows `inserted`, the `fresh_ids` among their keys, `first_id` and `last_id`.
+
+    `issued` has the `table_name`, `id` and `release_date` of every row ever held, with null for the original ones.
+    """
+    by = ["release_date", "table_name"]
+    is_fresh = "row_number() OVER (PARTITION BY table_name, id ORDER BY release_date) = 1 AS is_fresh"
+    totals = "count(*) inserted", "count_if(is_fresh) fresh_ids", "min(id) first_id", "max(id) last_id"
+    found = issued.selectExpr("*", is_fresh).groupBy(*by).agg(*map(F.expr, totals))
+    every = small_frame(issued.sparkSession, product(releases, ROW_COUNTS.values()), found.select(*by).schema)
+    return every.join(found, by, "left").fillna(0, ["inserted", "fresh_ids"])

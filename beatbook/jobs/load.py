@@ -2,31 +2,35 @@
 
 A load judges the month folders first, writes the sound ones and publishes them in one step together
 with its log row. So a month changes in all three tables or in none, a bad month keeps its old rows
-while the others load, and a load that stops midway is repaired by running it again. All months go
-through the same few Spark jobs, and files that a release merely repeats are not written again.
+while the others load, and a load that stops midway is repaired by running it again. The text is read
+once to judge it and, only where a release changes something, once more to write all three tables.
 """
 
-import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions.dates import utc_date
 from beatbook.jobs.parallel import run_together
 from beatbook.jobs.verdicts import Load, MonthFolder, Poll, files_in_folders, judge_folders, judge_polls
-from beatbook.operators.bounded import collect_small
+from beatbook.operators.bounded import collect_small, small_frame
 from beatbook.operators.keys import ALL_KEYS, free_keys, with_keys
 from beatbook.plans.load_log import SUCCESS, last_successful_load
 from beatbook.schemas import DATASETS, LOAD_LOG, TABLE_SCHEMAS, Dataset
-from beatbook.sources.releases import gather_by_month, scan_dataset
+from beatbook.sources.releases import classify, gather_by_month, scan_records
 from beatbook.sources.warehouse import Draft, Warehouse
 
 MONTH_LOG = "month_log"
 
+_LOG = logging.getLogger(__name__)
+_MAX_ERROR_LENGTH = 500
 _SCHEMAS = {
     **{dataset.table: dataset.schema for dataset in DATASETS},
     LOAD_LOG: TABLE_SCHEMAS[LOAD_LOG],
@@ -53,20 +57,40 @@ def open_warehouse(spark: SparkSession, root: str, seed: Mapping[str, DataFrame]
 
 def load_releases(warehouse: Warehouse, files: DataFrame, polls: Sequence[Poll]) -> list[Load]:
     """Load the release of each poll in turn, and return the loads that were not skipped."""
-    loads = plan_loads(warehouse, files, polls)
+    with logging_failure(warehouse, polls):
+        loads, drafts = draft_loads(warehouse, files, plan_loads(warehouse, files, polls))
     if loads:
-        warehouse.publish(draft_loads(warehouse, files, loads))
+        warehouse.publish(drafts)
     return loads
 
 
 def backfill(warehouse: Warehouse, files: DataFrame, clock: datetime) -> list[Load]:
     """Load every release at hand in one pass, so that each month is written once, from its newest sound folder."""
     releases = sorted(collect_small(files.select("release_date").distinct(), "releases"))
-    loads = judge_polls(files, [Poll(release.release_date, clock) for release in releases])
-    warehouse.publish(draft_loads(warehouse, files, loads))
+    polls = [Poll(release.release_date, clock) for release in releases]
+    with logging_failure(warehouse, polls):
+        loads, drafts = draft_loads(warehouse, files, judge_polls(files, polls))
+    warehouse.publish(drafts)
     return loads
 
 
+@contextmanager
+def logging_failure(warehouse: Warehouse, polls: Sequence[Poll]) -> Iterator[None]:
+    """If the block raises, log a failure for each of the polls before the error goes on."""
+    try:
+        yield
+    except Exception as problem:
+        warehouse.publish(draft_log(warehouse, [Load(poll, damage=_describe(problem)) for poll in polls]))
+        raise
+
+
+def empty_months(warehouse: Warehouse, months: Iterable[str]) -> None:
+    """Withdraw months from all three raw tables. The keys of their rows are never issued again."""
+    folders = [MonthFolder(date.min, month, None, {dataset.name: "" for dataset in DATASETS}) for month in months]
+    nothing = small_frame(warehouse.spark, [], TABLE_SCHEMAS["release_files"])
+    warehouse.publish(draft_months(warehouse, nothing, folders))
+
+
 def replace_months(warehouse: Warehouse, files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
     """Apply all sound folders in release order, and return the months replaced.
 
@@ -99,12 +123,29 @@ def plan_loads(warehouse: Warehouse, files: DataFrame, polls: Sequence[Poll]) ->
     return loads
 
 
-def draft_loads(warehouse: Warehouse, files: DataFrame, loads: Sequence[Load]) -> list[Draft]:
-    """Write, without publishing, the months and the log rows of the loads."""
-    folders = [folder for load in loads for folder in load.folders]
-    steps = partial(draft_months, warehouse, files, folders), partial(draft_log, warehouse, loads)
-    months, log = run_together(warehouse.spark, steps)
-    return months + log
+def draft_loads(
+    warehouse: Warehouse, files: DataFrame, loads: Sequence[Load], rewrite_unchanged: bool = False
+) -> tuple[list[Load], list[Draft]]:
+    """Write the months and log rows of judged loads, and return the loads as they went and the unpublished drafts.
+
+    All months are written together. Should that fail, each is tried by itself, and one that still cannot be
+    written is turned away with the error, just like one with a faulty record.
+    """
+    if not loads:
+        return [], []
+    sound = [folder for load in loads for folder in load.loaded]
+    draft = partial(draft_months, warehouse, files, rewrite_unchanged=rewrite_unchanged)
+    try:
+        drafts = draft(sound)
+    except Exception as problem:
+        _LOG.warning("Writing all months together failed, so each is tried alone. %s", _describe(problem))
+        drafts = []
+        for month in sorted({folder.source_month for folder in sound}):
+            try:
+                drafts += draft([folder for folder in sound if folder.source_month == month], after=drafts)
+            except Exception as problem:
+                loads = [load.failing(month, f"could not be written: {_describe(problem)}") for load in loads]
+    return list(loads), drafts + draft_log(warehouse, loads)
 
 
 def draft_months(
@@ -113,29 +154,39 @@ def draft_months(
     folders: Iterable[MonthFolder],
     datasets: Sequence[Dataset] = DATASETS,
     rewrite_unchanged: bool = False,
+    after: Sequence[Draft] = (),
 ) -> list[Draft]:
-    """Write, without publishing, each month from the last of its sound folders.
+    """Write, without publishing, each month from the last of its sound folders, in one pass over the changed files.
 
     A table's month that is stored from the very same files keeps its rows, with their keys and load time.
-    Nor is a table written again that an interrupted attempt has already written from the same files.
+    New keys lie beyond all that were ever issued, including those of the unpublished drafts that these come `after`.
     """
-    chosen = {folder.source_month: folder for folder in folders if folder.is_sound}
-    loaded_at = datetime.now(UTC)
-
-    def draft(dataset: Dataset) -> Draft | None:
+    chosen, changed = {folder.source_month: folder for folder in folders if folder.is_sound}, {}
+    for dataset in datasets:
         stored = {} if rewrite_unchanged else warehouse.origins(dataset.table)
-        released = {month: folder.fingerprints[dataset.name] for month, folder in sorted(chosen.items())}
-        changed = {month: origin for month, origin in released.items() if origin != stored.get(month)}
-        if not changed:
-            return None
-        resume_key = hashlib.sha256(repr(changed).encode()).hexdigest()[:16]
-        taken = gather_by_month(files_in_folders(files, [chosen[month] for month in changed]), dataset)
-        ids = free_keys(warehouse.read(dataset.table), "id")
-        rows = assign_row_metadata(scan_dataset(taken, dataset), dataset, loaded_at, ids)
-        return warehouse.write(dataset.table, rows, "source_month", resume_key).restating(changed)
+        released = {month: folder.fingerprints[dataset.name] for month, folder in chosen.items()}
+        if months := {month: origin for month, origin in released.items() if origin != stored.get(month)}:
+            changed[dataset.table] = months
+
+    def unissued(table: str) -> range:
+        drafted = [draft.unissued_keys for draft in after if draft.table == table]
+        recorded = drafted[-1] if drafted else warehouse.unissued_keys(table)
+        return free_keys(warehouse.read(table), "id") if recorded is None else recorded
 
-    drafts = run_together(warehouse.spark, (partial(draft, dataset) for dataset in datasets))
-    return [written for written in drafts if written]
+    def rows_of(tables: list[str]) -> DataFrame:
+        due = [dataset for dataset in datasets if dataset.table in tables]
+        wanted = {f"{dataset.name}/{month}": chosen[month] for dataset in due for month in changed[dataset.table]}
+        taken = classify(files_in_folders(files, wanted.values()))
+        taken = taken.where(F.concat_ws("/", "dataset", "source_month").isin(list(wanted)))
+        return _as_raw_rows(scan_records(gather_by_month(taken), due), {each: keys[each.table] for each in due})
+
+    def with_keys_spent(draft: Draft) -> Draft:
+        (highest,), free = warehouse.preview(draft).agg(F.max("id")).first(), keys[draft.table]
+        return replace(draft, unissued_keys=free if highest is None else range(highest + 1, free.stop))
+
+    keys = dict(zip(changed, run_together(warehouse.spark, (partial(unissued, table) for table in changed))))
+    drafts = warehouse.restate(changed, rows_of, "source_month")
+    return run_together(warehouse.spark, (partial(with_keys_spent, draft) for draft in drafts))
 
 
 def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
@@ -152,7 +203,23 @@ def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
     return [warehouse.write_rows(table, rows, _SCHEMAS[table]).appending() for table, rows in entries.items()]
 
 
-def assign_row_metadata(records: DataFrame, dataset: Dataset, loaded_at: datetime, ids: range = ALL_KEYS) -> DataFrame:
-    """Scanned records as rows of their raw table, each with the load time and its own `id` from `ids`."""
-    keyed = with_keys(records, "id", ids).withColumn("ingested_at", F.lit(loaded_at))
-    return keyed.selectExpr("id", *dataset.columns, "ingested_at", "source_month")
+def assign_row_metadata(records: DataFrame, loaded_at: datetime, ids: range = ALL_KEYS) -> DataFrame:
+    """Give every scanned record its own `id` from `ids`, and the load time as `ingested_at`."""
+    return with_keys(records, "id", ids).withColumn("ingested_at", F.lit(loaded_at))
+
+
+def _as_raw_rows(records: DataFrame, keys: Mapping[Dataset, range]) -> DataFrame:
+    """Records of several datasets, each with the `table_name` of its raw table and an `id` from that table's keys."""
+
+    def by_dataset(value: Callable[[Dataset], object]) -> Column:
+        return F.coalesce(*(F.when(F.col("dataset") == dataset.name, value(dataset)) for dataset in keys))
+
+    numbered = assign_row_metadata(records, datetime.now(UTC), range(min(map(len, keys.values()))))
+    first_id, table = by_dataset(lambda each: keys[each].start), by_dataset(lambda each: each.table)
+    return numbered.withColumns({"id": F.col("id") + first_id, "table_name": table}).drop("release_date", "dataset")
+
+
+def _describe(problem: Exception) -> str:
+    """An error in one line for the log, without the stack trace that Spark puts in its messages."""
+    message = " ".join(str(problem).partition("\n\tat ")[0].split())
+    return f"{type(problem).__name__}: {message[:_MAX_ERROR_LENGTH]}"

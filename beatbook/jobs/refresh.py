@@ -1,6 +1,6 @@
 """The job to schedule each month: load, then build."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +10,18 @@ from beatbook.jobs.verdicts import Load, Poll
 from beatbook.sources.warehouse import Warehouse
 
 
-def monthly_refresh(warehouse: Warehouse, files: DataFrame, polls: Sequence[Poll]) -> tuple[list[Load], BuildReport]:
+def monthly_refresh(
+    warehouse: Warehouse,
+    releases: DataFrame,
+    polls: Sequence[Poll],
+    load: Callable[[Warehouse, DataFrame, Sequence[Poll]], list[Load]] = load_releases,
+    skip_after_failure: bool = False,
+) -> tuple[list[Load], BuildReport]:
     """Load what the polls announce, then rebuild and check every table.
 
-    The build runs even if the load was skipped or turned months away, so running the job again also
-    repairs a run that stopped between the two. Failed checks are recorded and hold nothing back.
+    `releases` is a table of files, or one of zip volumes if `load` is `load_zipped_releases`.
+    The build runs even if the load was skipped or turned months away, so running the job again also repairs a run
+    that stopped between the two. Failed checks are recorded, and hold nothing back unless `skip_after_failure`.
     """
-    loads = load_releases(warehouse, files, polls)
-    return loads, build_marts(warehouse, skip_after_failure=False)
+    loads = load(warehouse, releases, polls)
+    return loads, build_marts(warehouse, skip_after_failure=skip_after_failure)

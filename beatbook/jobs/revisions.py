@@ -1,5 +1,6 @@
 """Tables that follow the publisher's revisions by rewriting only the months that a release touches."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -22,6 +23,7 @@ TYPE_HISTORY = "crime_type_history"
 FORCE_MONTH_TYPES = "agg_crimes_by_force_month_category"
 FOLDER_SHARES = "crimes_by_folder_force_month_category"
 
+_LOG = logging.getLogger(__name__)
 _GRAIN = ("month", "falls_within", "crime_type")
 
 
@@ -36,11 +38,16 @@ def update_type_history(warehouse: Warehouse, raw_crimes: DataFrame, files: Data
     """Bring the history of crime classifications up to the newest release, and return it.
 
     `raw_crimes` gives the first versions and is read only when there is no history yet. Releases up to
-    the last one applied are passed over, so a second run adds nothing.
+    the last one applied are passed over with a warning, so a second run adds nothing.
     """
     is_new = TYPE_HISTORY not in warehouse.tables
     applied = warehouse.progress(TYPE_HISTORY)
-    folders, released = _sound_crimes(files.where(F.col("release_date") > applied) if applied else files)
+    if applied:
+        earlier = files.where(F.col("release_date") <= applied).select("release_date").distinct()
+        for (release_date,) in sorted(collect_small(earlier, "releases")):
+            _LOG.warning("The type history is at %s, so the release of %s is passed over.", applied, release_date)
+        files = files.where(F.col("release_date") > applied)
+    folders, released = _sound_crimes(files)
     if is_new or folders:
         months = sorted({folder.source_month for folder in folders})
         is_restated = F.col("source_month").isin(months)

@@ -3,17 +3,19 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.jobs.inventory import count_by_table, raw_row_keys
-from beatbook.jobs.load import draft_loads, last_loaded_release
+from beatbook.jobs.load import draft_loads, last_loaded_release, logging_failure
 from beatbook.jobs.verdicts import Load, Poll, collect_polls, judge_polls
 from beatbook.operators.bounded import broadcast_if_small, small_frame
 from beatbook.sources.archives import (
     damaged_volumes,
     list_members,
+    name_clashes,
     read_members,
     volumes_in_table,
     volumes_on_storage,
@@ -31,15 +33,17 @@ def expand_archives(volumes: DataFrame, destination: str) -> DataFrame:
     """Write the files of the sound volumes under one folder per release, and report what came out.
 
     The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its `error`.
+    A volume also counts as damaged if a member's name is too long, or if it has a file where a folder is needed.
     """
     members = materialize(list_members(volumes))
-    damaged = damaged_volumes(members)
-    held_back = broadcast_if_small(damaged)
+    unreadable = damaged_volumes(members)
+    clashes = name_clashes(members.join(unreadable, "archive_id", "left_anti"))
+    held_back = broadcast_if_small(unreadable.union(damaged_volumes(clashes)))
     write_members(volumes.join(held_back, "archive_id", "left_anti"), destination)
     _LOG.info("Unpacked the sound volumes to %s.", destination)
     files = members.join(held_back, "archive_id", "left_anti").where("NOT endswith(member, '/')")
     written = files.selectExpr("archive_id", "release_date", "member", "bytes", "sha256", "true AS ok", "error")
-    return written.unionByName(damaged.selectExpr("*", "false AS ok"), allowMissingColumns=True)
+    return written.unionByName(held_back.selectExpr("*", "false AS ok"), allowMissingColumns=True)
 
 
 def land_release(spark: SparkSession, paths: Sequence[str], release_date: date, landing_area: str) -> str | None:
@@ -58,14 +62,22 @@ def load_zipped_release(warehouse: Warehouse, volumes: DataFrame, poll: Poll) ->
     """
     if poll.release_date == last_loaded_release(warehouse):
         return None
-    members = store_parts(read_members(volumes))
-    files = members.select("release_date", "path", "content")
-    damage = _describe_damage(members)
-    load = Load(poll, damage=damage) if damage else judge_polls(files, [poll])[0]
-    warehouse.publish(draft_loads(warehouse, files, [load]))
+    with logging_failure(warehouse, [poll]):
+        members = store_parts(read_members(volumes))
+        files = members.select("release_date", "path", "content", "first_record")
+        damage = _describe_damage(members)
+        planned = [Load(poll, damage=damage)] if damage else judge_polls(files, [poll])
+        (load,), drafts = draft_loads(warehouse, files, planned)
+    warehouse.publish(drafts)
     return load
 
 
+def load_zipped_releases(warehouse: Warehouse, volumes: DataFrame, polls: Sequence[Poll]) -> list[Load]:
+    """`load_releases` for zipped releases."""
+    own = (volumes.where(F.col("release_date") == poll.release_date) for poll in polls)
+    return list(filter(None, map(partial(load_zipped_release, warehouse), own, polls)))
+
+
 def load_fetched_volumes(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     """Load a table of downloaded volumes release by release, each as of the time its last volume was fetched.
 

@@ -4,7 +4,7 @@ Spark reads and checks the records. Only the verdicts, one per release and month
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -66,6 +66,12 @@ class Load:
     def status(self) -> str:
         return FAILURE if self.error_message else SUCCESS
 
+    def failing(self, month: str, error: str) -> "Load":
+        """This load with a month that was judged sound turned away after all."""
+        hit = [folder for folder in self.loaded if folder.source_month == month]
+        folders = (replace(folder, error=error) if folder in hit else folder for folder in self.folders)
+        return replace(self, folders=tuple(folders))
+
 
 def collect_polls(polls: DataFrame) -> list[Poll]:
     """A table of polls as a list, in `poll_id` order and then by release."""

@@ -9,15 +9,17 @@ ALL_KEYS = range(1, 2**63 - 1)
 
 # Keys are looked at in 2^15 blocks, whatever the number of rows.
 _BLOCK_BITS = 48
+_PLENTY = 2**56
 
 
 def free_keys(rows: DataFrame, key: str) -> range:
-    """A long stretch of positive keys that no row has. Until half are spent, it is all those above the highest."""
+    """A long stretch of positive keys that no row has. It is all those above the highest, unless they are few."""
     blocks = rows.where(F.col(key) > 0).groupBy(F.shiftright(key, _BLOCK_BITS)).agg(F.min(key), F.max(key))
     taken = sorted(collect_small(blocks, "blocks of keys"))
     starts = [ALL_KEYS.start, *(highest + 1 for _, _, highest in taken)]
     stops = [*(lowest for _, lowest, _ in taken), ALL_KEYS.stop]
-    return max(map(range, starts, stops), key=len)
+    stretches = list(map(range, starts, stops))
+    return stretches[-1] if len(stretches[-1]) >= _PLENTY else max(stretches, key=len)
 
 
 def with_keys(rows: DataFrame, key: str, available: range) -> DataFrame:

@@ -10,7 +10,7 @@ from beatbook.operators.bounded import broadcast_if_small
 from beatbook.plans.facts import SEARCH_PARSERS, unreadable_search_values
 from beatbook.schemas import DATASETS, SEARCHES, Dataset
 from beatbook.sources.csv_text import keep_records
-from beatbook.sources.releases import MONTH_FOLDER, check_records, classify, scan_fields
+from beatbook.sources.releases import MONTH_FOLDER, check_records, judge_months, scan_fields, with_window
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
@@ -28,19 +28,28 @@ def unreadable_search_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def row_losses(files: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+def landed_counts(files: DataFrame) -> DataFrame:
+    """`files`, `records` and `faulty_records` per release, month folder and dataset. A file in parts counts once."""
+    counts = "count_if(coalesce(record_index, 0) = 0) files", "count(record) records", "count(error) faulty_records"
+    return check_records(files).where("dataset IS NOT NULL").groupBy(*MONTH_FOLDER, "dataset").agg(*map(F.expr, counts))
+
+
+def row_losses(files: DataFrame, raw: Mapping[str, DataFrame], polls: DataFrame) -> DataFrame:
     """Per release, month, raw table and force: the `stored_rows` and `released_rows` wherever the latter are fewer.
 
     A folder replaces its whole month, so a file that the publisher forgot would silently erase a force's rows.
-    Folders count whether or not they are sound. Searches have no force, and are compared per month.
+    A load `would_erase` them only if the folder is `sound` and `in_window` as of the release's first poll.
+    Searches have no force, and are compared per month.
     """
-    folders = broadcast_if_small(classify(files).select(*MONTH_FOLDER).dropna().distinct())
+    judged = with_window(judge_months(files), polls).selectExpr(*MONTH_FOLDER, "in_window", "error IS NULL AS sound")
+    folders = broadcast_if_small(judged)
 
     def both_sides(dataset: Dataset) -> DataFrame:
         force = ["falls_within"] if "falls_within" in dataset.headers else []
         stored = raw[dataset.table].groupBy("source_month", *force).agg(F.count("*").alias("stored_rows"))
         released = scan_fields(files, dataset, force).withColumn("released_rows", F.lit(1))
-        sides = stored.join(folders, "source_month").unionByName(released, allowMissingColumns=True)
+        restated = stored.join(folders.select(*MONTH_FOLDER), "source_month")
+        sides = restated.unionByName(released, allowMissingColumns=True)
         return sides.withColumn("table_name", F.lit(dataset.table))
 
     return (
@@ -50,6 +59,8 @@ def row_losses(files: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.sum("stored_rows").alias("stored_rows"), F.sum("released_rows").alias("released_rows"))
         .where("released_rows < stored_rows")
         .withColumn("lost_share", F.expr("1 - released_rows / stored_rows"))
+        .join(folders, list(MONTH_FOLDER))
+        .withColumn("would_erase", F.expr("in_window AND sound"))
     )
 
 

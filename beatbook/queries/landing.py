@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.jobs import load, screen, unpack
+from beatbook.jobs import export, load, screen, unpack
 from beatbook.plans import screening
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCHES
@@ -52,7 +52,8 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime records of all releases as raw rows, each with its own key and the load time."""
-    return load.assign_row_metadata(scan_street_csv(spark, data_dir), CRIMES, datetime.now(UTC))
+    keyed = load.assign_row_metadata(scan_street_csv(spark, data_dir), datetime.now(UTC))
+    return keyed.select("id", *CRIMES.columns, "ingested_at", "source_month")
 
 
 def enforce_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +68,11 @@ def precheck_search_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forces and months for which a release has fewer rows than are stored, which loading it would erase."""
-    return screening.row_losses(inputs.files(spark, data_dir), read_raw_tables(spark, data_dir))
+    """The forces and months for which a release has fewer rows than are stored, and whether its load erases them."""
+    files, polls = inputs.files(spark, data_dir), inputs.polls(spark, data_dir)
+    return screening.row_losses(files, read_raw_tables(spark, data_dir), polls)
+
+
+def export_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw tables as a zipped release and read it back; one row per file, with totals of what it holds."""
+    return export.export_snapshot(read_raw_tables(spark, data_dir), new_folder(spark, "export"))

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.dates import utc_date
 from beatbook.jobs import inventory, load, refresh, verdicts
 from beatbook.jobs.build import YEAR_TO_DATE
 from beatbook.jobs.unpack import load_fetched_volumes
+from beatbook.operators.bounded import collect_small, small_frame
 from beatbook.plans import load_log
 from beatbook.queries import inputs
 from beatbook.schemas import CRIMES, DATASETS, LOAD_LOG
 from beatbook.sources.releases import first_polls
 from beatbook.sources.tables import read_table
-from beatbook.sources.warehouse import Warehouse
+from beatbook.sources.warehouse import Draft, Origins, Warehouse
 
 
 def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +103,77 @@ def replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each release as of its first poll, append the verdicts to the load log and return the new rows."""
     warehouse, files = inputs.copied_warehouse(spark, data_dir, (LOAD_LOG,)), inputs.files(spark, data_dir)
-    landed = first_polls(inputs.polls(spark, data_dir)).join(files.select("release_date").distinct(), "release_date")
-    polls = sorted(verdicts.collect_polls(landed), key=lambda poll: poll.release_date)
     earlier = warehouse.read(LOAD_LOG)
-    warehouse.publish(load.draft_log(warehouse, verdicts.judge_polls(files, polls)))
+    warehouse.publish(load.draft_log(warehouse, verdicts.judge_polls(files, _first_polls(spark, data_dir))))
+    appended = _logged_since(warehouse, earlier)
+    return appended.select("id", "crime_last_updated", "status", "failed_months", "error_message", "checked_at")
+
+
+def recover_failed_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a storage fault: load each release while its even months cannot be written, and then once more.
+
+    One row per release and `attempt`, with the logged status, the months that failed and each table's rows after it.
+    """
+    warehouse, files = inputs.copied_warehouse(spark, data_dir), inputs.files(spark, data_dir)
+    earlier, stored = warehouse.read(LOAD_LOG), [small_frame(spark, [], "step int, table_name string")]
+    for planned in verdicts.judge_polls(files, _first_polls(spark, data_dir)):
+        for storage in (_FailingInEvenMonths, Warehouse):
+            warehouse = storage(spark, warehouse.root)
+            warehouse.publish(load.draft_loads(warehouse, files, [planned], rewrite_unchanged=True)[1])
+            stored.append(inventory.raw_row_keys(warehouse).select(F.lit(len(stored)), "table_name"))
 
+    step = F.col("id") - F.zeroifnull(earlier.agg(F.max("id")).scalar())
+    sizes = inventory.count_by_table(reduce(DataFrame.union, stored), "step")
+    logged = _logged_since(warehouse, earlier).withColumn("step", step).join(sizes, "step", "left").fillna(0)
+    attempt = utc_date("crime_last_updated").alias("release_date"), F.expr("int(2 - step % 2) AS attempt")
+    return logged.select(*attempt, "status", "failed_months", *inventory.ROW_COUNTS)
+
+
+def row_id_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row keys that each release gets, although the months with the highest keys are withdrawn before each.
+
+    One row per release and raw table: the rows `inserted`, how many of their keys it never held, and their range.
+    """
+    root, files = inputs.copied_warehouse(spark, data_dir).root, inputs.files(spark, data_dir)
+    folders, held = verdicts.judge_folders(files), inventory.raw_row_keys(Warehouse(spark, root))
+    releases = [day for (day,) in sorted(collect_small(files.select("release_date").distinct(), "releases"))]
+    issued = held.withColumn("release_date", F.lit(None).cast("date"))
+    for release_date in releases:
+        highest = held.groupBy("table_name").agg(F.max_by("source_month", "id")).collect()
+        load.empty_months(Warehouse(spark, root), {month for _, month in highest})
+
+        restarted = Warehouse(spark, root)
+        own = [folder for folder in folders if folder.release_date == release_date and folder.is_sound]
+        restarted.publish(load.draft_months(restarted, files, own, rewrite_unchanged=True))
+        held = inventory.raw_row_keys(restarted)
+        inserted = held.where(F.col("source_month").isin([folder.source_month for folder in own]))
+        issued = issued.union(inserted.withColumn("release_date", F.lit(release_date)))
+    return inventory.key_ledger(issued, releases)
+
+
+class _FailingInEvenMonths(Warehouse):
+    """Storage that takes the files of a write with an even-numbered month, and then fails to complete it."""
+
+    def restate(self, origins: Origins, *rest) -> list[Draft]:
+        drafts = super().restate(origins, *rest)
+        if refused := {month for months in origins.values() for month in months if int(month[-2:]) % 2 == 0}:
+            raise OSError(f"The storage failed while writing {min(refused)}.")
+        return drafts
+
+
+def _first_polls(spark: SparkSession, data_dir: str) -> list[verdicts.Poll]:
+    """The first poll of each release that has files, by release."""
+    releases = inputs.files(spark, data_dir).select("release_date").distinct()
+    landed = first_polls(inputs.polls(spark, data_dir)).join(releases, "release_date")
+    return sorted(verdicts.collect_polls(landed), key=lambda poll: poll.release_date)
+
+
+def _logged_since(warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
+    """The rows that the load log has gained, each with its `failed_months`, newest first."""
     newest_first = F.expr("array_join(sort_array(collect_list(source_month), false), '; ') AS failed_months")
     turned_away = warehouse.read(load.MONTH_LOG).where("error IS NOT NULL")
     failed = turned_away.groupBy(F.expr("load_id AS id")).agg(newest_first)
-    appended = warehouse.read(LOAD_LOG).join(earlier, "id", "left_anti").join(failed, "id", "left")
-    return appended.select("id", "crime_last_updated", "status", "failed_months", "error_message", "checked_at")
+    return warehouse.read(LOAD_LOG).join(earlier, "id", "left_anti").join(failed, "id", "left")
 
 
 def _next_poll(warehouse: Warehouse, data_dir: str) -> list[verdicts.Poll]:

@@ -7,6 +7,7 @@ the storage is not damage: it fails the task, which Spark then runs again.
 
 import hashlib
 import io
+import math
 import shutil
 import uuid
 import zipfile
@@ -24,6 +25,8 @@ from beatbook.sources.task_io import PART_BYTES, StorageError, flat_map, locate,
 
 # A row of a table of volumes is one `share` of the members of a zip, which is either its `content` or at its `uri`.
 _VOLUME = ("archive_id", "release_date", "content", "uri", "share", "shares")
+# What file systems allow for one name, and what object stores leave for a path below a folder of some length.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 800
 
 
 def volumes_in_table(archives: DataFrame) -> DataFrame:
@@ -32,32 +35,48 @@ def volumes_in_table(archives: DataFrame) -> DataFrame:
 
 
 def volumes_on_storage(spark: SparkSession, paths: Sequence[str], release_date: date) -> DataFrame:
-    """The zip files of one release, of any size. Several tasks share a file, each taking some of its members."""
+    """The zip files of one release, of any size. If they are few, several tasks share the members of each."""
     if not paths:
         raise ValueError("A zipped release needs at least one file.")
-    shares = spark.sparkContext.defaultParallelism
-    numbered = F.posexplode(text_array(Folder(spark, path).uri for path in paths)).alias("archive_id", "uri")
+    shares = math.ceil(spark.sparkContext.defaultParallelism / len(paths))
+    uris = text_array(Folder(spark, path).uri for path in paths)
     return (
-        spark.range(shares, numPartitions=shares)
-        .select("id", numbered, F.lit(release_date).alias("release_date"), F.lit(shares).alias("shares"))
-        .selectExpr("archive_id", "release_date", "binary(NULL) AS content", "uri", "id AS share", "shares")
+        spark.range(shares * len(paths), numPartitions=shares * len(paths))
+        .selectExpr(f"int(id div {shares}) AS archive_id", f"id % {shares} AS share", f"{shares} AS shares")
+        .withColumns({"release_date": F.lit(release_date), "uri": uris[F.col("archive_id")]})
+        .selectExpr("archive_id", "release_date", "binary(NULL) AS content", "uri", "share", "shares")
     )
 
 
 def list_members(volumes: DataFrame) -> DataFrame:
-    """Verify every member, and give its `archive_id`, `release_date`, `member`, unpacked `bytes` and `sha256`."""
+    """Verify every member: its `archive_id`, `release_date`, `member`, unpacked `bytes`, `sha256` and `target` path.
 
-    def measure(member: BinaryIO) -> Iterable[tuple]:
+    A name that is too long for a file damages its volume.
+    """
+
+    def measure(name: str, member: BinaryIO) -> Iterable[tuple]:
+        target = _confined(name.removesuffix("/"))
+        if len(target.encode()) > _MAX_PATH_BYTES or max(map(len, target.encode().split(b"/"))) > _MAX_NAME_BYTES:
+            raise ValueError(f"The name of {name[:60]!r} is too long to unpack.")
         digest = hashlib.file_digest(member, "sha256").hexdigest()
-        return [(member.tell(), digest)]
+        return [(member.tell(), digest, target)]
+
+    return _per_member(volumes, measure, "bytes bigint, sha256 string, target string")
+
 
-    return _per_member(volumes, measure, "bytes bigint, sha256 string")
+def name_clashes(members: DataFrame) -> DataFrame:
+    """The listed files that stand where their release needs a folder, each with an `error` for its volume."""
+    depth = "size(split(target, '/')) - int(NOT endswith(member, '/'))"
+    needed = f"explode(transform(sequence(0, {depth}), steps -> substring_index(target, '/', steps))) AS target"
+    folders = members.selectExpr("release_date", needed).distinct()
+    clashing = members.where("NOT endswith(member, '/')").join(folders, ["release_date", "target"], "left_semi")
+    return clashing.selectExpr("archive_id", "release_date", "member || ' is both a file and a folder.' AS error")
 
 
 def read_members(volumes: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Verify every member, and give them as a table of release files, in which a large one has several rows."""
-    parts = _per_member(volumes, lambda member: zip(cut_into_parts(member, part_bytes)), "content binary")
-    return parts.selectExpr("archive_id", "release_date", "error", "member AS path", "string(content) AS content")
+    parts = _per_member(volumes, lambda _, file: cut_into_parts(file, part_bytes), "first_record long, content binary")
+    return parts.withColumnRenamed("member", "path").withColumn("content", F.col("content").cast("string"))
 
 
 def damaged_volumes(members: DataFrame) -> DataFrame:
@@ -88,11 +107,11 @@ def write_members(volumes: DataFrame, destination: str) -> None:
     flat_map(volumes.selectExpr(*_VOLUME), write, "path string").write.format("noop").mode("append").save()
 
 
-def _per_member(volumes: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], columns: str) -> DataFrame:
+def _per_member(volumes: DataFrame, read: Callable[[str, BinaryIO], Iterable[tuple]], columns: str) -> DataFrame:
     def expand(archive_id: int, release_date: date, *source) -> Iterator[tuple]:
         try:
             for name, member in _open_members(archive_id, *source):
-                yield from ((archive_id, release_date, None, name, *values) for values in read(member))
+                yield from ((archive_id, release_date, None, name, *values) for values in read(name, member))
         except (MemoryError, StorageError):
             raise
         except Exception as problem:

@@ -6,7 +6,7 @@ expressions without a shuffle, and works on streams as on batches.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
@@ -22,19 +22,38 @@ _CLOSED_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 _CLOSED_LINE = rb"%b(?:,%b)*+[\r\n]++" % (_CLOSED_FIELD, _CLOSED_FIELD)
 
 
-def cut_into_parts(file: BinaryIO, part_bytes: int) -> Iterator[bytes]:
+def cut_into_parts(file: BinaryIO, part_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Cut a file between records into files of about `part_bytes` that each start with its header.
 
-    One task has to read a file in order, but its parts can then be parsed by many.
+    One task has to read a file in order, but its parts can then be parsed by many. Each comes after the
+    number of records before it, and has some of its own unless the file has none.
     """
-    header, pending = b"", file.read(part_bytes)
+    header, first_record, pending = b"", 0, file.read(part_bytes)
     while more := file.read(part_bytes):
         cut = re.match(rb"(?:%b)*+" % _CLOSED_LINE, pending).end()
-        if pending[:cut].strip(b"\r\n"):
-            yield header + pending[:cut]
-            header = header or re.match(rb"[\r\n]*+" + _CLOSED_LINE, pending)[0]
-        pending = pending[cut:] + more
-    yield header + pending
+        part, pending = header + pending[:cut], pending[cut:] + more
+        if lines := sum(1 for _ in re.finditer(_RECORD.encode(), part)):
+            header = header or re.match(rb"[\r\n]*+" + _CLOSED_LINE, part)[0]
+        if lines > 1:
+            yield first_record, part
+            first_record += lines - 1
+    if pending.strip(b"\r\n") or not first_record:
+        yield first_record, header + pending
+
+
+def first_record(files: DataFrame) -> Column:
+    """How many records of a file come before a row's `content`. A table of whole files need not say."""
+    return F.col("first_record") if "first_record" in files.columns else F.lit(0).cast("long")
+
+
+def as_record(columns: Iterable[str]) -> Column:
+    """The columns as one CSV record, from which `read_fields` gets every non-empty value back unchanged."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *(field(F.col(name).cast("string")) for name in columns))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -55,7 +74,8 @@ def has_headers(headers: Mapping[str, str]) -> Column:
 def read_fields(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per record of the split files, with a text column for each entry of `headers` (column to header name).
 
-    The files' other columns are kept. `record` is the record's text and `record_index` its place from 0.
+    The files' other columns are kept. `record` is the record's text and `record_index` its place in the
+    whole file from 0, however that was cut.
     Empty and absent fields are null and surplus ones are ignored; spaces and the text `NULL` are
     values. A file without records stays visible as one row with a null `record`.
     """
@@ -67,8 +87,9 @@ def read_fields(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         files.withColumn("wanted", text_array(headers.values()))
         .selectExpr(*kept, "records", f"transform(wanted, name -> {place}) AS places")
         .selectExpr("*", "posexplode_outer(records) AS (record_index, record)")
-        .selectExpr("*", f"{_fields('record')} AS fields")
+        .withColumns({"record_index": F.col("record_index") + first_record(files), "fields": F.expr(_fields("record"))})
         .selectExpr(*kept, "record_index", "record", *values)
+        .drop("first_record")
     )
 
 

@@ -1,6 +1,7 @@
 """Listings and small text files on any storage that the session can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -20,10 +21,18 @@ class Folder:
 
     def matching(self, pattern: str, folders_only: bool = False) -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder does not exist."""
-        depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._child(pattern)) or []
-        paths = [entry.getPath().toString() for entry in found if not folders_only or entry.isDirectory()]
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return self._find(pattern, lambda entry: not folders_only or entry.isDirectory())
+
+    def empty_files(self, pattern: str) -> list[str]:
+        """Like `matching`, for the files without a byte, which Spark's readers pass over."""
+        return self._find(pattern, lambda entry: entry.getLen() == 0 and entry.isFile())
+
+    def move_to(self, path: str) -> None:
+        """Give this folder a new place on the same storage."""
+        target = self._to_path(path)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path, target):
+            raise OSError(f"{self.uri} could not be moved to {path}.")
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -43,6 +52,12 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _find(self, pattern: str, is_wanted: Callable) -> list[str]:
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._child(pattern)) or []
+        paths = [entry.getPath().toString() for entry in found if is_wanted(entry)]
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

@@ -2,8 +2,10 @@
 
 A *landing area* has one folder per release: `<release date>/<YYYY-MM>/<file>`. A release has landed
 once its folder holds a `_SUCCESS` file, so that no load takes a half-unpacked month for a whole one.
+Each landing is also announced by a small file in `arrivals`, which streams can follow.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial, reduce
@@ -20,8 +22,8 @@ from beatbook.sources.task_io import PART_BYTES, flat_map, open_stored, store_pa
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]"
 _RELEASE_GLOB = f"{_MONTH_GLOB}-[0-3][0-9]"
 _LANDED = "_SUCCESS"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_PARTS_SCHEMA = "uri string, content binary"
+_ARRIVALS = "arrivals"
+_PARTS_SCHEMA = "uri string, content binary, first_record long"
 _PATH = "url_decode(replace(substring_index(uri, '/', -2), '+', '%2B')) AS path"
 # Taking the address from the metadata lets a filter on the path leave the other files unopened.
 _URI = "_metadata.file_path AS uri"
@@ -30,12 +32,13 @@ _WHOLE_FILE_PARTS = 4
 
 
 def read_release_folder(
-    spark: SparkSession, folder: str, release_date: date, part_bytes: int = PART_BYTES
+    spark: SparkSession, folder: str, release_date: date, part_bytes: int = PART_BYTES, empty_files: bool = False
 ) -> DataFrame:
     """The files of one release, with a row for each month folder so that empty ones count too.
 
     Large files are cut into parts first. Data files whose names start with `_` or `.` take the same
-    way, because Spark's reader would pass over them.
+    way, because Spark's reader would pass over them. Files without a byte hold nothing to load, so they are
+    listed only if `empty_files` asks for it.
     """
     release = Folder(spark, folder)
     months = release.matching(_MONTH_GLOB, folders_only=True)
@@ -46,16 +49,19 @@ def read_release_folder(
     hidden = release.matching(f"{_MONTH_GLOB}/[_.]*{{{','.join(dataset.file_marker for dataset in DATASETS)}}}*")
     hidden_uris = small_frame(spark, [(Folder(spark, f"{folder}/{path}").uri,) for path in hidden], "uri string")
 
-    files = listed.where(~is_large).selectExpr(_URI, "content")
+    files = listed.where(~is_large).selectExpr(_URI, "content", "0L AS first_record")
     streamed = listed.where(is_large).selectExpr(_URI).union(hidden_uris)
     if not streamed.isEmpty():
         files = files.union(store_parts(flat_map(streamed, partial(_read_parts, part_bytes), _PARTS_SCHEMA)))
-    folders = small_frame(spark, [(f"{month}/", "") for month in months], "path string, content string")
-    entries = folders.union(files.selectExpr(_PATH, "string(content)"))
+    blank = [f"{month}/" for month in months]
+    if empty_files:
+        blank += set(release.empty_files(f"{_MONTH_GLOB}/*")) - set(hidden)
+    entries = small_frame(spark, [(path, "", 0) for path in blank], "path string, content string, first_record long")
+    entries = entries.union(files.selectExpr(_PATH, "string(content)", "first_record"))
     return entries.select(F.lit(release_date).alias("release_date"), "*")
 
 
-def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] | None = None) -> DataFrame:
+def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] | None = None, **options) -> DataFrame:
     """The files of the given releases, all of which must have landed, or else of every release there."""
     marks = Folder(spark, root).matching(f"{_RELEASE_GLOB}/{_LANDED}")
     landed = {date.fromisoformat(mark.partition("/")[0]) for mark in marks}
@@ -64,23 +70,23 @@ def read_landing_area(spark: SparkSession, root: str, releases: Iterable[date] |
         raise FileNotFoundError(f"No release has landed in {root}.")
     if absent := wanted - landed:
         raise FileNotFoundError(f"The release of {min(absent)} has not fully landed in {root}.")
-    return reduce(DataFrame.union, (read_release_folder(spark, f"{root}/{day}", day) for day in sorted(wanted)))
+    files = (read_release_folder(spark, f"{root}/{day}", day, **options) for day in sorted(wanted))
+    return reduce(DataFrame.union, files)
 
 
 def mark_landed(spark: SparkSession, root: str, release_date: date) -> None:
-    """Declare that all of a release's files are in the landing area."""
+    """Declare that all of a release's files are in the landing area, and announce it, also if it was there before."""
     release = Folder(spark, f"{root}/{release_date}")
     if not release.matching(_LANDED):
         release.create_text(_LANDED, "")
+    Folder(spark, f"{root}/{_ARRIVALS}").create_text(f"{release_date}-{uuid.uuid4().hex}", str(release_date))
 
 
-def stream_landing_area(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark's reader sees in a landing area as a stream, each whole and once, as they appear."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(f"{root}/{_RELEASE_GLOB}/{_MONTH_GLOB}").selectExpr(_URI, "content")
-    return files.selectExpr("date(split_part(uri, '/', -3)) AS release_date", _PATH, "string(content) AS content")
+def stream_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """A stream with the `release_date` of every announcement in a landing area."""
+    return spark.readStream.text(f"{root}/{_ARRIVALS}/{_RELEASE_GLOB}-*").selectExpr("date(value) AS release_date")
 
 
-def _read_parts(part_bytes: int, uri: str) -> Iterator[tuple[str, bytes]]:
+def _read_parts(part_bytes: int, uri: str) -> Iterator[tuple[str, bytes, int]]:
     with open_stored(uri) as file:
-        yield from ((uri, part) for part in cut_into_parts(file, part_bytes))
+        yield from ((uri, part, first_record) for first_record, part in cut_into_parts(file, part_bytes))

@@ -2,7 +2,8 @@
 
 A table of files has the columns `release_date`, `path` (within the release) and `content`. A path
 that ends in a slash stands for a folder, which matters because an empty month folder restates its
-month as having no records. A large file may come as several rows, each with the header.
+month as having no records. A large file may come as several rows, each with the header and
+with the number of records before it in `first_record`.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import in_reload_window
 from beatbook.schemas import COORDINATE_TYPE, COORDINATES, DATASETS, Dataset
-from beatbook.sources.csv_text import has_headers, read_fields, split_records
+from beatbook.sources.csv_text import first_record, has_headers, read_fields, split_records
 
 MONTH_FOLDER = ("release_date", "source_month")
 
@@ -51,7 +52,7 @@ def file_manifest(files: DataFrame, polls: DataFrame) -> DataFrame:
     return (
         classify(listed)
         .withColumn("source_month", F.when(direct, F.col("source_month")))
-        .transform(_with_window, polls)
+        .transform(with_window, polls)
         .select(*listed.columns, "source_month", "dataset", "in_window")
         .withColumn("to_load", F.expr("in_window AND dataset IS NOT NULL"))
     )
@@ -60,30 +61,45 @@ def file_manifest(files: DataFrame, polls: DataFrame) -> DataFrame:
 def month_window(files: DataFrame, polls: DataFrame) -> DataFrame:
     """The month folders that the first load of each release tries, with their number of data files."""
     folders = classify(files).groupBy(*MONTH_FOLDER).agg(F.count("dataset").alias("files"))
-    return _with_window(folders, polls).where("in_window").select(*MONTH_FOLDER, "files")
+    return with_window(folders, polls).where("in_window").select(*MONTH_FOLDER, "files")
 
 
-def gather_by_month(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """One dataset's files, dealt evenly to tasks that each hold few months. A large month goes to many tasks.
+def gather_by_month(files: DataFrame) -> DataFrame:
+    """Classified files, dealt evenly to tasks that each hold few months of few datasets. A large one goes to many.
 
     Otherwise every task would write a small file for every month. The shuffle moves one row per file, not per record.
     """
-    laned = _of_dataset(files, dataset).withColumn("lane", F.pmod(F.xxhash64("path"), F.lit(_LANES_PER_MONTH)))
-    return laned.hint("rebalance", "source_month", "lane").drop("lane")
+    laned = files.withColumn("lane", F.pmod(F.xxhash64("path", first_record(files)), F.lit(_LANES_PER_MONTH)))
+    return laned.hint("rebalance", "dataset", "source_month", "lane").drop("lane")
 
 
-def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records of one dataset in its raw columns, after `release_date` and `source_month`.
+def scan_records(files: DataFrame, datasets: Sequence[Dataset] = DATASETS, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of the datasets in one pass: `release_date`, `source_month`, `dataset`, `keep` and their raw columns.
 
-    Text is unchanged and a coordinate that is no number is null. A file that lacks an expected
-    header gives no rows; `check_records` reports it.
+    Only the columns of a record's own dataset are filled. Text is unchanged and a coordinate that is no number
+    is null. A file that lacks an expected header gives no rows; `check_records` reports it.
     """
-    complete = _files_of(files, dataset).withColumn("records", F.when(has_headers(dataset.headers), F.col("records")))
-    records = read_fields(complete, dataset.headers).where("record IS NOT NULL")
-    typed = {name: f"try_cast({name} AS {COORDINATE_TYPE})" for name in COORDINATES}
-    if "month" not in dataset.headers:
-        typed["month"] = "source_month"
-    return records.selectExpr(*MONTH_FOLDER, *(f"{typed.get(name, name)} AS {name}" for name in dataset.columns))
+    headers = {name: header for dataset in datasets for name, header in dataset.headers.items()}
+
+    def value(name: str) -> str:
+        holders = [f"'{dataset.name}'" for dataset in datasets if name in dataset.headers]
+        typed = _coordinate(name) if name in COORDINATES else name
+        otherwise = "source_month" if name == "month" else "NULL"
+        if len(holders) in (0, len(datasets)):
+            return typed if holders else otherwise
+        return f"if(dataset IN ({', '.join(holders)}), {typed}, {otherwise})"
+
+    kept = (*MONTH_FOLDER, "dataset", *keep)
+    opened = split_records(classify(files).where(_is_among(datasets)).select(*kept, "content"))
+    is_complete = _per_dataset(datasets, lambda dataset: has_headers(dataset.headers))
+    records = read_fields(opened.withColumn("records", F.when(is_complete, F.col("records"))), headers)
+    columns = dict.fromkeys(name for dataset in datasets for name in dataset.columns)
+    return records.where("record IS NOT NULL").selectExpr(*kept, *(f"{value(name)} AS {name}" for name in columns))
+
+
+def scan_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """`scan_records` for one dataset: its raw columns, after `release_date` and `source_month`."""
+    return scan_records(files, [dataset]).drop("dataset")
 
 
 def scan_fields(files: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
@@ -98,28 +114,28 @@ def check_records(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> D
     The errors are `missing_header`, `bad_coordinate` and `missing_value`; a sound record has none.
     Anything else in a month folder gives one row with a null `record`, so that no folder goes unseen.
     """
+    return _checked_records(files, datasets).drop("file_hash")
 
-    def per_dataset(rule: Callable[[Dataset], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("dataset") == each.name, rule(each)) for each in datasets))
 
+def _checked_records(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     def lacks_value(dataset: Dataset) -> Column:
         return F.expr(" OR ".join(["false", *(f"{name} IS NULL" for name in dataset.required)]))
 
-    wanted = F.col("dataset").isin([each.name for each in datasets])
     opened = (
         classify(files)
         .where("source_month IS NOT NULL")
-        .withColumn("content", F.when(wanted, F.col("content")))
+        .withColumn("content", F.when(_is_among(datasets), F.col("content")))
         .transform(split_records)
-        .withColumn("has_headers", per_dataset(lambda dataset: has_headers(dataset.headers)))
+        .withColumn("file_hash", F.xxhash64("path", "header"))
+        .withColumn("has_headers", _per_dataset(datasets, lambda dataset: has_headers(dataset.headers)))
     )
     checked = {name: each.headers[name] for each in datasets for name in (*COORDINATES, *each.required)}
-    not_numbers = [f"{name} IS NOT NULL AND try_cast({name} AS {COORDINATE_TYPE}) IS NULL" for name in COORDINATES]
+    not_numbers = [f"{name} IS NOT NULL AND {_coordinate(name)} IS NULL" for name in COORDINATES]
     error = (
         F.when(F.isnull("record"), None)
         .when(~F.col("has_headers"), "missing_header")
         .when(F.expr(" OR ".join(not_numbers)), "bad_coordinate")
-        .when(per_dataset(lacks_value), "missing_value")
+        .when(_per_dataset(datasets, lacks_value), "missing_value")
     )
     return read_fields(opened, checked).withColumn("error", error).drop("has_headers", *checked)
 
@@ -128,17 +144,21 @@ def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     """One row per release and month folder: its `error`, null if it is sound, and its `fingerprints`.
 
     One faulty record in any of the datasets fails the whole folder. There is a fingerprint per dataset,
-    which changes with the names and contents of its files that have records.
+    which changes with its records and with their files' names and headers, but not with where a file was cut.
     """
-    file_hashes = F.sum(F.when(F.col("record_index") == 0, F.col("file_hash").cast("decimal(19,0)")))
     fingerprints = ", ".join(
-        f"'{each.name}', string(coalesce(sum(hashes) FILTER (WHERE dataset = '{each.name}'), 0))" for each in datasets
+        f"'{each.name}', coalesce(max(checksum) FILTER (WHERE dataset = '{each.name}' AND records > 0), '')"
+        for each in datasets
     )
     return (
-        check_records(files.withColumn("file_hash", F.xxhash64("path", "content")), datasets)
+        _checked_records(files, datasets)
         # Counting by fault first keeps text out of the aggregates over all records, which would have them sorted.
         .groupBy(*MONTH_FOLDER, "dataset", F.expr("concat(error, ' in ', path) AS fault"))
-        .agg(F.expr("count(error) AS faults"), file_hashes.alias("hashes"))
+        .agg(
+            F.expr("count(error) AS faults"),
+            F.expr("count(record) AS records"),
+            checksum("record", "file_hash").alias("checksum"),
+        )
         .groupBy(*MONTH_FOLDER)
         .agg(
             F.expr("concat(sum(faults), ' faulty record(s), such as ', min(fault)) AS error"),
@@ -147,15 +167,32 @@ def judge_months(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     )
 
 
-def _of_dataset(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return classify(files).where(F.col("dataset") == dataset.name)
+def with_window(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """Add `in_window`: whether the first load of a row's release tries its `source_month`."""
+    # The calendar bounds the broadcast: one row per release date.
+    clocked = rows.join(F.broadcast(first_polls(polls)), "release_date", "left")
+    return clocked.withColumn("in_window", in_reload_window(F.col("source_month"), F.col("polled_at")))
+
+
+def checksum(record: str, *context: str) -> Column:
+    """An aggregate that changes with any non-null record, its context and how often it occurs, but not with order."""
+    hashed = F.when(F.isnotnull(record), F.xxhash64(record, *context))
+    halves = F.shiftright(hashed, 32), F.shiftright(F.shiftleft(hashed, 32), 32)
+    return F.concat_ws(":", *map(F.sum, halves))
+
+
+def _coordinate(name: str) -> str:
+    """SQL for a coordinate's number, or null. Only ASCII digits count, though the cast would take any script's."""
+    return f"if(octet_length({name}) = length({name}), try_cast({name} AS {COORDINATE_TYPE}), NULL)"
 
 
 def _files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return split_records(_of_dataset(files, dataset).selectExpr(*MONTH_FOLDER, "content"))
+    return split_records(classify(files).where(F.col("dataset") == dataset.name).selectExpr(*MONTH_FOLDER, "content"))
 
 
-def _with_window(rows: DataFrame, polls: DataFrame) -> DataFrame:
-    # The calendar bounds the broadcast: one row per release date.
-    clocked = rows.join(F.broadcast(first_polls(polls)), "release_date", "left")
-    return clocked.withColumn("in_window", in_reload_window(F.col("source_month"), F.col("polled_at")))
+def _is_among(datasets: Sequence[Dataset]) -> Column:
+    return F.col("dataset").isin([each.name for each in datasets])
+
+
+def _per_dataset(datasets: Sequence[Dataset], rule: Callable[[Dataset], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("dataset") == each.name, rule(each)) for each in datasets))

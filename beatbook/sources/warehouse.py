@@ -10,11 +10,12 @@ A job that stops before it publishes has changed nothing that a reader can see.
 deleted here; `unused_folders` lists what a retention policy may remove.
 """
 
+import hashlib
 import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.operators.bounded import small_frame
-from beatbook.sources.folders import Folder
+from beatbook.sources.folders import Folder, TemporaryFolder
 
 _LOG = logging.getLogger(__name__)
 
+# By table and month, a fingerprint of the files that its rows come from.
+Origins = Mapping[str, Mapping[str, str]]
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -36,6 +40,7 @@ class Draft:
     folders: tuple[str, ...]
     replaced_months: frozenset[str] | None = None
     origins: Mapping[str, str] = field(default_factory=dict)
+    unissued_keys: range | None = None
 
     def replacing(self, months: Iterable[object]) -> "Draft":
         """Replace only these months. One for which the draft has no rows becomes empty."""
@@ -56,7 +61,8 @@ class Draft:
             touched = self.replaced_months.union(map(_month_of, folders))
             folders = [folder for folder in entry["folders"] if _month_of(folder) not in self.replaced_months] + folders
             origins |= {month: origin for month, origin in entry.get("origins", {}).items() if month not in touched}
-        return {"schema": self.schema.jsonValue(), "folders": folders, "origins": origins}
+        keys = {} if self.unissued_keys is None else {"keys": [self.unissued_keys.start, self.unissued_keys.stop]}
+        return {**entry, "schema": self.schema.jsonValue(), "folders": folders, "origins": origins, **keys}
 
 
 class Warehouse:
@@ -99,6 +105,11 @@ class Warehouse:
         """By month, the fingerprint of the files that it was loaded from, if nothing has changed it since."""
         return self._entry(table).get("origins", {})
 
+    def unissued_keys(self, table: str) -> range | None:
+        """The row keys that a table has never held, if a load has recorded them."""
+        keys = self._entry(table).get("keys")
+        return keys and range(*keys)
+
     def read(self, table: str, months: Iterable[object] | None = None) -> DataFrame:
         """A published table, or only some months of it. Later publications do not affect the result."""
         entry = self._entry(table)
@@ -112,21 +123,30 @@ class Warehouse:
         """The rows of a draft, to check them or build on them before publishing."""
         return self._scan(draft.table, draft.schema, draft.folders)
 
-    def write(self, table: str, rows: DataFrame, by_month: str | None = None, resume_key: str | None = None) -> Draft:
-        """Write rows to a new folder of the table, split by the month column `by_month` if given.
+    def write(self, table: str, rows: DataFrame, by_month: str | None = None) -> Draft:
+        """Write rows to a new folder of the table, split by the month column `by_month` if given."""
+        write = f"{self._next_write('new')}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{table}/{write}", partitionBy=by_month)
+        return self._draft(table, rows.schema, write, by_month)
 
-        A `resume_key` names the content. If a write with that key has finished since the last
-        publication, its folder is used again, so that a restarted job repeats only what it had not completed.
+    def restate(self, origins: Origins, rows_of: Callable[[list[str]], DataFrame], by_month: str) -> list[Draft]:
+        """Write new contents for months of several published tables, in one pass over their rows.
+
+        `rows_of` gives the rows of some of the tables, with a `table_name` and the columns of them all. It is not
+        asked for a table that was written from the same origins since the last publication, so that a restarted
+        job repeats only what it had not completed.
         """
-        home = Folder(self.spark, f"{self.root}/{table}")
-        prefix = f"write_id={self._manifest['number'] + 1}-{resume_key or 'new'}"
-        if resume_key and (finished := home.matching(f"{prefix}-*/_SUCCESS")):
-            write = finished[0].partition("/")[0]
-        else:
-            write = f"{prefix}-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.root}/{table}/{write}", partitionBy=by_month)
-        folders = home.matching(f"{write}/{by_month}=*") if by_month else [write]
-        return Draft(table, rows.schema, tuple(folders))
+        writes, due = {}, []
+        for table, months in origins.items():
+            prefix = self._next_write(hashlib.sha256(repr(sorted(months.items())).encode()).hexdigest()[:16])
+            finished = Folder(self.spark, f"{self.root}/{table}").matching(f"{prefix}-*/_SUCCESS")
+            writes[table] = finished[0].partition("/")[0] if finished else f"{prefix}-{uuid.uuid4().hex}"
+            due += [] if finished else [table]
+        if due:
+            self._write_apart(rows_of(due), {table: f"{self.root}/{table}/{writes[table]}" for table in due}, by_month)
+        schemas = {table: StructType.fromJson(self._entry(table)["schema"]) for table in origins}
+        drafts = [self._draft(table, schemas[table], writes[table], by_month) for table in origins]
+        return [draft.restating(origins[draft.table]) for draft in drafts]
 
     def write_rows(self, table: str, rows: Sequence[Sequence], schema: str) -> Draft:
         """Write a few Python rows, such as log entries, as one file."""
@@ -158,6 +178,24 @@ class Warehouse:
         months = [month for month in root.matching("*/write_id=*/*=*") if month.rpartition("/")[0] in partly_used]
         return [f"{self.root}/{folder}" for folder in sorted(writes + months) if folder not in used]
 
+    def _next_write(self, content: str) -> str:
+        return f"write_id={self._manifest['number'] + 1}-{content}"
+
+    def _draft(self, table: str, schema: StructType, write: str, by_month: str | None) -> Draft:
+        folders = Folder(self.spark, f"{self.root}/{table}").matching(f"{write}/{by_month}=*") if by_month else [write]
+        return Draft(table, schema, tuple(folders))
+
+    def _write_apart(self, rows: DataFrame, folders: Mapping[str, str], by_month: str) -> None:
+        together = TemporaryFolder(self.spark, self.root, "_writing")
+        try:
+            rows.write.parquet(together.path, mode="append", partitionBy=["table_name", by_month])
+            for table, folder in folders.items():
+                for written in together.matching(f"table_name={table}"):
+                    Folder(self.spark, f"{together.path}/{written}").move_to(folder)
+                    Folder(self.spark, folder).create_text("_SUCCESS", "")
+        finally:
+            together.remove()
+
     def _entry(self, table: str) -> dict:
         if table not in self._manifest["tables"]:
             raise LookupError(f"No table {table!r} has been published in {self.root}.")

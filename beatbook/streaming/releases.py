@@ -5,13 +5,15 @@ from datetime import date
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.jobs.build import BuildReport, build_marts
-from beatbook.jobs.load import draft_loads, last_loaded_release, plan_loads
+from beatbook.jobs.load import draft_loads, last_loaded_release, logging_failure, plan_loads
 from beatbook.jobs.verdicts import Load, collect_polls
-from beatbook.sources.releases import MONTH_FOLDER, check_records
+from beatbook.operators.bounded import collect_small
+from beatbook.plans.screening import landed_counts
+from beatbook.sources.landing import read_landing_area, stream_arrivals
+from beatbook.sources.task_io import PART_BYTES
 from beatbook.sources.warehouse import Draft, Warehouse
 from beatbook.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, publish_batches, publish_totals
 
@@ -22,18 +24,24 @@ FilesOf = Callable[[set[date]], DataFrame]
 
 
 def follow_landed_files(files: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep `landed_files` current: files, records and faulty records per release, month folder and dataset."""
-    totals = (
-        check_records(files)
-        .where("dataset IS NOT NULL")
-        .groupBy(*MONTH_FOLDER, "dataset")
-        .agg(
-            F.expr("count_if(coalesce(record_index, 0) = 0) AS files"),
-            F.expr("count(record) AS records"),
-            F.expr("count(error) AS faulty_records"),
-        )
-    )
-    return publish_totals(totals, warehouse, LANDED_FILES, trigger)
+    """Keep `landed_files` equal to the `landed_counts` of a stream of files that come as the rows of a table."""
+    return publish_totals(landed_counts(files), warehouse, LANDED_FILES, trigger)
+
+
+def follow_landing_area(
+    root: str, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP, part_bytes: int = PART_BYTES
+) -> StreamingQuery:
+    """Keep `landed_files` equal to the `landed_counts` of a landing area, counting a release whenever it is announced.
+
+    The files are read just as a load reads them, so a month has faulty records here exactly if a load turns it away.
+    """
+
+    def draft_batch(arrivals: DataFrame) -> list[Draft]:
+        releases = [row.release_date for row in collect_small(arrivals.distinct(), "releases")]
+        files = read_landing_area(warehouse.spark, root, releases, part_bytes=part_bytes, empty_files=True)
+        return [warehouse.write(LANDED_FILES, landed_counts(files), by_month="release_date").replacing(releases)]
+
+    return publish_batches(stream_arrivals(warehouse.spark, root), warehouse, "arrivals", draft_batch, trigger=trigger)
 
 
 def follow_release_polls(
@@ -47,7 +55,7 @@ def follow_release_polls(
 
     There is no watermark, since a release may revise any month. Polls that arrive together are judged
     together, and a month that several of them replace is written only once. `on_loads` is told the
-    loads of each batch as they begin.
+    loads of each batch just before they are published.
     """
 
     def draft_batch(batch: DataFrame) -> list[Draft]:
@@ -56,11 +64,12 @@ def follow_release_polls(
         due = list(dropwhile(lambda poll: poll.release_date == last_loaded, collect_polls(batch)))
         if not due:
             return []
-        files = files_of({poll.release_date for poll in due})
-        loads = plan_loads(warehouse, files, due)
+        with logging_failure(warehouse, due):
+            files = files_of({poll.release_date for poll in due})
+            loads, drafts = draft_loads(warehouse, files, plan_loads(warehouse, files, due))
         if on_loads:
             on_loads(loads)
-        return draft_loads(warehouse, files, loads)
+        return drafts
 
     return publish_batches(polls, warehouse, "release_polls", draft_batch, trigger=trigger)
 

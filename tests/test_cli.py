@@ -37,14 +37,18 @@ def test_two_releases_from_download_to_report(spark, tmp_path, capsys):
         (tmp_path / "second" / month).mkdir(parents=True)
     (tmp_path / "second/2026-01/a-street.csv").write_text(street("2026-01", 10))
     (tmp_path / "second/2026-02/a-street.csv").write_text(street("2026-02", 1, crime_type=""))
-    second = "--release-date", "2026-02-01", "--folder", tmp_path / "second"
+    second = "--release-date", "2026-02-01", "--as-of", "2026-04-01", "--folder", tmp_path / "second"
     assert run("screen", *second) == 1
     printed = capsys.readouterr().out
     assert "faulty records: 1" in printed and "search values: 0" in printed and "would lose rows: 2" in printed
     assert printed.index("|2025-12 ") < printed.index("|2026-01 ")
     assert run("screen", *second, "--tolerated-loss", 0.9) == 1
     assert "would lose rows: 1" in capsys.readouterr().out
-    assert run("load", "--release-date", "2026-02-01", "--as-of", "2026-04-01", "--folder", tmp_path / "second") == 1
+    assert run("screen", *second, "--as-of", "2029-03-01") == 1
+    assert "would lose rows: 0" in capsys.readouterr().out
+    assert run("load", *second) == 1
+    assert run("export", tmp_path / "export") == 0
+    assert "2 file(s) exported" in capsys.readouterr().out
     assert run("sql", "--output", tmp_path / "out", "SELECT year(month), count(*) FROM stg_crimes GROUP BY ALL") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(2025, 20), (2026, 10)])
     query = "query", "ytd_full_baseline", "--tables", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/change"
@@ -84,6 +88,15 @@ def test_a_landing_area_is_unpacked_into_backfilled_and_followed(spark, tmp_path
     assert "Release 2026-02-01: 2 month(s) loaded." in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("flags", [(), ("--skip-after-failure",)])
+def test_a_refresh_builds_past_a_failed_check_unless_told_not_to(spark, tmp_path, flags):
+    (tmp_path / "release/2026-01").mkdir(parents=True)
+    (tmp_path / "release/2026-01/a-street.csv").write_text(street("2026-01", 1, crime_type="Piracy"))
+    release = "--release-date", "2026-01-01", "--as-of", "2026-03-01", "--folder", f"{tmp_path}/release"
+    assert main(["refresh", "--warehouse", f"{tmp_path}/warehouse", *release, *flags], spark) == 1
+    assert ("agg_crimes_by_month_category" in Warehouse(spark, f"{tmp_path}/warehouse").tables) == (not flags)
+
+
 def test_a_query_by_name(spark, sample_dir, capsys):
     assert main(["query", "location_coverage", "--tables", sample_dir], spark) == 0
     assert "Missing LSOA code" in capsys.readouterr().out

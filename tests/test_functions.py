@@ -56,7 +56,7 @@ def test_flags(spark):
     spellings = {
         **dict.fromkeys(["True", " tru\n", "Y", "yes", "ON", "1"], True),
         **dict.fromkeys(["FALSE", "fa", "n", "of", "\toff", "0"], False),
-        **dict.fromkeys(["o", "2", " ", "NULL", "truest", "t rue", "yes\nno", None]),
+        **dict.fromkeys(["o", "2", " ", "NULL", "truest", "t rue", "yes\nno", "\u00a0yes", None]),
     }
     assert_maps(spark, text.parse_flag(F.col("value")), "string", spellings)
 

@@ -12,18 +12,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beatbook.jobs.load import load_releases
 from beatbook.jobs.screen import set_aside_faulty_records
 from beatbook.jobs.unpack import expand_archives
+from beatbook.jobs.verdicts import collect_polls, judge_folders
 from beatbook.operators.bounded import small_frame
-from beatbook.queries import landing
+from beatbook.plans.screening import faulty_records
+from beatbook.queries import inputs, landing
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCH_FLAGS, SEARCHES
 from beatbook.sources.archives import read_members, volumes_in_table, volumes_on_storage
 from beatbook.sources.csv_text import cut_into_parts, read_fields, split_records
 from beatbook.sources.landing import read_release_folder
-from beatbook.sources.releases import scan_dataset
+from beatbook.sources.releases import check_records, scan_dataset
 from beatbook.sources.task_io import StorageError, StoredFile
 from tests.awkward_tables import csv_text, zip_bytes
-from tests.plain_loader import read_rows, releases_of, unzip
+from tests.plain_loader import RAW, PlainWarehouse, folders_of, read_rows, releases_of, unzip, window
 from tests.support import assert_rows, dicts, table_of
 
 RELEASE = date(2026, 2, 1)
@@ -117,7 +120,9 @@ def test_unreadable_search_fields_are_found_before_loading(spark, data_dir):
 
 
 def test_rows_that_a_release_would_erase_are_found_before_loading(data_dir, result_of):
-    folders, expected = {(file.release_date, file.folder) for file in all_files(data_dir)}, []
+    plain, expected = PlainWarehouse(data_dir), []
+    folders = {(day, month): rows for day, files in plain.releases.items() for month, rows in folders_of(files).items()}
+    windows = {poll["release_date"]: window(poll["polled_at"]) for poll in reversed(plain.polls)}
     for dataset in (CRIMES, OUTCOMES, SEARCHES):
         stored = Counter((row["source_month"], row.get("falls_within")) for row in read_rows(data_dir, dataset.table))
         released = Counter(
@@ -128,10 +133,33 @@ def test_rows_that_a_release_would_erase_are_found_before_loading(data_dir, resu
         for release_date, folder in folders:
             for (month, force), before in stored.items():
                 if month == folder and (after := released[release_date, month, force]) < before:
-                    expected.append((release_date, month, dataset.table, force, before, after, 1 - after / before))
+                    applies = month in windows.get(release_date, ()), folders[release_date, month] is not None
+                    counts = before, after, 1 - after / before
+                    expected.append((release_date, month, dataset.table, force, *counts, *applies, all(applies)))
     assert_rows(result_of(landing.release_row_losses), expected)
 
 
+def test_the_losses_foreseen_are_those_that_a_load_causes(spark, awkward_dir):
+    def sizes():
+        rows = [(dataset.table, row) for dataset in RAW for row in dicts(warehouse.read(dataset.table))]
+        return Counter((row["source_month"], table, row.get("falls_within")) for table, row in rows)
+
+    warehouse, poll = inputs.copied_warehouse(spark, awkward_dir), collect_polls(inputs.polls(spark, awkward_dir))[1]
+    losses = landing.release_row_losses(spark, awkward_dir).where(f"release_date = '{poll.release_date}'")
+    before = sizes()
+    load_releases(warehouse, inputs.files(spark, awkward_dir), [poll])
+    lost = "source_month", "table_name", "falls_within", "stored_rows - released_rows"
+    assert_rows(losses.where("would_erase").selectExpr(*lost), [(*key, n) for key, n in (before - sizes()).items()])
+    assert losses.select("would_erase").distinct().count() == 2
+
+
+def test_digits_of_other_scripts_are_no_coordinate(spark):
+    record = {"month": "2026-01", "reported_by": "North", "falls_within": "North"}
+    content = csv_text(OUTCOMES, [{**record, "latitude": digits} for digits in ("52", "\u0665\u0662")])
+    files = table_of(spark, "release_files", [{"path": "2026-01/outcomes", "content": content}])
+    assert_rows(faulty_records(files).select("record_index", "error"), [(1, "bad_coordinate")])
+
+
 def test_only_empty_fields_become_null(spark, data_dir):
     values = {}
     for file in all_files(data_dir, CRIMES):
@@ -180,6 +208,20 @@ def test_members_stay_in_their_release_folder_and_unpack_repeatably(spark, tmp_p
         }
 
 
+def test_a_name_that_cannot_be_written_damages_only_its_own_volume(spark, tmp_path):
+    contents = [
+        {"2026-01/a.csv": "a", "docs/b.txt": "b"},
+        {"2026-01/c.csv": "c", "é" * 150: "long"},
+        {"notes": "file", "notes/a.txt": "below it"},
+        {"docs": "where another volume has a folder"},
+    ]
+    volumes = [{"release_date": RELEASE, "content": zip_bytes(members)} for members in contents]
+    report = expand_archives(volumes_in_table(table_of(spark, "release_archives", volumes)), str(tmp_path))
+    expected = [(1, name, True) for name in contents[0]] + [(volume, None, False) for volume in (2, 3, 4)]
+    assert_rows(report.select("archive_id", "member", "ok"), expected)
+    assert sorted(path.name for path in tmp_path.rglob("*") if path.is_file()) == ["a.csv", "b.txt"]
+
+
 def test_tasks_share_the_members_of_one_zip_file(spark, tmp_path):
     members = {f"2026-01/{number}.csv": str(number) * number for number in range(50)}
     (tmp_path / "release.zip").write_bytes(zip_bytes(members))
@@ -235,7 +277,7 @@ def test_data_files_that_spark_would_pass_over_are_read(spark, tmp_path):
     for name in ("_SUCCESS", "_late 1-street.csv", ".outcomes"):
         (tmp_path / "2026-01" / name).write_text("x")
     expected = [("2026-01/", ""), ("2026-01/_late 1-street.csv", "x"), ("2026-01/.outcomes", "x")]
-    assert_rows(read_release_folder(spark, str(tmp_path), RELEASE).drop("release_date"), expected)
+    assert_rows(read_release_folder(spark, str(tmp_path), RELEASE).select("path", "content"), expected)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -245,7 +287,9 @@ def test_the_parts_of_any_text_hold_its_header_and_all_its_records(text, part_by
         return [record for record in csv.reader(io.StringIO(content, newline="")) if record]
 
     whole = records_of(text)
-    parts = [records_of(part.decode()) for part in cut_into_parts(io.BytesIO(text.encode()), part_bytes)]
+    firsts, parts = zip(*cut_into_parts(io.BytesIO(text.encode()), part_bytes))
+    parts = [records_of(part.decode()) for part in parts]
+    assert list(firsts) == sorted({sum(len(part) - 1 for part in parts[:at]) for at in range(len(parts))})
     assert all(part[:1] == whole[:1] for part in parts)
     assert [record for part in parts for record in part[1:]] == whole[1:]
 
@@ -262,3 +306,7 @@ def test_large_files_come_in_parts_with_the_same_records(spark, awkward_dir, tmp
         parts = read_members(volumes_on_storage(spark, [str(tmp_path / "release.zip")], RELEASE), part_bytes=300)
     assert parts.count() > 10
     assert_rows(scan_dataset(parts, CRIMES), [(RELEASE, file.folder, *row.values()) for row, _ in file.checked()])
+
+    whole = table_of(spark, "release_files", [{"release_date": RELEASE, "path": file.path, "content": file.content}])
+    assert judge_folders(parts) == judge_folders(whole)
+    assert_rows(*(check_records(files).select("record_index", "record").dropna() for files in (parts, whole)))

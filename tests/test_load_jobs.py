@@ -8,14 +8,16 @@ from itertools import groupby
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from beatbook import Warehouse
 from beatbook.jobs import load, revisions
-from beatbook.jobs.case_status import merge_latest_outcomes
+from beatbook.jobs.case_status import CASE_STATUS, merge_latest_outcomes
 from beatbook.jobs.inventory import ROW_COUNTS, month_inventory
 from beatbook.jobs.parallel import side_by_side
 from beatbook.jobs.unpack import load_zipped_release
 from beatbook.jobs.verdicts import Poll
+from beatbook.plans.facts import fct_outcomes
 from beatbook.queries import inputs
 from beatbook.queries.definitions import sql_definition
 from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES, SEARCHES
@@ -127,14 +129,12 @@ def test_a_crashed_load_changes_nothing_and_resumes(spark, stocked, monkeypatch,
     def files(crimes):
         return release(spark, MAY, file_of("2026-01", CRIMES, crimes), file_of("2026-01", OUTCOMES, 3))
 
-    def write_all_but_outcomes(table, *rest):
-        if table == OUTCOMES.table:
-            raise OSError("storage went away")
-        return Warehouse.write(stocked, table, *rest)
+    def lose_power(drafts):
+        raise OSError("power cut")
 
     before = sizes(stocked)
-    monkeypatch.setattr(stocked, "write", write_all_but_outcomes)
-    with pytest.raises(OSError, match="storage went away"):
+    monkeypatch.setattr(stocked, "publish", lose_power)
+    with pytest.raises(OSError, match="power cut"):
         load.load_releases(stocked, files(2), [MAY])
     assert sizes(stocked) == before and logged(stocked) == []
     (abandoned,) = [folder for folder in stocked.unused_folders() if f"/{CRIMES.table}/" in folder]
@@ -145,6 +145,42 @@ def test_a_crashed_load_changes_nothing_and_resumes(spark, stocked, monkeypatch,
     assert (abandoned in restarted.unused_folders()) == (crimes_on_restart != 2)
 
 
+def test_a_month_that_cannot_be_written_is_logged_while_the_others_load(spark, stocked, monkeypatch):
+    def failing_in_february(rows, *rest):
+        failure = F.expr("if(source_month = '2026-02', raise_error('disk full'), id)")
+        return Warehouse._write_apart(stocked, rows.withColumn("id", failure), *rest)
+
+    files = release(spark, MAY, *(file_of(f"2026-0{month}", CRIMES, 2) for month in (1, 2, 3)))
+    monkeypatch.setattr(stocked, "_write_apart", failing_in_february)
+    (attempt,) = load.load_releases(stocked, files, [MAY])
+    assert sizes(stocked) == {"2026-01": [2, 0, 0], "2026-02": [1, 1, 1], "2026-03": [2, 0, 0]}
+    assert attempt.error_message.startswith("2026-02: could not be written") and "disk full" in attempt.error_message
+
+    monkeypatch.undo()
+    load.load_releases(stocked, files, [MAY])
+    assert sizes(stocked)["2026-02"] == [2, 0, 0] and logged(stocked) == ["failure", "success"]
+    assert stocked.read(CRIMES.table).select("id").distinct().count() == 6
+
+
+def test_a_load_that_cannot_read_its_files_is_logged_before_it_raises(spark, stocked):
+    files = release(spark, MAY, file_of("2026-01", CRIMES)).withColumn("content", F.expr("string(raise_error(path))"))
+    with pytest.raises(Exception, match="north-street"):
+        load.load_releases(stocked, files, [MAY])
+    assert sizes(stocked)["2026-01"] == [1, 1, 1] and logged(stocked) == ["failure"]
+
+
+def test_a_load_reads_its_text_once_to_judge_it_and_once_to_write_it(spark, stocked):
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    reads = spark.sparkContext.accumulator(0)
+    files = release(spark, MAY, *(file_of("2026-01", dataset, 2) for dataset in (CRIMES, OUTCOMES, SEARCHES)))
+    load.load_releases(stocked, files.mapInArrow(counting, files.schema), [MAY])
+    assert sizes(stocked)["2026-01"] == [2, 2, 2] and reads.value == 2 * 3
+
+
 def test_tasks_that_die_halfway_lose_and_double_nothing(spark, stocked):
     def die_on_first_attempt(batches):
         yield from batches
@@ -213,3 +249,16 @@ def test_case_statuses_do_not_depend_on_how_updates_are_batched(spark, awkward_d
     for batch in ("year(month) = 2025", "id <= 400", "id <= 400", "id > 400"):
         statuses = merge_latest_outcomes(warehouse, updates.where(batch))
     assert_rows(statuses, run_sql(awkward_dir, sql_definition("merge_latest_outcomes")))
+
+
+def test_a_batch_rewrites_only_the_statuses_that_lie_beside_a_changed_one(spark, warehouse):
+    def merge(*updates):
+        rows = [{"id": key, "crime_id": crime_id, "month": month} for key, crime_id, month in updates]
+        merge_latest_outcomes(warehouse, fct_outcomes(table_of(spark, OUTCOMES.table, rows)))
+        return {month: warehouse.read(CASE_STATUS, [month]).inputFiles() for month in warehouse.months(CASE_STATUS)}
+
+    before = merge((1, "a", "2026-01"), (2, "b", "2026-02"), (3, "c", "2026-03"), (4, "d", "2026-04"))
+    after = merge((2, "b", "2026-02"), (5, "c", "2026-06"), (6, "d", "2025-12"))
+    assert {month for month in after if after[month] == before.get(month)} == {"2026-01-01", "2026-02-01"}
+    statuses = warehouse.read(CASE_STATUS).selectExpr("crime_id", "outcome_id", "month(first_month)")
+    assert_rows(statuses, [("a", 1, 1), ("b", 2, 2), ("c", 5, 3), ("d", 4, 12)])

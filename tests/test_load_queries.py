@@ -141,6 +141,32 @@ def test_append_load_log(data_dir, result_of):
     assert_rows(appended, expected)
 
 
+def test_recover_failed_writes(data_dir, result_of):
+    plain, expected = PlainWarehouse(data_dir), []
+    clocks = {poll["release_date"]: poll["polled_at"] for poll in reversed(plain.polls)}
+    for day in sorted(set(clocks) & set(plain.releases)):
+        tried = set(folders_of(plain.releases[day], months=window(clocks[day])))
+        for attempt, writable in enumerate([{month for month in tried if int(month[-2:]) % 2}, tried], 1):
+            status = plain.apply(plain.releases[day], months=writable)
+            failed = "; ".join(sorted((month for month in tried if status.get(month) != "loaded"), reverse=True))
+            sizes = [sum(map(len, plain.rows[dataset].values())) for dataset in RAW]
+            expected.append((day, attempt, "failure" if failed else "success", failed or None, *sizes))
+    assert_rows(result_of(loading.recover_failed_writes), expected)
+
+
+def test_row_id_ledger(data_dir, result_of):
+    ledger = {(row["release_date"], row["table_name"]): row for row in dicts(result_of(loading.row_id_ledger))}
+    highest = {each: max((row["id"] for row in read_rows(data_dir, each.table)), default=0) for each in RAW}
+    for day, files in releases_of(data_dir).items():
+        sound = list(filter(None, folders_of(files).values()))
+        for dataset in RAW:
+            row = ledger.pop((day, dataset.table))
+            assert row["inserted"] == row["fresh_ids"] == sum(len(rows[dataset]) for rows in sound)
+            assert row["first_id"] > highest[dataset] if row["inserted"] else row["first_id"] is None
+            highest[dataset] = row["last_id"] or highest[dataset]
+    assert not ledger
+
+
 def test_stream_landed_files(data_dir, result_of):
     landed = defaultdict(list)
     for file in (file for files in releases_of(data_dir).values() for file in files if file.dataset):

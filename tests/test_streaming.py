@@ -1,7 +1,8 @@
 """Streams neither lose nor double rows when they crash just before or just after publishing a batch."""
 
 from datetime import date
-from itertools import cycle
+from functools import partial
+from itertools import cycle, starmap
 from pathlib import Path
 
 import pytest
@@ -9,17 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from beatbook import Warehouse
 from beatbook.jobs.build import CRIME_FACT
+from beatbook.jobs.verdicts import judge_folders
 from beatbook.plans.report import with_floats
 from beatbook.queries import inputs
 from beatbook.queries.definitions import sql_definition
-from beatbook.schemas import CRIMES, LOAD_LOG
-from beatbook.sources.landing import stream_landing_area
+from beatbook.schemas import CRIMES, LOAD_LOG, OUTCOMES
+from beatbook.sources.landing import mark_landed, read_landing_area
 from beatbook.sources.tables import read_table
 from beatbook.streaming import crimes, releases, searches
 from beatbook.streaming.replay import replay
 from beatbook.streaming.sinks import compact
+from tests.awkward_tables import csv_text
 from tests.plain_loader import PlainWarehouse
-from tests.support import assert_rows, run_sql, settings
+from tests.support import assert_rows, run_sql
 
 
 class CrashingWarehouse(Warehouse):
@@ -92,12 +95,12 @@ def test_a_stream_goes_on_after_its_table_is_compacted(spark, awkward_dir, wareh
     assert_rows(updates, run_sql(awkward_dir, sql_definition("stream_distinct_outcomes")))
 
 
-def test_a_small_aggregate_keeps_few_state_partitions_and_the_session_its_own(spark, awkward_dir, warehouse):
+def test_starting_a_stream_leaves_the_session_alone(spark, awkward_dir, warehouse, monkeypatch):
     streams = next(replay([read_table(spark, awkward_dir, "raw_stop_and_search")], "id"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
-        searches.follow_weekly_searches(*streams, warehouse).awaitTermination()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
-    assert len(list(Path(warehouse.root).glob("_checkpoints/*/state/0/[0-9]*"))) == 2
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"{setting} was set."))
+    searches.follow_weekly_searches(*streams, warehouse).awaitTermination()
+    state_partitions = list(Path(warehouse.root).glob("_checkpoints/*/state/0/[0-9]*"))
+    assert len(state_partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_batches(spark, awkward_dir, warehouse):
@@ -116,15 +119,24 @@ def test_landed_files_are_counted_once_across_crashes(spark, awkward_dir, tmp_pa
     assert_rows(landed.selectExpr("sum(files)", "sum(records)"), [expected])
 
 
-def test_files_are_judged_as_they_appear_in_a_landing_area(spark, warehouse, tmp_path):
-    folder = tmp_path / "landing/2026-02-01/2026-01"
-    (folder / "old").mkdir(parents=True)
-    (folder / "old/a-street.csv").write_text("Month\n2026-01\n")
-    for landed in (1, 2):
-        (folder / f"{landed}-street.csv").write_text("Month\n2026-01\n")
-        releases.follow_landed_files(stream_landing_area(spark, f"{tmp_path}/landing"), warehouse).awaitTermination()
-        expected = (date(2026, 2, 1), "2026-01", "street", landed, landed, landed)
-        assert_rows(warehouse.read(releases.LANDED_FILES), [expected])
+def test_a_landing_area_is_followed_as_a_load_reads_it(spark, tmp_path):
+    def land(release_date, files):
+        for name, content in files.items():
+            path = Path(landing, str(release_date), "2026-01", name)
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(content)
+        mark_landed(spark, landing, release_date)
+        return [landing]
+
+    landing, first, second = f"{tmp_path}/landing", date(2026, 2, 1), date(2026, 3, 1)
+    sound = csv_text(OUTCOMES, [{"month": "2026-01", "reported_by": "North", "falls_within": "North"}] * 200)
+    files = {"empty-outcomes": "", "_late-outcomes": "Month\n2026-01\n", "large-outcomes": sound, "old/outcomes": sound}
+    deliveries = starmap(land, [(first, files), (second, {"a-outcomes": sound}), (second, {"b-outcomes": sound})])
+    follow = partial(releases.follow_landing_area, part_bytes=300)
+    warehouse = run_with_crashes(spark, f"{tmp_path}/warehouse", deliveries, follow)
+    expected = [(first, "2026-01", "outcomes", 3, 201, 1), (second, "2026-01", "outcomes", 2, 400, 0)]
+    assert_rows(warehouse.read(releases.LANDED_FILES), expected)
+    assert [folder.is_sound for folder in judge_folders(read_landing_area(spark, landing))] == [False, True]
 
 
 def test_polls_are_logged_once_across_crashes_and_the_marts_follow(spark, awkward_dir):

@@ -11,8 +11,8 @@ from beatbook.sources import scratch
 from tests.support import assert_rows
 
 
-def monthly(warehouse, rows, **options):
-    return warehouse.write("counts", small_frame(warehouse.spark, rows, "month string, n int"), "month", **options)
+def monthly(warehouse, rows):
+    return warehouse.write("counts", small_frame(warehouse.spark, rows, "month string, n int"), "month")
 
 
 def test_only_the_named_months_are_replaced(warehouse):
@@ -54,14 +54,18 @@ def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
 
 
 def test_only_a_finished_unpublished_write_is_resumed(spark, warehouse):
-    failing = spark.range(1).selectExpr("'2026-01' AS month", "int(raise_error('disk full')) AS n")
+    def restated(value):
+        rows = spark.range(1).selectExpr("'counts' AS table_name", "'2026-01' AS month", f"int({value}) AS n")
+        return warehouse.restate({"counts": {"2026-01": "same files"}}, lambda tables: rows, "month")[0]
+
+    warehouse.publish([monthly(warehouse, [])])
     with pytest.raises(Exception, match="disk full"):
-        warehouse.write("counts", failing, "month", resume_key="k")
-    first = monthly(warehouse, [("2026-01", 1)], resume_key="k")
+        restated("raise_error('disk full')")
+    first = restated(1)
     assert_rows(warehouse.preview(first), [("2026-01", 1)])
-    assert monthly(warehouse, [("2026-01", 1)], resume_key="k") == first
+    assert restated(1) == first
     warehouse.publish([first])
-    assert monthly(warehouse, [("2026-01", 1)], resume_key="k") != first
+    assert restated(1) != first
 
 
 def test_an_unknown_table_is_an_error(warehouse):
