@@ -86,7 +86,8 @@ def logging_failure(warehouse: Warehouse, polls: Sequence[Poll]) -> Iterator[Non
 
 def empty_months(warehouse: Warehouse, months: Iterable[str]) -> None:
     """Withdraw months from all three raw tables. The keys of their rows are never issued again."""
-    folders = [MonthFolder(date.min, month, None, {dataset.name: "" for dataset in DATASETS}) for month in months]
+    no_records = {dataset.name: "" for dataset in DATASETS}
+    folders = [MonthFolder(date.today(), month, None, no_records) for month in months]
     nothing = small_frame(warehouse.spark, [], TABLE_SCHEMAS["release_files"])
     warehouse.publish(draft_months(warehouse, nothing, folders))
 
