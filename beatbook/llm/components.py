@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.frames import lookup_table
+from beatbook.llm.frames import look_up
 from beatbook.operators.regions import lowest_connected
 from beatbook.sources.scratch import materialize
 
@@ -33,9 +33,9 @@ def with_components(nodes: DataFrame, links: DataFrame, links_at_once: int = 1_0
     nodes, links = nodes.withColumn("component", F.col("node")), links.select("a", "b")
     while not links.isEmpty():
         reached = links.hint("rebalance", "b").mapInArrow(connect, "old long, new long")
-        names = lookup_table(reached.where("old != new").groupBy("old").agg(F.min("new").alias("new")))
-        nodes = _rename(nodes, "component", names)
-        links = materialize(_rename(_rename(links, "a", names), "b", names).where("a != b").distinct())
+        names = materialize(reached.where("old != new").groupBy("old").agg(F.min("new").alias("new")))
+        nodes = _rename(nodes, names, "component", "node")
+        links = materialize(_rename(_rename(links, names, "a", "b"), names, "b", "a").where("a != b").distinct())
     return nodes
 
 
@@ -44,6 +44,6 @@ def _lowest(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"old": names, "new": names[lowest_connected(len(names), *ends.reshape(2, -1))]})
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
+def _rename(rows: DataFrame, names: DataFrame, column: str, spread_by: str) -> DataFrame:
+    joined = look_up(rows, names.withColumnRenamed("old", column), [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")

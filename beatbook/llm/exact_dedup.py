@@ -13,12 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.frames import WHITESPACE, id_and_text, kept_rows, lookup_table, text_key
+from beatbook.llm.frames import WHITESPACE, id_and_text, kept_rows, look_up, text_key
 from beatbook.sources.scratch import materialize
 
-# Entries with equal digests are verified at every level: their lengths and an unrelated second hash must agree too.
-_SAME_TEXT = ["digest", "n_bytes", "witness"]
-
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -38,12 +35,12 @@ def find_exact_duplicates(docs: DataFrame, fan_in: int = 16, digest: Callable[[C
     last_run = entries.agg(F.max("run")).first()[0] or 0
 
     claim = F.struct((-F.col("n_chars")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id", "row")
-    runs = _merge(entries.select("run", *_SAME_TEXT, claim.alias("best"), F.lit(1).alias("copies")), fan_in)
+    runs = _merge(entries.withColumns({"best": claim, "copies": F.lit(1)}), fan_in)
     while last_run := last_run // fan_in:
         runs = _merge(runs, fan_in)
 
-    groups = lookup_table(runs.where("copies > 1").drop("run"))
-    return entries.join(groups, _SAME_TEXT, "left").selectExpr(
+    groups = materialize(runs.where("copies > 1").drop("run"))
+    return look_up(entries, groups, ["witness", "n_bytes", "digest"], "row", "left").selectExpr(
         "doc_id",
         "if(best IS NULL, doc_id, best.doc_id) AS keep_id",
         "coalesce(copies, 1L) AS group_size",
@@ -74,6 +71,9 @@ def _entries(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 
 
 def _merge(runs: DataFrame, fan_in: int) -> DataFrame:
-    """One level of the tree. Spark takes the minimum of a struct by sorting, both before and after the exchange."""
-    merged = runs.withColumn("run", F.expr(f"run div {fan_in:d}")).groupBy("run", *_SAME_TEXT)
+    """One level of the tree. Spark takes the minimum of a struct by sorting, both before and after the exchange.
+
+    Entries with equal digests are verified before they merge: their lengths and an unrelated hash must agree too.
+    """
+    merged = runs.withColumn("run", F.expr(f"run div {fan_in:d}")).groupBy("run", "digest", "n_bytes", "witness")
     return merged.agg(F.min("best").alias("best"), F.sum("copies").alias("copies"))

@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.operators.skew import salted_join
 from beatbook.sources.scratch import materialize
 
 # The characters that part words, as the inside of a character class.
@@ -32,12 +34,8 @@ def ascii_lower(value: Column) -> Column:
 
 
 def join_side(stored: DataFrame) -> DataFrame:
-    """A stored table of narrow rows, ready to be joined: broadcast if a count shows it small, and else shuffled.
-
-    Because the table is stored, the shuffled join has a plain exchange on either side. That lets adaptive
-    execution split the partition of a hot key, which it cannot do when one side is a fresh aggregate.
-    """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    """A stored table of narrow rows, ready to be joined: broadcast if a count shows it small, and else shuffled."""
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -45,6 +43,16 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return join_side(materialize(rows))
 
 
+def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have the same first key, to a stored table of narrow rows.
+
+    A small table is broadcast. With a larger one, the rows of a hot key are salted by their column `spread_by`.
+    """
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys[0], spread_by, how, also_on=keys[1:])
+
+
 def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """About `size` rows, or all if there are fewer, chosen by a hash of `keys` so that a retry picks the same."""
     share = size / max(rows.count(), 1)
@@ -65,3 +73,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not (repeated := unusual.where("kept")).isEmpty():
         kept = kept.unionByName(boxed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text_key"]))
     return kept.select("row.*")
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return stored.count() <= MAX_BROADCAST_ROWS

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.frames import join_side, lookup_table
+from beatbook.llm.frames import look_up, lookup_table
 from beatbook.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     step, onward = stored(seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))
     steps, seeded = [step], dict(step.groupBy("trusted").count().collect())
     while any(mass > tolerance * seeded[trusted] for trusted, mass in onward.items()):
-        shares = ways.join(join_side(step), ["trusted", "host"]).groupBy("trusted", F.col("next").alias("host"))
+        shares = look_up(ways, step, ["host", "trusted"], "next").groupBy("trusted", F.col("next").alias("host"))
         step, onward = stored(shares.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")))
         steps.append(step)
     scores = F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust")

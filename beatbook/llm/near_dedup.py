@@ -17,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.batches import binary_array, list_array, scramble, small_batches
+from beatbook.llm.batches import list_array, scramble, small_batches
 from beatbook.llm.components import with_components
-from beatbook.llm.frames import id_and_text, join_side, kept_rows, lookup_table, text_key
+from beatbook.llm.frames import id_and_text, join_side, kept_rows, look_up, lookup_table, text_key
 from beatbook.llm.shingles import ShingleSets
+from beatbook.operators.skew import hot_keys, salted_join
 from beatbook.sources.scratch import materialize
 
+# Two hashes that together name a weighted set of shingles.
+_DIGEST = ("digest", "digest_rest")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,14 +57,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = id_and_text(docs, text_key().alias("text_key"))
     signed = materialize(_sign(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key", "row")).alias("first")
-    nodes = signed.groupBy("digest").agg(first, F.expr("count(*) copies"), *_any("size", "buckets"))
+    nodes = signed.groupBy(*_DIGEST).agg(first, F.expr("count(*) copies"), *_any("size", "buckets"))
     # The hash of a single long is one-to-one, so nodes are distinct.
     nodes = materialize(nodes.withColumn("node", F.xxhash64("first.row")))
 
     labelled = materialize(with_components(nodes.drop("size", "buckets"), _links(texts, nodes, similarity)))
     classes = labelled.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("members"))
-    shared = labelled.join(lookup_table(classes.where("members > 1")), "component").select("digest", "head", "members")
-    return signed.join(lookup_table(shared), "digest", "left").selectExpr(
+    shared = look_up(labelled, materialize(classes.where("members > 1")), ["component"], "node")
+    return look_up(signed, materialize(shared.select(*_DIGEST, "head", "members")), _DIGEST, "row", "left").selectExpr(
         "doc_id",
         "if(head IS NULL, doc_id, head.doc_id) AS class_id",
         "coalesce(members, 1L) AS class_size",
@@ -84,24 +88,24 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = ShingleSets.of(batch["text"], similarity.words)
             bands = sets.signatures(similarity.bands * similarity.rows).reshape(-1, similarity.rows)
             buckets = list_array(scramble(bands).sum(axis=1).view(np.int64), np.full(len(batch), similarity.bands))
-            digests = binary_array(sets.digests(), 16 * np.arange(len(batch) + 1)).cast(pa.binary())
-            columns = [batch["doc_id"], batch["text_key"], digests, sets.totals(sets.weights), buckets]
-            yield pa.record_batch(columns, ["doc_id", "text_key", "digest", "size", "buckets"])
+            columns = [batch["doc_id"], batch["text_key"], *sets.digests(), sets.totals(sets.weights), buckets]
+            yield pa.record_batch(columns, [*numbers, "buckets"])
 
-    return texts.mapInArrow(sign, "doc_id long, text_key long, digest binary, size long, buckets array<long>")
+    numbers = ["doc_id", "text_key", *_DIGEST, "size"]
+    return texts.mapInArrow(sign, ", ".join(f"{name} long" for name in numbers) + ", buckets array<long>")
 
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links between nodes `a` and `b`, enough to connect every similar pair that shares a bucket."""
     banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    members = banded.join(lookup_table(banded.groupBy("bucket").count().where("count > 1")), "bucket")
+    members = look_up(banded, materialize(banded.groupBy("bucket").count().where("count > 1")), ["bucket"], "node")
     members = materialize(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
     wanted = nodes.join(members, "node", "left_semi").selectExpr("node", "first.doc_id id", "first.text_key key")
     fetched = texts.join(lookup_table(wanted), F.expr("doc_id <=> id AND text_key = key"))
     node_texts = materialize(fetched.groupBy("node").agg(*_any("text")))
 
     leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("leader"))
-    followers = members.join(lookup_table(leaders), "bucket").where("node != leader.node")
+    followers = look_up(members, materialize(leaders), ["bucket"], "node").where("node != leader.node")
     alike = followers.where(F.least("size", "leader.size") >= similarity.lenient * F.greatest("size", "leader.size"))
     to_leaders = _verify(alike.selectExpr("node a", "leader.node b", "leader.centrality"), node_texts, similarity)
 
@@ -121,9 +125,10 @@ def _verify(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
             first, second = (ShingleSets.of(batch[name], similarity.words) for name in ("text_a", "text_b"))
             yield batch.select(columns).filter(first.similarities(second) >= similarity.threshold)
 
-    with_texts = pairs.distinct()
-    for end in ("a", "b"):
-        with_texts = with_texts.join(node_texts.toDF(end, f"text_{end}"), end)
+    with_texts = materialize(pairs.distinct())
+    hot = hot_keys(with_texts.selectExpr("explode(array(a, b)) AS node"), "node")
+    for end, other in ("ab", "ba"):
+        with_texts = salted_join(with_texts, node_texts.toDF(end, f"text_{end}"), end, other, hot=hot)
     return materialize(with_texts.mapInArrow(similar, pairs.schema))
 
 
@@ -137,7 +142,8 @@ def _unsettled(followers: DataFrame, to_leaders: DataFrame) -> DataFrame:
         "bucket", "node", "coalesce(best.b, node) AS family", "coalesce(best.centrality, centrality) AS standing"
     )
     mixed = placed.groupBy("bucket").agg(F.expr("min(family) < max(family) AS mixed")).where("mixed")
-    return materialize(placed.join(lookup_table(mixed), "bucket").select("node", "family", "standing").distinct())
+    unsettled = look_up(placed, materialize(mixed), ["bucket"], "node")
+    return materialize(unsettled.select("node", "family", "standing").distinct())
 
 
 def _possible_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,8 +156,9 @@ def _possible_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     share = similarity.lenient / (1 + similarity.lenient)
     prefixes = _prefixes(unsettled, similarity).withColumn("as_smaller", F.col("left") >= 2 * share * F.col("size"))
     smallest = F.min(F.when(F.col("as_smaller"), F.col("size"))).alias("smallest")
-    shingles = lookup_table(prefixes.groupBy("shingle").agg(F.max_by("family", "standing").alias("main"), smallest))
-    prefixes = prefixes.join(shingles, "shingle").where(F.col("left") >= share * (F.col("size") + F.col("smallest")))
+    shingles = materialize(prefixes.groupBy("shingle").agg(F.max_by("family", "standing").alias("main"), smallest))
+    prefixes = look_up(prefixes, shingles, ["shingle"], "node")
+    prefixes = prefixes.where(F.col("left") >= share * (F.col("size") + F.col("smallest")))
 
     # The members of a shingle's main family never meet each other, not even to be filtered out.
     entry = "struct(size, node, family, left)"
@@ -176,5 +183,5 @@ def _prefixes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     parts = unsettled.mapInArrow(take_apart, ", ".join(f"{name} long" for name in names))
     shared = parts.groupBy("shingle").agg(F.expr("count(*) holders"), F.expr("min(family) < max(family) AS mixed"))
     left = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    ordered = parts.join(lookup_table(shared.where("mixed")), "shingle").select(*names[:-1], left.alias("left"))
-    return materialize(ordered.where(F.col("left") >= similarity.lenient * F.col("size")))
+    ordered = look_up(parts, materialize(shared.where("mixed")), ["shingle"], "node").withColumn("left", left)
+    return materialize(ordered.where(F.col("left") >= similarity.lenient * F.col("size")).select(*names[:-1], "left"))

@@ -58,9 +58,9 @@ class ShingleSets:
         return np.add.reduceat(values, np.flatnonzero(np.diff(self.owners, prepend=-1)))
 
     def digests(self) -> np.ndarray:
-        """Two numbers per text that are equal for equal weighted sets."""
+        """Two rows of numbers, one per text, that are equal for equal weighted sets."""
         first = scramble(self.weights.astype(np.uint64) << _SHINGLE_BITS | self.shingles)
-        return np.column_stack([self.totals(first), self.totals(scramble(first))])
+        return np.stack([self.totals(first), self.totals(scramble(first))]).view(np.int64)
 
     def similarities(self, others: "ShingleSets") -> np.ndarray:
         """The weighted Jaccard similarity of each text and the one at its position in `others`."""

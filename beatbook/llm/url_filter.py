@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.frames import ascii_lower, lookup_table
+from beatbook.llm.frames import ascii_lower, look_up
 from beatbook.llm.link_graph import propagate
 from beatbook.sources.scratch import materialize
 
@@ -60,10 +60,11 @@ def judge_urls(
 
     hosted = ruled.where("host != ''")
     edges = hosted.selectExpr("host AS source", "explode(linked) AS target").where("source != target").distinct()
-    standing = lookup_table(propagate(edges, _seeds(hosted) if seeds is None else seeds, damping, tolerance))
+    standing = materialize(propagate(edges, _seeds(hosted) if seeds is None else seeds, damping, tolerance))
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
-    judged = ruled.join(standing, "host", "left").fillna(0.0, ["trust", "distrust"])
+    spread = ruled.withColumn("page", F.hash("page_id", "path"))
+    judged = look_up(spread, standing, ["host"], "page", "left").fillna(0.0, ["trust", "distrust"])
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 

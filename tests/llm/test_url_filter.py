@@ -1,7 +1,9 @@
 """URL rules, and trust propagation against solving its linear system. The hosts and pages are made up."""
 
 import numpy as np
+import pytest
 
+from beatbook.llm import frames
 from beatbook.llm.link_graph import propagate
 from beatbook.llm.queries import URL_RULES
 from beatbook.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -33,7 +35,9 @@ def test_no_pages(spark):
     assert dicts(judge_urls(documents(spark, [], SCHEMA), [])) == []
 
 
-def test_hosts_that_recommend_blocked_ones_are_blocked_unless_they_are_trusted(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_hosts_that_recommend_blocked_ones_are_blocked_unless_they_are_trusted(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     pages = {
         "good": '<a href="https://news.test/">',
         "spam": '<a href="http://victim.test">',
