@@ -28,7 +28,7 @@ _BLOCK = 64
 
 @dataclass(frozen=True)
 class Rule:
-    """Leftmost matches that do not overlap. The secret is their `group`, which ends the match, if long enough."""
+    """Leftmost matches that do not overlap. One counts if its `group`, the value that ends it, is long enough."""
 
     kind: str
     pattern: str
@@ -111,9 +111,10 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 300) -> DataFrame:
 
 
 def secret_spans(text: Column, models: MarkovModels, min_length: int = 16, min_bits: float = 20.0) -> Column:
-    """The secrets in a non-null text, as an array of `kind`, `start` and exclusive `end` in code points.
+    """The secrets in a non-null text, as an array of `kind`, `start`, exclusive `end` and `value_start`.
 
-    They are ordered by start and then as in `RULES`. A run of `min_length` or more characters of `ALPHABET` is of
+    Positions are code points, and `value_start` is where the secret itself begins, after the name in an assignment.
+    Spans are ordered by start and then as in `RULES`. A run of `min_length` or more characters of `ALPHABET` is of
     the kind `random` if its ratio reaches `min_bits` and no span of a rule covers it.
     """
     by_rule = [_matches(text, rule, order) for order, rule in enumerate(RULES)]
@@ -123,10 +124,11 @@ def secret_spans(text: Column, models: MarkovModels, min_length: int = 16, min_b
     def without_covered(spans: Column) -> Column:
         reach = _running(F.transform(spans, lambda span: span.end), F.greatest)
         marked = F.zip_with(spans, reach, lambda span, end: F.when((span.kind != RANDOM) | (span.end > end), span))
-        return F.transform(F.array_compact(marked), lambda span: F.struct(span.kind, span.start, span.end))
+        return F.array_compact(marked)
 
     spans = _with(F.sort_array(F.concat(*by_rule, by_model)), without_covered)
-    return spans.cast("array<struct<kind: string, start: int, end: int>>")
+    places = F.transform(spans, lambda span: F.struct(span.kind, span.start, span.end, span.end - F.length(span.value)))
+    return places.cast("array<struct<kind: string, start: int, end: int, value_start: int>>")
 
 
 def scan_secrets(docs: DataFrame, models: MarkovModels, min_length: int = 16, min_bits: float = 20.0) -> DataFrame:
@@ -152,7 +154,7 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
 
     def span(match: Column, before: Column, length: Column) -> Column:
         value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        fields = {"start": before + length - F.length(value), "order": F.lit(order), "kind": F.lit(rule.kind)}
+        fields = {"start": before + length - F.length(match), "order": F.lit(order), "kind": F.lit(rule.kind)}
         fields |= {"end": before + length, "value": value}
         return F.struct(*(column.alias(name) for name, column in fields.items()))
 

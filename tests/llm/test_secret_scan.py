@@ -25,7 +25,7 @@ FRAGMENTS = ["token=", "API_KEY': '", "PassWd : ", "AKIA", "MADEUP00", "01234567
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,9 +54,9 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark):
     names = [style(draw.choices(words, k=4)) for style in styles]
     rows = [(at, f"é {value}.") for at, value in enumerate(keys + names)] + [(-1, f"token={keys[1]}")]
     spans = {row["doc_id"]: row["spans"] for row in dicts(scan_secrets(documents(spark, rows), models))}
-    assert sum(spans[at] == [{"kind": "random", "start": 2, "end": 34}] for at in range(300)) >= 294
+    assert sum(spans[at] == [{"kind": "random", "start": 2, "end": 34, "value_start": 2}] for at in range(300)) >= 294
     assert sum(bool(spans[at]) for at in range(300, 600)) <= 3
-    assert spans[-1] == [{"kind": "assign", "start": 6, "end": 38}]
+    assert spans[-1] == [{"kind": "assign", "start": 0, "end": 38, "value_start": 6}]
 
 
 def test_the_ratio_is_that_of_the_smoothed_counts(spark):
