@@ -29,8 +29,10 @@ STEM_BYTES = 6
 
 _FOLDS = 4
 _MIN_GAINS = (1, 4, 8, 12)
-# A code sets a class apart if it is this many times as common there, and its G statistic is this large (p < 0.0001).
+# A code sets a class apart if it is this many times as common there, and its G statistic is this large.
 _MIN_RATIO, _MIN_SIGNIFICANCE = 8, 15
+# How often a code counts within one document, so that the pet word of a single text cannot pass for a trait.
+_MAX_USES = 3
 # Where the curve's intercept and weights rest without evidence, and how hard they are pulled there.
 _PRIOR, _PULL = np.array([-4.0, 0, 0, 0, 0, 0]), 0.1
 
@@ -119,18 +121,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _train_dictionaries(examples: DataFrame, max_codes: int) -> list[tuple[bytes, bytes]]:
     """The two dictionaries without each fold in turn, and last with all examples."""
 
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             codes, words = _codes(batch["text"])
             distinct, which = np.unique(codes.ravel(), return_inverse=True)
-            pairs = np.sort(which * len(batch) + owners(2 * words))
-            code, doc = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+            pairs, times = np.unique(which * len(batch) + owners(2 * words), return_counts=True)
+            code, doc = np.divmod(np.repeat(pairs, np.minimum(times, _MAX_USES)), len(batch))
             cell = (batch["toxic"].to_numpy() * _FOLDS + batch["fold"].to_numpy())[doc].astype(np.int64)
             counts = np.bincount(cell * len(distinct) + code, minlength=len(cells) * len(distinct))
             yield pa.record_batch([distinct.view(np.int64), *np.split(counts, len(cells))], ["code", *cells])
 
     def in_class(toxic: int, left_out: int) -> list[str]:
-        return [f"docs_{toxic}_{fold}" for fold in range(_FOLDS) if fold != left_out]
+        return [f"uses_{toxic}_{fold}" for fold in range(_FOLDS) if fold != left_out]
 
     def contrast(toxic: int, left_out: int) -> str:
         ours, theirs = in_class(toxic, left_out), in_class(1 - toxic, left_out)
@@ -140,7 +142,7 @@ def _train_dictionaries(examples: DataFrame, max_codes: int) -> list[tuple[bytes
     cells = in_class(0, _FOLDS) + in_class(1, _FOLDS)
     sums = [F.sum(cell).alias(cell) for cell in cells]
     schema = ", ".join(f"{name} long" for name in ["code", *cells])
-    counts = materialize(examples.mapInArrow(holders, schema).groupBy("code").agg(*sums))
+    counts = materialize(examples.mapInArrow(count_uses, schema).groupBy("code").agg(*sums))
     totals = counts.agg(*sums).first()
 
     contrasts = [contrast(toxic, left_out) for left_out in range(_FOLDS + 1) for toxic in (0, 1)]
