@@ -134,7 +134,7 @@ class Warehouse:
 
         `rows_of` gives the rows of some of the tables, with a `table_name` and the columns of them all. It is not
         asked for a table that was written from the same origins since the last publication, so that a restarted
-        job repeats only what it had not completed.
+        job repeats only what it had not completed. A table's files also have the other tables' columns, all null.
         """
         writes, due = {}, []
         for table, months in origins.items():
