@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_entries: int = 200_000,
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     shared = share_tokenizer(spark, tokenizer)
-    sample = hash_sample(texts, sample_docs, "doc_id", "text")
+    sample = hash_sample(texts, sample_docs, "doc_id", "text").select("text").distinct()
     frequent = spark.sparkContext.broadcast(_frequent_lengths(sample, shared, table_entries))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,8 @@ def train_toxicity(
     copies count once. The threshold and the curve are calibrated on gains from dictionaries that have not seen
     the document. Without toxic examples, no text scores above 0.02.
     """
-    examples = materialize(_examples(docs, labels, max_examples))
+    # The labels were sampled already, but one labelled ID may stand on any number of rows.
+    examples = hash_sample(materialize(_examples(docs, labels, max_examples)), max_examples, "family")
     *without_fold, dictionaries = _train_dictionaries(examples, dictionary_bytes // 8)
 
     def held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
