@@ -3,7 +3,7 @@
 Every input partition sorts its digests into a *run* with one entry per text. The runs then meet level by
 level as in a binomial tree: run `r` is merged into run `r div fan_in`, until one is left. A merged run lies
 in slices by digest, so even the last level uses every task. Each merge keeps one row per text and adds up
-its copies. However many copies a text has, no task ever meets more than `fan_in` entries of it from other runs.
+its copies. So however many copies a text has, a task meets only about `fan_in` entries of it.
 
 The texts are read once and never shuffled.
 """

@@ -22,8 +22,9 @@ from beatbook.operators.ranking import top_rows
 from beatbook.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
-_PIVOT_POOL = 1_024
 _FIRST_STEP = 256
+# With more pairs of blocks than this, a task works through several, one after the other.
+_MAX_TASKS = 100_000
 # Ceilings are raised by this share of the squared lengths involved, far more than rounding can take from them.
 _SLACK = 1e-9
 
@@ -99,6 +100,7 @@ def top_k_search(
     candidates: DataFrame,
     k: int = 10,
     pivots: int = 32,
+    pivot_pool: int = 1_024,
     query_block: int = 4_096,
     candidate_block: int = 8_192,
 ) -> DataFrame:
@@ -107,23 +109,25 @@ def top_k_search(
     Both inputs are as `quantize` gives them. A candidate with the query's own ID is passed over, ties go to the
     smaller ID with null last, and a query with fewer than `k` candidates gets them all. Every row counts, so a
     repeated query is answered twice and a repeated candidate can take two ranks. Shorter vectors are filled
-    with zeros, and a score beyond 64 bits counts as the nearest long. Pivots and block sizes affect only speed.
+    with zeros, and a score beyond 64 bits counts as the nearest long.
+
+    The `pivots` are chosen among `pivot_pool` candidates. They and the block sizes affect only speed.
     """
-    pool = candidates.orderBy(F.xxhash64("vec_id", "vector")).limit(_PIVOT_POOL).toArrow()["vector"]
+    pool = candidates.orderBy(F.xxhash64("vec_id", "vector")).limit(pivot_pool).toArrow()["vector"]
     chosen = choose_pivots(_matrix(pool), pivots)
     queries, candidates = _with_distances(queries, chosen), _with_distances(candidates, chosen)
-    blocks = {"query": queries.count() / query_block, "candidate": candidates.count() / candidate_block}
+    blocks = {"query": queries.count() // query_block + 1, "candidate": candidates.count() // candidate_block + 1}
+    # The work follows the pairs of blocks and not their bytes, by which adaptive execution would merge tasks.
+    tasks = min(2 * math.prod(blocks.values()), _MAX_TASKS)
 
     def meeting(rows: DataFrame, side: str):
         for name, count in blocks.items():
-            rows = rows.withColumn(f"{name}_block", _block(max(math.ceil(count), 1), every=name != side))
+            rows = rows.withColumn(f"{name}_block", _block(count, every=name != side))
         return rows.repartition(tasks, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
 
     def search_blocks(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_blocks(asking, offered.sort_by("vec_id"), k)
 
-    # The work follows the pairs of blocks and not their bytes, by which adaptive execution would merge tasks.
-    tasks = min(2 * math.prod(max(math.ceil(count), 1) for count in blocks.values()), 100_000)
     pairs = meeting(queries, "query").cogroup(meeting(candidates, "candidate"))
     found = pairs.applyInArrow(search_blocks, "row long, query_id long, vec_id long, score long")
     best = top_rows(found, ["row"], [F.desc("score"), F.asc_nulls_last("vec_id")], k)
