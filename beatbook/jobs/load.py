@@ -201,7 +201,8 @@ def draft_log(warehouse: Warehouse, loads: Sequence[Load]) -> list[Draft]:
         for folder in load.folders:
             verdict = folder.source_month, "loaded" if folder.is_sound else "failed", folder.error
             entries[MONTH_LOG].append((load_id, poll.poll_id, poll.release_date, *verdict))
-    return [warehouse.write_rows(table, rows, _SCHEMAS[table]).appending() for table, rows in entries.items()]
+    writes = (partial(warehouse.write_rows, table, rows, _SCHEMAS[table]) for table, rows in entries.items())
+    return [draft.appending() for draft in run_together(warehouse.spark, writes)]
 
 
 def assign_row_metadata(records: DataFrame, loaded_at: datetime, ids: range = ALL_KEYS) -> DataFrame:
