@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import long_date
 from beatbook.jobs.parallel import run_together
-from beatbook.plans.report import MIN_BASELINE, change_map_points, exclusions, headlines, map_data, survey_crimes
+from beatbook.plans.report import MIN_BASELINE, change_map_points, exclusions, headlines, map_data, report_scope
 from beatbook.sources.warehouse import Warehouse
 
 REPORT_MAP = "report_map"
@@ -25,7 +25,7 @@ def publish_change_report(
     today: date | None = None,
 ) -> bool:
     """Publish the report on the year-to-date mart and the crime fact that it was built from, if any area qualifies."""
-    latest, outside = survey_crimes(crimes)
+    latest, outside = report_scope(crimes)
     tables = report_tables(year_to_date, crimes.where(latest.since()), outside, min_baseline, today)
     return publish_report_tables(warehouse, tables)
 

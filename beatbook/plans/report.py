@@ -46,7 +46,7 @@ def headlines(mapped: DataFrame) -> DataFrame:
     return report_stats(mapped).withColumns({f"{name}_text": thousands_label(name) for name in HEADLINES})
 
 
-def survey_crimes(crimes: DataFrame) -> tuple[LatestYear, list[str]]:
+def report_scope(crimes: DataFrame) -> tuple[LatestYear, list[str]]:
     """The latest year, and the forces that have no area on any row of any year, from one pass over the crime fact."""
     coded = crimes.groupBy("falls_within", "month").agg(F.expr("count(lsoa_code) > 0 AS has_area"))
     found = collect_small(coded, "months of forces")

@@ -171,7 +171,7 @@ def _year_to_date(crimes: DataFrame, latest: marts.LatestYear) -> DataFrame:
 def _report_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Publish the change report and read one of its tables back, or compute that if there is no report."""
     warehouse, raw = inputs.new_warehouse(spark), read_table(spark, data_dir, CRIMES.table)
-    latest, outside = report.survey_crimes(facts.fct_crimes(raw))
+    latest, outside = report.report_scope(facts.fct_crimes(raw))
     this_year, two_years = (facts.fct_crimes(facts.from_year(raw, latest.year - back)) for back in (0, 1))
     tables = report_tables(materialize(_year_to_date(two_years, latest)), this_year, outside)
     return warehouse.read(table) if publish_report_tables(warehouse, tables) else tables[table]
