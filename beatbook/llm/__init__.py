@@ -2,7 +2,7 @@
 
 Operators on documents take a DataFrame with `doc_id` and `text`. Unless their docstring says otherwise:
 
-- a null text counts as empty, and a text of any length is read whole;
+- a null text counts as empty, bytes that are no UTF-8 as U+FFFD, and a text of any length is read whole;
 - every input row is a document of its own, even if its `doc_id` is null or the whole row is repeated;
 - other columns are never read, whatever their names, and the filters hand them on unchanged;
 - an empty input gives an empty result with the usual columns.

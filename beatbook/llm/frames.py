@@ -15,8 +15,8 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def whole_text() -> Column:
-    """The `text` column, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The `text` column, with null as empty and the replacement character for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -18,7 +18,7 @@ from beatbook.llm.frames import hash_sample, id_and_text
 from beatbook.llm.hash_table import HashTable, string_keys
 from beatbook.llm.tokenizing import ID_TYPE, TOKENIZER_BATCH_BYTES, Encoder, share_tokenizer
 
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, table_entries: int = 200_000, sample_docs: int = 20_000) -> DataFrame:
@@ -67,7 +67,7 @@ def _frequent_lengths(sample: DataFrame, tokenizer: Broadcast, entries: int) ->
         values, counts = pa.array(best.keys(), pa.binary()), pa.array(best.values(), pa.int64())
         yield pa.record_batch({"pre_token": values, "length": _lengths(encoder, values), "seen": counts})
 
-    nominated = sample.repartition(_SURVEY_TASKS).mapInArrow(nominate, "pre_token binary, length long, seen long")
+    nominated = sample.repartition(_SAMPLE_TASKS).mapInArrow(nominate, "pre_token binary, length long, seen long")
     totals = nominated.toArrow().group_by(["pre_token", "length"]).aggregate([("seen", "sum")])
     best = totals.sort_by([("seen_sum", "descending")]).slice(0, entries)
     table = HashTable.of(string_keys(best["pre_token"].combine_chunks()))

@@ -38,6 +38,12 @@ def test_abuse_is_found_in_any_case_and_at_the_end_of_a_long_text(spark, model):
     assert_rows(score_toxicity(docs.where("doc_id IN (9000, 9001, 9002)"), model).select("score"), [(0.0,)] * 3)
 
 
+def test_bytes_that_are_no_text_do_not_hide_abuse(spark, model):
+    # The broken encoding is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "'oaf dolt nitwit' || string(X'FFE280') AS text")
+    assert score_toxicity(docs, model).first().score >= 0.3
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, labelled_rows(range(10)))
     untrained = train_toxicity(docs, documents(spark, [], LABELS))
