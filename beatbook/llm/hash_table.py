@@ -20,9 +20,14 @@ class HashTable(NamedTuple):
     @classmethod
     def of(cls, keys: np.ndarray) -> "HashTable":
         """Build the table. The first keys get the best slots, so give the most frequent first."""
-        table = cls(keys, np.full(4 << keys.shape[1].bit_length(), -1, np.int32))
-        waiting = np.arange(keys.shape[1])[::-1]
-        at = table._home(keys)[waiting]
+        return cls(keys[:, :0], np.full(2 << keys.shape[1].bit_length(), -1, np.int32)).extended(keys)
+
+    def extended(self, keys: np.ndarray) -> "HashTable":
+        """The table with new keys after its own. It takes over the slots of this one, which is then spent."""
+        table = HashTable(np.hstack([self.keys, keys]), self.slots)
+        if 2 * table.keys.shape[1] > len(table.slots):
+            return HashTable.of(table.keys)
+        waiting, at = np.arange(self.keys.shape[1], table.keys.shape[1])[::-1], table._home(keys)[::-1]
         while len(waiting):
             free = table.slots[at] < 0
             table.slots[at[free]] = waiting[free]

@@ -6,23 +6,27 @@ Texts are cut into pre-tokens in NumPy, and the library sees only those that a w
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from beatbook.llm.batches import TextBytes, binary_array, is_whitespace
+from beatbook.llm.batches import KEY_BYTES, TextBytes, binary_array, is_whitespace, offsets_of
+from beatbook.llm.hash_table import HashTable, string_keys
 
 ID_TYPE = np.dtype("<u4")
 # The larger a batch, the more of its pre-tokens repeat within it.
 TOKENIZER_BATCH_BYTES = 2**22
 
-_CACHE_ENTRIES = 400_000
-_MAX_CACHED_BYTES = 48
+_CACHE_ENTRIES = 900_000
 _ENCODE_AT_ONCE = 2_000
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -39,13 +43,14 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Encoder:
-    """A tokenizer with a cache of two generations. The older is dropped whenever the newer is full."""
+    """A tokenizer with a cache of short pre-tokens. Whenever it is full, the quarter least used of late goes."""
 
     def __init__(self, suffix: str, content: bytes):
         self._encode = _load_json(content) if suffix == ".json" else _load_model(content)
         self._may_cut = suffix == ".json" and _keeps_words_apart(json.loads(content))
-        self._newer: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._ids = pa.array([], pa.large_binary())
+        self._cached = HashTable.of(string_keys(self._ids))
+        self._uses = np.empty(0, np.float32)
 
     @classmethod
     def of(cls, tokenizer: Broadcast) -> "Encoder":
@@ -70,21 +75,33 @@ class Encoder:
     def ids(self, pre_tokens: pa.Array) -> TextBytes:
         """The token IDs of each pre-token, as bytes of `ID_TYPE`."""
         distinct = pre_tokens.dictionary_encode()
-        keys = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._newer.get, keys))
-        unseen = [at for at, value in enumerate(values) if value is None]
-        for at in unseen:
-            values[at] = self._older.get(keys[at])
-        missing = [at for at in unseen if values[at] is None]
-        for start in range(0, len(missing), _ENCODE_AT_ONCE):
-            some = missing[start : start + _ENCODE_AT_ONCE]
-            for at, ids in zip(some, self._encode([keys[at].decode(errors="replace") for at in some])):
-                values[at] = np.array(ids, ID_TYPE).tobytes()
-
-        self._newer.update((keys[at], values[at]) for at in unseen if len(keys[at]) <= _MAX_CACHED_BYTES)
-        if len(self._newer) > _CACHE_ENTRIES:
-            self._older, self._newer = self._newer, {}
-        return TextBytes.of(pa.array(values, pa.large_binary()).take(distinct.indices))
+        keys = string_keys(distinct.dictionary)
+        at, held = self._cached.find(keys), len(self._ids)
+        self._uses[at[at >= 0]] += 1
+
+        # Those that are too long for a key go last, and are not kept.
+        is_short = pc.binary_length(distinct.dictionary).to_numpy() <= KEY_BYTES
+        kept = np.flatnonzero((at < 0) & is_short)
+        missing = np.concatenate([kept, np.flatnonzero(~is_short)])
+        at[missing] = held + np.arange(len(missing))
+        ids = pa.concat_arrays([self._ids, *self._from_library(distinct.dictionary.take(missing))])
+        self._remember(keys[:, kept], ids[: held + len(kept)])
+        return TextBytes.of(ids.take(at).take(distinct.indices))
+
+    def _from_library(self, pre_tokens: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(pre_tokens), _ENCODE_AT_ONCE):
+            texts = pre_tokens[start : start + _ENCODE_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = self._encode([text.decode(errors="replace") for text in texts])
+            offsets = offsets_of(list(map(len, encoded))) * ID_TYPE.itemsize
+            yield binary_array(np.fromiter(chain.from_iterable(encoded), ID_TYPE), offsets)
+
+    def _remember(self, new_keys: np.ndarray, all_ids: pa.Array) -> None:
+        self._cached, self._ids = self._cached.extended(new_keys), all_ids
+        self._uses = np.append(self._uses, np.ones(new_keys.shape[1], np.float32))
+        if len(all_ids) > _CACHE_ENTRIES:
+            busiest = np.argsort(-self._uses)[: _CACHE_ENTRIES * 3 // 4]
+            self._cached, self._ids = HashTable.of(self._cached.keys[:, busiest]), all_ids.take(busiest)
+            self._uses = self._uses[busiest] * 0.75
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:
@@ -126,6 +143,16 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _only_respells_words(definition: dict) -> bool:
+    """Whether all that a tokenizer does to a word, before its model gets it, is to spell out its bytes."""
+    return (
+        _keeps_words_apart(definition)
+        and not definition.get("normalizer")
+        and definition["pre_tokenizer"]["type"] == "ByteLevel"
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+    )
+
+
 def _load_json(content: bytes) -> Callable[[list[str]], list[list[int]]]:
     from tokenizers import Tokenizer
 
@@ -134,7 +161,21 @@ def _load_json(content: bytes) -> Callable[[list[str]], list[list[int]]]:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words_directly(texts: list[str]) -> list[list[int]]:
+        """A plain word needs only respelling for the model. Sparing it the other steps halves its cost."""
+        are_words = list(map(is_word, texts))
+        rest = iter(encode([text for text, word in zip(texts, are_words) if not word]))
+        return [[part.id for part in merge(word[0].translate(spelling))] if word else next(rest) for word in are_words]
+
+    if not _only_respells_words(json.loads(content)):
+        return encode
+    is_word, merge = re.compile(f" ?[{_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+    spelling = {ord(each): tokenizer.pre_tokenizer.pre_tokenize_str(each)[0][0] for each in " " + _LETTERS}
+    return encode_words_directly
 
 
 def _load_model(content: bytes) -> Callable[[list[str]], list[list[int]]]:
