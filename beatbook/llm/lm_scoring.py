@@ -34,7 +34,7 @@ from beatbook.sources.scratch import materialize
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
 BEGIN, END = b"\xff", b"\xfe"
 
-_TALLY_ROWS = 600_000
+_TALLY_ROWS = 250_000
 _COUNTS = pa.schema({"word": pa.binary(), "gram": pa.int64(), "count": pa.int64()})
 _SUMS = {"n_known": "long", "log_counts": "double", "score": "double"}
 
@@ -119,8 +119,12 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 pending[key] = [summed(key)]
                 if len(pending[key][0]) > _TALLY_ROWS:
                     yield from as_rows(pending[key].pop())
+                pa.default_memory_pool().release_unused()
     for key in filter(pending.get, pending):
         yield from as_rows(summed(key))
+    # Arrow would else hold on to its peak for the life of the worker, while NumPy asks the system for more.
+    pending.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _most_frequent(entries: DataFrame, census: list[Row], limit: int) -> pa.Table:
