@@ -76,13 +76,17 @@ def train_markov_models(samples: DataFrame) -> MarkovModels:
     return MarkovModels(tuple(round(bits, 3) for bits in step_bits))
 
 
-def labelled_samples(docs: DataFrame, sample_docs: int = 300) -> DataFrame:
-    """Training strings for a corpus that comes without any, from about `sample_docs` of its documents.
+def labelled_samples(docs: DataFrame, sample_docs: int = 300, words_per_doc: int = 250) -> DataFrame:
+    """Training strings for a corpus that has none, from up to `words_per_doc` words of about `sample_docs` documents.
 
     Ordinary samples are its words, alone and joined as identifiers, paths and dated names are. Random samples
     are digests of the same words, in the spellings that keys and tokens come in.
     """
-    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40}\b"), 0)
+
+    def evenly_spaced(words: Column) -> Column:
+        return F.filter(words, lambda _, at: at % F.ceil(F.size(words) / words_per_doc) == 0)
+
+    words = _with(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40}\b"), 0), evenly_spaced)
     sample = hash_sample(id_and_text(docs), sample_docs, "doc_id", "text").select("doc_id", words.alias("words"))
     pairs = sample.selectExpr("doc_id", "posexplode(arrays_zip(words, reverse(words))) AS (position, pair)").selectExpr(
         "position", "pair.words AS a", "pair.`1` AS b", "sha2(concat_ws(' ', doc_id, position, a), 256) AS digest"
