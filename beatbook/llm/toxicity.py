@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.batches import TextBytes, list_array, offsets_of, owners, ranges, scramble, small_batches
+from beatbook.llm.batches import STEP, TextBytes, list_array, offsets_of, owners, ranges, scramble, small_batches
 from beatbook.llm.frames import hash_sample, id_and_text, lookup_table, whole_text
 from beatbook.operators.ranking import top_rows
 from beatbook.sources.scratch import materialize
@@ -31,7 +31,7 @@ _FOLDS = 4
 _MIN_GAINS = (1, 4, 8, 12)
 # A code sets a class apart if it is this many times as common there, and its G statistic is this large.
 _MIN_RATIO, _MIN_SIGNIFICANCE = 8, 15
-# How often a code counts within one document, so that the pet word of a single text cannot pass for a trait.
+# How often a code counts within a document or window, so that the pet word of one text cannot pass for a trait.
 _MAX_USES = 3
 # Where the curve's intercept and weights rest without evidence, and how hard they are pulled there.
 _PRIOR, _PULL = np.array([-4.0, 0, 0, 0, 0, 0]), 0.1
@@ -177,11 +177,12 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompressor]:
     # A target length turns off entropy coding of what does not match, which would only add noise.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17, window_log=18
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=19, window_log=18
     )
-    compressors = []
+    compressors, repeats = [], np.arange(_MAX_USES, dtype=np.uint64)[:, None]
     for content in dictionaries:
-        dictionary = zstandard.ZstdCompressionDict(bytes(16) + content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
+        spellings = (np.frombuffer(content, np.uint64) + repeats * STEP).tobytes()
+        dictionary = zstandard.ZstdCompressionDict(bytes(16) + spellings + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
     return compressors
@@ -195,14 +196,22 @@ def _window_gains(texts: pa.Array, compressors: list[zstandard.ZstdCompressor])
     """The gain of every window of every text, and the number of words in each text."""
     codes, words = _codes(texts)
     firsts = offsets_of(_window_counts(words))
-    # Each window ends in zeros. One that hardly shrinks would else be stored as it is, which hides small gains.
+    # Each window has some zeros. One that hardly shrinks would else be stored as it is, which hides small gains.
     windows = np.zeros((firsts[-1], WINDOW_WORDS + 2, 2), np.uint64)
     windows[np.divmod(ranges(firsts[:-1] * WINDOW_WORDS, words), WINDOW_WORDS)] = codes
-    windows = list(map(bytes, windows))
+    windows = list(map(bytes, _with_repeats_numbered(windows.reshape(-1, 2 * (WINDOW_WORDS + 2)))))
     ordinary, toxic = (np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in compressors)
     return ordinary - toxic, words
 
 
+def _with_repeats_numbered(windows: np.ndarray) -> np.ndarray:
+    """Respell the first repeats of a code within a window, which would else match it there and gain nothing."""
+    windows, repeats = np.sort(windows, axis=1), np.zeros_like(windows)
+    for back in range(1, _MAX_USES):
+        repeats[:, back:] += windows[:, back:] == windows[:, :-back]
+    return windows + repeats * STEP * (windows != 0)
+
+
 def _features(gains: np.ndarray, words: np.ndarray, min_gain: int) -> np.ndarray:
     """Per text: 1, what its windows gain and lose beyond the threshold, how many gain, and those against its length."""
     windows = _window_counts(words)
