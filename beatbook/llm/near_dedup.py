@@ -4,8 +4,8 @@
 2. Nodes that agree on a whole band of their signatures share a *bucket*.
 3. Every node is compared with the *leader* of each of its buckets, the member that is in the fullest buckets
    overall. That settles buckets of two, and groups of near copies however large, in linear work.
-4. Where the others in a bucket are not yet known to be connected, a prefix filter finds the few pairs among them
-   that can still be similar. It is exact, so no bucket is capped, and yet none is expanded into all its pairs.
+4. Where the others in a bucket are not yet known to be connected, prefix and bitmap filters find the few pairs
+   that can still be similar. They are exact, so no bucket is capped, and yet none is expanded into all its pairs.
 5. The classes are the connected components of the verified links.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.batches import list_array, scramble, small_batches
+from beatbook.llm.batches import BATCH_BYTES, list_array, scramble, small_batches
 from beatbook.llm.components import with_components
 from beatbook.llm.frames import id_and_text, join_side, kept_rows, look_up, lookup_table, text_key
 from beatbook.llm.shingles import ShingleSets
@@ -26,6 +26,7 @@ from beatbook.sources.scratch import materialize
 
 # Two hashes that together name a weighted set of shingles.
 _DIGEST = ("digest", "digest_rest")
+_BITMAP_LONGS = 16
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,9 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     """Verified links between nodes `a` and `b`, enough to connect every similar pair that shares a bucket."""
     banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     members = look_up(banded, materialize(banded.groupBy("bucket").count().where("count > 1")), ["bucket"], "node")
-    members = materialize(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
+    # By logarithms, being in all the buckets of a group counts for more than being in one huge bucket besides.
+    centrality = F.sum(F.floor(1000 * F.log("count"))).over(Window.partitionBy("node"))
+    members = materialize(members.withColumn("centrality", centrality))
     wanted = nodes.join(members, "node", "left_semi").selectExpr("node", "first.doc_id id", "first.text_key key")
     fetched = texts.join(lookup_table(wanted), F.expr("doc_id <=> id AND text_key = key"))
     node_texts = materialize(fetched.groupBy("node").agg(*_any("text")))
@@ -126,7 +129,7 @@ def _verify(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
             yield batch.select(columns).filter(first.similarities(second) >= similarity.threshold)
 
     with_texts = materialize(pairs.distinct())
-    hot = hot_keys(with_texts.selectExpr("explode(array(a, b)) AS node"), "node")
+    hot = hot_keys(with_texts.select("a").union(with_texts.select("b")), "a")
     for end, other in ("ab", "ba"):
         with_texts = salted_join(with_texts, node_texts.toDF(end, f"text_{end}"), end, other, hot=hot)
     return materialize(with_texts.mapInArrow(similar, pairs.schema))
@@ -152,6 +155,7 @@ def _possible_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles are ordered from rare to common. Two sets share at most the weight that is left in either from their
     first shared shingle on, and to be similar they must share `t / (1 + t)` of their summed sizes. So it is enough
     to meet on the first few shingles, which a passage that many different texts quote is not among.
+    Variants of one text that differ in different places do meet, and are told apart by their bitmaps.
     """
     share = similarity.lenient / (1 + similarity.lenient)
     prefixes = _prefixes(unsettled, similarity).withColumn("as_smaller", F.col("left") >= 2 * share * F.col("size"))
@@ -161,12 +165,14 @@ def _possible_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = prefixes.where(F.col("left") >= share * (F.col("size") + F.col("smallest")))
 
     # The members of a shingle's main family never meet each other, not even to be filtered out.
-    entry = "struct(size, node, family, left)"
+    entry = "struct(size, node, family, left, bitmap)"
     sides = "explode(if(family = main, array(false), array(false, true))) AS is_main"
     larger = prefixes.selectExpr("shingle", sides, f"{entry} AS x")
     smaller = prefixes.where("as_smaller").selectExpr("shingle", "family = main AS is_main", f"{entry} AS y")
     met = larger.join(smaller, ["shingle", "is_main"]).where("x.family != y.family AND y < x")
-    met = met.where(F.least("x.left", "y.left") >= share * (F.col("x.size") + F.col("y.size")))
+    sizes = F.col("x.size") + F.col("y.size")
+    unshared = F.expr(" + ".join(f"bit_count(x.bitmap[{at}] ^ y.bitmap[{at}])" for at in range(_BITMAP_LONGS)))
+    met = met.where(F.least("x.left", "y.left") >= share * sizes).where(sizes - unshared >= 2 * share * sizes)
     return met.selectExpr("x.node AS a", "y.node AS b")
 
 
@@ -179,9 +185,16 @@ def _prefixes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
             own = sets.totals(sets.weights)[sets.owners], sets.shingles.view(np.int64), sets.weights
             yield pa.record_batch([*batch.select(names[:3]).take(sets.owners).columns, *own], names)
 
+    def draw_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", max_bytes=BATCH_BYTES // 8):
+            bitmaps = ShingleSets.of(batch["text"], similarity.words).bitmaps(_BITMAP_LONGS).ravel()
+            listed = list_array(bitmaps, np.full(len(batch), _BITMAP_LONGS))
+            yield pa.record_batch({"node": batch["node"], "bitmap": listed})
+
     names = ["node", "family", "standing", "size", "shingle", "weight"]
     parts = unsettled.mapInArrow(take_apart, ", ".join(f"{name} long" for name in names))
     shared = parts.groupBy("shingle").agg(F.expr("count(*) holders"), F.expr("min(family) < max(family) AS mixed"))
     left = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     ordered = look_up(parts, materialize(shared.where("mixed")), ["shingle"], "node").withColumn("left", left)
-    return materialize(ordered.where(F.col("left") >= similarity.lenient * F.col("size")).select(*names[:-1], "left"))
+    prefixes = ordered.where(F.col("left") >= similarity.lenient * F.col("size")).select(*names[:-1], "left")
+    return materialize(prefixes.join(unsettled.mapInArrow(draw_bitmaps, "node long, bitmap array<long>"), "node"))

@@ -62,6 +62,12 @@ class ShingleSets:
         first = scramble(self.weights.astype(np.uint64) << _SHINGLE_BITS | self.shingles)
         return np.stack([self.totals(first), self.totals(scramble(first))]).view(np.int64)
 
+    def bitmaps(self, longs: int) -> np.ndarray:
+        """A row per text, in which each shingle flips one bit. Two differ in no more bits than their sets do."""
+        bits = 64 * longs
+        flips = np.bincount(self.owners * bits + (self.shingles % bits).view(np.int64))
+        return np.packbits(np.pad(flips, (0, -len(flips) % bits)) % 2).view(np.int64).reshape(-1, longs)
+
     def similarities(self, others: "ShingleSets") -> np.ndarray:
         """The weighted Jaccard similarity of each text and the one at its position in `others`."""
         at = np.searchsorted(others.keys, self.keys).clip(max=len(others.keys) - 1)

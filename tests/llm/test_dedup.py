@@ -104,9 +104,14 @@ def test_large_groups_and_shared_passages_take_linear_work_and_survive_lost_task
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     texts = [edited(prose("base", 200), at, at % 4) for at in range(1000)]
     texts += [f"{prose('passage', 100)} {prose(at, 30)}" for at in range(1000)]
+    # Variants of a text that is itself absent: each has its own two words, and no two are similar.
+    for first, second in combinations(range(4, 88, 5), 2):
+        words = prose("absent", 94).split()
+        words[first] = words[second] = f"own{first}-{second}"
+        texts.append(" ".join(words))
     found = find_near_duplicates(failing_once(small_frame(spark, enumerate(texts), "doc_id long, text string")))
-    assert_rows(found.drop("text_key"), verdicts([range(1000), *([at] for at in range(1000, 2000))]))
-    assert sum(compared) < 5 * len(texts)
+    assert_rows(found.drop("text_key"), verdicts([range(1000), *([at] for at in range(1000, len(texts)))]))
+    assert compared[0] < 5 * len(texts) and compared[1] < len(texts)
 
 
 @pytest.mark.parametrize(
