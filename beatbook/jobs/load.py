@@ -137,16 +137,18 @@ def draft_loads(
     sound = [folder for load in loads for folder in load.loaded]
     draft = partial(draft_months, warehouse, files, rewrite_unchanged=rewrite_unchanged)
     try:
-        drafts = draft(sound)
+        months, log = run_together(warehouse.spark, [partial(draft, sound), partial(draft_log, warehouse, loads)])
+        return list(loads), months + log
     except Exception as problem:
         _LOG.warning("Writing all months together failed, so each is tried alone. %s", _describe(problem))
-        drafts = []
-        for month in sorted({folder.source_month for folder in sound}):
-            try:
-                drafts += draft([folder for folder in sound if folder.source_month == month], after=drafts)
-            except Exception as problem:
-                loads = [load.failing(month, f"could not be written: {_describe(problem)}") for load in loads]
-    return list(loads), drafts + draft_log(warehouse, loads)
+
+    months = []
+    for month in sorted({folder.source_month for folder in sound}):
+        try:
+            months += draft([folder for folder in sound if folder.source_month == month], after=months)
+        except Exception as problem:
+            loads = [load.failing(month, f"could not be written: {_describe(problem)}") for load in loads]
+    return list(loads), months + draft_log(warehouse, loads)
 
 
 def draft_months(
