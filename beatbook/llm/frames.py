@@ -3,7 +3,7 @@
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.skew import salted_join
@@ -59,6 +59,19 @@ def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(2**53)) < share * 2**53)
 
 
+def with_positions(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add each row's `position`, from 0, in an order without ties. No task sees all rows.
+
+    The rows are sorted in ranges and stored. A position is the size of the ranges before, plus the place in its own.
+    """
+    lane, row = F.spark_partition_id().alias("lane"), F.monotonically_increasing_id().alias("row")
+    stored = materialize(rows.orderBy(*order).select(F.struct("*").alias("given"), lane, row))
+    lanes = stored.groupBy("lane").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    lanes = lanes.withColumn("ahead", F.sum("rows").over(Window.orderBy("lane")) - F.col("rows"))
+    # The broadcast has one row per partition of the sort.
+    return stored.join(F.broadcast(lanes), "lane").selectExpr("given.*", "ahead + row - first AS position")
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` marks as `kept`. Of repeated rows one stays.
 

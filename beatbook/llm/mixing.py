@@ -4,6 +4,7 @@ Every document draws a *ticket*, a hash of its ID and text. A source's target is
 (*epochs*) and a rest, which goes to the documents with the lowest tickets. To find where those end, words are
 summed by source and ticket bucket, and only the bucket in which the rest runs out is looked at more finely.
 No documents are sorted. The mixes of several budgets are nested: a larger one holds all of a smaller one.
+There may be any number of sources, such as one per host, and any of them may hold most of the documents.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.frames import WHITESPACE, id_and_text, join_side, whole_text
+from beatbook.llm.frames import WHITESPACE, id_and_text, look_up, whole_text, with_positions
 from beatbook.sources.scratch import materialize
 
 _TICKET_BITS = 60
-_MIX = ["budget", "of_source", "source_size", "target", "epochs"]
+_MIX = ["budget", "source_key", "source_size", "target", "epochs"]
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -25,8 +26,7 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """These weights in turn, over the sources in the order of their code points, with null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[position % len(weights)]
+    return F.lit(list(weights))[(F.col("position") % len(weights)).cast("int")]
 
 
 def plan_mix(
@@ -40,8 +40,8 @@ def plan_mix(
     """Decide how often each document is taken, for every budget.
 
     A document's `size` is its number of words, and a budget is a multiple of all sizes together. It is shared
-    by `weight`, an expression over a table with one row per `source` and its `source_size`. No target exceeds
-    `max_epochs` times its source's size, and what a source cannot supply is shared among the others.
+    by `weight`, an expression over `source`, its `source_size` and its `position` by code point, with null last.
+    No target exceeds `max_epochs` times its source's size, and what a source cannot supply is shared among the others.
 
     Documents are taken whole, so a source misses its target by at most half a document. Repeated rows share a
     ticket and count as one document in this. A null source is a source like any other. A document without
@@ -52,7 +52,7 @@ def plan_mix(
     """
     sized = _measure(docs, seed)
     thresholds = _thresholds(sized, _targets(sized, weight, budgets, max_epochs), bucket_bits)
-    mixed = sized.join(thresholds, F.expr("source <=> of_source")).withColumn("copies", _copies())
+    mixed = look_up(sized, thresholds, ["source_key"], "ticket").withColumn("copies", _copies())
     return mixed.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "budget"
     )
@@ -62,8 +62,8 @@ def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.0, max_epochs
     """The mix itself: every row, with all its columns, as often as `plan_mix` takes it."""
     sized = _measure(docs, seed)
     thresholds = _thresholds(sized, _targets(sized, weight, [budget], max_epochs))
-    boxed = docs.select(F.struct("*").alias("row"), "source", _ticket(seed).alias("ticket"))
-    mixed = boxed.join(thresholds, F.expr("source <=> of_source"))
+    boxed = docs.select(F.struct("*").alias("row"), _source_key().alias("source_key"), _ticket(seed).alias("ticket"))
+    mixed = look_up(boxed, thresholds, ["source_key"], "ticket")
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
@@ -71,6 +71,11 @@ def _ticket(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text()), 64 - _TICKET_BITS)
 
 
+def _source_key() -> Column:
+    """A name for every source that is never null, so that the null source can be joined and salted like the others."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+
 def _copies() -> Column:
     return F.expr("int(epochs) + int(ticket < threshold)")
 
@@ -78,35 +83,38 @@ def _copies() -> Column:
 def _measure(docs: DataFrame, seed: int) -> DataFrame:
     size = F.regexp_count("text", F.lit(f"[^{WHITESPACE}]+")).cast("long")
     sized = id_and_text(docs, "source").select("doc_id", "source", size.alias("size"), _ticket(seed).alias("ticket"))
-    return materialize(sized)
+    return materialize(sized).withColumn("source_key", _source_key())
 
 
 def _targets(sized: DataFrame, weight: Column, budgets: Sequence[float], max_epochs: int) -> DataFrame:
-    """Each source's `target` per budget, and that as whole `epochs` and a `rest` of words.
+    """Each source's `target` per budget, and that as whole `epochs` and a `rest` of words."""
+    sources = with_positions(sized.groupBy("source").agg(F.expr("sum(size) source_size")), F.asc_nulls_last("source"))
+    claims = {"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "cap": F.col("source_size") * max_epochs}
+    sources = materialize(sources.withColumns(claims))
+    budgets = sorted(set(map(float, budgets)))
+    levels = F.map_from_arrays(F.lit(budgets), F.lit([_level(sources, budget) for budget in budgets]))
+    return (
+        sources.select("*", _source_key().alias("source_key"), F.explode(levels).alias("budget", "level"))
+        .selectExpr("budget", "source_key", "source_size", "least(cap, weight * level) AS target")
+        .withColumn("epochs", F.expr("bigint(round(target)) div greatest(source_size, 1)"))
+        .withColumn("rest", F.expr("bigint(round(target)) % greatest(source_size, 1)"))
+    )
+
 
-    Sources run dry in the order of their cap per weight. If all before a source have, the others can get so many
-    words per weight, and the true level is the highest of these offers. That takes the place of resharing in a loop.
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per weight that a source gets unless it runs dry first.
+
+    Each pass shares what the dry sources leave among the others. That raises the level until no more run dry.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    sources = sources.withColumn("cap", F.col("source_size") * max_epochs)
-    sources = sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
-
-    everyone = Window.partitionBy("budget")
-    so_far = everyone.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.col("budget") * F.sum("source_size").over(everyone) - F.zeroifnull(F.sum("cap").over(before))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(before))
-    offers = sources.withColumn("offer", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    level = F.greatest(F.max("offer").over(everyone), F.lit(0.0))
-    return offers.withColumn("target", F.least("cap", F.col("weight") * level)).selectExpr(
-        "budget",
-        "source AS of_source",
-        "source_size",
-        "target",
-        "bigint(round(target)) div greatest(source_size, 1) AS epochs",
-        "bigint(round(target)) % greatest(source_size, 1) AS rest",
-    )
+    level, flowing_before = 0.0, None
+    while True:
+        flows = F.col("cap") > F.col("weight") * level
+        words_left = budget * F.sum("source_size") - F.sum(F.when(flows, 0).otherwise(F.col("cap")))
+        offer = F.try_divide(words_left, F.sum(F.when(flows, F.col("weight"))))
+        offered, flowing = sources.agg(offer, F.count_if(flows)).first()
+        if offered is None or flowing == flowing_before:
+            return level
+        level, flowing_before = max(level, offered), flowing
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame, bucket_bits: int = 12) -> DataFrame:
@@ -115,12 +123,13 @@ def _thresholds(sized: DataFrame, targets: DataFrame, bucket_bits: int = 12) ->
     Each pass narrows a source's boundary to one bucket of the one before, until it holds a single ticket.
     """
     boundaries, hidden_bits = materialize(targets.withColumn("bucket", F.lit(0).cast("long"))), _TICKET_BITS
-    in_order = Window.partitionBy("budget", "of_source").orderBy("bucket")
+    in_order = Window.partitionBy("budget", "source_key").orderBy("bucket")
     while True:
-        inside = F.expr(f"source <=> of_source AND shiftright(ticket, {hidden_bits}) = bucket")
+        inside = F.shiftright("ticket", hidden_bits) == F.col("bucket")
         hidden_bits = max(hidden_bits - bucket_bits, 0)
         histogram = (
-            sized.join(join_side(boundaries), inside)
+            look_up(sized, boundaries, ["source_key"], "ticket")
+            .where(inside)
             .withColumn("bucket", F.shiftright("ticket", hidden_bits))
             .groupBy(*_MIX, "rest", "bucket")
             .agg(F.sum("size").alias("words"), F.min("ticket").alias("low"), F.max("ticket").alias("high"))
@@ -130,4 +139,4 @@ def _thresholds(sized: DataFrame, targets: DataFrame, bucket_bits: int = 12) ->
         threshold = F.expr("low + int(2 * rest > words)")
         boundaries = materialize(reached.where("position = 1").withColumn("threshold", threshold))
         if boundaries.where("low < high AND rest > 0").isEmpty():
-            return join_side(boundaries.select(*_MIX, "threshold"))
+            return boundaries.select(*_MIX, "threshold")

@@ -5,9 +5,9 @@ from itertools import accumulate, cycle
 
 import pytest
 
-from beatbook.llm import mixing
+from beatbook.llm import frames, mixing
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-from tests.support import assert_rows, dicts
+from tests.support import assert_rows, dicts, settings
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot"] * 12 + ["B", "a", "a", "\uff5e", "\U0001f6b2", "\U0001f6b2", "\U0001f6b2", None]
@@ -15,9 +15,9 @@ ROWS = [(at, prose(at, at * 7 % 90), SOURCES[at % 20]) for at in range(2000)] +
 ROWS += [(doc_id, text and text[:20_000], "a") for doc_id, text in ODD_ROWS]
 
 
-def plain_targets(budget):
+def plain_targets(budget, rows=ROWS):
     sizes = Counter()
-    for _, text, source in ROWS:
+    for _, text, source in rows:
         sizes[source] += len(words_of(text))
     weights, targets = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([3, 1, 2]))), {}
     while weights:
@@ -59,5 +59,17 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert {row["source"] for row in plan if row["copies"]} == {"hot", "a", None}
 
 
+def test_sources_too_many_to_broadcast_are_ranked_in_ranges_and_a_hot_null_one_is_mixed_too(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    rows = [(at, prose(at, 1 + at % 9), f"host{at % 701}" if at % 3 == 0 else None) for at in range(9000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = dicts(mixing.plan_mix(documents(spark, rows, SCHEMA), mixing.repeating_weights([3, 1, 2]), [0.4]))
+    targets, taken = plain_targets(0.4, rows), Counter()
+    assert_rows([(row["doc_id"], row["target"]) for row in plan], [(at, targets[source]) for at, _, source in rows])
+    for row in plan:
+        taken[row["source"]] += row["taken"]
+    assert all(abs(taken[source] - target) <= 5 for source, target in targets.items())
+
+
 def test_no_documents(spark):
     assert dicts(mixing.plan_mix(documents(spark, [], SCHEMA), mixing.repeating_weights([1]))) == []
