@@ -14,13 +14,14 @@ from beatbook.jobs.verdicts import Load, Poll, collect_polls, judge_polls
 from beatbook.operators.bounded import broadcast_if_small, small_frame
 from beatbook.sources.archives import (
     damaged_volumes,
-    list_members,
+    draft_members,
     name_clashes,
+    place_members,
     read_members,
     volumes_in_table,
     volumes_on_storage,
-    write_members,
 )
+from beatbook.sources.folders import Folder, TemporaryFolder
 from beatbook.sources.landing import mark_landed
 from beatbook.sources.scratch import materialize
 from beatbook.sources.task_io import store_parts
@@ -34,14 +35,21 @@ def expand_archives(volumes: DataFrame, destination: str) -> DataFrame:
 
     The report has a row per file with its `bytes` and `sha256`, and a row per damaged volume with its `error`.
     A volume also counts as damaged if a member's name is too long, or if it has a file where a folder is needed.
+    Each member is inflated once, to a draft that is moved into place only if all of its volume proves sound.
     """
-    members = materialize(list_members(volumes))
-    unreadable = damaged_volumes(members)
-    clashes = name_clashes(members.join(unreadable, "archive_id", "left_anti"))
-    held_back = broadcast_if_small(unreadable.union(damaged_volumes(clashes)))
-    write_members(volumes.join(held_back, "archive_id", "left_anti"), destination)
+    spark = volumes.sparkSession
+    drafts = TemporaryFolder(spark, destination, "_unpacking")
+    try:
+        members = materialize(draft_members(volumes, drafts))
+        unreadable = damaged_volumes(members)
+        clashes = name_clashes(members.join(unreadable, "archive_id", "left_anti"))
+        held_back = broadcast_if_small(unreadable.union(damaged_volumes(clashes)))
+        sound = members.join(held_back, "archive_id", "left_anti")
+        place_members(sound, drafts, Folder(spark, destination))
+    finally:
+        drafts.remove()
     _LOG.info("Unpacked the sound volumes to %s.", destination)
-    files = members.join(held_back, "archive_id", "left_anti").where("NOT endswith(member, '/')")
+    files = sound.where("NOT endswith(member, '/')")
     written = files.selectExpr("archive_id", "release_date", "member", "bytes", "sha256", "true AS ok", "error")
     return written.unionByName(held_back.selectExpr("*", "false AS ok"), allowMissingColumns=True)
 

@@ -5,23 +5,22 @@ exception: it adds a row with an `error`, and a volume with such a row is damage
 the storage is not damage: it fails the task, which Spark then runs again.
 """
 
-import hashlib
 import io
 import math
-import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from typing import BinaryIO
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import text_array
 from beatbook.sources.csv_text import cut_into_parts
 from beatbook.sources.folders import Folder
-from beatbook.sources.task_io import PART_BYTES, StorageError, flat_map, locate, open_stored
+from beatbook.sources.task_io import PART_BYTES, StorageError, flat_map, locate, open_stored, write_stored
 
 # A row of a table of volumes is one `share` of the members of a zip, which is either its `content` or at its `uri`.
 _VOLUME = ("archive_id", "release_date", "content", "uri", "share", "shares")
@@ -48,24 +47,27 @@ def volumes_on_storage(spark: SparkSession, paths: Sequence[str], release_date:
     )
 
 
-def list_members(volumes: DataFrame) -> DataFrame:
-    """Verify every member: its `archive_id`, `release_date`, `member`, unpacked `bytes`, `sha256` and `target` path.
+def draft_members(volumes: DataFrame, drafts: Folder) -> DataFrame:
+    """Verify every member while inflating it to a file of its own in `drafts`. Store the result before using it.
 
+    Gives its `archive_id`, `release_date`, `member`, unpacked `bytes`, `sha256`, `draft` file and `target` path.
     A name that is too long for a file damages its volume.
     """
+    uri = drafts.uri
 
-    def measure(name: str, member: BinaryIO) -> Iterable[tuple]:
-        target = _confined(name.removesuffix("/"))
+    def inflate(name: str, member: BinaryIO) -> Iterable[tuple]:
+        target, unique = _confined(name.removesuffix("/")), uuid.uuid4().hex
         if len(target.encode()) > _MAX_PATH_BYTES or max(map(len, target.encode().split(b"/"))) > _MAX_NAME_BYTES:
             raise ValueError(f"The name of {name[:60]!r} is too long to unpack.")
-        digest = hashlib.file_digest(member, "sha256").hexdigest()
-        return [(member.tell(), digest, target)]
+        # File systems limit the entries of one folder.
+        draft = f"{unique[:2]}/{unique}"
+        return [(*write_stored(f"{uri}/{draft}", member), draft, target)]
 
-    return _per_member(volumes, measure, "bytes bigint, sha256 string, target string")
+    return _per_member(volumes, inflate, "bytes bigint, sha256 string, draft string, target string")
 
 
 def name_clashes(members: DataFrame) -> DataFrame:
-    """The listed files that stand where their release needs a folder, each with an `error` for its volume."""
+    """The drafted files that stand where their release needs a folder, each with an `error` for its volume."""
     depth = "size(split(target, '/')) - int(NOT endswith(member, '/'))"
     needed = f"explode(transform(sequence(0, {depth}), steps -> substring_index(target, '/', steps))) AS target"
     folders = members.selectExpr("release_date", needed).distinct()
@@ -84,27 +86,31 @@ def damaged_volumes(members: DataFrame) -> DataFrame:
     return members.where("error IS NOT NULL").groupBy("archive_id", "release_date").agg(F.expr("min(error) AS error"))
 
 
-def write_members(volumes: DataFrame, destination: str) -> None:
-    """Unpack sound volumes to `<destination>/<release date>/<member>`, on storage that the executors share.
+def place_members(members: DataFrame, drafts: Folder, destination: Folder) -> None:
+    """Move drafted members to `<destination>/<release date>/<target>`, on storage that the executors share.
 
-    Each file appears whole, so retried tasks and repeated runs leave the same files.
+    Each file appears whole, and of several with one path the latest volume's wins. So retried tasks and repeated
+    runs leave the same files.
     """
-    uri = Folder(volumes.sparkSession, destination).uri
-
-    def write(archive_id: int, release_date: date, *source) -> Iterator[tuple[str]]:
-        system, root = locate(uri)
-        for name, member in _open_members(archive_id, *source):
-            target = f"{root}/{release_date}/{_confined(name.removesuffix('/'))}"
-            folder = target if name.endswith("/") else target.rpartition("/")[0]
-            system.create_dir(folder)
-            if folder != target:
-                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as copy:
-                    shutil.copyfileobj(member, copy)
-                system.move(draft, target)
-                yield (target,)
-
-    flat_map(volumes.selectExpr(*_VOLUME), write, "path string").write.format("noop").mode("append").save()
+    drafts_uri, uri = drafts.uri, destination.uri
+
+    def place(release_date: date, target: str, is_folder: bool, draft: str, size: int) -> Iterator[tuple[str]]:
+        (system, root), (_, drafted) = locate(uri), locate(f"{drafts_uri}/{draft}")
+        path = f"{root}/{release_date}/{target}"
+        system.create_dir(path if is_folder else path.rpartition("/")[0])
+        if not is_folder:
+            source, placed = system.get_file_info([drafted, path])
+            moved_by_earlier_attempt = source.type == FileType.NotFound and placed.size == size
+            if not moved_by_earlier_attempt:
+                system.move(drafted, path)
+        yield (path,)
+
+    paths = members.groupBy("release_date", "target", F.expr("endswith(member, '/') AS is_folder"))
+    winners = paths.agg(F.max(F.struct("archive_id", "sha256", "draft", "bytes")).alias("last"))
+    moves = winners.select("release_date", "target", "is_folder", "last.draft", "last.bytes")
+    # The work follows the number of files and not the bytes of these rows, by which tasks would be merged.
+    moves = moves.repartition(members.sparkSession.sparkContext.defaultParallelism, "draft")
+    flat_map(moves, place, "path string").write.format("noop").mode("append").save()
 
 
 def _per_member(volumes: DataFrame, read: Callable[[str, BinaryIO], Iterable[tuple]], columns: str) -> DataFrame:

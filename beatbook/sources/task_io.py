@@ -1,8 +1,10 @@
 """Reading and writing plain files inside tasks, for what Spark's own sources cannot do."""
 
+import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,6 +16,7 @@ from beatbook.sources.scratch import materialize
 
 # About the most bytes of file content in one row, one Arrow batch and one Parquet row group.
 PART_BYTES = 16 * 2**20
+_COPY_BYTES = 2**20
 
 
 class StorageError(RuntimeError):
@@ -40,13 +43,32 @@ class StoredFile(io.IOBase):
 @contextmanager
 def open_stored(uri: str) -> Iterator[StoredFile]:
     """Open a file by its full address. An absent one raises `FileNotFoundError`."""
-    with _as_storage_error():
+    with _as_storage_error(unless=FileNotFoundError):
         system, path = locate(uri)
         file = system.open_input_file(path)
     with file:
         yield StoredFile(file)
 
 
+def write_stored(uri: str, source: BinaryIO) -> tuple[int, str]:
+    """Copy a stream to a new file, and return its size and SHA-256. The stream's own errors pass unchanged."""
+    with _as_storage_error():
+        system, path = locate(uri)
+        system.create_dir(path.rpartition("/")[0])
+        file = system.open_output_stream(path, compression=None)
+    size, digest = 0, hashlib.sha256()
+    try:
+        while chunk := source.read(_COPY_BYTES):
+            size += len(chunk)
+            digest.update(chunk)
+            with _as_storage_error():
+                file.write(chunk)
+    finally:
+        with _as_storage_error():
+            file.close()
+    return size, digest.hexdigest()
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a full address as Spark gives it."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -78,10 +100,10 @@ def store_parts(parts: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _as_storage_error() -> Iterator[None]:
+def _as_storage_error(unless: type[OSError] | tuple = ()) -> Iterator[None]:
     try:
         yield
-    except FileNotFoundError:
+    except unless:
         raise
     except OSError as problem:
         raise StorageError(str(problem)) from problem

@@ -20,10 +20,12 @@ from beatbook.operators.bounded import small_frame
 from beatbook.plans.screening import faulty_records
 from beatbook.queries import inputs, landing
 from beatbook.schemas import CRIMES, OUTCOMES, SEARCH_FLAGS, SEARCHES
-from beatbook.sources.archives import read_members, volumes_in_table, volumes_on_storage
+from beatbook.sources.archives import draft_members, place_members, read_members, volumes_in_table, volumes_on_storage
 from beatbook.sources.csv_text import cut_into_parts, read_fields, split_records
+from beatbook.sources.folders import Folder
 from beatbook.sources.landing import read_release_folder
 from beatbook.sources.releases import check_records, scan_dataset
+from beatbook.sources.scratch import materialize
 from beatbook.sources.task_io import StorageError, StoredFile
 from tests.awkward_tables import csv_text, zip_bytes
 from tests.plain_loader import RAW, PlainWarehouse, folders_of, read_rows, releases_of, unzip, window
@@ -222,6 +224,38 @@ def test_a_name_that_cannot_be_written_damages_only_its_own_volume(spark, tmp_pa
     assert sorted(path.name for path in tmp_path.rglob("*") if path.is_file()) == ["a.csv", "b.txt"]
 
 
+def test_volumes_are_read_once_and_the_latest_wins_a_shared_path(spark, tmp_path):
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    reads = spark.sparkContext.accumulator(0)
+    rows = [{"release_date": RELEASE, "content": zip_bytes({"a.txt": text})} for text in ("first", "second", "third")]
+    volumes = volumes_in_table(table_of(spark, "release_archives", rows))
+    assert expand_archives(volumes.mapInArrow(counting, volumes.schema), str(tmp_path)).count() == reads.value == 3
+    assert [path.name for path in tmp_path.iterdir()] == [str(RELEASE)]
+    assert (tmp_path / str(RELEASE) / "a.txt").read_text() == "third"
+
+
+def test_placing_members_can_be_retried_but_notices_a_lost_draft(spark, tmp_path):
+    rows = [{"release_date": RELEASE, "content": zip_bytes({"a.txt": "text"})}]
+    drafts = Folder(spark, tmp_path / "drafts")
+    members = materialize(draft_members(volumes_in_table(table_of(spark, "release_archives", rows)), drafts))
+    for _ in range(2):
+        place_members(members, drafts, Folder(spark, tmp_path / "landing"))
+        assert (tmp_path / "landing" / str(RELEASE) / "a.txt").read_text() == "text"
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        place_members(members, drafts, Folder(spark, tmp_path / "elsewhere"))
+
+
+def test_a_draft_that_cannot_be_written_is_no_damage_of_its_volume(spark, tmp_path):
+    (tmp_path / "file").touch()
+    archives = table_of(spark, "release_archives", [{"release_date": RELEASE, "content": zip_bytes({"a.txt": "a"})}])
+    with pytest.raises(Exception, match="StorageError"):
+        draft_members(volumes_in_table(archives), Folder(spark, tmp_path / "file")).collect()
+
+
 def test_tasks_share_the_members_of_one_zip_file(spark, tmp_path):
     members = {f"2026-01/{number}.csv": str(number) * number for number in range(50)}
     (tmp_path / "release.zip").write_bytes(zip_bytes(members))
