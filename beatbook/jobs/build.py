@@ -8,7 +8,7 @@ the rows' own month would cost a shuffle of the whole table, or a tiny file per
 import logging
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,13 +43,17 @@ Failures = Mapping[tuple[str, str], int]
 
 @dataclass(frozen=True)
 class Model:
-    """A table, the plan that derives it from its inputs, and what must hold of it."""
+    """A table, the plan that derives it from its inputs, and what must hold of it.
+
+    A plan that `reports_unreadable` also gives the texts that it could not type. They are written with its rows,
+    so that nothing is parsed twice, but they are published only as `staging_errors`.
+    """
 
     table: str
     plan: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     checks: tuple[Check, ...] = ()
-    staging_errors: Callable[[DataFrame], DataFrame] | None = None
+    reports_unreadable: bool = False
 
 
 _CATEGORY_CHECKS = (not_null("month"), not_null("crime_type"), accepted_values("crime_type", CRIME_TYPES))
@@ -59,12 +63,7 @@ _AREA_MONTH_CHECKS = (unique_combination("lsoa_code", "month"), not_null("month"
 MODELS = (
     Model(CRIME_FACT, facts.fct_crimes, (CRIMES.table,), (unique("id"), not_null("id"))),
     Model(OUTCOME_FACT, facts.fct_outcomes, (OUTCOMES.table,)),
-    Model(
-        SEARCH_FACT,
-        facts.fct_stop_and_search,
-        (SEARCHES.table,),
-        staging_errors=lambda raw: facts.unreadable_search_values(raw, "id"),
-    ),
+    Model(SEARCH_FACT, facts.typed_searches, (SEARCHES.table,), reports_unreadable=True),
     Model(
         BY_CATEGORY,
         marts.crimes_by_lsoa_force_month_category,
@@ -144,7 +143,7 @@ def build_marts(
 
     def store(table: str, rows: DataFrame) -> DataFrame:
         draft = warehouse.write(table, rows)
-        drafts.append(draft)
+        drafts.append(replace(draft, schema=rows.drop(facts.UNREADABLE).schema))
         return warehouse.preview(draft)
 
     def write(model: Model) -> DataFrame | None:
@@ -160,8 +159,8 @@ def build_marts(
         if not run_checks:
             return {}
         failures = dict(zip([(each.name, each.column) for each in model.checks], count_failures(rows, model.checks)))
-        if model.staging_errors:
-            errors = store(STAGING_ERRORS, model.staging_errors(*map(rows_of, model.inputs)))
+        if model.reports_unreadable:
+            errors = store(STAGING_ERRORS, facts.list_unreadable(rows, "id"))
             failures["readable", "dates and flags"] = errors.count()
         return failures
 

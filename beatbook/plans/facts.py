@@ -29,6 +29,7 @@ SEARCH_FACT_COLUMNS = (
 
 # The search columns that load as text and are typed only by staging.
 SEARCH_PARSERS = {"date": parse_instant, **dict.fromkeys(SEARCH_FLAGS, parse_flag)}
+UNREADABLE = "unreadable"
 
 
 def from_year(raw: DataFrame, year: int) -> DataFrame:
@@ -52,11 +53,18 @@ def stg_stop_and_search(raw_searches: DataFrame) -> DataFrame:
     `month` is the publisher's and may differ from that of `search_date`. Unreadable text becomes null;
     `unreadable_search_values` lists it.
     """
-    instant = F.col("instant")
+    return typed_searches(raw_searches).drop(UNREADABLE)
+
+
+def typed_searches(raw_searches: DataFrame) -> DataFrame:
+    """`stg_stop_and_search` with one more column, `unreadable`: a struct of the texts that could not be typed."""
+    parsed = {f"parsed_{name}": parse(F.col(name)) for name, parse in SEARCH_PARSERS.items()}
+    instant = F.col("parsed_date")
     typed = {"search_date": utc_date(instant), "search_time": utc_time(instant)}
-    typed.update({flag: parse_flag(F.col(flag)) for flag in SEARCH_FLAGS})
-    timed = _with_typed_month(raw_searches).withColumn("instant", parse_instant(F.col("date")))
-    return timed.withColumns(typed).selectExpr(*SEARCH_FACT_COLUMNS)
+    typed.update({flag: F.col(f"parsed_{flag}") for flag in SEARCH_FLAGS})
+    typed[UNREADABLE] = F.struct(*(_if_unreadable(name, F.col(f"parsed_{name}")) for name in SEARCH_PARSERS))
+    searches = _with_typed_month(raw_searches).withColumns(parsed).withColumns(typed)
+    return searches.selectExpr(*SEARCH_FACT_COLUMNS, UNREADABLE)
 
 
 def fct_crimes(raw_crimes: DataFrame) -> DataFrame:
@@ -76,13 +84,19 @@ def fct_stop_and_search(raw_searches: DataFrame) -> DataFrame:
 
 def unreadable_search_values(searches: DataFrame, *keys: str) -> DataFrame:
     """The dates and flags that staging cannot type: the `keys`, `column_name` and the `value` as written."""
+    texts = (_if_unreadable(name, parse(F.col(name))) for name, parse in SEARCH_PARSERS.items())
+    return list_unreadable(searches.withColumn(UNREADABLE, F.struct(*texts)), *keys)
 
-    def if_unreadable(name: str) -> Column:
-        return F.when(SEARCH_PARSERS[name](F.col(name)).isNull(), F.col(name)).alias(name)
 
-    suspects = searches.select(*keys, *map(if_unreadable, SEARCH_PARSERS))
+def list_unreadable(typed: DataFrame, *keys: str) -> DataFrame:
+    """`unreadable_search_values` for rows that carry theirs in the column `unreadable`, without parsing again."""
+    suspects = typed.select(*keys, f"{UNREADABLE}.*")
     return suspects.unpivot(list(keys), None, "column_name", "value").where("value IS NOT NULL")
 
 
+def _if_unreadable(name: str, parsed: Column) -> Column:
+    return F.when(parsed.isNull(), F.col(name)).alias(name)
+
+
 def _with_typed_month(raw: DataFrame) -> DataFrame:
     return raw.withColumn("month", parse_month(F.col("month")))

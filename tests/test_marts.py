@@ -215,6 +215,7 @@ def test_a_failed_check_leaves_dependent_tables_as_they_were(spark, warehouse):
     assert_rows(failed, [("accepted_values", 1), ("readable", 2)])
     errors = [(1, "date", "2026-02-30T10:00:00Z"), (3, "part_of_policing_operation", "maybe")]
     assert_rows(warehouse.read(build.STAGING_ERRORS), errors)
+    assert warehouse.read(build.SEARCH_FACT).columns == list(facts.SEARCH_FACT_COLUMNS)
     assert_rows(warehouse.read(build.NATIONAL), national)
     assert warehouse.read(build.CRIME_FACT).count() == len(crimes)
     assert warehouse.read(build.YEAR_TO_DATE).count() == 7
