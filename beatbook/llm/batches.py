@@ -1,5 +1,7 @@
 """Arrow batches of texts seen as NumPy arrays, so that tasks need no Python loop over words or bytes."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,14 @@ def small_batches(
         cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1)).tolist()
         for start, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and NumPy would else each keep their peak for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

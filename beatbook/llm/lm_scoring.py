@@ -25,6 +25,7 @@ from beatbook.llm.batches import (
     offsets_of,
     owners,
     ranges,
+    release_memory,
     small_batches,
 )
 from beatbook.llm.frames import id_and_text
@@ -119,12 +120,11 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 pending[key] = [summed(key)]
                 if len(pending[key][0]) > _TALLY_ROWS:
                     yield from as_rows(pending[key].pop())
-                pa.default_memory_pool().release_unused()
+                release_memory()
     for key in filter(pending.get, pending):
         yield from as_rows(summed(key))
-    # Arrow would else hold on to its peak for the life of the worker, while NumPy asks the system for more.
     pending.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _most_frequent(entries: DataFrame, census: list[Row], limit: int) -> pa.Table:

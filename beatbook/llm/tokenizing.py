@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from beatbook.llm.batches import KEY_BYTES, TextBytes, binary_array, is_whitespace, offsets_of
+from beatbook.llm.batches import KEY_BYTES, TextBytes, binary_array, is_whitespace, offsets_of, release_memory
 from beatbook.llm.hash_table import HashTable, string_keys
 
 ID_TYPE = np.dtype("<u4")
 # The larger a batch, the more of its pre-tokens repeat within it.
-TOKENIZER_BATCH_BYTES = 2**22
+TOKENIZER_BATCH_BYTES = 2**21
 
 _CACHE_ENTRIES = 900_000
 _ENCODE_AT_ONCE = 2_000
@@ -85,6 +85,8 @@ class Encoder:
         missing = np.concatenate([kept, np.flatnonzero(~is_short)])
         at[missing] = held + np.arange(len(missing))
         ids = pa.concat_arrays([self._ids, *self._from_library(distinct.dictionary.take(missing))])
+        # Each copy of the cache is a little larger than the last, and so cannot take its place.
+        release_memory()
         self._remember(keys[:, kept], ids[: held + len(kept)])
         return TextBytes.of(ids.take(at).take(distinct.indices))
 
