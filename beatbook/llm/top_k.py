@@ -25,8 +25,10 @@ _LONG = np.iinfo(np.int64)
 _FIRST_STEP = 256
 # With more pairs of blocks than this, a task works through several, one after the other.
 _MAX_TASKS = 100_000
-# Ceilings are raised by this share of the squared lengths involved, far more than rounding can take from them.
-_SLACK = 1e-9
+# Ceilings are raised by this share of the squared lengths involved, more than rounding to 32 bits can take from them.
+_SLACK = 1e-5
+# Below this, doubles hold every whole number exactly.
+_EXACT_DOUBLES = 2**53
 
 
 def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
@@ -49,26 +51,34 @@ class PivotTable:
 
     @classmethod
     def of(cls, vectors: np.ndarray, distances: np.ndarray) -> "PivotTable":
-        return cls(vectors, np.square(vectors, dtype=float).sum(axis=1), np.ascontiguousarray(distances.T))
+        squares = np.square(vectors, dtype=float).sum(axis=1)
+        exact = vectors.astype(float) if squares.max(initial=0) < _EXACT_DOUBLES else vectors
+        return cls(exact, squares, np.ascontiguousarray(distances.T, np.float32))
+
+    def lower_bounds(self, distances: np.ndarray) -> np.ndarray:
+        """How far at least each vector is from one with these pivot distances. Going by pivot stays in the cache."""
+        bounds, gaps = np.zeros((2, len(self.vectors)), np.float32)
+        for theirs, own in zip(self.distances, distances.astype(np.float32)):
+            np.maximum(bounds, np.abs(np.subtract(theirs, own, out=gaps), out=gaps), out=bounds)
+        return bounds.astype(float)
 
     def search(
         self, query: np.ndarray, distances: np.ndarray, allowed: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The k best of the `allowed` rows with ties to the first, their scores, and how many had to be scored."""
-        gaps = self.distances - distances[:, None]
-        nearest = np.abs(gaps, out=gaps).max(axis=0, initial=0)
+        nearest = self.lower_bounds(distances)
         squares = self.squares + np.square(query, dtype=float).sum()
         ceilings = (squares - nearest**2) / 2 + _SLACK * (squares + distances.max(initial=0) ** 2)
-        # Where 64 bits might overflow, Python's integers take over.
-        kind = np.int64 if squares.max(initial=0) < _LONG.max else object
+        largest = squares.max(initial=0)
 
         waiting = np.flatnonzero(allowed)
         waiting = waiting[np.argsort(-ceilings[waiting])]
         rows, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
-            step, waiting = np.split(waiting, [max(_FIRST_STEP, k, scored)])
-            exact = self.vectors[step].astype(kind, copy=False) @ query.astype(kind)
-            rows, scores = np.r_[rows, step], np.r_[scores, exact.clip(_LONG.min, _LONG.max).astype(np.int64)]
+            size = max(_FIRST_STEP, k, scored)
+            step, waiting = waiting[:size], waiting[size:]
+            products = _inner_products(self.vectors.take(step, axis=0), query, largest)
+            rows, scores = np.concatenate([rows, step]), np.concatenate([scores, products])
             scored += len(step)
             if len(rows) >= k:
                 to_beat = np.partition(scores, -k)[-k]
@@ -134,6 +144,15 @@ def top_k_search(
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
+def _inner_products(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact products, in the fastest kind of number that holds sums up to `largest`, and cut off at 64 bits."""
+    if largest < _EXACT_DOUBLES:
+        return (vectors @ query.astype(float)).astype(np.int64)
+    kind = np.int64 if largest < _LONG.max else object
+    exact = vectors.astype(np.int64).astype(kind) @ query.astype(kind)
+    return exact.clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 def _block(count: int, every: bool) -> Column:
     if every:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -45,6 +45,18 @@ def test_fewer_candidates_than_asked_for(spark, size):
     assert_rows(search(spark, rows), list(every_pair(rows, 10)))
 
 
+@pytest.mark.parametrize("scale", [10, 2**24, 2**26, 2**29])
+def test_rounding_never_loses_a_candidate_that_wins_by_one(scale):
+    vectors = np.random.default_rng(4).integers(-2, 3, (3000, 4)) + [scale, scale, 0, 0]
+    vectors[::50] *= -1
+    distances = distances_to(choose_pivots(vectors, 8), vectors)
+    table = PivotTable.of(vectors, distances)
+    for query, own in zip(vectors[:60], distances):
+        rows, scores, _ = table.search(query, own, np.ones(len(vectors), bool), 10)
+        assert rows.tolist() == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
+        assert scores.tolist() == (vectors[rows] @ query).tolist()
+
+
 def test_most_candidates_of_clustered_vectors_are_never_scored():
     draw = np.random.default_rng(2)
     vectors = draw.normal(np.tile(draw.normal(0, 200, (50, 32)), (200, 1)), 5).astype(int)
