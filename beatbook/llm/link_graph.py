@@ -19,7 +19,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     `edges` has distinct pairs of `source` and `target` hosts, and `seeds` has a `host` and whether it is `trusted`.
     A seed starts with 1. At every step, each host hands on `damping` times what it just got, in equal shares, and a
     score is all that a host ever got. This is personalised PageRank, scaled so that thresholds do not depend on
-    the number of seeds. It ends when a step moves at most `tolerance` times what the seeds of its kind began with.
+    the number of seeds.
+
+    The scores of either kind fall short of the exact ones by at most `tolerance`, summed over all hosts and however
+    many seeds there are. A host without a row counts as 0. The steps grow at most with the logarithm of the seeds.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must be below 1 and the tolerance above 0, or the steps would never end.")
@@ -33,8 +36,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         return step, dict(step.where("degree > 0").groupBy("trusted").agg(F.sum("mass") * damping).collect())
 
     step, onward = stored(seeds.select("trusted", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))
-    steps, seeded = [step], dict(step.groupBy("trusted").count().collect())
-    while any(mass > tolerance * seeded[trusted] for trusted, mass in onward.items()):
+    steps = [step]
+    # A step moves at most `damping` times what the one before did, so a geometric series bounds all that is to come.
+    while any(mass / (1 - damping) > tolerance for mass in onward.values()):
         shares = look_up(ways, step, ["host", "trusted"], "next").groupBy("trusted", F.col("next").alias("host"))
         step, onward = stored(shares.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")))
         steps.append(step)

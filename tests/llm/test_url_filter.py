@@ -53,6 +53,30 @@ def test_hosts_that_recommend_blocked_ones_are_blocked_unless_they_are_trusted(s
     assert blocked == {"spam.test", "farm.test", "feeder.test"}
 
 
+@pytest.mark.parametrize("unlinked", [0, 5_000])
+def test_seeds_without_links_change_no_verdict_and_no_score(spark, unlinked):
+    pages = [
+        ("spam.bad.test", None, BLOCK, 0.85**2, 1),
+        ("farm.test", '<a href="//spam.bad.test">', BLOCK, 0, 0.85 / 2),
+        ("feeder.test", '<a href="//farm.test">', BLOCK, 0, 0.85**2 / 2),
+        ("guide.good.test", '<a href="//news.test">', ALLOW, 1, 0.85**2 / 2),
+        ("news.test", '<a href="//spam.bad.test">', ALLOW, 0.85, 0.85 / 2),
+    ]
+    rows = [(at, f"https://{host}/", html) for at, (host, html, *_) in enumerate(pages)]
+    rows += [(None, f"https://{at}.{kind}.test/", None) for kind in ("good", "bad") for at in range(unlinked)]
+    judged = judge_urls(documents(spark, rows, SCHEMA), [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "bad.test")])
+    found = {row["host"]: (row["verdict"], row["trust"], row["distrust"]) for row in dicts(judged)}
+    for host, _, *expected in pages:
+        assert found[host] == pytest.approx(tuple(expected))
+
+
+def test_the_tolerance_covers_all_that_a_cycle_would_still_hand_on(spark):
+    edges = small_frame(spark, [(0, 1), (1, 0)], "source long, target long")
+    seeds = small_frame(spark, [(0, False)], "host long, trusted boolean")
+    found = sum(row["distrust"] for row in dicts(propagate(edges, seeds, damping=0.7, tolerance=0.1)))
+    assert found == pytest.approx(1 / (1 - 0.7), abs=0.1)
+
+
 def test_scores_solve_the_personalised_pagerank_equations(spark):
     linked = (np.random.default_rng(3).uniform(size=(30, 30)) < 0.1) & ~np.eye(30, dtype=bool)
     edges = small_frame(spark, np.argwhere(linked).tolist(), "source long, target long")
@@ -64,4 +88,4 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
     for column, (ways, seeded) in enumerate([(linked, [0, 1]), (linked.T, [2])]):
         shares = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(30) - 0.3 * shares.T, np.isin(np.arange(30), seeded))
-        assert np.abs(found[:, column] - exact).sum() <= 1e-4 * len(seeded) / (1 - 0.3)
+        assert np.abs(found[:, column] - exact).sum() <= 1e-4
